@@ -22,7 +22,7 @@ _VECTOR = "feature_vector"
 _ONE_HOT = "company_one_hot"
 
 # Boosting runs one job per tree level. Tiny partitions would only add scheduling time to each.
-_MIN_ROWS_PER_TASK = 25_000
+_MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -74,8 +74,10 @@ class EpsModel:
             .repartition(_training_tasks(spark, rows), *KEY)
             .sortWithinPartitions(*KEY)
         )
-        # Spark ML cuts the residuals' growing lineage only if a checkpoint folder is set.
+        # Each of the hundreds of boosting jobs ships its input's lineage, so that is cut here.
+        # With a checkpoint folder set, Spark ML also cuts the residuals' every ten trees.
         checkpoint_root(spark)
+        examples = _with_vector(laid_out, settings).select(_VECTOR, LABEL).checkpoint()
         trees = GBTRegressor(
             featuresCol=_VECTOR,
             labelCol=LABEL,
@@ -86,7 +88,7 @@ class EpsModel:
             stepSize=settings.step,
             maxBins=settings.bins,
             seed=settings.seed,
-        ).fit(_with_vector(laid_out, settings))
+        ).fit(examples)
         return cls(settings, encoding, trees, rows, mean)
 
     @classmethod

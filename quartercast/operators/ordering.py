@@ -10,9 +10,11 @@ them reads the sort columns twice, so the input should be stored or cheap to com
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -28,6 +30,11 @@ _SLICE = "_slice"
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+class _Cut(NamedTuple):
+    key: dict[str, Any]
+    tag: int
+
+
 @dataclass(frozen=True)
 class SlicedFunction:
     """A window function in a form that can be evaluated slice by slice.
@@ -96,20 +103,28 @@ class SlicedWindow:
     ) -> None:
         self._groups = list(groups)
         self._order = list(order)
+        group = F.xxhash64(*groups)
         slices = _SLICES_PER_TASK * shuffle_width(like.sparkSession)
-        self._slice, cut_groups = _cut(like, [*groups, *order], slices, F.xxhash64(*groups))
-        # Only a group in which a cut lies can reach into more than one slice.
-        self._is_cut = F.xxhash64(*groups).isin(set(cut_groups))
+        cuts = _find_cuts(like, [*groups, *order], slices, group)
+        # A group that fewer than two cuts fall into is shorter than two slices, and stays whole.
+        hot = {tag for tag, count in Counter(cut.tag for cut in cuts).items() if count > 1}
+        self._cuts = [cut for cut in cuts if cut.tag in hot]
+        self._is_hot = group.isin(hot)
 
     def apply(self, df: DataFrame, **functions: SlicedFunction) -> DataFrame:
-        """Add or replace one column per function."""
+        """Add or replace one column per function.
+
+        The result also keeps the column ``_slice``, so that applying this window to it again needs
+        no further shuffle.
+        """
+        if _SLICE not in df.columns:
+            df = _with_slice(df, [*self._groups, *self._order], self._cuts)
         part = [_SLICE, *self._groups]
         inside = Window.partitionBy(*part).orderBy(*self._order)
-        sliced = df.withColumn(_SLICE, self._slice)
-        windowed = sliced.withColumns(
+        windowed = df.withColumns(
             {f"_inside_{name}": f.over(f.value, inside) for name, f in functions.items()}
         )
-        carried = F.broadcast(self._carried(sliced, functions))
+        carried = F.broadcast(self._carried(df, functions))
         results = {
             name: f.combine(F.col(f"_inside_{name}"), F.col(f"_carried_{name}"))
             for name, f in functions.items()
@@ -121,12 +136,12 @@ class SlicedWindow:
         )
 
     def _carried(self, sliced: DataFrame, functions: dict[str, SlicedFunction]) -> DataFrame:
-        """What other slices add to each part of a group that is cut: at most two rows per slice."""
+        """What other slices add to each part of a hot group: at most two rows per slice."""
         part = [_SLICE, *self._groups]
         order = _sort_key(self._order)
         across = Window.partitionBy(*self._groups).orderBy(_SLICE)
         return (
-            sliced.where(self._is_cut)
+            sliced.where(self._is_hot)
             .groupBy(*part)
             .agg(*[f.summary(f.value, order).alias(name) for name, f in functions.items()])
             .select(
@@ -140,9 +155,9 @@ def running_total(
     df: DataFrame, order: Sequence[ColumnOrName], count: ColumnOrName, name: str
 ) -> DataFrame:
     """Sort a whole table and add the total of an integer column up to and including each row."""
-    slice_no, cuts = _cut(df, order, shuffle_width(df.sparkSession), F.lit(0))
+    cuts = _find_cuts(df, order, shuffle_width(df.sparkSession), F.lit(0))
     slices = len(cuts) + 1
-    sliced = df.withColumn(_SLICE, slice_no)
+    sliced = _with_slice(df, order, cuts)
     totals = dict(sliced.groupBy(_SLICE).agg(F.sum(count)).collect())
     offsets = list(accumulate((totals.get(number, 0) for number in range(slices)), initial=0))
     inside = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -173,28 +188,35 @@ def _sort_key(columns: Sequence[ColumnOrName]) -> Column:
     return F.struct(*[as_column(column).alias(f"c{i}") for i, column in enumerate(columns)])
 
 
-def _cut(
+def _find_cuts(
     df: DataFrame, order: Sequence[ColumnOrName], slices: int, tag: Column
-) -> tuple[Column, list[int]]:
-    """An expression for each row's slice number, and the value of ``tag`` at each cut."""
+) -> list[_Cut]:
+    """The ascending sort keys that divide ``df`` into slices, each with its value of ``tag``."""
     slices = min(slices, _MAX_SLICES)
-    key = _sort_key(order)
-    keys = df.select(key.alias("key"), tag.alias("tag"))
     wanted = slices * _SAMPLES_PER_SLICE
     sample = (
-        keys.sample(min(1.0, wanted / max(df.count(), 1)), seed=0)
+        df.select(_sort_key(order).alias("key"), tag.alias("tag"))
+        .sample(min(1.0, wanted / max(df.count(), 1)), seed=0)
         .orderBy("key")
         .limit(2 * wanted)
-        .select(F.to_json("key", _MICROSECONDS).alias("key"), "tag")
+        .select(F.to_json("key", _MICROSECONDS), "tag")
         .collect()
     )
-    cuts = [sample[len(sample) * number // slices] for number in range(1, slices) if sample]
-    points = constant([json.loads(cut.key) for cut in cuts], ArrayType(keys.schema["key"].dataType))
+    chosen = [sample[len(sample) * number // slices] for number in range(1, slices) if sample]
+    return [_Cut(json.loads(key), value) for key, value in chosen]
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(points, passed + step - 1) <= key, passed + step).otherwise(passed)
 
-    # A binary search for the number of cuts at or below the row.
-    steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
-    slice_no = F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
-    return slice_no, [cut.tag for cut in cuts]
+def _with_slice(df: DataFrame, order: Sequence[ColumnOrName], cuts: list[_Cut]) -> DataFrame:
+    """Add the number of cuts at or below each row.
+
+    The binary search is unrolled into one projection per step, which Spark compiles; as a fold over
+    an array it would be interpreted and cost more than the window itself.
+    """
+    df = df.withColumns({"_key": _sort_key(order), _SLICE: F.lit(0)})
+    points = constant([cut.key for cut in cuts], ArrayType(df.schema["_key"].dataType))
+    passed = F.col(_SLICE)
+    for power in reversed(range(len(cuts).bit_length())):
+        further = passed + 2**power
+        is_beyond = F.try_element_at(points, further) <= F.col("_key")
+        df = df.withColumn(_SLICE, F.when(is_beyond, further).otherwise(passed))
+    return df.drop("_key")

@@ -40,16 +40,19 @@ def newest(
 ) -> DataFrame:
     """Per group, the row that sorts last by ``order``, and any ``aggregates`` of the group.
 
-    The row counts whole: its nulls are not patched from older rows.
+    The row counts whole: its nulls are not patched from older rows. ``order`` must not be null,
+    and rows that tie on it must be copies.
     """
-    others = [name for name in df.columns if name not in (*by, *order, *aggregates)]
-    last = F.max(F.struct(*order, *others)).alias("_row")
-    return (
-        df.groupBy(*by)
-        .agg(last, *[value.alias(name) for name, value in aggregates.items()])
-        .select(*by, "_row.*", *aggregates)
-        .select(*dict.fromkeys([*df.columns, *aggregates]))
-    )
+    rest = [name for name in df.columns if name not in (*by, *aggregates)]
+    totals = [value.alias(name) for name, value in aggregates.items()]
+    groups = df.groupBy(*by)
+    if len(order) == 1:
+        # Without structs in its buffer Spark aggregates by hashing, twice as fast as by sorting.
+        last = groups.agg(*[F.max_by(name, order[0]).alias(name) for name in rest], *totals)
+    else:
+        row = F.max_by(F.struct(*rest), F.struct(*order))
+        last = groups.agg(row.alias("_row"), *totals).select(*by, "_row.*", *aggregates)
+    return last.select(*dict.fromkeys([*df.columns, *aggregates]))
 
 
 def compare_with_previous(eps: DataFrame) -> DataFrame:

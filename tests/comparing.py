@@ -58,7 +58,7 @@ def assert_same_rows(
 
 def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def order(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float | list)]
+        exact = ["" if isinstance(value, float | list) else repr(value) for value in row]
         return exact, [f"{value + 0.0:.9e}" for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=order)
