@@ -18,11 +18,6 @@ def as_double(value: ColumnOrName) -> Column:
     return as_column(value).cast("double")
 
 
-def is_known(value: ColumnOrName) -> Column:
-    """True unless the value is null or NaN."""
-    return as_column(value).isNotNull() & ~F.isnan(value)
-
-
 def is_finite(value: ColumnOrName) -> Column:
     """True unless the value is null, NaN or infinite."""
     # Spark orders NaN above infinity, so one comparison excludes both.
@@ -44,6 +39,17 @@ def all_of(test: Callable[[ColumnOrName], Column], values: Iterable[ColumnOrName
     return reduce(and_, map(test, values))
 
 
+def all_known(names: Iterable[str]) -> Column:
+    """True if none of the named columns is null or NaN."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL AND NOT isnan(`{name}`)" for name in names))
+
+
+def all_finite(names: Iterable[str]) -> Column:
+    """``is_finite`` for all of the named columns, built in one call to the JVM."""
+    tests = [f"`{name}` IS NOT NULL AND abs(double(`{name}`)) < double('inf')" for name in names]
+    return F.expr(" AND ".join(tests))
+
+
 def fits_long(value: Column) -> Column:
     """Whether a double can be truncated to a 64-bit integer."""
     return (value >= -_LONG_LIMIT) & (value < _LONG_LIMIT)

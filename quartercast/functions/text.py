@@ -8,7 +8,8 @@ against an exact pattern before it is cast.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quartercast.functions.literals import ColumnOrName
+from quartercast.columns import METRICS
+from quartercast.functions.literals import ColumnOrName, as_column, constant
 
 # RFC 4180. The quantifiers are possessive, so matching takes linear time and constant stack.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -24,20 +25,10 @@ _VALUE_PATTERNS = {
 
 
 def csv_fields(line: Column) -> Column:
-    """The fields of one CSV record, still quoted; null if its quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted)
-
-
-def unquote(field: Column) -> Column:
-    """The text that one of ``csv_fields`` stands for."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def field_value(field: Column) -> Column:
-    """``unquote``, with null for an empty field, quoted or not."""
-    return F.when(~field.isin("", '""'), unquote(field))
+    """The fields of one CSV record, without their quotes; null if its quoting is broken."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(line.rlike(_RECORD), F.transform(fields, _unquote))
 
 
 def strip_byte_order_mark(line: Column) -> Column:
@@ -52,6 +43,12 @@ def parse_value(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(rf"\A(?:{_VALUE_PATTERNS[data_type]})\z"), text.try_cast(data_type))
 
 
-def metric_label(name: ColumnOrName) -> Column:
-    """A column name as a heading: ``net_income`` becomes ``Net Income``."""
-    return F.initcap(F.translate(name, "_", " "))
+def metric_label(metric: ColumnOrName) -> Column:
+    """A metric's name as a heading: ``net_income`` becomes ``Net Income``."""
+    headings = {name: name.replace("_", " ").title() for name in METRICS}
+    return constant(headings, "map<string, string>")[as_column(metric)]
+
+
+def _unquote(field: Column) -> Column:
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.columns import COMPANY, FEATURES, KEY, LABEL, PREDICTION
-from quartercast.functions.literals import constant, literal_table
+from quartercast.functions.literals import literal_table
 from quartercast.functions.numbers import is_finite, mean_absolute, root_mean_square
 from quartercast.operators.features import is_scorable
 
@@ -95,8 +95,8 @@ class TreeEnsemble:
         """Load a table shaped like ``model_nodes``, after checking its size and its features."""
         columns = ("tree_no", "tree_weight", "slot", "feature", "threshold", "node_value")
         rows = nodes.select(*columns).limit(MAX_NODES + 1).collect()
-        if len(rows) > MAX_NODES:
-            raise ValueError(f"A saved model may have at most {MAX_NODES} nodes")
+        if not 0 < len(rows) <= MAX_NODES:
+            raise ValueError(f"A saved model must have between 1 and {MAX_NODES} nodes")
         trees: dict[int, Tree] = {}
         for number, weight, slot, feature, threshold, value in rows:
             if feature not in (_LEAF, *FEATURES) and not feature.startswith(_COMPANY_TEST):
@@ -107,12 +107,12 @@ class TreeEnsemble:
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the unrounded ``prediction``, leaving out rows with a null or NaN feature."""
-        total = " + ".join(["0D", *self._walks(Tree.output_sql)])
+        total = " + ".join(self._walks(Tree.output_sql))
         return df.where(is_scorable()).withColumn(PREDICTION, F.expr(total))
 
     def predict_struct(self, row: Column) -> Column:
         """The prediction for a struct of company and features; usable inside array functions."""
-        total = " + ".join(["0D", *[tree.walk_sql(Tree.output_sql, "r.") for tree in self.trees]])
+        total = " + ".join(tree.walk_sql(Tree.output_sql, "r.") for tree in self.trees)
         return F.call_function("transform", F.array(row), F.expr(f"r -> {total}"))[0]
 
     def explain(self, df: DataFrame) -> DataFrame:
@@ -121,28 +121,34 @@ class TreeEnsemble:
         leaves = [(tree, slot) for tree in self.trees for slot in tree.leaves()]
         leaf_no = {(tree.number, slot): number for number, (tree, slot) in enumerate(leaves)}
         moves = [tree.contributions(slot) for tree, slot in leaves]
-        by_leaf = constant([[m[name] for name in names] for m in moves], "array<array<double>>")
+        by_leaf = literal_table(
+            df.sparkSession,
+            enumerate([moved[name] for name in names] for moved in moves),
+            "_leaf int, _moves array<double>",
+        )
         reached = ", ".join(self._walks(lambda tree, slot: str(leaf_no[tree.number, slot])))
-        sums = [F.sum(by_leaf[F.col("_leaf")][i]).alias(name) for i, name in enumerate(names)]
         return (
             df.where(is_scorable())
-            .select(*KEY, F.expr(f"CAST(array({reached}) AS array<int>)").alias("_leaves"))
+            .select(*KEY, F.expr(f"array({reached})").alias("_leaves"))
             .select(*KEY, F.explode_outer("_leaves").alias("_leaf"))
+            .join(F.broadcast(by_leaf), "_leaf", "left")
             .groupBy(*KEY)
-            .agg(*sums)
+            .agg(*[F.expr(f"sum(_moves[{i}]) AS {name}") for i, name in enumerate(names)])
             .unpivot(list(KEY), names, "feature", "contribution")
         )
 
     def staged_errors(self, df: DataFrame) -> DataFrame:
         """Per ``tree_no``, the error on the labelled rows of the trees up to that one."""
-        outputs = {f"_t{i}": F.expr(sql) for i, sql in enumerate(self._walks(Tree.output_sql))}
-        sums = [" + ".join(list(outputs)[: i + 1]) for i in range(len(outputs))]
-        stages = F.expr(f"CAST(array({', '.join(sums)}) AS array<double>)")
+        stages = [f"_stage_{index}" for index in range(len(self.trees))]
+        outputs = [f"{sql} AS {name}" for sql, name in zip(self._walks(Tree.output_sql), stages)]
+        rows = df.where(is_scorable() & is_finite(LABEL)).selectExpr(LABEL, *outputs)
+        # Running sums by doubling: far fewer additions than a separate sum for every stage.
+        for power in range((len(stages) - 1).bit_length()):
+            pairs = zip(stages, stages[2**power :])
+            rows = rows.withColumns({own: F.expr(f"{own} + {earlier}") for earlier, own in pairs})
         error = F.col(PREDICTION) - F.col(LABEL)
         measured = (
-            df.where(is_scorable() & is_finite(LABEL))
-            .withColumns(outputs)
-            .select(LABEL, F.posexplode_outer(stages).alias("_stage", PREDICTION))
+            rows.select(LABEL, F.posexplode(F.array(*stages)).alias("_stage", PREDICTION))
             .groupBy("_stage")
             .agg(
                 F.count("*").alias("row_count"),

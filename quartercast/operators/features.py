@@ -23,10 +23,10 @@ from quartercast.columns import (
 )
 from quartercast.functions.dates import epoch_seconds, is_before, iso_date
 from quartercast.functions.numbers import (
+    all_finite,
+    all_known,
     all_of,
     change_or_zero,
-    is_finite,
-    is_known,
     relative_change,
 )
 from quartercast.operators.panel import company_history
@@ -87,7 +87,7 @@ def with_lenient_features(panel: DataFrame) -> DataFrame:
 
 def has_known_lags() -> Column:
     """Neither lag is null or NaN."""
-    return all_of(is_known, LAGS)
+    return all_known(LAGS)
 
 
 def has_nonzero_lags() -> Column:
@@ -107,12 +107,12 @@ def is_training_row() -> Column:
 
 def is_trainable(features: Sequence[str] = FEATURES) -> Column:
     """Whether a model can learn from the row: label and features are all finite."""
-    return all_of(is_finite, (LABEL, *features))
+    return all_finite([LABEL, *features])
 
 
 def is_scorable(features: Sequence[str] = FEATURES) -> Column:
     """Whether a model can predict the row: no feature is null or NaN."""
-    return all_of(is_known, features)
+    return all_known(features)
 
 
 def training_rows(observed: DataFrame) -> DataFrame:

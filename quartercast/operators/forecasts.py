@@ -15,7 +15,7 @@ from quartercast.columns import (
     PREDICTION,
 )
 from quartercast.functions.literals import constant
-from quartercast.functions.numbers import all_of, as_double, is_finite, round_cents, truncate
+from quartercast.functions.numbers import all_finite, as_double, is_finite, round_cents, truncate
 from quartercast.model import Model
 from quartercast.model.ensemble import TreeEnsemble
 from quartercast.operators.panel import fill_panel
@@ -118,7 +118,7 @@ def timeline(observed: DataFrame, scenarios: DataFrame, model: Model) -> DataFra
 
 
 def _unchanged_periods(last_figures: DataFrame, steps: int) -> DataFrame:
-    complete = last_figures.where(all_of(is_finite, [FILLED_LABEL, *MEASURES]))
+    complete = last_figures.where(all_finite([FILLED_LABEL, *MEASURES]))
     period = F.struct(DATE, *MEASURES, F.col(NET_INCOME).alias("previous_income"))
     return with_future_dates(complete, steps).withColumn("period", period)
 

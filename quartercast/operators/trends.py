@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quartercast.columns import COMPANY, DATE, ESTIMATE, KEY, LABEL, NET_INCOME, VERSION
 from quartercast.functions.dates import month_index
-from quartercast.functions.numbers import all_of, if_finite, is_finite, relative_change
+from quartercast.functions.numbers import all_finite, if_finite, relative_change
 from quartercast.operators.panel import carried_forward, company_history
 from quartercast.operators.versions import is_annual, is_quarterly, keyed, newest
 
@@ -24,7 +24,7 @@ def beat_records(observed: DataFrame) -> DataFrame:
     reported, estimate = F.col(LABEL), F.col(ESTIMATE)
     last_break = carried_forward(F.when(reported <= estimate, F.col("_number")))
     return (
-        observed.where(all_of(is_finite, [LABEL, ESTIMATE]))
+        observed.where(all_finite([LABEL, ESTIMATE]))
         .withColumn("_number", F.row_number().over(company_history()).cast("bigint"))
         .withColumn("_streak", F.col("_number") - F.zeroifnull(last_break))
         .groupBy(COMPANY)

@@ -14,8 +14,8 @@ class SharedPath:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._location = location.rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(self._location)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(self._location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -34,7 +34,7 @@ class SharedPath:
 
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the children matching a glob pattern."""
-        found = self._files.globStatus(self._hadoop.Path(self._path, pattern))
+        found = self._files.globStatus(self._new_path(self._path, pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
     def read_text(self) -> str:
@@ -47,7 +47,7 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Make a small text file appear whole; raise ``FileExistsError`` if the name is taken."""
-        draft = self._hadoop.Path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
+        draft = self._new_path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
