@@ -1,7 +1,7 @@
 """Turning names and small Python values into Spark expressions and tables."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +16,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The expressions of a mapping, each under its key as its name."""
+    return [value.alias(name) for name, value in columns.items()]
+
+
 def constant(value: Any, data_type: DataType | str) -> Column:
     """A nested literal, sent to the JVM in one call and folded there into a constant."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quartercast.columns import CANONICAL_NAMES, ESTIMATE, KEY, LABEL
 from quartercast.operators import csv_feed, report
-from quartercast.session import run_concurrently
 from quartercast.sources.scratch import cached
 from quartercast.sources.store import Batch, StoredTable
 
@@ -25,17 +24,14 @@ class CsvTables:
 
     def load(self, lines: DataFrame, batch: Batch | None = None) -> None:
         """Parse lines once and replace the tables' rows; given a batch, append to them instead."""
-
-        def store(target: tuple[StoredTable, DataFrame]) -> int:
-            table, rows = target
-            return table.add(rows, batch) if batch else table.overwrite(rows)
-
         with cached(csv_feed.parse_lines(lines, list(self.typed))) as parsed:
-            targets = [
-                *[(t, csv_feed.accepted_rows(parsed, feed)) for feed, t in self.typed.items()],
-                (self.quarantine, csv_feed.rejected_lines(parsed)),
-            ]
-            run_concurrently(lines.sparkSession, store, targets)
+            targets = {t: csv_feed.accepted_rows(parsed, feed) for feed, t in self.typed.items()}
+            targets[self.quarantine] = csv_feed.rejected_lines(parsed)
+            for table, rows in targets.items():
+                if batch:
+                    table.add(rows, batch)
+                else:
+                    table.overwrite(rows)
 
     def line_statuses(self) -> DataFrame:
         """What became of each stored line, with the company and date of the accepted ones."""

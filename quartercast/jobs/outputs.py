@@ -53,6 +53,7 @@ class Outputs:
             else ParquetReport(spark, f"{path}/report")
         )
         self.quarantine = StoredTable(spark, f"{path}/report_quarantine")
+        self.forecasts = StoredTable(spark, f"{path}/forecasts")
         self._completed = Journal(spark, f"{path}/completed")
         # SQL databases have no NaN or infinity.
         self._must_be_finite = REPORT_VALUES if connection else ()

@@ -6,7 +6,7 @@ Each tree becomes one nested conditional, so scoring is a projection: no shuffle
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quartercast.columns import COMPANY, FEATURES, KEY, LABEL, PREDICTION
 from quartercast.functions.literals import literal_table
-from quartercast.functions.numbers import is_finite, mean_absolute, root_mean_square
+from quartercast.functions.numbers import as_double, is_finite, mean_absolute, root_mean_square
 from quartercast.operators.features import is_scorable
 
 # The model travels inside the query plan. Fifty full trees of depth 5 have 3,150 nodes.
@@ -110,10 +110,12 @@ class TreeEnsemble:
         total = " + ".join(self._walks(Tree.output_sql))
         return df.where(is_scorable()).withColumn(PREDICTION, F.expr(total))
 
-    def predict_struct(self, row: Column) -> Column:
-        """The prediction for a struct of company and features; usable inside array functions."""
+    def predict_values(self, company: Column, features: Mapping[str, Column]) -> Column:
+        """The prediction for expressions rather than columns, for use inside array functions."""
+        inputs = [as_double(features[name]).alias(name) for name in FEATURES]
+        row = F.array(F.struct(company.alias(COMPANY), *inputs))
         total = " + ".join(tree.walk_sql(Tree.output_sql, "r.") for tree in self.trees)
-        return F.call_function("transform", F.array(row), F.expr(f"r -> {total}"))[0]
+        return F.call_function("transform", row, F.expr(f"r -> {total}"))[0]
 
     def explain(self, df: DataFrame) -> DataFrame:
         """Split each row's prediction into ``base`` and one ``contribution`` per ``feature``."""

@@ -6,6 +6,8 @@ which they are undefined; scoring applies them leniently so that every period ge
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,24 +87,21 @@ def with_lenient_features(panel: DataFrame) -> DataFrame:
     return _with_features(panel, FILLED_LABEL, previous_or_own, change_or_zero)
 
 
-def has_known_lags() -> Column:
-    """Neither lag is null or NaN."""
-    return all_known(LAGS)
+def training_rules() -> dict[str, Column]:
+    """What a row of ``with_strict_features`` must pass, each test under the fault that it finds.
 
-
-def has_nonzero_lags() -> Column:
-    """Both lags can serve as a divisor."""
-    return all_of(lambda name: F.col(name) != 0, LAGS)
-
-
-def has_no_nan_ratio() -> Column:
-    """No ratio is NaN. A null ratio passes."""
-    return all_of(lambda name: ~F.isnan(name), RATIOS)
+    A null ratio passes: only a NaN one is a fault.
+    """
+    return {
+        "missing_lag": all_known(LAGS),
+        "zero_lag": all_of(lambda name: F.col(name) != 0, LAGS),
+        "nan_ratio": all_of(lambda name: ~F.isnan(name), RATIOS),
+    }
 
 
 def is_training_row() -> Column:
-    """Whether a row of ``with_strict_features`` belongs among the training rows."""
-    return has_known_lags() & has_nonzero_lags() & has_no_nan_ratio()
+    """Whether a row passes all ``training_rules``."""
+    return reduce(and_, training_rules().values())
 
 
 def is_trainable(features: Sequence[str] = FEATURES) -> Column:

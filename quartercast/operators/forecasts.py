@@ -24,9 +24,9 @@ from quartercast.operators.scenarios import (
     SCENARIO,
     future_features,
     linked_periods,
+    newest_per_company,
     period_features,
 )
-from quartercast.operators.versions import newest
 from quartercast.sources.scratch import materialize
 
 
@@ -52,8 +52,8 @@ def forecast_recursively(scenarios: DataFrame, model: TreeEnsemble) -> DataFrame
     """
 
     def advance(path: Column, period: Column) -> Column:
-        inputs = F.struct(COMPANY, *future_features(period, F.element_at(path, -1)))
-        return F.concat(path, F.array(round_cents(model.predict_struct(inputs))))
+        features = future_features(period, F.element_at(path, -1))
+        return F.concat(path, F.array(round_cents(model.predict_values(F.col(COMPANY), features))))
 
     def describe(period: Column, index: Column) -> Column:
         return F.struct(
@@ -72,9 +72,8 @@ def forecast_recursively(scenarios: DataFrame, model: TreeEnsemble) -> DataFrame
 
 def forecast_unchanged(last_figures: DataFrame, model: Model, steps: int = 4) -> DataFrame:
     """Forecast each company's next quarters as if its last known figures stayed as they are."""
-    inputs = _unchanged_periods(last_figures, steps).select(
-        *KEY, "step", *future_features(F.col("period"), F.col(FILLED_LABEL))
-    )
+    features = future_features(F.col("period"), F.col(FILLED_LABEL))
+    inputs = _unchanged_periods(last_figures, steps).withColumns(features)
     return _rounded(model.predict(inputs)).select(COMPANY, "step", DATE, PREDICTED_EPS)
 
 
@@ -92,7 +91,8 @@ def sensitivity(last_figures: DataFrame, model: Model, percent: int = 10) -> Dat
     inputs = (
         _unchanged_periods(last_figures, steps=1)
         .select("*", F.inline(variants))
-        .select(*KEY, "measure", "change_pct", *future_features(period, F.col(FILLED_LABEL)))
+        .withColumn("period", period)
+        .withColumns(future_features(F.col("period"), F.col(FILLED_LABEL)))
     )
     unchanged = F.when(F.col("measure").isNull(), F.col(PREDICTED_EPS))
     baseline = F.max(unchanged).over(Window.partitionBy(COMPANY))
@@ -109,7 +109,7 @@ def timeline(observed: DataFrame, scenarios: DataFrame, model: Model) -> DataFra
 
     Covers each company that has an accepted scenario, and forecasts its newest.
     """
-    chosen = materialize(newest(scenarios, [COMPANY], ["submitted_at", SCENARIO]))
+    chosen = materialize(newest_per_company(scenarios))
     panel = fill_panel(observed.join(chosen.select(COMPANY), COMPANY, "left_semi"))
     series = [F.col(LABEL).alias("reported"), F.col(PREDICTED_EPS).alias("predicted")]
     history = build_report(panel, model).unpivot(list(KEY), series, "series", "value")

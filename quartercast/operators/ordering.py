@@ -13,7 +13,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -110,6 +110,10 @@ class SlicedWindow:
         hot = {tag for tag, count in Counter(cut.tag for cut in cuts).items() if count > 1}
         self._cuts = [cut for cut in cuts if cut.tag in hot]
         self._is_hot = group.isin(hot)
+        self._has_hot_row = any(cut.key == after.key for cut, after in pairwise(cuts))
+        # The group comes first because Spark sorts fastest on a varied first column.
+        self._part = [*groups, _SLICE]
+        self._inside = Window.partitionBy(*self._part).orderBy(*order)
 
     def apply(self, df: DataFrame, **functions: SlicedFunction) -> DataFrame:
         """Add or replace one column per function.
@@ -119,10 +123,8 @@ class SlicedWindow:
         """
         if _SLICE not in df.columns:
             df = _with_slice(df, [*self._groups, *self._order], self._cuts)
-        part = [_SLICE, *self._groups]
-        inside = Window.partitionBy(*part).orderBy(*self._order)
         windowed = df.withColumns(
-            {f"_inside_{name}": f.over(f.value, inside) for name, f in functions.items()}
+            {f"_inside_{name}": f.over(f.value, self._inside) for name, f in functions.items()}
         )
         carried = F.broadcast(self._carried(df, functions))
         results = {
@@ -130,22 +132,31 @@ class SlicedWindow:
             for name, f in functions.items()
         }
         return (
-            windowed.join(carried, F.struct(*part) == F.col("_part"), "left")
+            windowed.join(carried, F.struct(*self._part) == F.col("_part"), "left")
             .withColumns(results)
             .select(*dict.fromkeys([*df.columns, *functions]))
         )
 
+    def apply_to_distinct(self, df: DataFrame, **functions: SlicedFunction) -> DataFrame:
+        """``apply`` to ``df.distinct()``, for ``previous`` and ``last_known`` only.
+
+        Copies lie side by side in the window and do not change those functions, so they are dropped
+        there and need no shuffle of their own, unless one row's copies would fill a slice.
+        """
+        if self._has_hot_row:
+            return self.apply(df.distinct(), **functions)
+        return self.apply(df, **functions, _first=_is_first_copy()).where("_first").drop("_first")
+
     def _carried(self, sliced: DataFrame, functions: dict[str, SlicedFunction]) -> DataFrame:
         """What other slices add to each part of a hot group: at most two rows per slice."""
-        part = [_SLICE, *self._groups]
         order = _sort_key(self._order)
         across = Window.partitionBy(*self._groups).orderBy(_SLICE)
         return (
             sliced.where(self._is_hot)
-            .groupBy(*part)
+            .groupBy(*self._part)
             .agg(*[f.summary(f.value, order).alias(name) for name, f in functions.items()])
             .select(
-                F.struct(*part).alias("_part"),
+                F.struct(*self._part).alias("_part"),
                 *[f.over(F.col(n), across).alias(f"_carried_{n}") for n, f in functions.items()],
             )
         )
@@ -180,6 +191,16 @@ def _neighbour(value: ColumnOrName, shift: Callable, pick: Callable) -> SlicedFu
     )
 
 
+def _is_first_copy() -> SlicedFunction:
+    # Copies share their sort key and hence their slice, so nothing is carried.
+    return SlicedFunction(
+        F.lit(1),
+        over=lambda _item, window: F.row_number().over(window) == F.rank().over(window),
+        summary=lambda item, _order: F.count(item),
+        combine=lambda inside, _carried: inside,
+    )
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -57,16 +57,40 @@ def pair_statements(eps: DataFrame, statements: DataFrame) -> DataFrame:
 def observations(
     eps: DataFrame, statements: DataFrame, version: Sequence[str] = VERSION
 ) -> DataFrame:
-    """Per company and date, the newest EPS row beside the newest quarterly statement."""
-    quarters = statements.where(is_quarterly())
-    current_eps, current_statements = (
-        newest(keyed(feed).select(*KEY, *version, *values), KEY, version).drop(*version)
-        for feed, values in ((eps, (LABEL, ESTIMATE)), (quarters, STATEMENT_MEASURES))
-    )
-    # Both sides leave their aggregates partitioned and sorted by the key, so merging is free.
-    return current_eps.join(current_statements.hint("merge"), list(KEY)).select(
-        *OBSERVATION_COLUMNS
+    """Per company and date, the newest EPS row beside the newest quarterly statement.
+
+    One aggregate both resolves the versions and matches the feeds. It starts before the shuffle, so
+    a period with very many versions leaves each task as a single row.
+    """
+    return matched_periods(current_versions(version_rows(eps, statements, version)))
+
+
+def version_rows(
+    eps: DataFrame, statements: DataFrame, version: Sequence[str] = VERSION
+) -> DataFrame:
+    """Both feeds in one table: a key, and either an ``eps`` or a quarterly ``statement`` struct.
+
+    The structs begin with the ``version`` columns, so the greater of two is the newer.
+    """
+    reports = eps.select(*KEY, F.struct(*version, LABEL, ESTIMATE).alias("eps"))
+    quarters = statements.where(is_quarterly()).select(
+        *KEY, F.struct(*version, *STATEMENT_MEASURES).alias("statement")
     )
+    return keyed(reports.unionByName(quarters, allowMissingColumns=True))
+
+
+def current_versions(versions: DataFrame) -> DataFrame:
+    """Reduce ``version_rows`` to one row per key, with the newest struct of each kind.
+
+    The result has the shape of the input, so it can be reduced again together with later rows.
+    """
+    return versions.groupBy(*KEY).agg(*[F.max(name).alias(name) for name in ("eps", "statement")])
+
+
+def matched_periods(current: DataFrame) -> DataFrame:
+    """The figures of those ``current_versions`` that both feeds have delivered."""
+    matched = current.where(F.col("eps").isNotNull() & F.col("statement").isNotNull())
+    return matched.select(*KEY, "eps.*", "statement.*").select(*OBSERVATION_COLUMNS)
 
 
 def period_presence(eps: DataFrame, statements: DataFrame) -> DataFrame:
@@ -101,6 +125,12 @@ def spans(observed: DataFrame) -> DataFrame:
     )
 
 
+def anchor_counts(observed: DataFrame) -> DataFrame:
+    """Each month and day on which a company has reported, with the number of ``years`` it did."""
+    anchor = F.month(DATE).alias("month"), F.dayofmonth(DATE).alias("day")
+    return observed.groupBy(COMPANY, *anchor).agg(F.count("*").alias("years"))
+
+
 def complete_calendar(observed: DataFrame) -> DataFrame:
     """Add a row of nulls for each report that a company missed, and the flag ``observed``.
 

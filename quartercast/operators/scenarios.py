@@ -8,13 +8,15 @@ and its own periods are ordered inside their array. Scenarios cannot affect each
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.columns import COMPANY, DATE, ESTIMATE, FILLED_LABEL, MEASURES, NET_INCOME
+from quartercast.columns import COMPANY, DATE, ESTIMATE, FILLED_LABEL, LABEL, MEASURES, NET_INCOME
 from quartercast.functions.dates import month_index
+from quartercast.functions.literals import named
 from quartercast.functions.numbers import all_of, change_or_zero, fits_long, is_finite
 from quartercast.functions.text import parse_value
 from quartercast.operators.features import derived_features
 from quartercast.operators.joins import lookup_join, salted_join
 from quartercast.operators.ordering import SlicedWindow, last_known
+from quartercast.operators.versions import newest
 from quartercast.sources.scratch import materialize
 
 SCENARIO = "scenario_id"
@@ -30,18 +32,21 @@ def typed_scenarios(scenarios: DataFrame) -> DataFrame:
     def typed(period: Column) -> Column:
         income = F.when(fits_long(period[NET_INCOME]), period[NET_INCOME].cast("bigint"))
         measures = {**{name: period[name] for name in MEASURES}, NET_INCOME: income}
-        return F.struct(
-            parse_value(period[DATE], "date").alias(DATE),
-            *[value.alias(name) for name, value in measures.items()],
-        )
+        return F.struct(parse_value(period[DATE], "date").alias(DATE), *named(measures))
 
     periods = F.sort_array(F.transform("periods", typed))
     return scenarios.withColumn("periods", periods).dropDuplicates([SCENARIO])
 
 
-def is_complete(periods: Column) -> Column:
-    """Whether all five measures are finite in every typed period. Zero is a value."""
-    return F.forall(periods, lambda period: all_of(is_finite, [period[name] for name in MEASURES]))
+def is_complete() -> Column:
+    """Whether all five measures are finite in every period of a typed scenario. Zero is a value."""
+    return F.forall("periods", lambda each: all_of(is_finite, [each[name] for name in MEASURES]))
+
+
+def period_rows(scenarios: DataFrame) -> DataFrame:
+    """The periods of typed scenarios as observations for which no EPS has been reported yet."""
+    rows = scenarios.select(SCENARIO, COMPANY, F.inline("periods"))
+    return rows.select(SCENARIO, COMPANY, DATE, F.lit(None).cast("double").alias(LABEL), *MEASURES)
 
 
 def judge_scenarios(scenarios: DataFrame, last_figures: DataFrame) -> DataFrame:
@@ -63,7 +68,7 @@ def judge_scenarios(scenarios: DataFrame, last_figures: DataFrame) -> DataFrame:
     status = (
         F.when(count == 0, "empty")
         .when(first_date.isNull() | (F.array_size(F.array_distinct(dates)) < count), "bad_date")
-        .when(~is_complete(F.col("periods")), "incomplete")
+        .when(~is_complete(), "incomplete")
         .when(F.col("last_date").isNull(), "unknown_company")
         .when(first_date <= F.col("last_date"), "stale")
         .otherwise(ACCEPTED)
@@ -77,6 +82,16 @@ def accepted(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("status") == ACCEPTED)
 
 
+def newest_per_company(scenarios: DataFrame) -> DataFrame:
+    """The scenario that was submitted last for each company."""
+    return newest(scenarios, [COMPANY], ["submitted_at", SCENARIO])
+
+
+def extend_panel(panel: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """The panel plus the periods of typed scenarios. Only the latter have a ``scenario_id``."""
+    return panel.unionByName(period_rows(scenarios), allowMissingColumns=True)
+
+
 def linked_periods() -> Column:
     """An accepted scenario's periods, each with the ``previous_income`` that it follows."""
 
@@ -87,7 +102,7 @@ def linked_periods() -> Column:
     return F.transform("periods", link)
 
 
-def future_features(period: Column, last_eps: Column) -> list[Column]:
+def future_features(period: Column, last_eps: Column) -> dict[str, Column]:
     """The 13 features of a future period, a struct like those of ``linked_periods``.
 
     No EPS has been reported for it, so the last known one is both its EPS and its lag.
@@ -101,15 +116,15 @@ def future_features(period: Column, last_eps: Column) -> list[Column]:
         lag_netinc=F.coalesce(period["previous_income"], period[NET_INCOME]),
         change=change_or_zero,
     )
-    features = {**{name: period[name] for name in MEASURES}, **derived}
-    return [value.alias(name) for name, value in features.items()]
+    return {name: period[name] for name in MEASURES} | derived
 
 
 def period_features(scenarios: DataFrame) -> DataFrame:
     """One row of model inputs per period of each accepted scenario."""
     period = F.col("period")
+    features = future_features(period, F.col("last_eps"))
     return scenarios.withColumn("period", F.explode(linked_periods())).select(
-        SCENARIO, COMPANY, period[DATE].alias(DATE), *future_features(period, F.col("last_eps"))
+        SCENARIO, COMPANY, period[DATE].alias(DATE), *named(features)
     )
 
 
@@ -120,9 +135,8 @@ def with_consensus(scenarios: DataFrame, eps: DataFrame) -> DataFrame:
     both are laid on one time line, along which the latest estimate is carried forward.
     """
     topic = [COMPANY, "_month"]
-    asked = (
-        scenarios.dropDuplicates([SCENARIO])
-        .select("*", F.posexplode("periods").alias("_index", "_period"))
+    asked = materialize(
+        scenarios.select("*", F.posexplode("periods").alias("_index", "_period"))
         .select(
             SCENARIO,
             (F.col("_index") + 1).alias("position"),
@@ -134,21 +148,21 @@ def with_consensus(scenarios: DataFrame, eps: DataFrame) -> DataFrame:
         .where(F.col(DATE).isNotNull())
         .withColumn("_month", month_index(DATE))
     )
-    quote = F.struct(
-        F.col(ESTIMATE).alias("consensus_eps"), F.col("filed_at").alias("consensus_filed_at")
-    )
-    estimates = eps.where(is_finite(ESTIMATE)).withColumn("_month", month_index(DATE))
-    issued = (
-        lookup_join(estimates, asked.select(topic).distinct(), topic, "left_semi")
-        .groupBy(*topic, "filed_at")
-        .agg(F.max_by(ESTIMATE, "row_id").alias(ESTIMATE))
-        .select(*topic, F.col("filed_at").alias("_at"), quote.alias("_quote"))
+    estimates = eps.where(is_finite(ESTIMATE)).select(
+        COMPANY,
+        month_index(DATE).alias("_month"),
+        F.col("filed_at").alias("_at"),
+        "row_id",
+        F.col(ESTIMATE).alias("consensus_eps"),
+        F.col("filed_at").alias("consensus_filed_at"),
     )
-    events = materialize(asked.unionByName(issued, allowMissingColumns=True))
+    relevant = lookup_join(estimates, asked.select(topic).distinct(), topic, "left_semi")
+    events = asked.unionByName(materialize(relevant), allowMissingColumns=True)
     # Estimates have a null scenario, so they sort before submissions of the same instant.
-    time_line = SlicedWindow(events, topic, ["_at", SCENARIO, "position"])
+    time_line = SlicedWindow(events, topic, ["_at", SCENARIO, "position", "row_id"])
+    consensus = {name: last_known(name) for name in ("consensus_eps", "consensus_filed_at")}
     return (
-        time_line.apply(events, _quote=last_known("_quote"))
+        time_line.apply_to_distinct(events, **consensus)
         .where(F.col(SCENARIO).isNotNull())
-        .select(SCENARIO, "position", COMPANY, DATE, ESTIMATE, "_quote.*")
+        .select(SCENARIO, "position", COMPANY, DATE, ESTIMATE, *consensus)
     )

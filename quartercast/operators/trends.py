@@ -1,4 +1,4 @@
-"""How a company's figures develop: streaks, yearly growth and twelve-month sums.
+"""How a company's figures develop: surprises, growth and twelve-month sums.
 
 The windows run on resolved periods, of which a company has at most one per day and kind.
 """
@@ -17,6 +17,7 @@ from quartercast.operators.versions import is_annual, is_quarterly, keyed, newes
 # Sums of 64-bit amounts can exceed 64 bits.
 _EXACT = "decimal(38,0)"
 _MONTH = "_month"
+_GROWING = {"eps_growth": LABEL, "inc_growth": NET_INCOME, "sales_growth": "sales"}
 
 
 def beat_records(observed: DataFrame) -> DataFrame:
@@ -38,19 +39,22 @@ def beat_records(observed: DataFrame) -> DataFrame:
     )
 
 
+def surprises(eps: DataFrame) -> DataFrame:
+    """Each reported period's newest figures, and by what share the report left the estimate."""
+    current = newest(keyed(eps).select(*KEY, *VERSION, LABEL, ESTIMATE), KEY, VERSION)
+    surprise = relative_change(LABEL, ESTIMATE).alias("eps_surprise")
+    return current.where(F.col(LABEL).isNotNull()).select(*KEY, LABEL, ESTIMATE, surprise)
+
+
+def period_growth(observed: DataFrame) -> DataFrame:
+    """Growth against the company's previous observation, however old that is."""
+    return _growth(observed, F.lag(F.struct(DATE, *_GROWING.values())).over(company_history()))
+
+
 def yearly_growth(observed: DataFrame) -> DataFrame:
     """Growth against the company's latest observation in the same month of the year before."""
-    measures = {"eps_growth": LABEL, "inc_growth": NET_INCOME, "sales_growth": "sales"}
-    base = F.col("_base")
-    return (
-        observed.withColumn(_MONTH, month_index(DATE))
-        .withColumn("_base", F.max(F.struct(DATE, *measures.values())).over(_months(-12, -12)))
-        .select(
-            *KEY,
-            base[DATE].alias("base_date"),
-            *[relative_change(m, base[m]).alias(name) for name, m in measures.items()],
-        )
-    )
+    base = F.max(F.struct(DATE, *_GROWING.values())).over(_months(-12, -12))
+    return _growth(observed.withColumn(_MONTH, month_index(DATE)), base)
 
 
 def trailing_year(observed: DataFrame) -> DataFrame:
@@ -87,6 +91,13 @@ def reconcile_years(statements: DataFrame, tolerance_pct: int = 1) -> DataFrame:
     )
 
 
+def _growth(observed: DataFrame, base_row: Column) -> DataFrame:
+    base = F.col("_base")
+    rates = [relative_change(value, base[value]).alias(name) for name, value in _GROWING.items()]
+    compared = observed.withColumn("_base", base_row)
+    return compared.select(*KEY, base[DATE].alias("base_date"), *rates)
+
+
 def _months(first: int, last: int) -> WindowSpec:
     return Window.partitionBy(COMPANY).orderBy(_MONTH).rangeBetween(first, last)
 

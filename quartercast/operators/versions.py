@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.columns import COMPANY, DATE, ESTIMATE, FILLED_LABEL, KEY, LABEL, VERSION
+from quartercast.functions.literals import named
 from quartercast.functions.numbers import change_or_zero
 from quartercast.operators.ordering import (
+    SlicedFunction,
     SlicedWindow,
     following,
     last_known,
@@ -44,8 +46,7 @@ def newest(
     and rows that tie on it must be copies.
     """
     rest = [name for name in df.columns if name not in (*by, *aggregates)]
-    totals = [value.alias(name) for name, value in aggregates.items()]
-    groups = df.groupBy(*by)
+    groups, totals = df.groupBy(*by), named(aggregates)
     if len(order) == 1:
         # Without structs in its buffer Spark aggregates by hashing, twice as fast as by sorting.
         last = groups.agg(*[F.max_by(name, order[0]).alias(name) for name in rest], *totals)
@@ -57,9 +58,8 @@ def newest(
 
 def compare_with_previous(eps: DataFrame) -> DataFrame:
     """Give each EPS version its predecessor's values and the relative change of the estimate."""
-    versions, history = _versions_in_order(eps)
     base = F.coalesce("lag_estimate", ESTIMATE)
-    lagged = history.apply(versions, lag_reported=previous(LABEL), lag_estimate=previous(ESTIMATE))
+    lagged = _along_versions(eps, lag_reported=previous(LABEL), lag_estimate=previous(ESTIMATE))
     return lagged.select(
         "row_id",
         *KEY,
@@ -72,9 +72,8 @@ def compare_with_previous(eps: DataFrame) -> DataFrame:
 
 def fill_versions(eps: DataFrame) -> DataFrame:
     """Carry the last known estimate and reported EPS through each company's versions."""
-    versions, history = _versions_in_order(eps)
     fills = {ESTIMATE: last_known(ESTIMATE), FILLED_LABEL: last_known(LABEL)}
-    return history.apply(versions, **fills).select("row_id", *KEY, ESTIMATE, LABEL, FILLED_LABEL)
+    return _along_versions(eps, **fills).select("row_id", *KEY, ESTIMATE, LABEL, FILLED_LABEL)
 
 
 def validity_intervals(eps: DataFrame) -> DataFrame:
@@ -100,7 +99,7 @@ def validity_intervals(eps: DataFrame) -> DataFrame:
     )
 
 
-def _versions_in_order(eps: DataFrame) -> tuple[DataFrame, SlicedWindow]:
-    """Each version once, and the order of a company's versions: by period, then by filing."""
+def _along_versions(eps: DataFrame, **functions: SlicedFunction) -> DataFrame:
+    """Apply functions along each company's distinct versions, ordered by period, then filing."""
     rows = keyed(eps).select(*KEY, *VERSION, LABEL, ESTIMATE)
-    return rows.distinct(), SlicedWindow(rows, [COMPANY], [DATE, *VERSION])
+    return SlicedWindow(rows, [COMPANY], [DATE, *VERSION]).apply_to_distinct(rows, **functions)

@@ -42,6 +42,11 @@ def requested_dates_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.answer_date_requests(read_published(spark, data_dir), views)
 
 
+def latest_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each company's last report date and the metrics published for it, even if null."""
+    return dashboard.latest_metrics(read_published(spark, data_dir))
+
+
 def compare_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request to compare companies on the latest value of a metric."""
     comparisons = read_table(spark, data_dir, "compare_requests")

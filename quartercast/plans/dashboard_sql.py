@@ -13,13 +13,13 @@ PUBLISHED_ERRORS = f"""
     SELECT *, abs(difference) AS abs_error, {_QUARTER_LABEL} AS quarter_label
     FROM ({CURRENT_REPORT_ROWS}) WHERE {finite("difference")}"""
 
-LATEST_METRICS = f"""
+LATEST_ROW = f"""
     SELECT DISTINCT ON (company_symbol) company_symbol, date,
            {", ".join(f"{name}::DOUBLE AS {name}" for name in METRICS)}
     FROM published_report ORDER BY date DESC, id DESC"""
 
 _LATEST_VALUES = f"""
-    FROM ({LATEST_METRICS}) UNPIVOT INCLUDE NULLS (value FOR metric IN ({_METRIC_LIST}))"""
+    FROM ({LATEST_ROW}) UNPIVOT INCLUDE NULLS (value FOR metric IN ({_METRIC_LIST}))"""
 
 DASHBOARD_SNAPSHOT = f"""
     SELECT row_number() OVER (ORDER BY company_symbol, date, id) AS position, company_symbol, date,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quartercast.columns import KEY
 from quartercast.model import encoding
-from quartercast.operators import features, profiling
+from quartercast.operators import features, profiling, quality
 from quartercast.operators.panel import fill_panel
 from quartercast.plans.inputs import read_observations, read_panel
 from quartercast.sources.scratch import materialize
@@ -15,6 +15,11 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.training_rows(read_observations(spark, data_dir))
 
 
+def training_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the observations that training leaves out, each with the rule that removes it."""
+    return quality.untrainable_periods(read_observations(spark, data_dir))
+
+
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive lenient features for every expected period, missed reports included."""
     return features.with_lenient_features(read_panel(spark, data_dir))

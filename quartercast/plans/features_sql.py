@@ -43,6 +43,14 @@ TRAINING_FEATURES = f"""
 
 TRAINABLE_ROWS = f"FROM ({TRAINING_FEATURES}) WHERE {all_finite(['reported_eps', *FEATURES])}"
 
+TRAINING_EXCLUSIONS = f"""
+    SELECT company_symbol, date,
+           CASE WHEN isnan(lag_eps) IS NOT FALSE OR lag_netinc IS NULL THEN 'missing_lag'
+                WHEN lag_eps = 0 OR lag_netinc = 0 THEN 'zero_lag'
+                WHEN isnan(eps_growth) OR isnan(inc_growth) OR isnan(eps_surprise) THEN 'nan_ratio'
+                ELSE 'missing_value' END AS reason
+    FROM ({STRICT_FEATURES}) ANTI JOIN ({TRAINABLE_ROWS}) USING (company_symbol, date)"""
+
 SCORABLE_ROWS = f"FROM ({SCORING_FEATURES}) WHERE {SCORABLE}"
 
 LEAK_FREE_ROWS = f"""
@@ -59,8 +67,8 @@ LEAK_FREE_ROWS = f"""
 
 SPLIT_HOLDOUT = f"""
     SELECT company_symbol, date,
-           if(('0x' || left(md5('42|' || company_symbol || '|' || date), 8))::BIGINT < 0.8 * 2 ** 32,
-              'train', 'test') AS split
+           if(('0x' || left(md5('42|' || company_symbol || '|' || date), 8))::BIGINT
+              < 0.8 * 2 ** 32, 'train', 'test') AS split
     FROM ({TRAINING_FEATURES})"""
 
 INDEX_COMPANIES = f"""

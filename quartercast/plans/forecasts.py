@@ -10,20 +10,43 @@ from quartercast.operators.panel import last_known_figures
 from quartercast.operators.scenarios import (
     SCENARIO,
     accepted,
+    extend_panel,
+    is_complete,
     judge_scenarios,
+    newest_per_company,
     period_features,
+    period_rows,
+    typed_scenarios,
     with_consensus,
 )
-from quartercast.plans.inputs import output_folder, read_observations, read_saved_model
+from quartercast.plans.inputs import output_folder, read_observations, read_panel, read_saved_model
 from quartercast.sources.scratch import materialize
 from quartercast.sources.tables import read_table
 
 
+def scenario_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten all submissions into typed rows, one per period; what cannot be typed is null."""
+    return period_rows(typed_scenarios(read_table(spark, data_dir, "scenarios")))
+
+
+def complete_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the submissions that leave no measure blank. This check needs no history."""
+    typed = typed_scenarios(read_table(spark, data_dir, "scenarios"))
+    return period_rows(typed.where(is_complete()))
+
+
 def validate_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject each submitted scenario as a whole, with the reason."""
     return _judged(spark, data_dir).select(SCENARIO, COMPANY, "period_count", "status")
 
 
+def append_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continue the filled panel with each company's newest accepted scenario."""
+    panel = materialize(read_panel(spark, data_dir))
+    judged = judge_scenarios(read_table(spark, data_dir, "scenarios"), last_known_figures(panel))
+    return extend_panel(panel, newest_per_company(accepted(judged)))
+
+
 def scenario_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the model inputs for each period of the accepted scenarios."""
     return period_features(accepted(_judged(spark, data_dir)))

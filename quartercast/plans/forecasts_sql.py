@@ -37,13 +37,29 @@ VALIDATE_SCENARIOS = f"""
     FROM ({_SUBMISSIONS})
     LEFT JOIN forms USING (scenario_id) LEFT JOIN companies USING (company_symbol)"""
 
-_ACCEPTED_PERIODS = f"""
-    SELECT scenario_id, company_symbol, date, estimated_eps,
-           trunc(net_income)::BIGINT AS net_income, sales, average_shares,
+SCENARIO_SOURCE = f"""
+    SELECT scenario_id, company_symbol, date, NULL::DOUBLE AS reported_eps, estimated_eps,
+           try_cast(trunc(net_income) AS BIGINT) AS net_income, sales, average_shares,
            income_from_continuing_operations
-    FROM ({SCENARIO_PERIODS})
+    FROM ({SCENARIO_PERIODS})"""
+
+COMPLETE_SCENARIOS = f"""
+    FROM ({SCENARIO_SOURCE})
+    QUALIFY bool_and({all_finite(MEASURES)}) OVER (PARTITION BY scenario_id)"""
+
+_ACCEPTED_PERIODS = f"""
+    FROM ({SCENARIO_SOURCE})
     SEMI JOIN (FROM ({VALIDATE_SCENARIOS}) WHERE status = 'accepted') USING (scenario_id)"""
 
+_NEWEST_ACCEPTED = f"""
+    SELECT DISTINCT ON (s.company_symbol) s.company_symbol, scenario_id
+    FROM scenarios s JOIN ({VALIDATE_SCENARIOS}) USING (scenario_id)
+    WHERE status = 'accepted' ORDER BY submitted_at DESC, scenario_id DESC"""
+
+APPEND_SCENARIO = f"""
+    FROM ({FILLED_PANEL})
+    UNION ALL BY NAME FROM ({SCENARIO_SOURCE}) SEMI JOIN ({_NEWEST_ACCEPTED}) USING (scenario_id)"""
+
 
 def _future_features(periods: str) -> str:
     extended = f"""
@@ -66,10 +82,7 @@ SCENARIO_FORECAST = f"""
     SELECT scenario_id, company_symbol, date, predicted_eps FROM ({scored(SCENARIO_FEATURES)})"""
 
 FORECAST_TIMELINE = f"""
-    WITH chosen AS (
-        SELECT DISTINCT ON (s.company_symbol) s.company_symbol, scenario_id
-        FROM scenarios s JOIN ({VALIDATE_SCENARIOS}) USING (scenario_id)
-        WHERE status = 'accepted' ORDER BY submitted_at DESC, scenario_id DESC),
+    WITH chosen AS ({_NEWEST_ACCEPTED}),
     history AS MATERIALIZED (FROM ({PREDICTION_REPORT}) SEMI JOIN chosen USING (company_symbol))
     SELECT company_symbol, date, 'reported' AS series, reported_eps AS value FROM history
     UNION ALL SELECT company_symbol, date, 'predicted', predicted_eps FROM history

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartercast.columns import COMPANY, INCOME_FEED
+from quartercast.columns import COMPANY, EPS_FEED, INCOME_FEED
 from quartercast.functions.dates import is_before
 from quartercast.jobs.incremental import rebuild_companies, touched_companies
 from quartercast.jobs.outputs import Outputs
@@ -25,6 +25,14 @@ def company_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.spans(panel.observed_dates(*read_feeds(spark, data_dir)))
 
 
+def reporting_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the years in which a company reported on each month and day.
+
+    A day seen just once is often a misdated row, and adds an expected report to every other year.
+    """
+    return panel.anchor_counts(panel.observed_dates(*read_feeds(spark, data_dir)))
+
+
 def reporting_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every date on which a company was expected to report, and whether it did."""
     return panel.complete_calendar(panel.observed_dates(*read_feeds(spark, data_dir)))
@@ -35,6 +43,11 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.gaps(panel.observed_dates(*read_feeds(spark, data_dir)))
 
 
+def align_to_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the panel before filling: every expected period, with nulls where none was observed."""
+    return panel.complete_calendar(read_observations(spark, data_dir))
+
+
 def filled_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every expected period with the company's last known figures, and read it back."""
     table = Outputs(spark, output_folder(spark, output_dir)).panel
@@ -67,11 +80,21 @@ def incremental_panel_refresh(
     return table.read().join(flags, COMPANY, "left").fillna(False, "rebuilt")
 
 
+def earnings_surprise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each reported EPS with its estimate, also for periods that have no statement."""
+    return trends.surprises(read_table(spark, data_dir, EPS_FEED))
+
+
 def surprise_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each company's beats, meets and misses of the estimate, and its runs of beats."""
     return trends.beat_records(read_observations(spark, data_dir))
 
 
+def growth_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare EPS, net income and sales with the company's previous observation."""
+    return trends.period_growth(read_observations(spark, data_dir))
+
+
 def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare EPS, net income and sales with a year earlier, which removes seasonal swings."""
     return trends.yearly_growth(read_observations(spark, data_dir))

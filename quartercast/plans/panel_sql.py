@@ -58,6 +58,11 @@ COMPANY_SPAN = f"""
            array_to_string(list_sort(list(DISTINCT strftime(date, '%m-%d'))), ',') AS anchors
     FROM ({CURRENT_OBSERVATIONS}) GROUP BY company_symbol"""
 
+REPORTING_ANCHORS = f"""
+    SELECT company_symbol, month(date)::INT AS month, day(date)::INT AS day,
+           count(DISTINCT year(date)) AS years
+    FROM ({CURRENT_OBSERVATIONS}) GROUP BY ALL"""
+
 REPORTING_GAPS = f"""
     WITH calendar AS ({REPORTING_CALENDAR}),
     reports AS (
@@ -103,6 +108,20 @@ SURPRISE_STREAKS = f"""
            length(runs[-1]) AS current_streak
     FROM records"""
 
+EARNINGS_SURPRISE = f"""
+    SELECT act_symbol AS company_symbol, date, reported AS reported_eps, estimate AS estimated_eps,
+           {change("reported", "estimate")} AS eps_surprise
+    FROM (SELECT DISTINCT ON (act_symbol, date) * FROM eps_history
+          ORDER BY filed_at DESC, row_id DESC)
+    WHERE act_symbol IS NOT NULL AND date IS NOT NULL AND reported IS NOT NULL"""
+
+GROWTH_RATE = f"""
+    SELECT company_symbol, date, lag(date) OVER past AS base_date,
+           {change("reported_eps", "lag(reported_eps) OVER past")} AS eps_growth,
+           {change("net_income", "lag(net_income) OVER past")} AS inc_growth,
+           {change("sales", "lag(sales) OVER past")} AS sales_growth
+    FROM ({CURRENT_OBSERVATIONS}) WINDOW past AS (PARTITION BY company_symbol ORDER BY date)"""
+
 YEAR_OVER_YEAR_GROWTH = f"""
     WITH seen AS ({CURRENT_OBSERVATIONS})
     SELECT o.company_symbol, o.date, b.date AS base_date,

@@ -58,13 +58,6 @@ class SharedPath:
         finally:
             self._files.delete(draft, False)
 
-    def new_temporary_folder(self, prefix: str) -> SharedPath:
-        """Make a uniquely named child folder, which is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(folder._path)
-        self._files.deleteOnExit(folder._path)
-        return folder
-
     def _claim(self, draft) -> None:
         """Give ``draft`` this path's name, in one step that fails if the name is taken."""
         try:
@@ -78,3 +71,17 @@ class SharedPath:
             if self._files.exists(self._path):
                 raise FileExistsError(self._location) from error
             raise
+
+
+class TemporaryFolder(SharedPath):
+    """A new, uniquely named folder that is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

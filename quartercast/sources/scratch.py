@@ -3,13 +3,16 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quartercast.sources.files import SharedPath
+from quartercast.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared scratch folder, which Spark's own checkpoints then use too.
@@ -29,8 +32,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in the shared scratch space that lasts as long as the application."""
-    return str(SharedPath(spark, checkpoint_root(spark)).new_temporary_folder(purpose))
+    """A new, empty folder in the shared scratch space.
+
+    It lasts as long as the enclosing ``scratch_scope``, or else as long as the application.
+    """
+    folder = TemporaryFolder(spark, checkpoint_root(spark), purpose)
+    _made_in_scope.get([]).append(folder)
+    return str(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside a block at its end, for applications that run on."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from quartercast.columns import (
 from quartercast.functions.dates import week_start
 from quartercast.functions.numbers import if_finite
 from quartercast.operators.joins import many_to_many_join
-from quartercast.operators.panel import fill_panel, observations
+from quartercast.operators.panel import current_versions, fill_panel, matched_periods, version_rows
 from quartercast.operators.versions import is_quarterly, keyed, newest
 from quartercast.sources.scratch import cached
 from quartercast.sources.store import Batch
@@ -65,7 +65,7 @@ class StatementPairs(StreamJob):
         with (
             cached(distinct) as arrived,
             cached(stored_matches(self._received, arrived, KEY)) as old,
-            cached(arrived.join(old, ["feed", "row_id"], "left_anti")) as new,
+            cached(arrived.join(old, ["row_id", "feed"], "left_anti")) as new,
         ):
             self.pairs.add(_pairs(new, old.unionByName(new)).union(_pairs(old, new)), batch)
             self._received.add(new, batch)
@@ -77,27 +77,21 @@ class LivePanel(StreamJob):
     Takes the stream of ``stream_feeds``.
     """
 
-    _IDENTITY = ("feed", *KEY)
-
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        figures = f"{_PERIOD}, {_EPS}, {_STATEMENT}"
-        self.panel = self._table("panel", f"{figures}, reported_eps_filled double", key=[COMPANY])
-        schema = f"feed string, period string, {figures}, {_VERSION}"
-        self._current = self._table("current", schema, key=self._IDENTITY, bucket_by=[COMPANY])
+        schema = f"{_PERIOD}, {_EPS}, {_STATEMENT}, reported_eps_filled double"
+        self.panel = self._table("panel", schema, key=[COMPANY])
+        schema = f"""
+            {_PERIOD}, eps struct<{_VERSION}, {_EPS}>, statement struct<{_VERSION}, {_STATEMENT}>"""
+        self._current = self._table("current", schema, key=[COMPANY], bucket_by=[COMPANY])
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        """Upsert each feed's newest versions, then rebuild the companies that they belong to."""
-        usable = keyed(rows).where((F.col("feed") == EPS_FEED) | is_quarterly())
-        with cached(newest(usable, self._IDENTITY, VERSION)) as arrived:
-            stored = stored_matches(self._current, arrived, [COMPANY])
-            rivals = arrived.withColumn("_is_new", F.lit(True)).unionByName(
-                stored, allowMissingColumns=True
-            )
-            with cached(newest(rivals, self._IDENTITY, VERSION)) as history:
-                self._current.add(history.where("_is_new"), batch)
-                feeds = _from_feed(history, EPS_FEED), _from_feed(history, INCOME_FEED)
-                self.panel.add(fill_panel(observations(*feeds)), batch)
+        """Merge the batch into its companies' newest versions, and rebuild those companies."""
+        versions = version_rows(_from_feed(rows, EPS_FEED), _from_feed(rows, INCOME_FEED))
+        stored = stored_matches(self._current, versions, [COMPANY])
+        with cached(current_versions(versions.unionByName(stored))) as current:
+            self.panel.add(fill_panel(matched_periods(current)), batch)
+            self._current.add(current, batch)
 
 
 class WeeklySurprises(StreamJob):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quartercast.operators.joins import lookup_join
+from quartercast.sources.scratch import scratch_scope
 from quartercast.sources.store import Batch, StoredTable
 
 
@@ -47,7 +48,8 @@ class StreamJob(ABC):
         # The query id belongs to the checkpoint, so a new checkpoint's batch 0 is not mistaken
         # for a repeat of an old one.
         query_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.apply(rows, Batch(query_id, number))
+        with scratch_scope():
+            self.apply(rows, Batch(query_id, number))
 
 
 def stored_matches(table: StoredTable, probe: DataFrame, on: Sequence[str]) -> DataFrame:
