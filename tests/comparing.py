@@ -1,12 +1,15 @@
-"""Comparing results without regard to row order."""
+"""Assertions on results, without regard to row order, and on the plans that produce them."""
 
 import math
+import re
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 from typing import Any
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quartercast.sources.tables import SCHEMAS, table_path
 
@@ -56,6 +59,24 @@ def assert_same_rows(
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The plan that Spark runs for ``df``, as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_distributed(df: DataFrame) -> None:
+    """Assert that a plan has no cross join, no Python and no window over a whole table."""
+    plan = physical_plan(df)
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow", plan), plan
+    assert not re.search(r"Window \[.*\n(.*(Sort|QueryStage).*\n)*.*Exchange SinglePartition", plan)
+
+
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the rows of ``df`` that its busiest task produces."""
+    sizes = Counter(row[0] for row in df.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sum(sizes.values())
+
+
 def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = ["" if isinstance(value, float | list) else repr(value) for value in row]

@@ -206,7 +206,7 @@ class AwkwardTables:
 
     def _csv_line(self, columns: list[str]) -> str:
         usual = {
-            "act_symbol": ["AAA", '"B,B"', ' c ', '"say ""hi"""', '""""'],
+            "act_symbol": ["AAA", '"B,B"', " c ", '"say ""hi"""', '""""'],
             "date": ["2024-02-29", '"2023-12-31"'],
             "net_income": ["12", "-0", "+007", "9223372036854775807", "2147483648"],
             "remark": ['"' + 'long, ""quoted"" ' * 3000 + '"', "plain"],

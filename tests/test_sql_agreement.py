@@ -7,7 +7,8 @@ import pytest
 
 from quartercast.plans import features_sql, feeds_sql, forecasts_sql, panel_sql, streams_sql
 from quartercast.plans.catalog import named_queries
-from tests.comparing import assert_matches_sql
+from quartercast.session import run_concurrently
+from tests.comparing import assert_distributed, assert_matches_sql
 
 QUERIES = named_queries()
 
@@ -31,8 +32,11 @@ def sql_for(name: str) -> str | None:
     return getattr(importlib.import_module(beside), name.upper(), None)
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_for(name)])
-def test_query_agrees_with_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_for(name))
+def test_query_agrees_with_sql(spark, small_dir, awkward_dir, empty_dir, name):
+    def check(data_dir: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_sql(result, data_dir, sql_for(name))
+        assert_distributed(result)
+
+    run_concurrently(spark, check, [small_dir, awkward_dir, empty_dir])
