@@ -10,7 +10,7 @@ from quartercast.operators.features import TRAIN, in_split, trainable_rows, with
 from quartercast.operators.forecasts import forecast_scenarios
 from quartercast.operators.panel import fill_panel, last_known_figures, observations
 from quartercast.operators.report import build_report
-from quartercast.operators.scenarios import accepted, judge_scenarios
+from quartercast.operators.scenarios import accepted, check_scenarios
 from quartercast.sources.lease import Lease
 from quartercast.sources.scratch import materialize
 from quartercast.sources.tables import read_checked_feeds
@@ -55,8 +55,8 @@ def refresh_from_lines(
 def answer_scenarios(scenarios: DataFrame, outputs: Outputs) -> DataFrame:
     """Forecast scenarios from the stored panel and model of the last refresh that succeeded."""
     panel, model = outputs.last_complete()
-    judged = judge_scenarios(scenarios, last_known_figures(panel))
-    return forecast_scenarios(accepted(judged), model)
+    checked = check_scenarios(scenarios, last_known_figures(panel))
+    return forecast_scenarios(accepted(checked), model)
 
 
 def _refresh(

@@ -1,4 +1,4 @@
-"""Training models in order to judge them: holdouts, backtests, tuning and promotion.
+"""Training models in order to assess them: holdouts, backtests, tuning and promotion.
 
 Every function takes rows whose label and features are all finite, and stores them once before it
 fits. Where there is nothing to learn from, the result is empty.

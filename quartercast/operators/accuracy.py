@@ -98,7 +98,7 @@ def error_bands(
 ) -> DataFrame:
     """Give recent predictions a band that covered ``coverage_pct`` of the earlier errors.
 
-    A company with at least ``min_errors`` earlier errors is judged by its own, any other by those
+    A company with at least ``min_errors`` earlier errors is measured by its own, any other by those
     of the whole market. Both quantiles are exact.
     """
     current = materialize(current_rows(published, [PREDICTED_EPS, DIFFERENCE]))

@@ -132,6 +132,7 @@ def rank_companies(published: DataFrame) -> DataFrame:
         .apply(ties, reached=running_sum("count"))
         .select("metric", "value", (F.col("reached") - F.col("count") + 1).alias("position"))
     )
+    # One row per metric, whatever the number of companies.
     peers_per_metric = ranked.groupBy("metric").agg(F.count("*").alias("peers"))
     return (
         salted_join(values, positions, ["metric", "value"])

@@ -37,7 +37,7 @@ SPLIT = "split"
 TRAIN = "train"
 TEST = "test"
 
-# Periods from this date on are the recent ones, on which models of earlier periods are judged.
+# Periods from this date on are the recent ones, on which models of earlier periods are assessed.
 RECENT_FROM = dt.date(2022, 1, 1)
 
 LAGS = ("lag_eps", "lag_netinc")

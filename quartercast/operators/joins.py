@@ -78,6 +78,8 @@ def _spread(
     divided: DataFrame, repeated: DataFrame, on: Sequence[str], hot: DataFrame, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row of ``divided`` one salt of its key, and each row of ``repeated`` all."""
+    if any(divided.schema[name].dataType != repeated.schema[name].dataType for name in on):
+        raise TypeError(f"The keys {list(on)} must have the same types on both sides to hash alike")
     salts = F.coalesce("_salts", F.lit(1))
     # The partition number separates identical rows and, unlike rand(), is the same on a retry.
     chosen = F.pmod(F.xxhash64(F.spark_partition_id(), *divided.columns), salts)

@@ -170,6 +170,8 @@ def running_total(
     slices = len(cuts) + 1
     sliced = _with_slice(df, order, cuts)
     totals = dict(sliced.groupBy(_SLICE).agg(F.sum(count)).collect())
+    if not totals:
+        return df.limit(0).withColumn(name, F.lit(0).cast("bigint"))
     offsets = list(accumulate((totals.get(number, 0) for number in range(slices)), initial=0))
     inside = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.get(constant(offsets, "array<bigint>"), F.col(_SLICE)) + F.sum(count).over(inside)

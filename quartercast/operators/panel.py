@@ -26,7 +26,7 @@ from quartercast.columns import (
 from quartercast.functions.dates import build_date, month_day, split_month_day, years_between
 from quartercast.functions.literals import ColumnOrName
 from quartercast.operators.joins import many_to_many_join
-from quartercast.operators.versions import is_quarterly, keyed, newest
+from quartercast.operators.versions import is_quarterly, keyed
 
 OBSERVED = "observed"
 

@@ -38,7 +38,9 @@ def profile(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     return _for_every_feature(statistics, features, ["finite_rows", "other_rows"])
 
 
-def bin_boundaries(rows: DataFrame, features: Sequence[str] = FEATURES, bins: int = 32) -> DataFrame:
+def bin_boundaries(
+    rows: DataFrame, features: Sequence[str] = FEATURES, bins: int = 32
+) -> DataFrame:
     """Per feature, approximate cut points that divide its values into equally filled bins."""
     cuts = quantile_sketch("value", [number / bins for number in range(1, bins)])
     return (

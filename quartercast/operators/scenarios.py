@@ -49,7 +49,7 @@ def period_rows(scenarios: DataFrame) -> DataFrame:
     return rows.select(SCENARIO, COMPANY, DATE, F.lit(None).cast("double").alias(LABEL), *MEASURES)
 
 
-def judge_scenarios(scenarios: DataFrame, last_figures: DataFrame) -> DataFrame:
+def check_scenarios(scenarios: DataFrame, last_figures: DataFrame) -> DataFrame:
     """``typed_scenarios`` with their ``status``, and their company's last EPS and net income.
 
     A scenario is accepted or rejected as a whole; the status names the first fault found.
@@ -77,9 +77,9 @@ def judge_scenarios(scenarios: DataFrame, last_figures: DataFrame) -> DataFrame:
     return joined.withColumns({"period_count": count, "status": status})
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    """The scenarios that ``judge_scenarios`` accepts."""
-    return judged.where(F.col("status") == ACCEPTED)
+def accepted(checked: DataFrame) -> DataFrame:
+    """The scenarios that ``check_scenarios`` accepts."""
+    return checked.where(F.col("status") == ACCEPTED)
 
 
 def newest_per_company(scenarios: DataFrame) -> DataFrame:

@@ -112,4 +112,5 @@ def _with_trailing_sums(df: DataFrame, terms: Mapping[str, Column]) -> DataFrame
         .withColumns({f"_new_{n}": F.sum(t).over(month_to_date) for n, t in terms.items()})
     )
     pairs = {name: (F.col(f"_old_{name}"), F.col(f"_new_{name}")) for name in terms}
-    return parts.withColumns({n: F.coalesce(old + new, old, new) for n, (old, new) in pairs.items()})
+    totals = {name: F.coalesce(old + new, old, new) for name, (old, new) in pairs.items()}
+    return parts.withColumns(totals)

@@ -25,7 +25,7 @@ _SPLIT_LINES = f"""
           FROM csv_lines)"""
 
 
-def _judged_lines(feed: str, columns: dict[str, str]) -> str:
+def _checked_lines(feed: str, columns: dict[str, str]) -> str:
     texts = {name: f"nullif(body.fields[list_position(names, '{name}')], '')" for name in columns}
     values = {name: _parsed(texts[name], sql_type) for name, sql_type in columns.items()}
     misfit = " OR ".join(f"({texts[n]} IS NOT NULL AND {values[n]} IS NULL)" for n in columns)
@@ -42,11 +42,11 @@ def _judged_lines(feed: str, columns: dict[str, str]) -> str:
         FROM split body LEFT JOIN headers USING (file_name) WHERE line_no <> 1"""
 
 
-_EPS_LINES = _judged_lines(
+_EPS_LINES = _checked_lines(
     "eps_history",
     {"act_symbol": "VARCHAR", "date": "DATE", "reported": "DOUBLE", "estimate": "DOUBLE"},
 )
-_INCOME_LINES = _judged_lines(
+_INCOME_LINES = _checked_lines(
     "income_statement",
     {
         "act_symbol": "VARCHAR",

@@ -12,7 +12,7 @@ from quartercast.operators.scenarios import (
     accepted,
     extend_panel,
     is_complete,
-    judge_scenarios,
+    check_scenarios,
     newest_per_company,
     period_features,
     period_rows,
@@ -37,38 +37,38 @@ def complete_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject each submitted scenario as a whole, with the reason."""
-    return _judged(spark, data_dir).select(SCENARIO, COMPANY, "period_count", "status")
+    return _checked(spark, data_dir).select(SCENARIO, COMPANY, "period_count", "status")
 
 
 def append_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue the filled panel with each company's newest accepted scenario."""
     panel = materialize(read_panel(spark, data_dir))
-    judged = judge_scenarios(read_table(spark, data_dir, "scenarios"), last_known_figures(panel))
-    return extend_panel(panel, newest_per_company(accepted(judged)))
+    checked = check_scenarios(read_table(spark, data_dir, "scenarios"), last_known_figures(panel))
+    return extend_panel(panel, newest_per_company(accepted(checked)))
 
 
 def scenario_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the model inputs for each period of the accepted scenarios."""
-    return period_features(accepted(_judged(spark, data_dir)))
+    return period_features(accepted(_checked(spark, data_dir)))
 
 
 def scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict EPS for each period of the accepted scenarios with the saved model."""
-    scenarios, model = accepted(_judged(spark, data_dir)), read_saved_model(spark, data_dir)
+    scenarios, model = accepted(_checked(spark, data_dir)), read_saved_model(spark, data_dir)
     return forecasts.forecast_scenarios(scenarios, model).select(SCENARIO, *KEY, PREDICTED_EPS)
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the accepted scenarios step by step, each prediction feeding the next period."""
-    scenarios, model = accepted(_judged(spark, data_dir)), read_saved_model(spark, data_dir)
+    scenarios, model = accepted(_checked(spark, data_dir)), read_saved_model(spark, data_dir)
     return forecasts.forecast_recursively(scenarios, model)
 
 
 def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a company's reported EPS, predicted history and newest what-if forecast on one axis."""
     observed = materialize(read_observations(spark, data_dir))
-    judged = judge_scenarios(read_table(spark, data_dir, "scenarios"), last_known_figures(observed))
-    return forecasts.timeline(observed, accepted(judged), read_saved_model(spark, data_dir))
+    checked = check_scenarios(read_table(spark, data_dir, "scenarios"), last_known_figures(observed))
+    return forecasts.timeline(observed, accepted(checked), read_saved_model(spark, data_dir))
 
 
 def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,5 +102,5 @@ def _last_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_known_figures(read_observations(spark, data_dir))
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judge_scenarios(read_table(spark, data_dir, "scenarios"), _last_figures(spark, data_dir))
+def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    return check_scenarios(read_table(spark, data_dir, "scenarios"), _last_figures(spark, data_dir))

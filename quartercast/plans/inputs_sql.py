@@ -5,7 +5,6 @@ from collections.abc import Iterable
 from quartercast.columns import FEATURES, MEASURES
 
 MEASURE_LIST = ", ".join(MEASURES)
-FEATURE_LIST = ", ".join(FEATURES)
 
 
 def finite(value: str) -> str:

@@ -1,4 +1,4 @@
-"""Training and judging EPS models."""
+"""Training and assessing EPS models."""
 
 import datetime as dt
 from collections.abc import Sequence

@@ -12,10 +12,14 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def build_session(app_name: str = "quartercast", master: str | None = None) -> SparkSession:
-    """Return a session. Sizing is left to ``spark-submit``; no result depends on a setting."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return (builder.master(master) if master else builder).getOrCreate()
+def build_session(app_name: str = "quartercast") -> SparkSession:
+    """The running session, or a new one. Sizing it is left to ``spark-submit``."""
+    return SparkSession.getActiveSession() or (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
 
 
 def shuffle_width(spark: SparkSession) -> int:

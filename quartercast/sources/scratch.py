@@ -25,7 +25,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="quartercast-")
+        root = str(TemporaryFolder(spark, f"file://{tempfile.gettempdir()}", "quartercast"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root

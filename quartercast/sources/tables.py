@@ -82,9 +82,11 @@ def check_table(spark: SparkSession, data_dir: str, name: str) -> None:
     problems = []
     for column in StructType.fromDDL(SCHEMAS[name]):
         expected = column.dataType.simpleString()
+        # A timestamp that is stored as an instant reads as the same UTC time.
+        readable = {expected, expected.replace("timestamp_ntz", "timestamp")}
         if column.name not in found:
             problems.append(f"column {column.name} is absent")
-        elif found[column.name] != expected:
+        elif found[column.name] not in readable:
             problems.append(f"column {column.name} is {found[column.name]}, not {expected}")
     if problems:
         raise SchemaError(f"Table {name} cannot be used: {'; '.join(problems)}")

@@ -9,7 +9,7 @@ from quartercast.operators.accuracy import company_errors
 from quartercast.operators.forecasts import forecast_scenarios
 from quartercast.operators.panel import last_known_figures
 from quartercast.operators.report import compact
-from quartercast.operators.scenarios import SCENARIO, accepted, judge_scenarios
+from quartercast.operators.scenarios import SCENARIO, accepted, check_scenarios
 from quartercast.operators.versions import newest
 from quartercast.sources.scratch import cached, materialize
 from quartercast.sources.store import Batch
@@ -33,8 +33,8 @@ class ScenarioAnswers(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Forecast the scenarios not seen before, then record their statuses."""
-        judged = judge_scenarios(rows, self._last_figures)
-        with cached(not_yet_stored(self.statuses, judged, [SCENARIO])) as new:
+        checked = check_scenarios(rows, self._last_figures)
+        with cached(not_yet_stored(self.statuses, checked, [SCENARIO])) as new:
             self.forecasts.add(forecast_scenarios(accepted(new), self._model), batch)
             self.statuses.add(new, batch)
 

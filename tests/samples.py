@@ -36,10 +36,11 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
 
 
 def deliver(data_dir: Path | str, name: str, rows: Iterable[Sequence]) -> None:
-    """Add one file of rows to a table of a data folder."""
+    """Add one file of rows to a table of a data folder, so that it appears whole."""
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, SCHEMAS[name]), folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(arrow_table(rows, SCHEMAS[name]), folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def period(date: str | None, *measures: float | None) -> dict:

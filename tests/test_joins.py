@@ -42,3 +42,8 @@ def test_lookup_is_broadcast_only_within_the_limit(configure, requests, lookup,
     joined = lookup_join(requests, lookup, ["name"])
     assert ("_salt" in physical_plan(joined)) == is_salted
     assert_same_rows(joined, requests.join(lookup, "name", "left"))
+
+
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        salted_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])

@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from quartercast.plans import feeds_sql, forecasts_sql, panel_sql, streams, streams_sql
 from quartercast.sources.store import StoredTable
+from quartercast.sources.tables import stream_table
+from quartercast.streaming.feeds import CurrentEps
 from tests.comparing import assert_matches_sql
 from tests.samples import deliver
 
@@ -58,3 +60,19 @@ def test_stream_equals_batch_after_each_delivery_despite_a_stop(
 
     writes = Counter(entry.parent for entry in Path(output_dir).glob("*/journal/*.json"))
     assert set(writes.values()) == {2}
+
+
+def test_a_running_stream_takes_files_in_batches_as_they_land(spark, tmp_path, awkward_tables):
+    data_dir, rows = str(tmp_path / "data"), awkward_tables["eps_history"]
+    deliver(data_dir, "eps_history", rows[0::3])
+    deliver(data_dir, "eps_history", rows[1::3])
+    job = CurrentEps(spark, str(tmp_path / "out"))
+    query = job.start(stream_table(spark, data_dir, "eps_history", files_per_batch=1), "1 second")
+    try:
+        query.processAllAvailable()
+        deliver(data_dir, "eps_history", rows[2::3])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.current.version() == 3
+    assert_matches_sql(job.current.read(), data_dir, streams_sql.CURRENT_EPS)

@@ -116,7 +116,7 @@ def test_future_dates_are_measured_from_the_last_report(observed):
     assert_same_rows(forecasts.with_future_dates(last).select("step", "date"), expected)
 
 
-def test_scenarios_are_judged_whole_and_continue_the_history(spark, observed):
+def test_scenarios_are_checked_whole_and_continue_the_history(spark, observed):
     rest = 1300.0, 100.0, 250.0
     periods = [
         period("2024-06-30", 0.0, 100.0, *rest),
@@ -134,13 +134,13 @@ def test_scenarios_are_judged_whole_and_continue_the_history(spark, observed):
     }
     rows = [(number, *case, FILED) for number, case in enumerate(cases.values())]
     submitted = frame(spark, rows * 2, SCHEMAS["scenarios"])
-    judged = scenarios.judge_scenarios(submitted, panel.last_known_figures(observed))
-    assert_same_rows(judged.select("scenario_id", "status"), enumerate(cases))
+    checked = scenarios.check_scenarios(submitted, panel.last_known_figures(observed))
+    assert_same_rows(checked.select("scenario_id", "status"), enumerate(cases))
     expected = [
         ("AAA", "2023-12-30", 2.0, 200, 0.0, 0.25, -0.2),
         ("AAA", "2024-03-30", 2.0, 250, 0.0, -1.0, 0.0),
         ("AAA", "2024-06-30", 2.0, 0, 0.0, 0.0, 0.0),
         ("AAA", "2024-09-30", 2.0, 100, 0.0, 0.5, 1.0),
     ]
-    inputs = scenarios.period_features(scenarios.accepted(judged))
+    inputs = scenarios.period_features(scenarios.accepted(checked))
     assert_same_rows(inputs.select(*KEY, *DERIVED), dated(expected))
