@@ -43,8 +43,7 @@ def validate_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue the filled panel with each company's newest accepted scenario."""
     panel = materialize(read_panel(spark, data_dir))
-    checked = check_scenarios(read_table(spark, data_dir, "scenarios"), last_known_figures(panel))
-    return extend_panel(panel, newest_per_company(accepted(checked)))
+    return extend_panel(panel, newest_per_company(accepted(_checked(spark, data_dir, panel))))
 
 
 def scenario_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +66,8 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a company's reported EPS, predicted history and newest what-if forecast on one axis."""
     observed = materialize(read_observations(spark, data_dir))
-    checked = check_scenarios(read_table(spark, data_dir, "scenarios"), last_known_figures(observed))
-    return forecasts.timeline(observed, accepted(checked), read_saved_model(spark, data_dir))
+    scenarios = accepted(_checked(spark, data_dir, observed))
+    return forecasts.timeline(observed, scenarios, read_saved_model(spark, data_dir))
 
 
 def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,5 +101,6 @@ def _last_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_known_figures(read_observations(spark, data_dir))
 
 
-def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_scenarios(read_table(spark, data_dir, "scenarios"), _last_figures(spark, data_dir))
+def _checked(spark: SparkSession, data_dir: str, history: DataFrame | None = None) -> DataFrame:
+    last = _last_figures(spark, data_dir) if history is None else last_known_figures(history)
+    return check_scenarios(read_table(spark, data_dir, "scenarios"), last)
