@@ -169,6 +169,7 @@ def running_total(
     cuts = _find_cuts(df, order, shuffle_width(df.sparkSession), F.lit(0))
     slices = len(cuts) + 1
     sliced = _with_slice(df, order, cuts)
+    # One number per slice is collected, however many rows there are.
     totals = dict(sliced.groupBy(_SLICE).agg(F.sum(count)).collect())
     if not totals:
         return df.limit(0).withColumn(name, F.lit(0).cast("bigint"))

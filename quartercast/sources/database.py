@@ -30,7 +30,7 @@ _COLUMN_TYPES = {
     "predicted_eps": "DOUBLE PRECISION",
     "difference": "DOUBLE PRECISION",
 }
-_ROWS_PER_ROUND_TRIP = "10000"
+_ROWS_PER_MESSAGE = "10000"
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,7 @@ class DatabaseReport:
 
     Spark commits each partition of a JDBC write on its own, so a failed job would leave half a
     report and a retried task some rows twice. Executors therefore load a staging table, and one
-    transaction inside the database moves its distinct rows into the report.
+    transaction inside the database moves its rows into the report, without any such repeats.
     """
 
     def __init__(self, spark: SparkSession, connection: Connection) -> None:
@@ -100,13 +100,8 @@ class DatabaseReport:
     def read(self) -> DataFrame:
         """The whole table, read in parallel over ranges of ``id``. Filters reach the database."""
         target, serial = self._connection, self._quoted("id")
-        with self._transaction() as statement:
-            bounds = statement.executeQuery(
-                f"SELECT MIN({serial}), MAX({serial}) FROM {target.table}"
-            )
-            bounds.next()
-            lowest, highest = bounds.getLong(1), bounds.getLong(2)
-        return self._spark.read.option("fetchsize", _ROWS_PER_ROUND_TRIP).jdbc(
+        lowest, highest = self._numbers([f"MIN({serial})", f"MAX({serial})"], target.table)
+        return self._spark.read.option("fetchsize", _ROWS_PER_MESSAGE).jdbc(
             target.url,
             target.table,
             column="id",
@@ -124,31 +119,35 @@ class DatabaseReport:
 
     def _publish(self, report: DataFrame, clear: bool) -> None:
         table = self._connection.table
-        columns = ", ".join(map(self._quoted, REPORT_COLUMNS))
         if not self._exists():
             self._execute(self.table_definition())
-        with self._staged(report) as staging:
-            move = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM "
-            move += f"(SELECT DISTINCT * FROM {staging}) staged"
+        with self._staging_table() as staging:
+            self._load(report, staging)
+            (loaded,) = self._numbers(["COUNT(*)"], staging)
+            source = staging if loaded == report.count() else f"(SELECT DISTINCT * FROM {staging})"
+            columns = ", ".join(map(self._quoted, REPORT_COLUMNS))
+            move = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {source} staged"
             self._execute(*([f"DELETE FROM {table}"] if clear else []), move)
 
     @contextmanager
-    def _staged(self, report: DataFrame) -> Iterator[str]:
-        target = self._connection
-        staging = f"{target.table}_{uuid.uuid4().hex[:12]}"
+    def _staging_table(self) -> Iterator[str]:
+        staging = f"{self._connection.table}_{uuid.uuid4().hex[:12]}"
         # Collations may ignore case or trailing blanks, so symbols are told apart by their bytes.
         columns = {"symbol_bytes": "VARCHAR(160) NOT NULL", **_COLUMN_TYPES}
         self._execute(self._create_statement(staging, columns))
         try:
-            (
-                report.select(F.hex(COMPANY).alias("symbol_bytes"), *REPORT_COLUMNS)
-                .write.options(numPartitions=target.connections, batchsize=_ROWS_PER_ROUND_TRIP)
-                .jdbc(target.url, staging, "append", target.properties())
-            )
             yield staging
         finally:
             self._execute(f"DROP TABLE {staging}")
 
+    def _load(self, report: DataFrame, staging: str) -> None:
+        target = self._connection
+        (
+            report.select(F.hex(COMPANY).alias("symbol_bytes"), *REPORT_COLUMNS)
+            .write.options(numPartitions=target.connections, batchsize=_ROWS_PER_MESSAGE)
+            .jdbc(target.url, staging, "append", target.properties())
+        )
+
     def _quoted(self, name: str) -> str:
         return f"`{name}`" if self._is_mysql else f'"{name}"'
 
@@ -163,6 +162,12 @@ class DatabaseReport:
             return False
         return True
 
+    def _numbers(self, aggregates: list[str], table: str) -> list[int]:
+        with self._transaction() as statement:
+            row = statement.executeQuery(f"SELECT {', '.join(aggregates)} FROM {table}")
+            row.next()
+            return [row.getLong(index + 1) for index in range(len(aggregates))]
+
     def _execute(self, *statements: str) -> None:
         with self._transaction() as statement:
             for text in statements:

@@ -92,6 +92,7 @@ class StoredTable:
     def read_buckets_of(self, probe: DataFrame) -> DataFrame:
         """The part of the table that can hold matches for the ``bucket_by`` values of ``probe``."""
         layout = self._layout(self._journal.latest())
+        # At most one number per bucket is collected.
         touched = probe.select(layout.bucket()).distinct().collect()
         return self._rows(layout, F.col(_BUCKET).isin([bucket for (bucket,) in touched]))
 

@@ -2,6 +2,5 @@
 
 Restatements arrive years late and must still count, so no watermark could ever expire state. What
 a job has to remember therefore lives in bucketed Parquet tables rather than in Spark's state store.
-A micro-batch reduces its own rows first, reads only the buckets that they touch, and writes only
-what changed.
+A micro-batch reads only the buckets that its rows touch, and writes only what changed.
 """

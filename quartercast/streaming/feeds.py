@@ -18,7 +18,7 @@ from quartercast.functions.numbers import if_finite
 from quartercast.operators.joins import many_to_many_join
 from quartercast.operators.panel import current_versions, fill_panel, matched_periods, version_rows
 from quartercast.operators.versions import is_quarterly, keyed, newest
-from quartercast.sources.scratch import cached
+from quartercast.sources.scratch import materialize
 from quartercast.sources.store import Batch
 from quartercast.streaming.job import StreamJob, not_yet_stored, stored_matches
 
@@ -41,9 +41,9 @@ class CurrentEps(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Upsert the batch's periods. A late version loses to a newer one that is stored."""
-        with cached(newest(keyed(rows), KEY, VERSION)) as arrived:
-            rivals = arrived.unionByName(stored_matches(self.current, arrived, KEY))
-            self.current.add(newest(rivals, KEY, VERSION), batch)
+        arrived = keyed(rows)
+        rivals = arrived.unionByName(stored_matches(self.current, arrived, KEY))
+        self.current.add(newest(rivals, KEY, VERSION), batch)
 
 
 class StatementPairs(StreamJob):
@@ -61,14 +61,11 @@ class StatementPairs(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Append the pairs that have at least one new member, then remember the new rows."""
         pairable = keyed(rows).where(F.col(LABEL).isNotNull() | is_quarterly())
-        distinct = pairable.select("feed", "row_id", *KEY, LABEL, NET_INCOME, "sales").distinct()
-        with (
-            cached(distinct) as arrived,
-            cached(stored_matches(self._received, arrived, KEY)) as old,
-            cached(arrived.join(old, ["row_id", "feed"], "left_anti")) as new,
-        ):
-            self.pairs.add(_pairs(new, old.unionByName(new)).union(_pairs(old, new)), batch)
-            self._received.add(new, batch)
+        arrived = pairable.select("feed", "row_id", *KEY, LABEL, NET_INCOME, "sales")
+        old = materialize(stored_matches(self._received, arrived, KEY))
+        new = materialize(arrived.distinct().join(old, ["row_id", "feed"], "left_anti"))
+        self.pairs.add(_pairs(new, old.unionByName(new)).union(_pairs(old, new)), batch)
+        self._received.add(new, batch)
 
 
 class LivePanel(StreamJob):
@@ -89,9 +86,9 @@ class LivePanel(StreamJob):
         """Merge the batch into its companies' newest versions, and rebuild those companies."""
         versions = version_rows(_from_feed(rows, EPS_FEED), _from_feed(rows, INCOME_FEED))
         stored = stored_matches(self._current, versions, [COMPANY])
-        with cached(current_versions(versions.unionByName(stored))) as current:
-            self.panel.add(fill_panel(matched_periods(current)), batch)
-            self._current.add(current, batch)
+        current = materialize(current_versions(versions.unionByName(stored)))
+        self.panel.add(fill_panel(matched_periods(current)), batch)
+        self._current.add(current, batch)
 
 
 class WeeklySurprises(StreamJob):
@@ -110,17 +107,17 @@ class WeeklySurprises(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Add the rows not counted before to their weeks, then remember them as counted."""
         filings = rows.select(week_start("filed_at").alias("week_start"), "row_id", LABEL, ESTIMATE)
+        new = materialize(not_yet_stored(self._counted, filings, ["row_id"]))
         reported, estimate = if_finite(LABEL), if_finite(ESTIMATE)
-        with cached(not_yet_stored(self._counted, filings.distinct(), ["row_id"])) as new:
-            added = new.groupBy("week_start").agg(
-                F.count("*").alias("filings"),
-                F.count(reported).alias("reports"),
-                F.count_if(reported > estimate).alias("beats"),
-                F.count_if(reported < estimate).alias("misses"),
-            )
-            totals = added.unionByName(self.weekly.read()).groupBy("week_start")
-            self.weekly.add(totals.agg(*[F.sum(name).alias(name) for name in self._COUNTS]), batch)
-            self._counted.add(new, batch)
+        added = new.groupBy("week_start").agg(
+            F.count("*").alias("filings"),
+            F.count(reported).alias("reports"),
+            F.count_if(reported > estimate).alias("beats"),
+            F.count_if(reported < estimate).alias("misses"),
+        )
+        totals = added.unionByName(self.weekly.read()).groupBy("week_start")
+        self.weekly.add(totals.agg(*[F.sum(name).alias(name) for name in self._COUNTS]), batch)
+        self._counted.add(new, batch)
 
 
 def _from_feed(rows: DataFrame, feed: str) -> DataFrame:

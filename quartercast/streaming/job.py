@@ -61,6 +61,6 @@ def stored_matches(table: StoredTable, probe: DataFrame, on: Sequence[str]) -> D
 
 
 def not_yet_stored(table: StoredTable, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Those of the already deduplicated ``rows`` whose identity a bucketed table does not hold."""
+    """One of each of those ``rows`` whose identity a bucketed table does not hold yet."""
     known = stored_matches(table, rows, identity).select(*identity)
-    return rows.join(known, list(identity), "left_anti")
+    return rows.dropDuplicates(list(identity)).join(known, list(identity), "left_anti")

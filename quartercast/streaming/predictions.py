@@ -8,10 +8,9 @@ from quartercast.model import Model
 from quartercast.operators.accuracy import company_errors
 from quartercast.operators.forecasts import forecast_scenarios
 from quartercast.operators.panel import last_known_figures
-from quartercast.operators.report import compact
 from quartercast.operators.scenarios import SCENARIO, accepted, check_scenarios
 from quartercast.operators.versions import newest
-from quartercast.sources.scratch import cached, materialize
+from quartercast.sources.scratch import materialize
 from quartercast.sources.store import Batch
 from quartercast.streaming.job import StreamJob, not_yet_stored, stored_matches
 
@@ -33,10 +32,10 @@ class ScenarioAnswers(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Forecast the scenarios not seen before, then record their statuses."""
-        checked = check_scenarios(rows, self._last_figures)
-        with cached(not_yet_stored(self.statuses, checked, [SCENARIO])) as new:
-            self.forecasts.add(forecast_scenarios(accepted(new), self._model), batch)
-            self.statuses.add(new, batch)
+        new = not_yet_stored(self.statuses, rows, [SCENARIO])
+        checked = materialize(check_scenarios(new, self._last_figures))
+        self.forecasts.add(forecast_scenarios(accepted(checked), self._model), batch)
+        self.statuses.add(checked, batch)
 
 
 class ErrorMonitor(StreamJob):
@@ -53,8 +52,8 @@ class ErrorMonitor(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Recompute the batch's companies from their periods, as a maximum cannot be undone."""
-        with cached(compact(rows.select(*KEY, "id", DIFFERENCE))) as arrived:
-            rivals = arrived.unionByName(stored_matches(self._periods, arrived, [COMPANY]))
-            with cached(newest(rivals, KEY, ["id"], copies=F.sum("copies"))) as periods:
-                self.companies.add(company_errors(periods), batch)
-                self._periods.add(periods, batch)
+        arrived = rows.select(*KEY, "id", DIFFERENCE, F.lit(1).alias("copies"))
+        rivals = arrived.unionByName(stored_matches(self._periods, arrived, [COMPANY]))
+        periods = materialize(newest(rivals, KEY, ["id"], copies=F.sum("copies")))
+        self.companies.add(company_errors(periods), batch)
+        self._periods.add(periods, batch)
