@@ -15,10 +15,11 @@ from quartercast.functions.literals import ColumnOrName, as_column, constant
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
-_INTEGER = r"[+-]?[0-9]++"
+# Narrowest first. Each of the three number types also holds those before it.
+VALUE_TYPES = ["int", "bigint", "double", "date", "string"]
+
 _VALUE_PATTERNS = {
-    "int": _INTEGER,
-    "bigint": _INTEGER,
+    "bigint": r"[+-]?[0-9]++",
     "double": r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN",
     "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
@@ -37,10 +38,27 @@ def strip_byte_order_mark(line: Column) -> Column:
 
 
 def parse_value(text: Column, data_type: str) -> Column:
-    """The text as a string, int, bigint, double or date; null unless it is written as one."""
+    """The text as a string, bigint, double or date; null unless it is written as one."""
     if data_type == "string":
         return text
-    return F.when(text.rlike(rf"\A(?:{_VALUE_PATTERNS[data_type]})\z"), text.try_cast(data_type))
+    return F.when(_is_written_as(text, data_type), text.try_cast(data_type))
+
+
+def narrowest_type(text: Column) -> Column:
+    """The index in ``VALUE_TYPES`` of the first type that the text is written as and fits."""
+    index = VALUE_TYPES.index
+    number = text.try_cast("bigint")
+    whole = (
+        F.when(number.between(-(2**31), 2**31 - 1), index("int"))
+        .when(number.isNotNull(), index("bigint"))
+        .otherwise(index("double"))
+    )
+    return (
+        F.when(_is_written_as(text, "bigint"), whole)
+        .when(_is_written_as(text, "double"), index("double"))
+        .when(parse_value(text, "date").isNotNull(), index("date"))
+        .otherwise(index("string"))
+    )
 
 
 def metric_label(metric: ColumnOrName) -> Column:
@@ -49,6 +67,10 @@ def metric_label(metric: ColumnOrName) -> Column:
     return constant(headings, "map<string, string>")[as_column(metric)]
 
 
+def _is_written_as(text: Column, data_type: str) -> Column:
+    return text.rlike(rf"\A(?:{_VALUE_PATTERNS[data_type]})\z")
+
+
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

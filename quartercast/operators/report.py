@@ -25,6 +25,7 @@ from quartercast.operators.versions import newest
 # The limits of the report table.
 MAX_SYMBOL_LENGTH = 20
 EPS_TYPE = "decimal(10,4)"
+_ROUNDS_TO_A_MILLION = 999_999.99995
 
 STATUS = "status"
 FITS = "ok"
@@ -56,7 +57,7 @@ def with_storage_status(df: DataFrame, finite: Sequence[str] = ()) -> DataFrame:
 
     def fits(name: str) -> Column:
         if name in _EPS_COLUMNS:
-            return F.col(name).isNull() | F.col(name).try_cast(EPS_TYPE).isNotNull()
+            return F.col(name).isNull() | (F.abs(name) < _ROUNDS_TO_A_MILLION)
         return is_finite_or_null(name)
 
     status = (

@@ -2,13 +2,15 @@
 
 import calendar
 import datetime as dt
+import math
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from quartercast.functions import dates, numbers, text
 from quartercast.functions.literals import literal_table
-from quartercast.operators.report import with_residual
+from quartercast.operators.report import storable_rows, with_residual, with_storage_status
 from tests.comparing import assert_same_rows
 from tests.samples import INF, NAN, day, frame
 
@@ -108,6 +110,15 @@ def test_residual_uses_the_rounded_prediction(spark):
     assert_same_rows(result, [(1.01, 0.01), (1.0, None)])
 
 
+def test_eps_is_storable_up_to_the_last_double_that_rounds_below_a_million(spark):
+    last = math.nextafter(999999.99995, 0)
+    values = [last, -last, 999999.99995, -999999.99995, NAN, INF, -0.12345, None]
+    schema = "company_symbol string, date date, reported_eps double, estimated_eps double"
+    rows = frame(spark, [("", day("2024-01-01"), value, None) for value in values], schema)
+    expected = [*map(Decimal, ["999999.9999", "-999999.9999", "-0.1235"]), None]
+    assert_same_rows(storable_rows(with_storage_status(rows)).select("reported_eps"), zip(expected))
+
+
 def test_literal_tables_keep_awkward_values(spark):
     rows = [("\N{ROCKET}'${x}", 2**63 - 1, 0.1 + 0.2), (None, None, NAN), ("", 0, -INF)]
     assert_same_rows(literal_table(spark, rows, "a string, b bigint, c double"), rows)
