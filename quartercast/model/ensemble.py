@@ -26,6 +26,7 @@ COMPANY_INPUT = "company"
 _LEAF = "leaf"
 _COMPANY_TEST = "company="
 _ROOT = 1
+_TERMS_PER_BRACKET = 100
 
 
 class Node(NamedTuple):
@@ -107,14 +108,14 @@ class TreeEnsemble:
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the unrounded ``prediction``, leaving out rows with a null or NaN feature."""
-        total = " + ".join(self._walks(Tree.output_sql))
+        total = _sum_sql(self._walks(Tree.output_sql))
         return df.where(is_scorable()).withColumn(PREDICTION, F.expr(total))
 
     def predict_values(self, company: Column, features: Mapping[str, Column]) -> Column:
         """The prediction for expressions rather than columns, for use inside array functions."""
         inputs = [as_double(features[name]).alias(name) for name in FEATURES]
         row = F.array(F.struct(company.alias(COMPANY), *inputs))
-        total = " + ".join(tree.walk_sql(Tree.output_sql, "r.") for tree in self.trees)
+        total = _sum_sql([tree.walk_sql(Tree.output_sql, "r.") for tree in self.trees])
         return F.call_function("transform", row, F.expr(f"r -> {total}"))[0]
 
     def explain(self, df: DataFrame) -> DataFrame:
@@ -175,3 +176,9 @@ class TreeEnsemble:
         """
         walks = [tree.walk_sql(at_leaf) for tree in self.trees]
         return [f"transform(array({walk}), same -> same)[0]" for walk in walks[:1]] + walks[1:]
+
+
+def _sum_sql(terms: list[str]) -> str:
+    """The terms added in order, in brackets that keep a long sum from exhausting Spark's stack."""
+    starts = range(0, len(terms), _TERMS_PER_BRACKET)
+    return " + ".join(f"({' + '.join(terms[at : at + _TERMS_PER_BRACKET])})" for at in starts)

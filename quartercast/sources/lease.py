@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from quartercast.sources.journal import ConcurrentWriteError, Entry, Journal
 
-DEFAULT_LEASE_SECONDS = 120.0
+DEFAULT_LEASE_SECONDS = 60.0
 _RENEWALS_PER_TERM = 4
 
 

@@ -70,6 +70,15 @@ def test_recursive_forecast_equals_a_loop_over_each_scenario(spark, data_dir, wa
     assert_distributed(result)
 
 
+def test_thousands_of_trees_can_be_summed(spark, small_dir):
+    leaves = {2: ensemble.Node("leaf", 0.0, 1.0), 3: ensemble.Node("leaf", 0.0, 2.0)}
+    stump = {1: ensemble.Node("quarter", 2.0, 0.0), **leaves}
+    model = ensemble.TreeEnsemble(tuple(ensemble.Tree(n, 0.5, stump) for n in range(2050)))
+    predicted = model.predict(features.scoring_features(spark, small_dir))
+    found = set(predicted.select("quarter", "prediction").collect())
+    assert found == {(1, 1025.0), (2, 1025.0), (3, 2050.0), (4, 2050.0)}
+
+
 def test_an_oversized_model_is_refused(spark, small_dir, monkeypatch):
     monkeypatch.setattr(ensemble, "MAX_NODES", 100)
     with pytest.raises(ValueError, match="between 1 and 100 nodes"):
