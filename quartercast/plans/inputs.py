@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quartercast.model.ensemble import TreeEnsemble
 from quartercast.operators.panel import fill_panel, observations
-from quartercast.sources.scratch import scratch_folder
+from quartercast.sources.database import Connection, DatabaseReport
+from quartercast.sources.scratch import materialize, scratch_folder
 from quartercast.sources.tables import read_feeds, read_table
 
 
@@ -19,7 +20,12 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_published(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report rows that earlier runs published."""
+    """The report rows that earlier runs published, from the database if the settings name one.
+
+    The database is read once, so that a query of several passes sees a single state of it.
+    """
+    if connection := Connection.from_settings(spark):
+        return materialize(DatabaseReport(spark, connection).read())
     return read_table(spark, data_dir, "published_report")
 
 

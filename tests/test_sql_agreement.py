@@ -1,35 +1,10 @@
 """Every query that SQL can state gives the same columns and rows as its DuckDB restatement."""
 
-import importlib
-import importlib.util
-
 import pytest
 
-from quartercast.plans import features_sql, feeds_sql, forecasts_sql, panel_sql, streams_sql
-from quartercast.plans.catalog import named_queries
 from quartercast.session import run_concurrently
 from tests.comparing import assert_distributed, assert_matches_sql
-
-QUERIES = named_queries()
-
-# A query's SQL is the constant of its own name in the module beside it, except for these.
-OTHERWISE_NAMED = {
-    "leak_free_features": features_sql.LEAK_FREE_ROWS,
-    "stream_csv_ingest": feeds_sql.CSV_LINE_STATUSES,
-    "stream_eps_upsert": streams_sql.CURRENT_EPS,
-    "stream_statement_join": streams_sql.STATEMENT_PAIRS,
-    "stream_filled_panel": panel_sql.FILLED_PANEL,
-    "stream_weekly_surprises": streams_sql.WEEKLY_SURPRISES,
-    "stream_scenario_forecast": forecasts_sql.SCENARIO_FORECAST,
-    "stream_error_monitor": streams_sql.COMPANY_ERRORS,
-}
-
-
-def sql_for(name: str) -> str | None:
-    beside = f"{QUERIES[name].__module__}_sql"
-    if name in OTHERWISE_NAMED or not importlib.util.find_spec(beside):
-        return OTHERWISE_NAMED.get(name)
-    return getattr(importlib.import_module(beside), name.upper(), None)
+from tests.restatements import QUERIES, sql_for
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_for(name)])
