@@ -124,6 +124,7 @@ class TreeEnsemble:
         leaves = [(tree, slot) for tree in self.trees for slot in tree.leaves()]
         leaf_no = {(tree.number, slot): number for number, (tree, slot) in enumerate(leaves)}
         moves = [tree.contributions(slot) for tree, slot in leaves]
+        # One row per leaf, so loading the model has already bounded the broadcast.
         by_leaf = literal_table(
             df.sparkSession,
             enumerate([moved[name] for name in names] for moved in moves),

@@ -62,8 +62,10 @@ class StatementPairs(StreamJob):
         """Append the pairs that have at least one new member, then remember the new rows."""
         pairable = keyed(rows).where(F.col(LABEL).isNotNull() | is_quarterly())
         arrived = pairable.select("feed", "row_id", *KEY, LABEL, NET_INCOME, "sales")
-        old = materialize(stored_matches(self._received, arrived, KEY))
-        new = materialize(arrived.distinct().join(old, ["row_id", "feed"], "left_anti"))
+        new = materialize(not_yet_stored(self._received, arrived, ["row_id", "feed"]))
+        other_feed = F.when(F.col("feed") == EPS_FEED, INCOME_FEED).otherwise(EPS_FEED)
+        sought = new.withColumn("feed", other_feed)
+        old = materialize(stored_matches(self._received, sought, [*KEY, "feed"]))
         self.pairs.add(_pairs(new, old.unionByName(new)).union(_pairs(old, new)), batch)
         self._received.add(new, batch)
 

@@ -1,5 +1,6 @@
 """Streams give the batch answer however their rows are batched, and wherever they are stopped."""
 
+import datetime as dt
 from collections import Counter
 from pathlib import Path
 
@@ -7,11 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quartercast.plans import feeds_sql, forecasts_sql, panel_sql, streams, streams_sql
+from quartercast.sources.scratch import materialize
 from quartercast.sources.store import StoredTable
-from quartercast.sources.tables import stream_table
-from quartercast.streaming.feeds import CurrentEps
+from quartercast.sources.tables import stream_feeds, stream_table
+from quartercast.streaming import feeds
 from tests.comparing import assert_matches_sql
-from tests.samples import deliver
+from tests.samples import day, deliver
 
 BOTH_FEEDS = ["eps_history", "income_statement"]
 
@@ -66,7 +68,7 @@ def test_a_running_stream_takes_files_in_batches_as_they_land(spark, tmp_path, a
     data_dir, rows = str(tmp_path / "data"), awkward_tables["eps_history"]
     deliver(data_dir, "eps_history", rows[0::3])
     deliver(data_dir, "eps_history", rows[1::3])
-    job = CurrentEps(spark, str(tmp_path / "out"))
+    job = feeds.CurrentEps(spark, str(tmp_path / "out"))
     query = job.start(stream_table(spark, data_dir, "eps_history", files_per_batch=1), "1 second")
     try:
         query.processAllAvailable()
@@ -76,3 +78,22 @@ def test_a_running_stream_takes_files_in_batches_as_they_land(spark, tmp_path, a
         query.stop()
     assert job.current.version() == 3
     assert_matches_sql(job.current.read(), data_dir, streams_sql.CURRENT_EPS)
+
+
+def test_one_more_version_of_a_hot_period_stages_only_its_partners(spark, tmp_path, monkeypatch):
+    data_dir, key, filed = str(tmp_path), ("HOT", day("2024-03-31")), dt.datetime(2024, 5, 1)
+    deliver(data_dir, "eps_history", [(number, *key, 1.0, 1.0, filed) for number in range(500)])
+    deliver(data_dir, "income_statement", [(0, *key, "Quarter", 1.0, 1, 1.0, 1.0, filed)])
+    job = feeds.StatementPairs(spark, str(tmp_path / "out"))
+    job.catch_up(stream_feeds(spark, data_dir))
+    staged = []
+
+    def count_and_materialize(df):
+        staged.append(df.count())
+        return materialize(df)
+
+    monkeypatch.setattr(feeds, "materialize", count_and_materialize)
+    deliver(data_dir, "eps_history", [(500, *key, 2.0, 1.0, filed)])
+    job.catch_up(stream_feeds(spark, data_dir))
+    assert job.pairs.read().count() == 501
+    assert staged == [1, 1]
