@@ -76,11 +76,11 @@ def drop_repeated_lines(
     by_document = staying.groupBy("row").agg(F.sort_array(F.collect_list("line")).alias(name))
     numbers = F.coalesce(name, F.array().cast("array<int>"))
     rebuilt = _with_lines(text, lambda lines: F.transform(numbers, lambda n: lines[n]))
-    total = F.coalesce(F.array_size(F.split(text, "\n")), F.lit(0))
+    total = F.array_size(F.split(text, "\n"))
     results = {
         text_column: F.when(text.isNotNull(), F.array_join(rebuilt, "\n")),
-        "lines": total,
-        "lines_removed": total - F.size(numbers),
+        "lines": F.zeroifnull(total),
+        "lines_removed": F.zeroifnull(total - F.size(numbers)),
     }
     return attach(docs, key, stage(by_document)).withColumns(results).drop(name)
 
