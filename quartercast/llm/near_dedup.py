@@ -113,9 +113,9 @@ def _verdicts(
         F.min("first").alias("keeper"), F.sum("copies").alias("class_size")
     )
     by_bag = salted_join(classed.select("digest", "class"), classes, ["class"], "inner")
-    kept = F.col("row") == F.col("keeper")
+    rows, kept = signed.select("row", "digest").distinct(), F.col("row") == F.col("keeper")
     return stage(
-        salted_join(signed.select("row", "digest"), by_bag, ["digest"], "inner").select(
+        salted_join(rows, by_bag, ["digest"], "inner").select(
             "row", F.col("keeper.id").alias("class_id"), "class_size", kept.alias("kept")
         )
     )
