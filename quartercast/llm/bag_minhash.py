@@ -9,6 +9,7 @@ of exactly their weighted Jaccard similarity.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -92,10 +93,11 @@ def signatures(bags: Bags, registers: int) -> np.ndarray:
 
 
 def weighted_jaccard(bags: Bags) -> np.ndarray:
-    """The exact similarity of every two bags: the sum of smaller counts over that of larger ones."""
+    """For every two bags, the sum of their smaller counts over that of their larger ones."""
     bag, shingle, weight = bags.weighted()
     element, level = expand(weight)
-    _, unit, holders = np.unique(mix(shingle[element], level), return_inverse=True, return_counts=True)
+    units = mix(shingle[element], level)
+    _, unit, holders = np.unique(units, return_inverse=True, return_counts=True)
     is_shared = holders > 1
     rows, columns = bag[element][is_shared[unit]], (np.cumsum(is_shared) - 1)[unit[is_shared[unit]]]
     sizes, shared = np.diff(bags.bounds), int(is_shared.sum())
@@ -119,7 +121,9 @@ def _choice(bits: np.ndarray, options: np.ndarray | int) -> np.ndarray:
     return (bits & 0xFFFFFFFF).view(np.int64) * options >> 32
 
 
-def _first_points(shingle: np.ndarray, weight: np.ndarray, horizon: np.ndarray):
+def _first_points(
+    shingle: np.ndarray, weight: np.ndarray, horizon: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield the element, random stream and first point of the held levels that start in time.
 
     One process stands for a whole range of levels. At its first point it splits in two: one part
@@ -148,7 +152,11 @@ def _first_points(shingle: np.ndarray, weight: np.ndarray, horizon: np.ndarray):
 
 
 def _record_points(
-    earliest: np.ndarray, bag: np.ndarray, stream: np.ndarray, time: np.ndarray, horizons: np.ndarray
+    earliest: np.ndarray,
+    bag: np.ndarray,
+    stream: np.ndarray,
+    time: np.ndarray,
+    horizons: np.ndarray,
 ) -> None:
     """Run single-level processes from their first points to the horizon; few take long steps."""
     registers, drawn = earliest.shape[1], 0

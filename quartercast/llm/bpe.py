@@ -86,7 +86,8 @@ class WordTokenizer:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Each list's tokens as the vocabulary spells them, between spaces, less unknown ids."""
         tokens = ids.flatten().fill_null(-1).to_numpy()
-        spelled = self._spellings.take(pa.array(tokens, mask=(tokens < 0) | (tokens >= len(self._spellings))))
+        is_unknown = (tokens < 0) | (tokens >= len(self._spellings))
+        spelled = self._spellings.take(pa.array(tokens, mask=is_unknown))
         offsets = bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())
         if spelled.null_count:
             offsets = bounds_of(spelled.is_valid().to_numpy(zero_copy_only=False))[offsets]
@@ -122,7 +123,7 @@ class WordTokenizer:
         return regex.findall(f"{_SEPARATOR}|{self._word_pattern}", text)
 
     def _odd_words(self, pieces: list[str]) -> list[str]:
-        """``_plain_words`` for any piece, by the Unicode tables that the vocabulary was made with."""
+        """``_plain_words`` for any piece, by the Unicode tables the vocabulary was made with."""
         normaliser = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         splitter = pre_tokenizers.Split(Regex(self._word_pattern), "removed", invert=True)
         at_special = regex.compile(r"(\L<special>)", special=[*self._special, _SEPARATOR])
@@ -131,7 +132,8 @@ class WordTokenizer:
             if part == _SEPARATOR or part in self._special:
                 words.append(part)
             else:
-                words += [word for word, _ in splitter.pre_tokenize_str(normaliser.normalize_str(part))]
+                normalised = normaliser.normalize_str(part)
+                words += [word for word, _ in splitter.pre_tokenize_str(normalised)]
         return words
 
 
@@ -173,9 +175,13 @@ def encode_and_decode(
         ids = tokenizer.encode(texts)
         data = ids.values.to_numpy().astype("<u4").view(np.uint8)
         packed = from_raw_bytes(4 * ids.offsets.to_numpy(), data, pa.binary())
-        return pa.StructArray.from_arrays([packed, tokenizer.decode(ids)], ["packed_ids", "decoded"])
+        return pa.StructArray.from_arrays(
+            [packed, tokenizer.decode(ids)], ["packed_ids", "decoded"]
+        )
 
     schema = "packed_ids binary, decoded string"
     result = map_values(both_ways, text_of(text_column), schema, _PIECE_BYTES)
     coded = with_fields(docs, result, "packed_ids", "decoded")
-    return coded.withColumn("n_tokens", F.shiftright(F.octet_length("packed_ids").cast("bigint"), 2))
+    return coded.withColumn(
+        "n_tokens", F.shiftright(F.octet_length("packed_ids").cast("bigint"), 2)
+    )

@@ -41,7 +41,9 @@ def build_trie(sorted_words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class TrieEncoder:
     """Encodes words as merging the best-ranked, leftmost pair over and over would."""
 
-    def __init__(self, symbol_ids: Mapping[int, int], merges: Sequence[tuple[int, int, int]]) -> None:
+    def __init__(
+        self, symbol_ids: Mapping[int, int], merges: Sequence[tuple[int, int, int]]
+    ) -> None:
         """Take the token of each symbol and the merges (left, right, result), best first."""
         self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
         self._origins = {token: (-1, token, token) for token in symbol_ids.values()}

@@ -87,10 +87,10 @@ def top_inner_products(
     """Each query's ``k`` best candidates, or all if fewer: ``query_id, rank, vec_id, score``.
 
     Ids and components are integers. Ties go to the smaller id, and a query never matches its own
-    id. A row takes no part if its id, its vector or a component is null, or if the vector is 2 ** 31
-    long or more. Vectors with fewer components than others count as padded with zeros. A repeated
-    query is answered once, a repeated candidate counts each time, and other columns are ignored.
-    If either side is empty, so is the result.
+    id. A row takes no part if its id, its vector or a component is null, or if the vector's norm
+    reaches 2 ** 31. Vectors with fewer components than others count as padded with zeros. A
+    repeated query is answered once, a repeated candidate counts each time, and other columns are
+    ignored. If either side is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -166,7 +166,8 @@ def _usable(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
         column(id_column).cast("bigint").alias("id"),
         column(vector_column).cast("array<bigint>").alias("vector"),
     )
-    return stage(rows.where(F.col("id").isNotNull() & (_squared_length("vector") < _MAX_SQUARED_LENGTH)))
+    can_be_scored = _squared_length("vector") < _MAX_SQUARED_LENGTH
+    return stage(rows.where(F.col("id").isNotNull() & can_be_scored))
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -215,7 +216,7 @@ def _search_radius(candidates: DataFrame, between: np.ndarray, k: int) -> np.nda
 
 
 def _pack_cells(rows: np.ndarray, between: np.ndarray, capacity: int) -> list[list[int]]:
-    """Group the occupied cells: the fullest one left takes its nearest neighbours while they fit."""
+    """Group the occupied cells: the fullest one left takes in its neighbours while they fit."""
     left = sorted(np.flatnonzero(rows).tolist(), key=lambda cell: -rows[cell])
     packs = []
     while left:

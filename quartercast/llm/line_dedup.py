@@ -9,7 +9,7 @@ Blocks this wide keep chance meetings rare among billions of lines, and 64 furth
 turn those away before any text is fetched.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -59,7 +59,7 @@ def drop_repeated_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Rewrite every text without its repeated lines; add or replace ``lines`` and ``lines_removed``.
+    """Take the repeated lines out of every text; add or replace ``lines`` and ``lines_removed``.
 
     Lines end at line feeds and are compared without regard to case, ASCII punctuation, spacing or
     the values of digits. The first occurrence is the earliest line of the smallest id; a null id is
@@ -71,7 +71,8 @@ def drop_repeated_lines(
     """
     text = column(text_column)
     key = row_key(id_column, text)
-    staying = _staying_lines(docs.select(key.alias("row"), text_of(text_column).alias("text")), settings)
+    texts = docs.select(key.alias("row"), text_of(text_column).alias("text"))
+    staying = _staying_lines(texts, settings)
     name = fresh_name(docs, "staying")
     by_document = staying.groupBy("row").agg(F.sort_array(F.collect_list("line")).alias(name))
     numbers = F.coalesce(name, F.array().cast("array<int>"))
@@ -98,8 +99,8 @@ def _staying_lines(texts: DataFrame, settings: LineDedupSettings) -> DataFrame:
     )
 
     def fetch(nodes: DataFrame) -> DataFrame:
-        request = F.struct("node", "first.line", "blocks", "screen")
-        wanted = lines.join(nodes, "node").groupBy("first.row").agg(F.collect_list(request).alias("wanted"))
+        requests = F.collect_list(F.struct("node", "first.line", "blocks", "screen"))
+        wanted = lines.join(nodes, "node").groupBy("first.row").agg(requests.alias("wanted"))
         found = _with_lines(
             F.col("text"),
             lambda split: F.transform("wanted", lambda w: w.withField("text", split[w["line"]])),
@@ -123,9 +124,9 @@ def _staying_lines(texts: DataFrame, settings: LineDedupSettings) -> DataFrame:
     )
 
 
-def _with_lines(text: Column, use) -> Column:
+def _with_lines(text: Column, use: Callable[[Column], Column]) -> Column:
     """``use`` applied to the lines of a text, which is split once however often they are read."""
-    return F.transform(F.array(F.split(text, "\n")), lambda lines: use(lines))[0]
+    return F.transform(F.array(F.split(text, "\n")), use)[0]
 
 
 def _describe_lines(blocks: int, batches: Iterable[pa.RecordBatch]) -> Batches:
@@ -137,11 +138,12 @@ def _describe_lines(blocks: int, batches: Iterable[pa.RecordBatch]) -> Batches:
         words = split_words(trimmed.filter(has_words))
         normalised = pc.binary_join(words, " ").cast(pa.binary())
         bits = fingerprints(words, 1 + (blocks + 1) // 2)
+        block_values = bits.view(np.int32)[:, 2 : 2 + blocks]
         offsets = bounds_of(np.full(len(words), blocks)).astype(np.int32)
         described = {
             "digest": digests(normalised.to_pylist()),
             "size": pc.binary_length(normalised),
-            "blocks": pa.ListArray.from_arrays(offsets, bits.view(np.int32)[:, 2:][:, :blocks].ravel()),
+            "blocks": pa.ListArray.from_arrays(offsets, block_values.ravel()),
             "screen": pa.array(bits[:, 0].view(np.int64)),
         }
         position = pa.array(np.cumsum(has_words) - 1, mask=~has_words)
@@ -178,7 +180,8 @@ def _group_similar(
     def linked(one: int, others: np.ndarray) -> list[int]:
         shares_block = (blocks[others] == blocks[one]).any(axis=1)
         is_close = np.bitwise_count(screens[others] ^ screens[one]) <= settings.max_screen_flips
-        at_best = np.minimum(lengths[others], lengths[one]) / np.maximum(lengths[others], lengths[one])
+        both_lengths = lengths[others], lengths[one]
+        at_best = np.minimum(*both_lengths) / np.maximum(*both_lengths)
         possible = others[shares_block & is_close & (at_best >= settings.threshold)]
         return [x for x in possible if edit_similarity(lines[one], lines[x]) >= settings.threshold]
 

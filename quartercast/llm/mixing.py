@@ -55,7 +55,7 @@ class MixSettings:
 
     def __post_init__(self) -> None:
         if min(self.volume, self.max_epochs, self.block_words, self.shard_blocks) <= 0:
-            raise ValueError("The volume, the epochs and the sizes of blocks and shards must be positive")
+            raise ValueError("Volume, epochs, block size and shard size must be positive")
 
 
 def count_words(text_column: str) -> Column:
@@ -203,7 +203,8 @@ class Mix:
         quotas = np.array([math.ceil(target / block_words) for target in targets], np.int64)
         shards = math.ceil(quotas.sum() / settings.shard_blocks)
         dealt = self._docs.sparkSession.range(shards).mapInArrow(
-            partial(_deal_blocks, quotas, shards, settings.seed), "shard int, stream int, block bigint"
+            partial(_deal_blocks, quotas, shards, settings.seed),
+            "shard int, stream int, block bigint",
         )
 
         lined_up = self._documents.where(F.col("size") > 0).withColumn(

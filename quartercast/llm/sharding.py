@@ -36,7 +36,7 @@ class VirtualNode(NamedTuple):
 
 
 class Stretch(NamedTuple):
-    """The rows with ranks from ``start`` up to ``stop``, which fill consecutive slots of a shard."""
+    """The rows ranked from ``start`` up to ``stop``, which fill consecutive slots of a shard."""
 
     start: int
     stop: int
@@ -61,7 +61,9 @@ class Ring:
         if min(self.shards, self.replicas) < 1 or self.slack < 0:
             raise ValueError("A ring needs a shard, a replica and a slack of at least 0")
         if self.shards * self.replicas > MAX_VIRTUAL_NODES:
-            raise ValueError(f"The ring is broadcast and may have {MAX_VIRTUAL_NODES} nodes at most")
+            raise ValueError(
+                f"The ring is broadcast and may have {MAX_VIRTUAL_NODES} nodes at most"
+            )
 
     def nodes(self) -> list[VirtualNode]:
         """The virtual nodes, clockwise. Where one lies does not depend on the number of shards."""

@@ -57,7 +57,8 @@ def fingerprints(words: pa.ListArray, width: int) -> np.ndarray:
     for part in range(width):
         bits = mix(features, part)
         for shift in range(8):
-            counters[:, part, shift] = np.add.reduceat(bits >> shift & _LOWEST_BIT_OF_EACH_BYTE, starts)
+            eight_votes = bits >> shift & _LOWEST_BIT_OF_EACH_BYTE
+            counters[:, part, shift] = np.add.reduceat(eight_votes, starts)
     counted = counters.view(np.uint8).reshape(len(starts), 64 * width)
     votes = counted[bounds_of(batches)[:-1]].astype(np.int32)
     np.add.at(votes, owner[place > 0], counted[place > 0])

@@ -91,7 +91,9 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     A task holds one file as it is stored and unpacks it piece by piece. A damaged file is an error.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_parse_files, "file string, position bigint, head binary, payload binary")
+    return files.mapInArrow(
+        _parse_files, "file string, position bigint, head binary, payload binary"
+    )
 
 
 def split_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
@@ -101,7 +103,9 @@ def split_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
         lines = [version]
         while lines[-1] not in (b"\r\n", b""):
             lines.append(stream.readline())
-        fields = {key: value.strip() for key, _, value in (x.lower().partition(b":") for x in lines)}
+        fields = {
+            key: value.strip() for key, _, value in (x.lower().partition(b":") for x in lines)
+        }
         length = fields.get(b"content-length", b"")
         if not version.startswith(b"WARC/") or not length.isdigit():
             raise ValueError(f"Not a WARC header: {version[:80]!r}")

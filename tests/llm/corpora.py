@@ -39,7 +39,9 @@ def assert_extra_columns_kept(rows: Iterable) -> None:
     assert {row[name] for row in rows for name in WORKING_NAMES} == {"mine"}
 
 
-def random_words(rng: random.Random, count: int, letters: str = string.ascii_lowercase) -> list[str]:
+def random_words(
+    rng: random.Random, count: int, letters: str = string.ascii_lowercase
+) -> list[str]:
     """Words of 3 to 11 random letters."""
     return ["".join(rng.choices(letters, k=rng.randint(3, 11))) for _ in range(count)]
 

@@ -35,7 +35,9 @@ def descriptions(pages, min_revisit_bytes=0):
         largest = max((n for n, _, other in pages if (other or "") == (html or "")), key=null_first)
         is_revisit = page_id != largest and len(payload) >= min_revisit_bytes
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        yield page_id, len(payload), digest, *(("revisit", largest) if is_revisit else ("response", None))
+        yield page_id, len(payload), digest, *(
+            ("revisit", largest) if is_revisit else ("response", None)
+        )
 
 
 def record(fields: bytes, block: bytes) -> bytes:
@@ -52,7 +54,10 @@ def test_pages_are_stored_once_and_come_back_as_valid_records(spark, tmp_path):
     records = Archive(spark, location).records()
     for compress in (True, False):
         write_warc_files(records, str(tmp_path / f"files-{compress}"), 3, compress)
-    assert_same_rows(read_warc_files(spark, f"{tmp_path}/files-*").select("head", "payload"), records.collect() * 2)
+    assert_same_rows(
+        read_warc_files(spark, f"{tmp_path}/files-*").select("head", "payload"),
+        records.collect() * 2,
+    )
 
 
 def test_small_payloads_can_be_spared_from_revisits(spark, tmp_path):
@@ -83,8 +88,9 @@ def test_a_truncated_file_and_an_altered_payload_are_errors(spark, tmp_path):
     with pytest.raises(Exception, match="does not end"):
         read_warc_files(spark, str(tmp_path / "cut.warc")).collect()
     address = F.unhex(F.sha2(F.lit("original"), 256)).alias("address")
-    spark.range(1).select(F.lit(b"x").alias("head"), address).write.parquet(f"{tmp_path}/heads")
-    spark.range(1).select(F.lit(b"altered").alias("payload"), address).write.parquet(f"{tmp_path}/payloads")
+    for name in ("head", "payload"):
+        altered = spark.range(1).select(F.lit(b"altered").alias(name), address)
+        altered.write.parquet(f"{tmp_path}/{name}s")
     with pytest.raises(Exception, match="Lost or altered payload"):
         Archive(spark, str(tmp_path)).records().collect()
 
@@ -92,8 +98,11 @@ def test_a_truncated_file_and_an_altered_payload_are_errors(spark, tmp_path):
 def test_different_payloads_are_never_merged_by_their_digest(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archive_module, "_address", lambda payload: F.substring(payload, 1, 1))
     with pytest.raises(DigestCollision):
-        Archive(spark, str(tmp_path)).store_pages(table(spark, [(1, "", "ab"), (2, "", "ac")], PAGES))
+        Archive(spark, str(tmp_path)).store_pages(
+            table(spark, [(1, "", "ab"), (2, "", "ac")], PAGES)
+        )
 
 
 def test_empty_table(spark, tmp_path):
-    assert archived_pages(spark, corpus_folder(tmp_path, "pages", table(spark, [], PAGES))).collect() == []
+    folder = corpus_folder(tmp_path, "pages", table(spark, [], PAGES))
+    assert archived_pages(spark, folder).collect() == []

@@ -42,8 +42,8 @@ def verdicts(rows):
     for doc_id, text in folded:
         groups[text].append(doc_id)
     for doc_id, text in folded:
-        keep_id = max(groups[text], key=null_first)
-        yield doc_id, keep_id, len(groups[text]), doc_id == keep_id, hashlib.sha256(text).hexdigest()
+        keep_id, digest = max(groups[text], key=null_first), hashlib.sha256(text).hexdigest()
+        yield doc_id, keep_id, len(groups[text]), doc_id == keep_id, digest
 
 
 def test_odd_rows(spark, tmp_path):
@@ -51,7 +51,9 @@ def test_odd_rows(spark, tmp_path):
     assert_same_rows(result, verdicts(ODD_ROWS))
 
 
-def test_tiny_blocks_that_span_many_ranges_of_the_sort_get_one_name(spark, configure, like_large_data):
+def test_tiny_blocks_that_span_many_ranges_of_the_sort_get_one_name(
+    spark, configure, like_large_data
+):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     rng = random.Random(1)
     texts = ["".join(rng.choices("ab", k=rng.randrange(8))) for _ in range(400)] + ["abababa"] * 200

@@ -36,7 +36,8 @@ def test_bounds_spare_most_candidates_and_lose_no_match(spark, clustered):
     assert_same_rows(found, best_of_all_pairs(clustered[::10], clustered, 5))
     sides = [side.toDF("id", "vector") for side in (queries, candidates)]
     asked, sent = route_blocks(*sides, 5, SMALL_BLOCKS)
-    assert sent.count() < 0.4 * len(clustered) * asked.select("pack", "query_block").distinct().count()
+    query_blocks = asked.select("pack", "query_block").distinct().count()
+    assert sent.count() < 0.4 * len(clustered) * query_blocks
 
 
 def test_ties_lengths_and_a_vector_that_a_third_of_the_rows_share(spark):
@@ -50,16 +51,26 @@ def test_ties_lengths_and_a_vector_that_a_third_of_the_rows_share(spark):
 
 def test_odd_rows_and_scores_too_large_for_doubles(spark):
     big = 2**30
-    usable = [(1, [big + 1, 1]), (2, [big + 1, 2]), (3, [big + 1, 3]), (4, [5]), (5, []), (6, [1, 1, 9])]
+    usable = [
+        (1, [big + 1, 1]),
+        (2, [big + 1, 2]),
+        (3, [big + 1, 3]),
+        (4, [5]),
+        (5, []),
+        (6, [1, 1, 9]),
+    ]
     unusable = [(7, None), (8, [1, None]), (None, [9, 9]), (9, [2**40, 0])]
-    rows = with_clashing_columns(table(spark, usable + unusable + usable[3:4], VECTORS), "id", "score")
+    rows = with_clashing_columns(
+        table(spark, usable + unusable + usable[3:4], VECTORS), "id", "score"
+    )
     expected = best_of_all_pairs(usable, usable + usable[3:4], 10)
     assert_same_rows(top_inner_products(rows, rows), expected)
 
 
 def test_either_side_may_be_empty(spark):
     some, none = table(spark, [(1, [1])], VECTORS), table(spark, [], VECTORS)
-    assert top_inner_products(some, none).collect() == top_inner_products(none, some).collect() == []
+    assert top_inner_products(some, none).collect() == []
+    assert top_inner_products(none, some).collect() == []
 
 
 def test_the_sample_embeddings_with_some_that_are_not_finite(spark, small_dir, tmp_path):

@@ -33,8 +33,14 @@ def labelled_rows(seed: int, count: int) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = labelled_rows(1, 60) + [(0, None, "da", None), (0, "123", "zz", None), (0, "a", None, None)]
-    return LanguageModel.fit(table(spark, rows + rows[:1] * 300, LABELLED_DOCUMENTS), texts_per_language=40)
+    rows = labelled_rows(1, 60) + [
+        (0, None, "da", None),
+        (0, "123", "zz", None),
+        (0, "a", None, None),
+    ]
+    return LanguageModel.fit(
+        table(spark, rows + rows[:1] * 300, LABELLED_DOCUMENTS), texts_per_language=40
+    )
 
 
 def test_families_come_first_and_related_languages_are_told_apart_in_pairs(spark, model):
@@ -64,7 +70,9 @@ def test_a_script_never_seen_is_not_kept(spark, model):
 def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model"))
     docs = table(spark, labelled_rows(4, 3), LABELLED_DOCUMENTS)
-    assert_same_rows(LanguageModel.load(spark, str(tmp_path / "model")).predict(docs), model.predict(docs))
+    assert_same_rows(
+        LanguageModel.load(spark, str(tmp_path / "model")).predict(docs), model.predict(docs)
+    )
 
 
 def test_no_rows_one_language_and_too_many(spark):
@@ -80,7 +88,10 @@ def test_no_rows_one_language_and_too_many(spark):
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     held_out = {n for n in range(100) if zlib.crc32(str(n).encode()) % 3 == 1}
-    rows = [(n, text, "secret" if n in held_out else lang, None) for n, text, lang, _ in labelled_rows(6, 20)]
+    rows = [
+        (n, text, "secret" if n in held_out else lang, None)
+        for n, text, lang, _ in labelled_rows(6, 20)
+    ]
     docs = table(spark, [*rows, (None, "αβγ", "xx", None)], LABELLED_DOCUMENTS)
     result = identified_languages(spark, corpus_folder(tmp_path, "documents", docs)).collect()
     assert {row.doc_id for row in result if row.held_out is not False} == held_out

@@ -71,7 +71,13 @@ def test_odd_rows(spark, tmp_path):
     many = "\n".join(" ".join(random_words(random.Random(n), 6)) for n in range(12_000))
     cases = [
         (2, "Updated 2021-03-04!\n\n---\nsecond", "\n---\nsecond", 4, 1),
-        (1, "updated  1999/12/31\r\nfirst\nFirst.\n\n---", "updated  1999/12/31\r\nfirst\n\n---", 5, 1),
+        (
+            1,
+            "updated  1999/12/31\r\nfirst\nFirst.\n\n---",
+            "updated  1999/12/31\r\nfirst\n\n---",
+            5,
+            1,
+        ),
         (3, "FIRST\nsecond", "", 2, 2),
         (4, None, None, 0, 0),
         (5, "", "", 1, 0),
@@ -105,7 +111,8 @@ def test_groups_match_all_pairs_even_in_crowded_buckets(spark):
 
     rows = [(start, "\n".join(lines[start : start + 4])) for start in range(0, len(lines), 4)]
     docs = with_clashing_columns(table(spark, rows), "lines")
-    result = drop_repeated_lines(docs, LineDedupSettings(tile_members=8)).orderBy("doc_id").collect()
+    cleaned = drop_repeated_lines(docs, LineDedupSettings(tile_members=8))
+    result = cleaned.orderBy("doc_id").collect()
     found = [line for row in result for line in re.findall(".+", row.text)]
     assert found == [lines[place] for place in sorted(staying)]
     assert_extra_columns_kept(result)

@@ -42,7 +42,9 @@ def test_a_crowded_bucket_loses_no_link_and_no_tile_holds_it_whole(spark):
         close = (abs(numbers[:, None] - numbers) <= 1) & (tile[:, None] == tile)
         return smallest_connected(len(rows), *np.nonzero(close))
 
-    texts = table(spark, [(n, str(value)) for n, value in values.items()], "node bigint, text string")
+    texts = table(
+        spark, [(n, str(value)) for n, value in values.items()], "node bigint, text string"
+    )
     members = texts.select(F.lit(5).cast("bigint").alias("bucket"), "node", F.lit(3).alias("size"))
     similarity = Similarity(lambda nodes: texts.join(nodes, "node"), within_one, tile_members=16)
     links = [(a, b) for a, b in combinations(values, 2) if abs(values[a] - values[b]) <= 1]

@@ -37,7 +37,9 @@ def similarity(first: Counter, second: Counter) -> float:
 def classes_by_all_pairs(rows):
     bags = [bag(text) for _, text in rows]
     pairs = combinations(range(len(rows)), 2)
-    groups = groups_of(range(len(rows)), [(a, b) for a, b in pairs if similarity(bags[a], bags[b]) >= 0.8])
+    groups = groups_of(
+        range(len(rows)), [(a, b) for a, b in pairs if similarity(bags[a], bags[b]) >= 0.8]
+    )
     for place, (doc_id, _) in enumerate(rows):
         class_id = min((rows[other][0] for other in groups[place]), key=null_first)
         yield doc_id, class_id, len(groups[place]), doc_id == class_id
@@ -58,7 +60,9 @@ def test_registers_agree_as_often_as_the_weighted_similarity_says(first, second)
     texts = pa.array([" ".join(counts.elements()) for counts in (first, second)])
     left, right = signatures(Bags.of(texts, 1), registers)
     expected = similarity(first, second)
-    assert abs(np.mean(left == right) - expected) <= 4 * np.sqrt(expected * (1 - expected) / registers)
+    assert abs(np.mean(left == right) - expected) <= 4 * np.sqrt(
+        expected * (1 - expected) / registers
+    )
 
 
 def test_a_signature_depends_neither_on_its_batch_nor_on_the_first_horizon(monkeypatch):

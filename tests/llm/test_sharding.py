@@ -52,7 +52,7 @@ def test_a_new_shard_or_new_rows_move_few_rows(spark):
         assert sum(before[key] != after[key] for key in before) < most * len(before)
 
 
-def test_a_row_repeated_in_half_of_the_table_breaks_neither_balance_nor_spread(spark, like_large_data):
+def test_a_row_that_fills_half_the_table_breaks_no_balance(spark, like_large_data):
     docs = spark.range(4003).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("doc_id"))
     sharded = assign_shards(docs, Ring(8))
     assert set(loads_of(sharded.collect()).values()) == {500, 501}
@@ -64,7 +64,9 @@ def test_odd_rows_without_python(spark, tmp_path):
     rows = [(1, None), (2, ""), (3, "é" * 500_000), (None, "x"), (4, "y"), (4, "y"), (4, "z")]
     result = document_shards(spark, corpus_folder(tmp_path, "documents", table(spark, rows)))
     contents = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    expected = [(doc_id, len(data) + 1, zlib.crc32(data), "rows", None) for doc_id, data in contents]
+    expected = [
+        (doc_id, len(data) + 1, zlib.crc32(data), "rows", None) for doc_id, data in contents
+    ]
     assert_same_rows(result.drop("shard", "slot"), expected)
     assert set(loads_of(result.collect()).values()) == {1}
     assert_distributed(result)

@@ -32,7 +32,13 @@ def test_the_trie_finds_the_longest_rule(rules, host, path):
 def test_odd_urls(spark, tmp_path):
     long = "/en/" + "x/" * 200_000
     cases = [
-        ("https://WWW.Example.NET/en/a?b=/c#d", "www.example.net", "/en/a", "example.net/en/", ALLOW),
+        (
+            "https://WWW.Example.NET/en/a?b=/c#d",
+            "www.example.net",
+            "/en/a",
+            "example.net/en/",
+            ALLOW,
+        ),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", BLOCK),
         ("http://example.net/en", "example.net", "/en", "net/", BLOCK),
         ("http://myexample.net/en/", "myexample.net", "/en/", "net/", BLOCK),
@@ -40,7 +46,13 @@ def test_odd_urls(spark, tmp_path):
         ("http://example.net?/en/", "example.net", "", None, ALLOW),
         ("http://example.net:80/", "example.net:80", "/", None, ALLOW),
         ("http://internet/", "internet", "/", None, ALLOW),
-        ("x://É.example.com/de/\nhttp://b", "É.example.com", "/de/\nhttp://b", "example.com/de/", BLOCK),
+        (
+            "x://É.example.com/de/\nhttp://b",
+            "É.example.com",
+            "/de/\nhttp://b",
+            "example.com/de/",
+            BLOCK,
+        ),
         ("://org/fr/", "org", "/fr/", "org/fr/", ALLOW),
         (f"http://example.net{long}", "example.net", long, "example.net/en/", ALLOW),
         ("example.net/de/", "", "", None, ALLOW),
