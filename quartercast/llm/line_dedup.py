@@ -25,7 +25,7 @@ from quartercast.llm.components import smallest_connected
 from quartercast.llm.frames import attach, column, fresh_name, row_key, stage, text_of
 from quartercast.llm.hashing import digests
 from quartercast.llm.linking import Similarity, link_bucket_members
-from quartercast.llm.simhash import edit_similarity, fingerprints, simplify, split_words
+from quartercast.llm.simhash import are_similar, fingerprints, simplify, split_words
 
 _PIECE_BYTES = 512 << 10
 _LINE_SCHEMA = "line int, digest binary, size int, blocks array<int>, screen bigint"
@@ -183,7 +183,7 @@ def _group_similar(
         both_lengths = lengths[others], lengths[one]
         at_best = np.minimum(*both_lengths) / np.maximum(*both_lengths)
         possible = others[shares_block & is_close & (at_best >= settings.threshold)]
-        return [x for x in possible if edit_similarity(lines[one], lines[x]) >= settings.threshold]
+        return [x for x in possible if are_similar(lines[one], lines[x], settings.threshold)]
 
     group = np.arange(len(rows))
     for first, stop in pairwise(bounds):

@@ -12,6 +12,8 @@ _UNSPACED = r"[\x{3040}-\x{9FFF}]"
 _UNSPACED_LEAD_BYTE = 0xE3
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _VOTES_PER_BYTE = 255
+_SHORT_LINE = 2048
+_ANCHOR_LENGTH = 24
 
 
 def _simplified(byte: int) -> int:
@@ -65,10 +67,14 @@ def fingerprints(words: pa.ListArray, width: int) -> np.ndarray:
     return np.packbits(votes > voters[:, None] // 2, axis=1).view(np.uint64)
 
 
-def edit_similarity(first: str, second: str) -> float:
-    """One minus the Levenshtein distance as a share of the longer string's characters."""
+def are_similar(first: str, second: str, threshold: float) -> bool:
+    """Whether one minus the edit distance, as a share of the longer string, reaches ``threshold``.
+
+    The exact distance takes quadratic time, so long strings try a cheap upper bound first.
+    """
     longest = max(len(first), len(second), 1)
-    return (longest - edit_distance(first, second)) / longest
+    measures = [_anchored_distance, edit_distance] if longest > _SHORT_LINE else [edit_distance]
+    return any((longest - measure(first, second)) / longest >= threshold for measure in measures)
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -89,3 +95,17 @@ def edit_distance(first: str, second: str) -> int:
         losses = (rises & level) << 1
         rises, falls = (losses | ~(level | gains)) & column, gains & level & column
     return len(second) + rises.bit_count() - falls.bit_count()
+
+
+def _anchored_distance(first: str, second: str) -> int:
+    """The edits needed if both strings are split, again and again, at a shared middle stretch."""
+    if min(len(first), len(second)) <= _SHORT_LINE:
+        return edit_distance(first, second)
+    for start in range(len(first) // 2, len(first) // 2 + _SHORT_LINE // 4, _ANCHOR_LENGTH):
+        anchor, middle = first[start : start + _ANCHOR_LENGTH], len(second) // 2
+        found = {second.find(anchor, middle), second.rfind(anchor, 0, middle + len(anchor))} - {-1}
+        if found:
+            at = min(found, key=lambda place: (abs(place - middle), place))
+            before = _anchored_distance(first[:start], second[:at])
+            return before + _anchored_distance(first[start:], second[at:])
+    return max(len(first), len(second))

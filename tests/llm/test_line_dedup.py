@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from quartercast.llm.hashing import hash_words, mix
 from quartercast.llm.line_dedup import LineDedupSettings, drop_repeated_lines
 from quartercast.llm.queries import deduplicated_lines
-from quartercast.llm.simhash import edit_distance, edit_similarity, fingerprints, split_words
+from quartercast.llm.simhash import are_similar, edit_distance, fingerprints, split_words
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import (
     assert_extra_columns_kept,
@@ -45,6 +45,19 @@ def test_edit_distance_matches_the_full_table(first, second):
     assert edit_distance(first, second) == row[-1]
 
 
+def test_similarity_is_exact_at_the_threshold_and_quick_for_very_long_lines():
+    rng = random.Random(0)
+    words = random_words(rng, 100_000)
+    assert are_similar(" ".join(words), " ".join(reworded(rng, words, 500)), 0.8)
+    for count in (3, 600):
+        first = " ".join(words[:count] + words[count : 2 * count])
+        second = " ".join(reworded(rng, words[count : 2 * count] + words[:count], count // 3))
+        longest = max(len(first), len(second))
+        similarity = (longest - edit_distance(first, second)) / longest
+        assert are_similar(first, second, similarity)
+        assert not are_similar(first, second, similarity + 1e-9)
+
+
 def test_every_fingerprint_bit_is_a_majority_vote_of_the_distinct_words():
     rng = random.Random(1)
     lines = [random_words(rng, count) * 2 for count in (1, 2, 9, 255, 256, 1500)]
@@ -104,7 +117,7 @@ def test_groups_match_all_pairs_even_in_crowded_buckets(spark):
     links = [
         (a, b)
         for a, b in combinations(range(len(lines)), 2)
-        if are_candidates(prints[a], prints[b]) and edit_similarity(lines[a], lines[b]) >= 0.8
+        if are_candidates(prints[a], prints[b]) and are_similar(lines[a], lines[b], 0.8)
     ]
     staying = {min(group) for group in groups_of(range(len(lines)), links).values()}
     assert 36 <= len(staying) < 50
