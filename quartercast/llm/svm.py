@@ -19,24 +19,22 @@ _ASCII_LETTERS_ONLY = bytes(b if b >= 0x80 or bytes([b]).isalpha() else 0x20 for
 def ngram_features(text: str) -> SparseVector:
     """The square roots of the counts of a text's 1- to 3-grams, scaled to a length of 1.
 
-    Case is ignored, and ASCII digits and punctuation count as spaces.
+    Case is ignored, and a run of ASCII characters other than letters counts as one space.
     """
-    letters = text.lower().encode().translate(_ASCII_LETTERS_ONLY)
-    padded = f" {letters.decode()} "
+    words = text.lower().encode().translate(_ASCII_LETTERS_ONLY).split()
+    padded = b" ".join([b"", *words, b""]).decode()
     counts = np.zeros(FEATURES, np.int64)
     for start in range(0, len(padded), _WINDOW_CHARACTERS):
         window = padded[start : start + _WINDOW_CHARACTERS + _LONGEST_NGRAM - 1]
-        # A space becomes 0, so that n-grams of nothing but spaces all fall into feature 0.
-        codes = np.frombuffer(window.encode("utf-32-le"), np.uint32) - 0x20
+        codes = np.frombuffer(window.encode("utf-32-le"), np.uint32)
         hashes = np.zeros(len(codes), np.uint32)
         for extra in range(min(_LONGEST_NGRAM, len(codes))):
-            hashes = (hashes[: len(codes) - extra] + codes[extra:] * (2 * extra + 1)) * _MULTIPLIER
+            hashes = (hashes[: len(codes) - extra] + codes[extra:]) * _MULTIPLIER
             features = hashes[:_WINDOW_CHARACTERS] >> (32 - _FEATURE_BITS)
             counts += np.bincount(features, minlength=FEATURES)
-    counts[0] = 0
     indices = np.flatnonzero(counts > 0).astype(np.int32)
     found = counts[indices]
-    return indices, np.sqrt(found / max(found.sum(), 1)).astype(np.float32)
+    return indices, np.sqrt(found / found.sum()).astype(np.float32)
 
 
 def train_svm(
