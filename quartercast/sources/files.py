@@ -32,11 +32,6 @@ class SharedPath:
         """The bytes stored at or below this path."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among the children matching a glob pattern."""
-        found = self._files.globStatus(self._new_path(self._path, pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
-
     def read_text(self) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._path)

@@ -1,6 +1,7 @@
 """Numbered JSON records in a folder: the commit point of everything that the library stores."""
 
 import json
+from bisect import bisect_left
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -30,9 +31,11 @@ class Journal:
         self._folder = SharedPath(spark, path)
 
     def latest(self) -> Entry:
-        """The newest entry."""
-        name = self._folder.last_name("*.json")
-        return self.entry(int(name.removesuffix(".json")) if name else 0)
+        """The newest entry. Numbers have no gaps, so it is found without listing the folder."""
+        limit = 1
+        while not self._is_free(limit):
+            limit *= 2
+        return self.entry(bisect_left(range(limit), True, limit // 2 + 1, key=self._is_free) - 1)
 
     def entry(self, number: int | None) -> Entry:
         """The entry with this number, or the newest if none is given."""
@@ -49,5 +52,8 @@ class Journal:
             raise ConcurrentWriteError(f"Another run has written to {self._folder}") from error
         return Entry(number, content)
 
+    def _is_free(self, number: int) -> bool:
+        return not self._file(number).is_file()
+
     def _file(self, number: int) -> SharedPath:
         return self._folder / f"{number:012d}.json"

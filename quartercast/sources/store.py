@@ -1,7 +1,7 @@
 """Parquet tables whose changes become visible all at once."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any, NamedTuple
@@ -15,7 +15,11 @@ from quartercast.sources.files import SharedPath
 from quartercast.sources.journal import Entry, Journal
 
 MAX_SEGMENTS = 8
-_BUCKET = "bucket"
+MAX_LOOKUPS = 512
+
+_ROWS_PER_PAGE = 200
+_HASH = "_index_hash"
+_SEGMENT = "_segment"
 
 
 class Batch(NamedTuple):
@@ -31,14 +35,10 @@ class _Layout:
 
     schema: dict[str, Any] | None
     key: list[str]
-    bucket_by: list[str]
-    buckets: int
+    index: list[str]
     segments: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
-    def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets)).cast("int")
-
 
 class StoredTable:
     """A table made of Parquet folders, called segments, that a journal lists.
@@ -53,8 +53,7 @@ class StoredTable:
     Args:
         schema: The columns as DDL. Only needed to read a table before anything is written.
         key: Makes ``add`` an upsert: its rows replace all stored rows that share their key.
-        bucket_by: The columns by whose hash rows are filed, for ``read_buckets_of``.
-        buckets: The number of buckets; by default one per core of the cluster.
+        index: The columns by whose hash each segment is sorted, for ``read_near``.
     """
 
     def __init__(
@@ -64,8 +63,7 @@ class StoredTable:
         schema: str | None = None,
         *,
         key: Sequence[str] = (),
-        bucket_by: Sequence[str] = (),
-        buckets: int | None = None,
+        index: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._path = path
@@ -73,8 +71,7 @@ class StoredTable:
         self._blank = _Layout(
             schema=StructType.fromDDL(schema).jsonValue() if schema else None,
             key=list(key),
-            bucket_by=list(bucket_by),
-            buckets=buckets or spark.sparkContext.defaultParallelism,
+            index=list(index),
         )
 
     def version(self) -> int:
@@ -82,19 +79,35 @@ class StoredTable:
         return self._journal.latest().number
 
     def folders(self) -> list[str]:
-        """The segments of the current version. Those of earlier versions may be cleared away."""
+        """The segments of the current version."""
         return [self._folder(name) for name in self._layout(self._journal.latest()).segments]
 
+    def obsolete_folders(self, keep: Iterable[int] = ()) -> list[str]:
+        """The segments that neither the current version nor those to ``keep`` use any longer."""
+        current = self.version()
+
+        def segments(versions: Iterable[int]) -> set[str]:
+            return {
+                name for v in versions for name in self._layout(self._journal.entry(v)).segments
+            }
+
+        return sorted(map(self._folder, segments(range(current)) - segments([current, *keep])))
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at an earlier version."""
         return self._rows(self._layout(self._journal.entry(version)))
 
-    def read_buckets_of(self, probe: DataFrame) -> DataFrame:
-        """The part of the table that can hold matches for the ``bucket_by`` values of ``probe``."""
+    def read_near(self, probe: DataFrame) -> DataFrame:
+        """Part of the table that holds every match for the ``index`` values of ``probe``.
+
+        Parquet's statistics lead each value to about one small page per segment, whatever the size
+        of the table. More than ``MAX_LOOKUPS`` values would make too long a filter, and get it all.
+        """
         layout = self._layout(self._journal.latest())
-        # At most one number per bucket is collected.
-        touched = probe.select(layout.bucket()).distinct().collect()
-        return self._rows(layout, F.col(_BUCKET).isin([bucket for (bucket,) in touched]))
+        sought = probe.select(F.xxhash64(*layout.index)).distinct().limit(MAX_LOOKUPS + 1).collect()
+        if len(sought) > MAX_LOOKUPS:
+            return self._rows(layout)
+        return self._rows(layout, F.expr(_any_of([f"{_HASH} = {value}L" for (value,) in sought])))
 
     def overwrite(self, df: DataFrame) -> int:
         """Replace all rows and return the new version."""
@@ -126,29 +139,33 @@ class StoredTable:
     def _write(self, df: DataFrame, layout: _Layout) -> str:
         segment = uuid.uuid4().hex
         rows = df.select(StructType.fromJson(layout.schema).names)
-        if layout.bucket_by:
-            filed = rows.withColumn(_BUCKET, layout.bucket()).hint("rebalance", _BUCKET)
-            filed.write.partitionBy(_BUCKET).parquet(self._folder(segment))
+        if layout.index:
+            # The second sort column lets the rows of a very frequent value span several files.
+            hashed = rows.withColumn(_HASH, F.xxhash64(*layout.index))
+            spread = hashed.repartitionByRange(_HASH, F.xxhash64(*rows.columns))
+            writer = spread.sortWithinPartitions(_HASH).write
+            writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
         else:
-            rows.write.parquet(self._folder(segment))
+            writer = rows.write
+        writer.parquet(self._folder(segment))
         return segment
 
-    def _rows(self, layout: _Layout, in_buckets: Column | None = None) -> DataFrame:
+    def _rows(self, layout: _Layout, wanted: Column | None = None) -> DataFrame:
         if layout.schema is None:
             raise FileNotFoundError(f"Nothing has been stored at {self._path}")
         schema = StructType.fromJson(layout.schema)
-        parts = [self._spark.read.schema(schema).parquet(self._folder(s)) for s in layout.segments]
-        if in_buckets is not None:
-            # A segment without rows has no bucket folders, and so no bucket column.
-            parts = [part.where(in_buckets) for part in parts if _BUCKET in part.columns]
-        if not parts:
+        if not layout.segments:
             return literal_table(self._spark, [], schema)
-        if layout.key:
-            keys = [part.select(layout.key) for part in parts]
-            for older in range(len(parts) - 1):
-                replaced = reduce(DataFrame.union, keys[older + 1 :]).distinct()
-                parts[older] = parts[older].join(replaced, layout.key, "left_anti")
-        return reduce(DataFrame.union, [part.select(schema.names) for part in parts])
+        reader = self._spark.read.schema(StructType.fromJson(layout.schema).add(_HASH, "long"))
+        parts = [
+            reader.parquet(self._folder(segment)).withColumn(_SEGMENT, F.lit(number))
+            for number, segment in enumerate(layout.segments)
+        ]
+        if wanted is not None:
+            parts = [part.where(wanted) for part in parts]
+        if layout.key and len(parts) > 1:
+            parts = [_not_replaced(parts[:-1], parts[1:], layout.key), parts[-1]]
+        return reduce(DataFrame.union, parts).select(schema.names)
 
     def _compacted(self, layout: _Layout) -> _Layout:
         """Fold the newest segments into one, leaving alone an older one that dwarfs them."""
@@ -160,3 +177,22 @@ class StoredTable:
             start -= 1
         folded = self._write(self._rows(replace(layout, segments=layout.segments[start:])), layout)
         return replace(layout, segments=[*layout.segments[:start], folded])
+
+
+def _not_replaced(older: list[DataFrame], newer: list[DataFrame], key: list[str]) -> DataFrame:
+    """The rows of the older segments whose key no later segment has.
+
+    This is an outer join because the optimizer would repeat an anti-join for every segment.
+    """
+    last_written = reduce(DataFrame.union, newer).groupBy(key).agg(F.max(_SEGMENT).alias("_last"))
+    rows = reduce(DataFrame.union, older)
+    is_current = F.col(_SEGMENT) >= F.zeroifnull("_last")
+    return rows.join(last_written, key, "left").where(is_current).select(rows.columns)
+
+
+def _any_of(conditions: list[str]) -> str:
+    """The conditions joined by OR, in a shallow tree. Parquet skips no pages for a long IN list."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else "false"
+    half = len(conditions) // 2
+    return f"({_any_of(conditions[:half])} OR {_any_of(conditions[half:])})"

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Restatements arrive years late and must still count, so no watermark could ever expire state. What
-a job has to remember therefore lives in bucketed Parquet tables rather than in Spark's state store.
-A micro-batch reads only the buckets that its rows touch, and writes only what changed.
+a job has to remember therefore lives in indexed Parquet tables rather than in Spark's state store.
+A small micro-batch reads only the pages that hold its keys, and writes only what changed.
 """

@@ -37,7 +37,7 @@ class CurrentEps(StreamJob):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         schema = f"{_PERIOD}, {_EPS}, {_VERSION}"
-        self.current = self._table("current", schema, key=KEY, bucket_by=[COMPANY])
+        self.current = self._table("current", schema, key=KEY, index=[COMPANY])
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Upsert the batch's periods. A late version loses to a newer one that is stored."""
@@ -56,7 +56,7 @@ class StatementPairs(StreamJob):
         super().__init__(spark, path)
         self.pairs = self._table("pairs", f"eps_row_id bigint, income_row_id bigint, {_PAIRED}")
         schema = f"feed string, row_id bigint, {_PAIRED}"
-        self._received = self._table("received", schema, bucket_by=KEY)
+        self._received = self._table("received", schema, index=KEY)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Append the pairs that have at least one new member, then remember the new rows."""
@@ -82,7 +82,7 @@ class LivePanel(StreamJob):
         self.panel = self._table("panel", schema, key=[COMPANY])
         schema = f"""
             {_PERIOD}, eps struct<{_VERSION}, {_EPS}>, statement struct<{_VERSION}, {_STATEMENT}>"""
-        self._current = self._table("current", schema, key=[COMPANY], bucket_by=[COMPANY])
+        self._current = self._table("current", schema, key=[COMPANY], index=[COMPANY])
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Merge the batch into its companies' newest versions, and rebuild those companies."""
@@ -102,9 +102,7 @@ class WeeklySurprises(StreamJob):
         super().__init__(spark, path)
         schema = ", ".join(["week_start date", *[f"{name} bigint" for name in self._COUNTS]])
         self.weekly = self._table("weekly", schema, key=["week_start"])
-        # A redelivery has its original's filing time, so only that week's bucket is searched.
-        schema = "week_start date, row_id bigint"
-        self._counted = self._table("counted", schema, bucket_by=["week_start"])
+        self._counted = self._table("counted", "row_id bigint", index=["row_id"])
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Add the rows not counted before to their weeks, then remember them as counted."""

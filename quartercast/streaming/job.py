@@ -53,14 +53,14 @@ class StreamJob(ABC):
 
 
 def stored_matches(table: StoredTable, probe: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of a bucketed table that equal some row of ``probe`` in the given columns."""
+    """The rows of an indexed table that equal some row of ``probe`` in the given columns."""
     if not table.version():
         return table.read()
-    nearby = table.read_buckets_of(probe)
+    nearby = table.read_near(probe)
     return lookup_join(nearby, probe.select(*on).distinct(), on, "left_semi").select(nearby.columns)
 
 
 def not_yet_stored(table: StoredTable, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """One of each of those ``rows`` whose identity a bucketed table does not hold yet."""
+    """One of each of those ``rows`` whose identity an indexed table does not hold yet."""
     known = stored_matches(table, rows, identity).select(*identity)
     return rows.dropDuplicates(list(identity)).join(known, list(identity), "left_anti")

@@ -28,7 +28,7 @@ class ScenarioAnswers(StreamJob):
         schema = "scenario_id bigint, company_symbol string, date date, predicted_eps double"
         self.forecasts = self._table("forecasts", schema)
         schema = "scenario_id bigint, status string"
-        self.statuses = self._table("statuses", schema, bucket_by=[SCENARIO])
+        self.statuses = self._table("statuses", schema, index=[SCENARIO])
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Forecast the scenarios not seen before, then record their statuses."""
@@ -48,7 +48,7 @@ class ErrorMonitor(StreamJob):
             mae double, max_error double"""
         self.companies = self._table("companies", schema, key=[COMPANY])
         schema = "company_symbol string, date date, id bigint, difference double, copies bigint"
-        self._periods = self._table("periods", schema, key=[COMPANY], bucket_by=[COMPANY])
+        self._periods = self._table("periods", schema, key=[COMPANY], index=[COMPANY])
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Recompute the batch's companies from their periods, as a maximum cannot be undone."""

@@ -64,6 +64,21 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """How many rows the file scans of ``df``, which must have been collected, did not skip."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        if node.nodeName().startswith("Scan"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 def assert_distributed(df: DataFrame) -> None:
     """Assert that a plan has no cross join, no Python and no window over a whole table."""
     plan = physical_plan(df)

@@ -14,7 +14,7 @@ from quartercast.sources.journal import ConcurrentWriteError, Journal
 from quartercast.sources.lease import Lease
 from quartercast.sources.store import Batch, StoredTable
 from quartercast.sources.tables import SchemaError, check_table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan, rows_scanned
 from tests.samples import frame
 
 SCHEMA = "name string, value int"
@@ -62,7 +62,7 @@ def test_a_repeated_batch_is_added_once(spark, path, rows):
 
 def test_upserts_replace_whole_keys_without_rewriting_the_bulk(spark, path, rows, monkeypatch):
     monkeypatch.setattr(store, "MAX_SEGMENTS", 3)
-    table = StoredTable(spark, path, key=["name"], bucket_by=["name"])
+    table = StoredTable(spark, path, key=["name"], index=["name"])
     bulk = [(f"name{number}", number) for number in range(5000)]
     table.overwrite(rows(*bulk, ("a", 0), ("a", 1), ("b", 0)))
     (bulk_folder,) = table.folders()
@@ -74,13 +74,32 @@ def test_upserts_replace_whole_keys_without_rewriting_the_bulk(spark, path, rows
     assert len(table.folders()) <= 3
 
 
-def test_a_lookup_reads_only_the_buckets_it_needs(spark, path, rows):
-    table = StoredTable(spark, path, bucket_by=["name"], buckets=10)
-    table.add(rows(*[(f"name{number}", number) for number in range(1000)]))
-    table.add(rows())
-    nearby = dict(table.read_buckets_of(rows(("name7", None))).collect())
-    assert nearby["name7"] == 7
-    assert len(nearby) < 150
+def test_a_small_lookup_reads_a_small_share_of_a_large_table(spark, path):
+    table = StoredTable(spark, path, key=["id"], index=["id"])
+    table.add(spark.range(500_000))
+    table.add(spark.range(0))
+    sought = spark.range(0, 500_000, 10_000)
+    nearby = table.read_near(sought)
+    assert_same_rows(nearby, sought)
+    assert 50 <= rows_scanned(nearby) < 0.03 * 500_000
+    assert table.read_near(spark.range(0)).isEmpty()
+    assert table.read_near(spark.range(store.MAX_LOOKUPS + 1)).count() == 500_000
+
+
+def test_a_read_scans_each_segment_at_most_twice_and_joins_once(spark, path, rows):
+    table = StoredTable(spark, path, key=["name"])
+    for value in range(store.MAX_SEGMENTS):
+        table.add(rows(("always", value), (f"parity{value % 2}", value)))
+    plan = physical_plan(table.read())
+    assert (plan.count("FileScan"), plan.count("Join")) == (2 * store.MAX_SEGMENTS - 1, 1)
+    assert_same_rows(table.read(), [("always", 7), ("parity0", 6), ("parity1", 7)])
+
+
+def test_the_newest_entry_is_found_in_a_journal_of_any_length(spark, path):
+    journal = Journal(spark, path)
+    for number in range(18):
+        assert journal.latest().number == number
+        journal.record({}, after=journal.latest())
 
 
 def test_of_racing_writers_exactly_one_succeeds(spark, path):
