@@ -16,10 +16,9 @@ from quartercast.columns import COMPANY, REPORT_COLUMNS
 
 SETTINGS_PREFIX = "spark.quartercast.jdbc"
 
-# The report's columns as the database stores them. A symbol has at most 20 code points, which
-# some databases count as up to 40 UTF-16 units.
+# The report's columns as the database stores them.
 _COLUMN_TYPES = {
-    "company_symbol": "VARCHAR(40) NOT NULL",
+    "company_symbol": "VARCHAR(20) NOT NULL",
     "date": "DATE NOT NULL",
     "reported_eps": "DECIMAL(10,4)",
     "estimated_eps": "DECIMAL(10,4)",
@@ -80,22 +79,35 @@ class DatabaseReport:
     """A report table whose serial ``id`` the database assigns. The first write creates it.
 
     Spark commits each partition of a JDBC write on its own, so a failed job would leave half a
-    report and a retried task some rows twice. Executors therefore load a staging table, and one
-    transaction inside the database moves its rows into the report, without any such repeats.
+    report and a retried task some rows twice. Executors therefore load a new table. To replace the
+    report, that table takes its name; to append, one transaction moves the rows over.
     """
 
     def __init__(self, spark: SparkSession, connection: Connection) -> None:
         self._spark = spark
         self._connection = connection
         self._is_mysql = connection.url.startswith(("jdbc:mysql", "jdbc:mariadb"))
+        self._is_derby = connection.url.startswith("jdbc:derby")
+        # Derby counts UTF-16 units, of which 20 code points may take 40.
+        self._types = _COLUMN_TYPES | ({COMPANY: "VARCHAR(40) NOT NULL"} if self._is_derby else {})
 
     def add(self, report: DataFrame) -> None:
         """Append one run's report: rows in the stored types, one per company and date."""
-        self._publish(report, clear=False)
+        self._create_if_absent()
+        self._insert_once(report, self._connection.table)
 
     def overwrite(self, report: DataFrame) -> None:
-        """Replace all rows by one run's report, keeping the table and its constraints."""
-        self._publish(report, clear=True)
+        """Replace all rows by one run's report, each of which the database writes only once.
+
+        The table is a new one, so grants and indexes that were added by hand must be added again.
+        """
+        self._create_if_absent()
+        with self._new_table(self._report_types()) as successor:
+            self._load(report.select(*REPORT_COLUMNS), successor)
+            if self._numbers(["COUNT(*)"], successor) != [report.count()]:
+                self._execute(f"DELETE FROM {successor}")
+                self._insert_once(report, successor)
+            self._swap_names(self._connection.table, successor)
 
     def read(self) -> DataFrame:
         """The whole table, read in parallel over ranges of ``id``. Filters reach the database."""
@@ -113,40 +125,50 @@ class DatabaseReport:
 
     def table_definition(self) -> str:
         """The statement that creates the table with its types and constraints."""
+        return self._create_statement(self._connection.table, self._report_types())
+
+    def _report_types(self) -> dict[str, str]:
         serial = "AUTO_INCREMENT" if self._is_mysql else "GENERATED ALWAYS AS IDENTITY"
-        columns = {"id": f"BIGINT NOT NULL {serial} PRIMARY KEY", **_COLUMN_TYPES}
-        return self._create_statement(self._connection.table, columns)
+        return {"id": f"BIGINT NOT NULL {serial} PRIMARY KEY", **self._types}
 
-    def _publish(self, report: DataFrame, clear: bool) -> None:
-        table = self._connection.table
-        if not self._exists():
-            self._execute(self.table_definition())
-        with self._staging_table() as staging:
-            self._load(report, staging)
+    def _insert_once(self, report: DataFrame, table: str) -> None:
+        """Add the rows in one transaction, without the repeats that a retried task may send."""
+        # Collations may ignore case or trailing blanks, so symbols are told apart by their bytes.
+        with self._new_table({"symbol_bytes": "VARCHAR(160) NOT NULL", **self._types}) as staging:
+            self._load(
+                report.select(F.hex(COMPANY).alias("symbol_bytes"), *REPORT_COLUMNS), staging
+            )
             (loaded,) = self._numbers(["COUNT(*)"], staging)
             source = staging if loaded == report.count() else f"(SELECT DISTINCT * FROM {staging})"
             columns = ", ".join(map(self._quoted, REPORT_COLUMNS))
-            move = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {source} staged"
-            self._execute(*([f"DELETE FROM {table}"] if clear else []), move)
+            self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {source} staged")
+
+    def _swap_names(self, first: str, second: str) -> None:
+        """Exchange the names of two tables in one atomic step."""
+        aside = self._new_name()
+        moves = [(first, aside), (second, first), (aside, second)]
+        if self._is_mysql:
+            self._execute("RENAME TABLE " + ", ".join(f"{old} TO {new}" for old, new in moves))
+        else:
+            rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+            self._execute(*[rename.format(old, new.rpartition(".")[2]) for old, new in moves])
+
+    def _new_name(self) -> str:
+        return f"{self._connection.table}_{uuid.uuid4().hex[:12]}"
 
     @contextmanager
-    def _staging_table(self) -> Iterator[str]:
-        staging = f"{self._connection.table}_{uuid.uuid4().hex[:12]}"
-        # Collations may ignore case or trailing blanks, so symbols are told apart by their bytes.
-        columns = {"symbol_bytes": "VARCHAR(160) NOT NULL", **_COLUMN_TYPES}
-        self._execute(self._create_statement(staging, columns))
+    def _new_table(self, columns: dict[str, str]) -> Iterator[str]:
+        name = self._new_name()
+        self._execute(self._create_statement(name, columns))
         try:
-            yield staging
+            yield name
         finally:
-            self._execute(f"DROP TABLE {staging}")
+            self._execute(f"DROP TABLE {name}")
 
-    def _load(self, report: DataFrame, staging: str) -> None:
+    def _load(self, rows: DataFrame, table: str) -> None:
         target = self._connection
-        (
-            report.select(F.hex(COMPANY).alias("symbol_bytes"), *REPORT_COLUMNS)
-            .write.options(numPartitions=target.connections, batchsize=_ROWS_PER_MESSAGE)
-            .jdbc(target.url, staging, "append", target.properties())
-        )
+        writer = rows.write.options(numPartitions=target.connections, batchsize=_ROWS_PER_MESSAGE)
+        writer.jdbc(target.url, table, "append", target.properties())
 
     def _quoted(self, name: str) -> str:
         return f"`{name}`" if self._is_mysql else f'"{name}"'
@@ -155,12 +177,11 @@ class DatabaseReport:
         listed = ", ".join(f"{self._quoted(name)} {kind}" for name, kind in columns.items())
         return f"CREATE TABLE {table} ({listed})"
 
-    def _exists(self) -> bool:
+    def _create_if_absent(self) -> None:
         try:
             self._execute(f"SELECT 1 FROM {self._connection.table} WHERE 1 = 0")
         except Py4JJavaError:
-            return False
-        return True
+            self._execute(self.table_definition())
 
     def _numbers(self, aggregates: list[str], table: str) -> list[int]:
         with self._transaction() as statement:
