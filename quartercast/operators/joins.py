@@ -6,7 +6,7 @@ is not so when one side is an aggregate on the join key. These joins do not depe
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartercast.session import broadcast_limit, shuffle_width
@@ -24,13 +24,22 @@ def lookup_join(
 
     ``lookup`` is computed twice, so it should be stored or cheap.
     """
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    if size <= broadcast_limit(rows.sparkSession):
+    if _is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how)
 
 
+def narrowed_to(keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """The tables, less the rows that match none of the distinct ``keys`` if those measure small.
+
+    This is for inputs whose other rows a later join drops anyway. Keys too many to broadcast would
+    cost a shuffle of their own, which is more than they could save.
+    """
+    if not _is_small(keys):
+        return list(tables)
+    return [table.join(F.broadcast(keys), keys.columns, "left_semi") for table in tables]
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -42,20 +51,31 @@ def salted_join(
 
     Only the lookup rows of hot keys are repeated, once per salt.
     """
-    rows, lookup = _spread(rows, lookup, on, _hot_keys(rows, on, rows_per_salt), "_salt")
+    hot = _hot_keys(rows, on, rows_per_salt)
+    # The partition number separates identical rows and, unlike rand(), is the same on a retry.
+    rows, lookup = _spread(rows, lookup, on, hot, "_salt", F.spark_partition_id())
     return rows.join(lookup, [*on, "_salt"], how).drop("_salt")
 
 
 def many_to_many_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """An inner join in which either side, or both, may have hot keys."""
+    """An inner join in which either side, or both, may have hot keys.
+
+    A row's salt follows from its values alone, which lets a later filter on the keys reach the
+    scans. Each side should therefore carry a column that tells its rows apart.
+    """
     hot_left, hot_right = (_hot_keys(side, on, rows_per_salt) for side in (left, right))
     left, right = _spread(left, right, on, hot_left, "_left_salt")
     right, left = _spread(right, left, on, hot_right, "_right_salt")
     return left.join(right, [*on, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
 
 
+def _is_small(df: DataFrame) -> bool:
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(df.sparkSession)
+
+
 def _hot_keys(df: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
     """The hash of each key that needs salts, and how many it needs.
 
@@ -75,14 +95,18 @@ def _hot_keys(df: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame
 
 
 def _spread(
-    divided: DataFrame, repeated: DataFrame, on: Sequence[str], hot: DataFrame, salt: str
+    divided: DataFrame,
+    repeated: DataFrame,
+    on: Sequence[str],
+    hot: DataFrame,
+    salt: str,
+    *also_by: Column,
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row of ``divided`` one salt of its key, and each row of ``repeated`` all."""
     if any(divided.schema[name].dataType != repeated.schema[name].dataType for name in on):
         raise TypeError(f"The keys {list(on)} must have the same types on both sides to hash alike")
     salts = F.coalesce("_salts", F.lit(1))
-    # The partition number separates identical rows and, unlike rand(), is the same on a retry.
-    chosen = F.pmod(F.xxhash64(F.spark_partition_id(), *divided.columns), salts)
+    chosen = F.pmod(F.xxhash64(*also_by, *divided.columns), salts)
     one = F.when(salts > 1, chosen).otherwise(0)
     every = F.explode(F.sequence(F.lit(0), salts - 1))
     return tuple(

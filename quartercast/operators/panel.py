@@ -47,11 +47,12 @@ def carried_forward(value: ColumnOrName) -> Column:
 
 def pair_statements(eps: DataFrame, statements: DataFrame) -> DataFrame:
     """Join the feeds by company and exact date as they are: every version, every kind of period."""
+    row_id = F.col("row_id")
     return many_to_many_join(
-        keyed(eps).select(*KEY, LABEL, ESTIMATE),
-        keyed(statements).select(*KEY, *STATEMENT_MEASURES),
+        keyed(eps).select(*KEY, LABEL, ESTIMATE, row_id.alias("_report")),
+        keyed(statements).select(*KEY, *STATEMENT_MEASURES, row_id.alias("_statement")),
         KEY,
-    )
+    ).drop("_report", "_statement")
 
 
 def observations(
@@ -174,16 +175,17 @@ def fill_panel(observed: DataFrame) -> DataFrame:
     return fill_forward(complete_calendar(observed), _FILLS).select(*PANEL_COLUMNS)
 
 
-def last_known_figures(history: DataFrame) -> DataFrame:
+def last_known_figures(history: DataFrame, by: str = COMPANY) -> DataFrame:
     """The date and filled columns of each company's last panel row.
 
     Takes the panel or just the observations, as the rows that filling adds hold nothing new.
+    ``by`` names another column by which several histories are told apart.
     """
     known = [
         F.max_by(source, F.when(F.col(source).isNotNull(), F.col(DATE))).alias(name)
         for name, source in _FILLS.items()
     ]
-    return history.groupBy(COMPANY).agg(F.max(DATE).alias(DATE), *known)
+    return history.groupBy(by).agg(F.max(DATE).alias(DATE), *known)
 
 
 def gaps(observed: DataFrame) -> DataFrame:

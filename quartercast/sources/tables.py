@@ -3,12 +3,14 @@
 A data folder holds each table as ``<name>.parquet``, which is one file or a folder of files.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from quartercast.columns import CANONICAL_NAMES, EPS_FEED, INCOME_FEED
+from quartercast.columns import CANONICAL_NAMES, COMPANY, EPS_FEED, INCOME_FEED
 from quartercast.sources.files import SharedPath
 
 SCHEMAS = {
@@ -40,6 +42,9 @@ SCHEMAS = {
         node_value double, tree_weight double""",
 }
 
+Companies = Sequence[str] | None
+"""Some symbols, or None for all companies."""
+
 
 class SchemaError(ValueError):
     """A table lacks a required column or holds it in another type."""
@@ -55,14 +60,24 @@ def canonical_names(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed(CANONICAL_NAMES)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def of_companies(df: DataFrame, companies: Companies) -> DataFrame:
+    """The rows of the given companies."""
+    return df if companies is None else df.where(F.col(COMPANY).isin(list(companies)))
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, companies: Companies = None
+) -> DataFrame:
     """The named table in its declared types and under canonical column names."""
-    return canonical_names(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return of_companies(canonical_names(rows), companies)
 
 
-def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_feeds(
+    spark: SparkSession, data_dir: str, companies: Companies = None
+) -> tuple[DataFrame, DataFrame]:
     """The EPS history and the income statements, with every version as delivered."""
-    return read_table(spark, data_dir, EPS_FEED), read_table(spark, data_dir, INCOME_FEED)
+    return tuple(read_table(spark, data_dir, name, companies) for name in (EPS_FEED, INCOME_FEED))
 
 
 def read_checked_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
