@@ -1,12 +1,13 @@
 """Loading delivered rows into typed tables, with a quarantine for those that do not fit."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.columns import CANONICAL_NAMES, ESTIMATE, KEY, LABEL
 from quartercast.operators import csv_feed, report
+from quartercast.sources.csv_files import read_csv_text
 from quartercast.sources.scratch import cached
 from quartercast.sources.store import Batch, StoredTable
 
@@ -43,6 +44,17 @@ class CsvTables:
         return result
 
 
+def read_typed_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None
+) -> DataFrame:
+    """CSV files of any one layout as a table, in the given ``types`` or else in inferred ones.
+
+    The path may be a file, a folder or a glob pattern. Empty lines and those of bad shape are left
+    out.
+    """
+    return csv_feed.typed_table(csv_feed.number_lines(read_csv_text(spark, {"any": path})), types)
+
+
 def conform_eps(eps: DataFrame, output_dir: str) -> DataFrame:
     """Store EPS rows in the report table's types and quarantine those that it would refuse.
 
