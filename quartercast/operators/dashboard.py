@@ -4,6 +4,9 @@ The published report gains rows with every run, so one company may hold much of
 for some companies far more than for others.
 """
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from quartercast.columns import (
     PREDICTED_EPS,
 )
 from quartercast.functions.dates import iso_date, quarter_label
+from quartercast.functions.literals import literal_table
 from quartercast.functions.numbers import as_double, is_finite
 from quartercast.functions.text import metric_label
 from quartercast.operators.forecasts import with_future_dates
@@ -30,12 +34,29 @@ from quartercast.sources.scratch import materialize
 
 DEFAULT_METRIC = NET_INCOME
 PRESELECTED_COMPANIES = 3
+DISPLAYED_COLUMNS = (*KEY, LABEL, PREDICTED_EPS, DIFFERENCE, *METRICS)
 
 
 def snapshot(published: DataFrame) -> DataFrame:
     """The displayed columns of every report row, numbered in order of company and date."""
-    shown = [*KEY, LABEL, PREDICTED_EPS, DIFFERENCE, *METRICS]
-    return number_rows(published, [*KEY, "id"]).select("position", *shown)
+    return number_rows(published, [*KEY, "id"]).select("position", *DISPLAYED_COLUMNS)
+
+
+def overview(published: DataFrame) -> DataFrame:
+    """The ``snapshot`` with what the pages derive from it: labels, errors and each last date."""
+    companies = company_list(published).withColumnRenamed("position", "company_position")
+    return lookup_join(snapshot(published), materialize(companies), [COMPANY], "inner").select(
+        "position",
+        "company_position",
+        *KEY,
+        quarter_label(DATE).alias("quarter_label"),
+        (F.col(DATE) == F.col("last_report_date")).alias("is_latest"),
+        LABEL,
+        PREDICTED_EPS,
+        DIFFERENCE,
+        F.abs(DIFFERENCE).alias("abs_error"),
+        *METRICS,
+    )
 
 
 def last_report_dates(published: DataFrame) -> DataFrame:
@@ -53,6 +74,12 @@ def company_list(published: DataFrame, preselected: int = PRESELECTED_COMPANIES)
     )
 
 
+def default_companies(published: DataFrame, preselected: int = PRESELECTED_COMPANIES) -> list[str]:
+    """The symbols that ``company_list`` marks as the default selection."""
+    first = published.select(COMPANY).distinct().orderBy(COMPANY).limit(preselected)
+    return [symbol for (symbol,) in first.collect()]
+
+
 def selected_on_page(published: DataFrame, views: DataFrame, page: str) -> DataFrame:
     """The report rows of the companies that users selected on one page."""
     companies = views.where(F.col("page") == page).select(COMPANY).distinct()
@@ -117,6 +144,45 @@ def answer_comparisons(published: DataFrame, comparisons: DataFrame) -> DataFram
     )
 
 
+def pages_for(
+    published: DataFrame, companies: Sequence[str | None], metric: str = DEFAULT_METRIC
+) -> DataFrame:
+    """For each listed symbol in turn, three ``part``s: its 'history', its 'form' and 'compare'.
+
+    A null or unknown symbol has only the last, with a value of 0.
+    """
+    if metric not in METRICS:
+        raise ValueError(f"The metric must be one of {', '.join(METRICS)}")
+    own = materialize(
+        published.where(F.col(COMPANY).isin(list(companies))).select("id", *DISPLAYED_COLUMNS)
+    )
+    listed = enumerate(companies, start=1)
+    # The entries, and the latest values that they select, are as many as the caller listed.
+    entries = literal_table(published.sparkSession, listed, f"position int, {COMPANY} string")
+    history = SlicedWindow(own, [COMPANY], [DATE, "id"]).apply(own, step=running_sum(F.lit(1)))
+    history = history.select(
+        COMPANY,
+        F.lit("history").alias("part"),
+        "step",
+        DATE,
+        quarter_label(DATE).alias("quarter_label"),
+        LABEL,
+        PREDICTED_EPS,
+        F.abs(DIFFERENCE).alias("abs_error"),
+        *METRICS,
+    )
+    form = forecast_form(own).select(COMPANY, F.lit("form").alias("part"), "step", DATE)
+    compared = entries.join(F.broadcast(latest_metrics(own)), COMPANY, "left").select(
+        *entries.columns,
+        F.lit("compare").alias("part"),
+        F.lit(1).alias("step"),
+        F.when(F.col(DATE).isNull(), 0.0).otherwise(F.col(metric)).alias("value"),
+    )
+    parts = [rows.join(F.broadcast(entries), COMPANY) for rows in (history, form)] + [compared]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return together.select("position", *history.columns, "value")
+
+
 def rank_companies(published: DataFrame) -> DataFrame:
     """Rank all companies on the latest value of each metric, largest first; ties share a position.
 

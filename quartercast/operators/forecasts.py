@@ -39,9 +39,9 @@ def with_future_dates(latest: DataFrame, steps: int = 4, months: int = 3) -> Dat
     return stepped.withColumn(DATE, F.add_months(DATE, F.col("step") * months))
 
 
-def forecast_scenarios(scenarios: DataFrame, model: Model) -> DataFrame:
+def forecast_scenarios(scenarios: DataFrame, model: Model, *also: Column) -> DataFrame:
     """The features and ``predicted_eps`` of every scorable period of the accepted scenarios."""
-    return _rounded(model.predict(period_features(scenarios)))
+    return _rounded(model.predict(period_features(scenarios, *also)))
 
 
 def forecast_recursively(scenarios: DataFrame, model: TreeEnsemble) -> DataFrame:
@@ -117,6 +117,22 @@ def timeline(observed: DataFrame, scenarios: DataFrame, model: Model) -> DataFra
     return history.union(ahead)
 
 
+def served_series(report: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """A report as the ``series`` 'predicted', of scenario 0, and forecasts as 'forecast'."""
+    history = report.select(
+        F.lit("predicted").alias("series"), F.lit(0).alias(SCENARIO), *KEY, LABEL, PREDICTED_EPS
+    )
+    ahead = forecasts.select(F.lit("forecast"), SCENARIO, *KEY, F.lit(None), PREDICTED_EPS)
+    return history.union(ahead)
+
+
+def compare_servings(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two models' ``served_series`` of the same inputs, side by side."""
+    earlier = before.withColumnRenamed(PREDICTED_EPS, "eps_before")
+    later = after.drop(LABEL).withColumnRenamed(PREDICTED_EPS, "eps_after")
+    return earlier.join(later, ["series", SCENARIO, *KEY])
+
+
 def _unchanged_periods(last_figures: DataFrame, steps: int) -> DataFrame:
     complete = last_figures.where(all_finite([FILLED_LABEL, *MEASURES]))
     period = F.struct(DATE, *MEASURES, F.col(NET_INCOME).alias("previous_income"))

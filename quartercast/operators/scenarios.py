@@ -49,14 +49,14 @@ def period_rows(scenarios: DataFrame) -> DataFrame:
     return rows.select(SCENARIO, COMPANY, DATE, F.lit(None).cast("double").alias(LABEL), *MEASURES)
 
 
-def check_scenarios(scenarios: DataFrame, last_figures: DataFrame) -> DataFrame:
+def check_scenarios(scenarios: DataFrame, last_figures: DataFrame, by: str = COMPANY) -> DataFrame:
     """``typed_scenarios`` with their ``status``, and their company's last EPS and net income.
 
     A scenario is accepted or rejected as a whole; the status names the first fault found.
-    ``last_figures`` is the result of ``last_known_figures``.
+    ``last_figures`` is the result of ``last_known_figures`` for the same ``by``.
     """
     history = last_figures.select(
-        COMPANY,
+        by,
         F.col(DATE).alias("last_date"),
         F.col(FILLED_LABEL).alias("last_eps"),
         F.col(NET_INCOME).alias("last_income"),
@@ -73,7 +73,7 @@ def check_scenarios(scenarios: DataFrame, last_figures: DataFrame) -> DataFrame:
         .when(first_date <= F.col("last_date"), "stale")
         .otherwise(ACCEPTED)
     )
-    joined = salted_join(typed_scenarios(scenarios), history, [COMPANY])
+    joined = salted_join(typed_scenarios(scenarios), history, [by])
     return joined.withColumns({"period_count": count, "status": status})
 
 
@@ -119,12 +119,12 @@ def future_features(period: Column, last_eps: Column) -> dict[str, Column]:
     return {name: period[name] for name in MEASURES} | derived
 
 
-def period_features(scenarios: DataFrame) -> DataFrame:
-    """One row of model inputs per period of each accepted scenario."""
+def period_features(scenarios: DataFrame, *also: Column) -> DataFrame:
+    """One row of model inputs, and any columns ``also`` asked for, per accepted period."""
     period = F.col("period")
     features = future_features(period, F.col("last_eps"))
     return scenarios.withColumn("period", F.explode(linked_periods())).select(
-        SCENARIO, COMPANY, period[DATE].alias(DATE), *named(features)
+        SCENARIO, COMPANY, period[DATE].alias(DATE), *named(features), *also
     )
 
 
