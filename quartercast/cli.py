@@ -8,10 +8,11 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from quartercast.columns import EPS_FEED, INCOME_FEED
+from quartercast.columns import EPS_FEED, INCOME_FEED, METRICS
 from quartercast.jobs.outputs import Outputs
 from quartercast.jobs.refresh import answer_scenarios, refresh_from_lines, refresh_from_tables
-from quartercast.model.training import ModelSettings
+from quartercast.jobs.serving import promote, serve
+from quartercast.model.boosting import ModelSettings
 from quartercast.operators.csv_feed import number_lines
 from quartercast.plans.catalog import named_queries
 from quartercast.session import build_session
@@ -26,6 +27,7 @@ _LOCATIONS = {
     "--eps": "CSV file, folder or glob pattern of the EPS feed",
     "--income": "CSV file, folder or glob pattern of the income statement feed",
 }
+_QUERY_OPTIONS = ("output_dir", "companies", "metric")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -50,7 +52,24 @@ def _forecast(options: argparse.Namespace) -> None:
     """Answer the scenarios from the last successful refresh, and store the forecasts."""
     outputs = _outputs(options)
     scenarios = read_table(outputs.spark, options.data_dir, "scenarios")
-    outputs.forecasts.overwrite(answer_scenarios(scenarios, outputs))
+    with outputs.lease():
+        outputs.forecasts.overwrite(answer_scenarios(scenarios, outputs))
+
+
+def _promote(options: argparse.Namespace) -> None:
+    """Train a candidate, and activate it if it beats the active model on recent periods."""
+    promote(options.data_dir, _outputs(options)).show(truncate=False)
+
+
+def _serve(options: argparse.Namespace) -> None:
+    """Replace the report and the forecasts with those of the active model."""
+    serve(options.data_dir, _outputs(options))
+
+
+def _obsolete(options: argparse.Namespace) -> None:
+    """List the folders of superseded table versions, for a retention job to delete."""
+    for folder in _outputs(options).obsolete_folders():
+        print(folder)
 
 
 def _ingest_csv(options: argparse.Namespace) -> None:
@@ -63,9 +82,10 @@ def _ingest_csv(options: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> None:
     """Run a named query, and show its first rows or save them all."""
     query = named_queries()[options.name]
-    stores = "output_dir" in inspect.signature(query).parameters
-    location = {"output_dir": options.output_dir} if stores else {}
-    result = query(build_session(), options.data_dir, **location)
+    given = {name: value for name in _QUERY_OPTIONS if (value := getattr(options, name))}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} takes no {' and no '.join(sorted(unknown))}")
+    result = query(build_session(), options.data_dir, **given)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -88,7 +108,7 @@ def _csv_paths(options: argparse.Namespace) -> dict[str, str]:
 
 
 def _model_settings(options: argparse.Namespace) -> ModelSettings:
-    return ModelSettings(trees=options.trees, max_depth=options.max_depth, one_hot=options.one_hot)
+    return ModelSettings(trees=options.trees, max_depth=options.max_depth)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -108,13 +128,17 @@ def _parser() -> argparse.ArgumentParser:
     ):
         refresh.add_argument("--trees", type=int, default=ModelSettings.trees)
         refresh.add_argument("--max-depth", type=int, default=ModelSettings.max_depth)
-        refresh.add_argument("--one-hot", action="store_true", help="one model input per company")
     command("forecast", _forecast, "--data-dir", "--output-dir")
+    command("promote", _promote, "--data-dir", "--output-dir")
+    command("serve", _serve, "--data-dir", "--output-dir")
+    command("obsolete", _obsolete, "--output-dir")
     ingest = command("ingest-csv", _ingest_csv, "--eps", "--income", "--output-dir")
     ingest.add_argument("--interval", help="keep running, and look this often, as in '1 minute'")
     query = command("query", _query, "--data-dir")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the command list")
-    query.add_argument("--output-dir", help="where a query that stores tables keeps them")
+    query.add_argument("--output-dir", help="folder of the report, model and tables to use")
+    query.add_argument("--companies", nargs="+", metavar="symbol", help="answer for these only")
+    query.add_argument("--metric", choices=METRICS, help="what to compare companies on")
     query.add_argument("--save", help="a new folder for the result, as Parquet")
     command("list", _list)
     return parser

@@ -31,8 +31,12 @@ class ParquetReport:
         """The whole table."""
         return self._table.read()
 
+    def exists(self) -> bool:
+        """Whether any run has published here."""
+        return self._table.version() > 0
+
     def _with_ids(self, report: DataFrame) -> DataFrame:
-        highest = self.read().agg(F.max("id")).first()[0] if self._table.version() else None
+        highest = self.read().agg(F.max("id")).first()[0] if self.exists() else None
         serial = F.monotonically_increasing_id() + (highest or 0) + 1
         return report.select(serial.alias("id"), *REPORT_COLUMNS)
 
@@ -46,7 +50,9 @@ class Outputs:
         self.spark = spark
         self.path = path
         self.panel = StoredTable(spark, f"{path}/panel", key=[COMPANY])
+        # Each set of features has an active model of its own.
         self.models = ModelRegistry(spark, f"{path}/model")
+        self.leak_free_models = ModelRegistry(spark, f"{path}/leak_free_model")
         self.report = (
             DatabaseReport(spark, connection)
             if connection
@@ -88,3 +94,10 @@ class Outputs:
         if not versions:
             raise FileNotFoundError(f"No refresh of {self.path} has succeeded yet")
         return self.panel.read(versions["panel"]), self.models.load(versions["model"])
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of table versions that neither the current state nor the last run needs."""
+        needed = self._completed.latest().content.get("panel", 0)
+        others = (StoredTable(self.spark, f"{self.path}/report"), self.quarantine, self.forecasts)
+        superseded = [folder for table in others for folder in table.obsolete_folders()]
+        return self.panel.obsolete_folders(keep=[needed]) + superseded

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from quartercast.columns import EPS_FEED, INCOME_FEED
+from quartercast.columns import COMPANY, EPS_FEED, INCOME_FEED
 from quartercast.jobs.ingest import CsvTables
 from quartercast.jobs.outputs import Outputs
-from quartercast.model.training import EpsModel, ModelSettings
+from quartercast.model.boosting import ModelSettings
+from quartercast.model.training import EpsModel
 from quartercast.operators.features import TRAIN, in_split, trainable_rows, with_holdout
 from quartercast.operators.forecasts import forecast_scenarios
+from quartercast.operators.joins import narrowed_to
 from quartercast.operators.panel import fill_panel, last_known_figures, observations
 from quartercast.operators.report import build_report
 from quartercast.operators.scenarios import accepted, check_scenarios
@@ -55,6 +57,7 @@ def refresh_from_lines(
 def answer_scenarios(scenarios: DataFrame, outputs: Outputs) -> DataFrame:
     """Forecast scenarios from the stored panel and model of the last refresh that succeeded."""
     panel, model = outputs.last_complete()
+    (panel,) = narrowed_to(scenarios.select(COMPANY).distinct(), panel)
     checked = check_scenarios(scenarios, last_known_figures(panel))
     return forecast_scenarios(accepted(checked), model)
 

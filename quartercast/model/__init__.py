@@ -1,9 +1,14 @@
 """EPS models: training, scoring, evaluation and storage."""
 
+import sys
 from typing import Protocol
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# The training code travels with each job, so the executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class Model(Protocol):
     """Anything that predicts EPS from a row's features and its company."""

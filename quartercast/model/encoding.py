@@ -1,59 +1,18 @@
-"""The company as a model input.
+"""The company as a one-hot input, for learners that take feature vectors.
 
-``StringIndexer`` gathers every symbol in one process and ships the list to every task. These
-encodings are tables instead, learned and applied by Spark, so any number of companies will do.
+``StringIndexer`` gathers every symbol in one process and ships the list to every task. This index
+is a table instead, learned and applied by Spark, so any number of companies will do.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.columns import COMPANY, FEATURES, KEY, LABEL
+from quartercast.columns import COMPANY, FEATURES, KEY
 from quartercast.functions.numbers import as_double
 from quartercast.operators.features import is_training_row, with_strict_features
-from quartercast.operators.joins import lookup_join
 from quartercast.operators.ordering import number_rows
 from quartercast.sources.scratch import materialize
 
-CODE = "company_code"
-
-
-@dataclass(frozen=True)
-class CompanyEncoding:
-    """Puts each company in one of ``size`` unordered categories; ``unseen`` takes new companies."""
-
-    codes: DataFrame
-    size: int
-    unseen: int
-
-    def apply(self, df: DataFrame) -> DataFrame:
-        """Add the category, marked as nominal so that Spark ML gives its order no meaning."""
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": self.size}}
-        code = as_double(F.coalesce(CODE, F.lit(self.unseen))).alias(CODE, metadata=nominal)
-        return lookup_join(df, self.codes, [COMPANY]).select(*df.columns, code)
-
-
-def peer_groups(train: DataFrame, groups: int) -> CompanyEncoding:
-    """Group companies by their mean EPS in the training rows, into about equally large groups.
-
-    The model stays equally wide however many companies there are. New ones join the middle group.
-    """
-    levels = materialize(train.groupBy(COMPANY).agg(F.avg(LABEL).alias("level")))
-    shares = [number / groups for number in range(1, groups + 1)]
-    bounds = sorted(set(levels.approxQuantile("level", shares, 1e-4)))[:-1]
-    group = sum(((F.col("level") > bound).cast("bigint") for bound in bounds), F.lit(0))
-    codes = levels.select(COMPANY, group.cast("bigint").alias(CODE))
-    return CompanyEncoding(codes, size=len(bounds) + 1, unseen=len(bounds) // 2)
-
-
-def own_slots(train: DataFrame) -> CompanyEncoding:
-    """Give each company of the training rows a category of its own, and new ones a shared one."""
-    index = number_companies(train.groupBy(COMPANY).agg(F.count("*").alias("training_rows")))
-    codes = materialize(index.select(COMPANY, F.col("company_index").alias(CODE)))
-    seen = codes.count()
-    return CompanyEncoding(codes, size=seen + 1, unseen=seen)
-
 
 def training_row_counts(observed: DataFrame) -> DataFrame:
     """Every observed company with its number of ``training_rows``, which may be 0."""

@@ -8,18 +8,22 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.columns import COMPANY, FEATURES, KEY, LABEL, PREDICTION
 from quartercast.functions.literals import literal_table
 from quartercast.functions.numbers import as_double, is_finite, mean_absolute, root_mean_square
 from quartercast.operators.features import is_scorable
+from quartercast.sources.scratch import materialize
+from quartercast.sources.tables import SCHEMAS
 
-# The model travels inside the query plan. Fifty full trees of depth 5 have 3,150 nodes.
-MAX_NODES = 50_000
+# The trees travel inside the query plan, so a larger model is scored in several passes. Fifty full
+# trees of depth 5 have 3,150 nodes.
+NODES_PER_PASS = 20_000
 
 COMPANY_INPUT = "company"
 
@@ -36,6 +40,16 @@ class Node(NamedTuple):
     threshold: float
     value: float
 
+    @classmethod
+    def leaf(cls, value: float) -> Node:
+        """A node without children."""
+        return cls(_LEAF, 0.0, value)
+
+    @classmethod
+    def company_test(cls, symbol: str, value: float) -> Node:
+        """A node that sends one company right and all others left."""
+        return cls(_COMPANY_TEST + symbol, 0.5, value)
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -90,41 +104,56 @@ class TreeEnsemble:
     """A model whose prediction is the weighted sum of its trees' leaves."""
 
     trees: tuple[Tree, ...]
+    features: tuple[str, ...] = FEATURES
 
-    @classmethod
-    def from_table(cls, nodes: DataFrame) -> TreeEnsemble:
-        """Load a table shaped like ``model_nodes``, after checking its size and its features."""
+    @staticmethod
+    def from_table(nodes: DataFrame, features: tuple[str, ...] = FEATURES) -> TreeEnsemble:
+        """Load a table shaped like ``model_nodes``, whose nodes may test only these features."""
         columns = ("tree_no", "tree_weight", "slot", "feature", "threshold", "node_value")
-        rows = nodes.select(*columns).limit(MAX_NODES + 1).collect()
-        if not 0 < len(rows) <= MAX_NODES:
-            raise ValueError(f"A saved model must have between 1 and {MAX_NODES} nodes")
         trees: dict[int, Tree] = {}
-        for number, weight, slot, feature, threshold, value in rows:
-            if feature not in (_LEAF, *FEATURES) and not feature.startswith(_COMPANY_TEST):
+        for number, weight, slot, feature, threshold, value in nodes.select(*columns).collect():
+            if feature not in (_LEAF, *features) and not feature.startswith(_COMPANY_TEST):
                 raise ValueError(f"Tree {number} tests the unknown feature {feature!r}")
             tree = trees.setdefault(number, Tree(number, weight, {}))
             tree.nodes[slot] = Node(feature, threshold, value)
-        return cls(tuple(trees[number] for number in sorted(trees)))
+        if not trees:
+            raise ValueError("A saved model must have at least one tree")
+        return TreeEnsemble(tuple(trees[number] for number in sorted(trees)), features)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The trees as a table shaped like ``model_nodes``."""
+        nodes = [
+            (tree.number, slot, *node, tree.weight)
+            for tree in self.trees
+            for slot, node in sorted(tree.nodes.items())
+        ]
+        numbered = [(node_id, *node) for node_id, node in enumerate(nodes, start=1)]
+        return literal_table(spark, numbered, SCHEMAS["model_nodes"])
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the unrounded ``prediction``, leaving out rows with a null or NaN feature."""
-        total = _sum_sql(self._walks(Tree.output_sql))
-        return df.where(is_scorable()).withColumn(PREDICTION, F.expr(total))
+        first, *further = (
+            F.expr(_sum_sql(part._walks(Tree.output_sql))) for part in self._passes()
+        )
+        scored = df.where(is_scorable(self.features)).withColumn(PREDICTION, first)
+        for addition in further:
+            scored = materialize(scored).withColumn(PREDICTION, F.col(PREDICTION) + addition)
+        return scored
 
-    def predict_values(self, company: Column, features: Mapping[str, Column]) -> Column:
+    def predict_values(self, company: Column, values: Mapping[str, Column]) -> Column:
         """The prediction for expressions rather than columns, for use inside array functions."""
-        inputs = [as_double(features[name]).alias(name) for name in FEATURES]
+        inputs = [as_double(values[name]).alias(name) for name in self.features]
         row = F.array(F.struct(company.alias(COMPANY), *inputs))
         total = _sum_sql([tree.walk_sql(Tree.output_sql, "r.") for tree in self.trees])
         return F.call_function("transform", row, F.expr(f"r -> {total}"))[0]
 
     def explain(self, df: DataFrame) -> DataFrame:
         """Split each row's prediction into ``base`` and one ``contribution`` per ``feature``."""
-        names = ["base", *FEATURES, COMPANY_INPUT]
+        names = ["base", *self.features, COMPANY_INPUT]
         leaves = [(tree, slot) for tree in self.trees for slot in tree.leaves()]
         leaf_no = {(tree.number, slot): number for number, (tree, slot) in enumerate(leaves)}
         moves = [tree.contributions(slot) for tree, slot in leaves]
-        # One row per leaf, so loading the model has already bounded the broadcast.
+        # One row per leaf: the broadcast has the size of the model, whatever that of the data.
         by_leaf = literal_table(
             df.sparkSession,
             enumerate([moved[name] for name in names] for moved in moves),
@@ -132,7 +161,7 @@ class TreeEnsemble:
         )
         reached = ", ".join(self._walks(lambda tree, slot: str(leaf_no[tree.number, slot])))
         return (
-            df.where(is_scorable())
+            df.where(is_scorable(self.features))
             .select(*KEY, F.expr(f"array({reached})").alias("_leaves"))
             .select(*KEY, F.explode_outer("_leaves").alias("_leaf"))
             .join(F.broadcast(by_leaf), "_leaf", "left")
@@ -145,7 +174,7 @@ class TreeEnsemble:
         """Per ``tree_no``, the error on the labelled rows of the trees up to that one."""
         stages = [f"_stage_{index}" for index in range(len(self.trees))]
         outputs = [f"{sql} AS {name}" for sql, name in zip(self._walks(Tree.output_sql), stages)]
-        rows = df.where(is_scorable() & is_finite(LABEL)).selectExpr(LABEL, *outputs)
+        rows = df.where(is_scorable(self.features) & is_finite(LABEL)).selectExpr(LABEL, *outputs)
         # Running sums by doubling: far fewer additions than a separate sum for every stage.
         for power in range((len(stages) - 1).bit_length()):
             pairs = zip(stages, stages[2**power :])
@@ -168,6 +197,12 @@ class TreeEnsemble:
             .drop("_stage")
         )
 
+    def _passes(self) -> Iterator[TreeEnsemble]:
+        """The trees in order, in groups of about ``NODES_PER_PASS`` nodes."""
+        before = accumulate((len(tree.nodes) for tree in self.trees), initial=0)
+        for _, group in groupby(zip(self.trees, before), lambda pair: pair[1] // NODES_PER_PASS):
+            yield TreeEnsemble(tuple(tree for tree, _ in group), self.features)
+
     def _walks(self, at_leaf: LeafSql) -> list[str]:
         """One SQL expression per tree, for use together in a single projection.
 
@@ -179,6 +214,11 @@ class TreeEnsemble:
         return [f"transform(array({walk}), same -> same)[0]" for walk in walks[:1]] + walks[1:]
 
 
+def read_node_table(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table shaped like ``model_nodes``."""
+    return spark.read.schema(SCHEMAS["model_nodes"]).parquet(path)
+
+
 def _sum_sql(terms: list[str]) -> str:
     """The terms added in order, in brackets that keep a long sum from exhausting Spark's stack."""
     starts = range(0, len(terms), _TERMS_PER_BRACKET)

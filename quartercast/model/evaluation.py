@@ -1,7 +1,7 @@
 """Training models in order to assess them: holdouts, backtests, tuning and promotion.
 
 Every function takes rows whose label and features are all finite, and stores them once before it
-fits. Where there is nothing to learn from, the result is empty.
+fits. Where there is nothing to learn from, predictions are null and comparisons are empty.
 """
 
 import datetime as dt
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from quartercast.columns import COMPANY, ESTIMATE, LABEL, LEAK_FREE_FEATURES, PREDICTION
 from quartercast.functions.literals import literal_table
 from quartercast.functions.numbers import mean_absolute, root_mean_square
+from quartercast.model.boosting import ModelSettings
 from quartercast.model.ensemble import COMPANY_INPUT
 from quartercast.model.registry import ModelRegistry
-from quartercast.model.training import EpsModel, ModelSettings, NoTrainingRowsError
+from quartercast.model.training import EpsModel, NoTrainingRowsError
 from quartercast.operators.features import SPLIT, TEST, TRAIN, in_split, with_date_split
 from quartercast.operators.ordering import number_rows
 from quartercast.session import run_concurrently
@@ -35,6 +36,14 @@ _CONTEST = """
     candidate_mae double, saved_mae double, mean_mae double, promoted boolean"""
 
 
+def fit_if_possible(train: DataFrame, settings: ModelSettings = ModelSettings()) -> EpsModel | None:
+    """The model of some stored rows, or None if there are none."""
+    try:
+        return EpsModel.fit(train, settings)
+    except NoTrainingRowsError:
+        return None
+
+
 def fit_and_predict(
     split_rows: DataFrame,
     settings: ModelSettings = ModelSettings(),
@@ -45,10 +54,10 @@ def fit_and_predict(
     If a registry is given, the model replaces its active one.
     """
     rows = materialize(split_rows)
-    model = _fit_if_possible(in_split(rows, TRAIN), settings)
+    model = fit_if_possible(in_split(rows, TRAIN), settings)
     if model is None:
         nothing = F.lit(None).cast("double")
-        return rows.limit(0).withColumns({PREDICTION: nothing, "train_mean": nothing})
+        return rows.withColumns({PREDICTION: nothing, "train_mean": nothing})
     if registry:
         registry.overwrite(model)
     return model.predict(rows).withColumn("train_mean", F.lit(model.train_mean))
@@ -58,28 +67,25 @@ def holdout_errors(predicted: DataFrame) -> DataFrame:
     """RMSE, MAE and R squared on the 'test' rows, per company and for all ('*') together."""
     actual = F.when(F.col(SPLIT) == TEST, F.col(LABEL))
     error = F.col(PREDICTION) - actual
-    overall = F.grouping(COMPANY) == 1
     explained = 1 - F.try_divide(F.avg(error * error), F.var_pop(actual))
-    return (
-        predicted.rollup(COMPANY)
-        .agg(
-            F.when(overall, "all").otherwise("company").alias("scope"),
-            F.count("*").alias("trainable_rows"),
-            F.count(actual).alias("test_rows"),
-            root_mean_square(error).alias("rmse"),
-            mean_absolute(error).alias("mae"),
-            F.when(F.min(actual) < F.max(actual), explained).alias("r2"),
-        )
-        .fillna("*", COMPANY)
-        .select("scope", COMPANY, "trainable_rows", "test_rows", "rmse", "mae", "r2")
-    )
+    measures = [
+        F.count("*").alias("trainable_rows"),
+        F.count(actual).alias("test_rows"),
+        root_mean_square(error).alias("rmse"),
+        mean_absolute(error).alias("mae"),
+        F.when(F.min(actual) < F.max(actual), explained).alias("r2"),
+    ]
+    # Unlike a rollup, a separate overall aggregate gives its row even for an empty table.
+    rows = materialize(predicted.select(COMPANY, SPLIT, LABEL, PREDICTION))
+    by_company = rows.groupBy(COMPANY).agg(*measures).select(F.lit("company").alias("scope"), "*")
+    return by_company.union(rows.agg(F.lit("all"), F.lit("*"), *measures))
 
 
 def rank_inputs(train: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Fit a model and rank its inputs by their share of the error that its splits remove."""
-    model = _fit_if_possible(materialize(train), settings)
+    model = fit_if_possible(materialize(train), settings)
     unused = dict.fromkeys([*settings.features, COMPANY_INPUT], 0.0)
-    shares = model.importances() if model else unused
+    shares = model.importances if model else unused
     ranked = sorted(shares.items(), key=lambda item: (-item[1], item[0]))
     return literal_table(
         train.sparkSession,
@@ -138,7 +144,7 @@ def grid_search(
 
     def fit_longest(depth: int) -> tuple[EpsModel, list[float], list[float]]:
         model = EpsModel.fit(train, replace(settings, max_depth=depth, trees=max(tree_counts)))
-        return model, model.staged_rmse(train), model.staged_rmse(test)
+        return model, _staged_rmse(model, train), _staged_rmse(model, test)
 
     fits = dict(zip(depths, run_concurrently(spark, fit_longest, depths)))
     errors = {
@@ -183,11 +189,8 @@ def challenge_active_model(
     return literal_table(spark, [outcome], _CONTEST)
 
 
-def _fit_if_possible(train: DataFrame, settings: ModelSettings) -> EpsModel | None:
-    try:
-        return EpsModel.fit(train, settings)
-    except NoTrainingRowsError:
-        return None
+def _staged_rmse(model: EpsModel, labelled: DataFrame) -> list[float]:
+    return [stage.rmse for stage in sorted(model.staged_errors(labelled).collect())]
 
 
 def _mean_absolute_errors(rows: DataFrame, guesses: Sequence[Column]) -> tuple[float, ...]:

@@ -2,12 +2,11 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from quartercast.model.ensemble import TreeEnsemble
-from quartercast.model.training import EpsModel
+from quartercast.model.ensemble import TreeEnsemble, read_node_table
+from quartercast.model.training import NODES_FOLDER, EpsModel
 from quartercast.sources.journal import Journal
-from quartercast.sources.tables import SCHEMAS
 
 
 class ModelRegistry:
@@ -28,7 +27,7 @@ class ModelRegistry:
     def save(self, model: EpsModel) -> str:
         """Store a model without activating it, and return its name."""
         name = uuid.uuid4().hex
-        model.save(f"{self._path}/models/{name}")
+        model.save(self._spark, self._folder(name))
         return name
 
     def activate(self, name: str) -> int:
@@ -43,15 +42,27 @@ class ModelRegistry:
         """Store a model in place of the active one, and return the new version."""
         return self.activate(self.save(model))
 
-    def load(self, version: int | None = None) -> EpsModel | TreeEnsemble:
+    def load(self, version: int | None = None) -> TreeEnsemble:
         """The model that is active now, or that was at an earlier version."""
+        active = self._active(version)
+        if "model" in active:
+            return EpsModel.load(self._spark, self._folder(active["model"]))
+        return TreeEnsemble.from_table(read_node_table(self._spark, active["node_table"]))
+
+    def node_table(self) -> DataFrame:
+        """The stored nodes of the active model, shaped like ``model_nodes``."""
+        active = self._active(None)
+        path = active.get("node_table") or f"{self._folder(active['model'])}/{NODES_FOLDER}"
+        return read_node_table(self._spark, path)
+
+    def _active(self, version: int | None) -> dict[str, str]:
         active = self._journal.entry(version).content
         if not active:
             raise FileNotFoundError(f"No model has been activated at {self._path}")
-        if "model" in active:
-            return EpsModel.load(self._spark, f"{self._path}/models/{active['model']}")
-        nodes = self._spark.read.schema(SCHEMAS["model_nodes"]).parquet(active["node_table"])
-        return TreeEnsemble.from_table(nodes)
+        return active
+
+    def _folder(self, name: str) -> str:
+        return f"{self._path}/models/{name}"
 
     def _record(self, content: dict[str, str]) -> int:
         return self._journal.record(content, after=self._journal.latest()).number

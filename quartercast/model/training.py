@@ -1,153 +1,117 @@
-"""Fitting, saving and loading the gradient-boosted EPS model, with Spark ML."""
+"""Fitting, saving and loading the gradient-boosted EPS model.
+
+The company is an unordered category: any node may test for any one company of the training rows,
+as it would test a one-hot input. A company that was not among them passes no such test.
+"""
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartercast.columns import COMPANY, FEATURES, KEY, LABEL, PREDICTION
-from quartercast.model.encoding import CODE, CompanyEncoding, own_slots, peer_groups
-from quartercast.model.ensemble import COMPANY_INPUT
-from quartercast.operators.features import is_scorable
+from quartercast.columns import LABEL
+from quartercast.model.boosting import ModelSettings, bin_bounds, boost, residual_unit
+from quartercast.model.ensemble import COMPANY_INPUT, Node, Tree, TreeEnsemble, read_node_table
+from quartercast.model.splits import GrowingTree
 from quartercast.sources.files import SharedPath
-from quartercast.sources.scratch import checkpoint_root
-
-_VECTOR = "feature_vector"
-_ONE_HOT = "company_one_hot"
 
-# Boosting runs one job per tree level. Tiny partitions would only add scheduling time to each.
-_MIN_ROWS_PER_TASK = 10_000
-_MAX_ROWS_PER_TASK = 1_000_000
+NODES_FOLDER = "nodes"
 
 
 class NoTrainingRowsError(ValueError):
     """There is nothing to fit a model to."""
 
 
-@dataclass(frozen=True)
-class ModelSettings:
-    """What to fit. The loss is squared error, and neither rows nor features are subsampled.
+@dataclass(frozen=True, kw_only=True)
+class EpsModel(TreeEnsemble):
+    """Trees, together with how they were fitted.
 
-    With ``one_hot`` every company is an input of its own instead of a member of a peer group.
-    Spark ML bins vectors densely, so that costs rows times companies and suits a few thousand.
+    ``importances`` holds each input's share of the squared error that the splits removed.
     """
 
-    features: tuple[str, ...] = FEATURES
-    trees: int = 50
-    max_depth: int = 5
-    step: float = 0.1
-    bins: int = 32
-    seed: int = 42
-    one_hot: bool = False
-
-
-@dataclass(frozen=True)
-class EpsModel:
-    """Fitted trees, together with everything needed to prepare their input."""
-
     settings: ModelSettings
-    encoding: CompanyEncoding
-    trees: GBTRegressionModel
+    importances: Mapping[str, float]
     train_rows: int
     train_mean: float
 
     @classmethod
     def fit(cls, train: DataFrame, settings: ModelSettings = ModelSettings()) -> EpsModel:
-        """Learn company encoding and trees from rows whose label and features are all finite.
+        """Learn from rows whose label and features are all finite.
 
+        The model depends on the rows alone: not on their order, their partitions or the cluster.
         ``train`` is read several times, so it should be stored.
         """
-        spark = train.sparkSession
-        rows, mean = train.agg(F.count("*"), F.avg(LABEL)).first()
+        label = F.col(LABEL)
+        summary = train.agg(F.count("*"), F.avg(label), F.max(F.abs(label)), F.sum(label * label))
+        rows, mean, largest, sum_of_squares = summary.first()
         if not rows:
             raise NoTrainingRowsError("No row has a finite label and finite features")
-        encoding = own_slots(train) if settings.one_hot else peer_groups(train, settings.bins)
-        # A layout that depends only on the rows makes the sampled bin boundaries repeatable.
-        laid_out = (
-            encoding.apply(train.select(*KEY, LABEL, *settings.features))
-            .repartition(_training_tasks(spark, rows), *KEY)
-            .sortWithinPartitions(*KEY)
+        bounds = bin_bounds(train, rows, settings)
+        unit = residual_unit(rows, largest, sum_of_squares)
+        grown = boost(train, rows, bounds, unit, settings)
+        return cls(
+            tuple(_finish(tree, index, bounds, unit, settings) for index, tree in enumerate(grown)),
+            settings.features,
+            settings=settings,
+            importances=_importances(grown, settings),
+            train_rows=rows,
+            train_mean=mean,
         )
-        # Each of the hundreds of boosting jobs ships its input's lineage, so that is cut here.
-        # With a checkpoint folder set, Spark ML also cuts the residuals' every ten trees.
-        checkpoint_root(spark)
-        examples = _with_vector(laid_out, settings).select(_VECTOR, LABEL).checkpoint()
-        trees = GBTRegressor(
-            featuresCol=_VECTOR,
-            labelCol=LABEL,
-            predictionCol=PREDICTION,
-            lossType="squared",
-            maxIter=settings.trees,
-            maxDepth=settings.max_depth,
-            stepSize=settings.step,
-            maxBins=settings.bins,
-            seed=settings.seed,
-        ).fit(examples)
-        return cls(settings, encoding, trees, rows, mean)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> EpsModel:
         """Restore a saved model from its folder alone."""
         facts = json.loads(SharedPath(spark, f"{path}/model.json").read_text())
-        stored = facts["settings"]
-        codes = spark.read.schema(f"{COMPANY} string, {CODE} bigint").parquet(f"{path}/companies")
-        return cls(
-            ModelSettings(**{**stored, "features": tuple(stored["features"])}),
-            CompanyEncoding(codes, **facts["encoding"]),
-            GBTRegressionModel.read().session(spark).load(f"{path}/trees"),
-            facts["train_rows"],
-            facts["train_mean"],
-        )
+        features = tuple(facts["settings"]["features"])
+        facts["settings"] = ModelSettings(**{**facts["settings"], "features": features})
+        nodes = read_node_table(spark, f"{path}/{NODES_FOLDER}")
+        return cls(TreeEnsemble.from_table(nodes, features).trees, features, **facts)
 
-    def save(self, path: str) -> None:
-        """Write trees, company encoding, settings and feature order to a new folder."""
-        spark = self.encoding.codes.sparkSession
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the table of nodes, the settings and the feature order to a new folder."""
         facts = {
             "settings": asdict(self.settings),
-            "encoding": {"size": self.encoding.size, "unseen": self.encoding.unseen},
+            "importances": self.importances,
             "train_rows": self.train_rows,
             "train_mean": self.train_mean,
         }
-        self.trees.write().session(spark).save(f"{path}/trees")
-        self.encoding.codes.write.parquet(f"{path}/companies")
+        self.to_table(spark).write.parquet(f"{path}/{NODES_FOLDER}")
         SharedPath(spark, f"{path}/model.json").create_text(json.dumps(facts, indent=2))
 
-    def predict(self, df: DataFrame) -> DataFrame:
-        """Add the unrounded ``prediction``, leaving out rows with a null or NaN feature."""
-        return self.trees.transform(self._inputs(df)).select(*df.columns, PREDICTION)
-
-    def staged_rmse(self, labelled: DataFrame) -> list[float]:
-        """The root mean square error after one tree, two trees and so on, from a single pass."""
-        losses = self.trees.evaluateEachIteration(self._inputs(labelled), "squared")
-        return [math.sqrt(loss) for loss in losses]
-
-    def importances(self) -> dict[str, float]:
-        """Each input's share of the error reduction, with all company inputs taken together."""
-        shares = self.trees.featureImportances.toArray().tolist()
-        features = self.settings.features
-        return {**dict(zip(features, shares)), COMPANY_INPUT: sum(shares[len(features) :])}
-
-    def _inputs(self, df: DataFrame) -> DataFrame:
-        scorable = df.where(is_scorable(self.settings.features))
-        return _with_vector(self.encoding.apply(scorable), self.settings)
-
-
-def _with_vector(encoded: DataFrame, settings: ModelSettings) -> DataFrame:
-    company = CODE
-    if settings.one_hot:
-        # The width comes from the column's metadata, so fitting the encoder reads no rows.
-        encoder = OneHotEncoder(inputCol=CODE, outputCol=_ONE_HOT, dropLast=False)
-        encoded, company = encoder.fit(encoded).transform(encoded), _ONE_HOT
-    assembler = VectorAssembler(inputCols=[*settings.features, company], outputCol=_VECTOR)
-    return assembler.transform(encoded)
-
 
-def _training_tasks(spark: SparkSession, rows: int) -> int:
-    worthwhile = min(math.ceil(rows / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    return max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
+def _finish(
+    grown: GrowingTree,
+    index: int,
+    bounds: Sequence[Sequence[float]],
+    unit: float,
+    settings: ModelSettings,
+) -> Tree:
+    """Turn bins into thresholds and residual totals into values."""
+    weight, multiple = settings.tree_factors(index)
+    nodes = {}
+    for slot, branch in sorted(grown.items()):
+        value = float(multiple * branch.total / branch.count * unit)
+        if not branch.gain:
+            nodes[slot] = Node.leaf(value)
+        elif branch.symbol is not None:
+            nodes[slot] = Node.company_test(branch.symbol, value)
+        else:
+            threshold = bounds[branch.feature][branch.cut]
+            nodes[slot] = Node(settings.features[branch.feature], threshold, value)
+    return Tree(index + 1, weight, nodes)
+
+
+def _importances(grown: Sequence[GrowingTree], settings: ModelSettings) -> dict[str, float]:
+    removed = dict.fromkeys([*settings.features, COMPANY_INPUT], 0.0)
+    for index, tree in enumerate(grown):
+        rate = math.prod(settings.tree_factors(index))
+        for _, branch in sorted(tree.items()):
+            name = COMPANY_INPUT if branch.feature is None else settings.features[branch.feature]
+            removed[name] += rate * (2 - rate) * float(branch.gain)
+    total = sum(removed.values()) or 1.0
+    return {name: amount / total for name, amount in removed.items()}

@@ -4,82 +4,135 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quartercast.columns import COMPANY, KEY, PREDICTED_EPS
+from quartercast.functions.literals import literal_table
 from quartercast.operators import accuracy, dashboard
 from quartercast.plans.inputs import read_published
-from quartercast.sources.tables import read_table
+from quartercast.sources.tables import Companies, read_table
 
+_DISPLAYED = ("id", *dashboard.DISPLAYED_COLUMNS)
 
-def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def dashboard_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, companies: Companies = None
+) -> DataFrame:
     """Load the report's displayed columns, numbered in order of company and date."""
-    return dashboard.snapshot(read_published(spark, data_dir))
+    return dashboard.snapshot(read_published(spark, data_dir, output_dir, companies, _DISPLAYED))
+
+
+def dashboard_overview(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, companies: Companies = None
+) -> DataFrame:
+    """Give the numbered report with each row's quarter and error, and each company's last date."""
+    return dashboard.overview(read_published(spark, data_dir, output_dir, companies, _DISPLAYED))
 
 
-def list_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_companies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the companies in order, with their last report date and the default selection."""
-    return dashboard.company_list(read_published(spark, data_dir))
+    return dashboard.company_list(read_published(spark, data_dir, output_dir))
 
 
-def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_pages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    companies: Companies = None,
+    metric: str = dashboard.DEFAULT_METRIC,
+) -> DataFrame:
+    """Give history, forecast form and comparison for the named, or else the default, companies."""
+    published = read_published(spark, data_dir, output_dir)
+    chosen = dashboard.default_companies(published) if companies is None else companies
+    return dashboard.pages_for(published, chosen, metric)
+
+
+def actual_vs_predicted(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, companies: Companies = None
+) -> DataFrame:
     """Give reported EPS, predicted EPS and error for the companies chosen on the history page."""
-    views = read_table(spark, data_dir, "view_requests")
-    return dashboard.history_page(read_published(spark, data_dir), views)
+    views = _selections(spark, data_dir, "history", companies)
+    return dashboard.history_page(read_published(spark, data_dir, output_dir, companies), views)
 
 
-def quarterly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarterly_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, companies: Companies = None
+) -> DataFrame:
     """Give the key metrics by quarter for the companies chosen on the metrics page."""
-    views = read_table(spark, data_dir, "view_requests")
-    return dashboard.metrics_page(read_published(spark, data_dir), views)
+    views = _selections(spark, data_dir, "metrics", companies)
+    return dashboard.metrics_page(read_published(spark, data_dir, output_dir, companies), views)
 
 
-def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_horizon(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, companies: Companies = None
+) -> DataFrame:
     """Give each company four blank future quarters for users to fill in."""
-    return dashboard.forecast_form(read_published(spark, data_dir))
+    return dashboard.forecast_form(read_published(spark, data_dir, output_dir, companies))
 
 
-def requested_dates_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def requested_dates_lookup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, companies: Companies = None
+) -> DataFrame:
     """Answer each request for a company's reported and predicted EPS on a list of dates."""
-    views = read_table(spark, data_dir, "view_requests")
-    return dashboard.answer_date_requests(read_published(spark, data_dir), views)
+    published = read_published(spark, data_dir, output_dir, companies)
+    views = read_table(spark, data_dir, "view_requests", companies)
+    return dashboard.answer_date_requests(published, views)
 
 
-def latest_row(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_row(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, companies: Companies = None
+) -> DataFrame:
     """Give each company's last report date and the metrics published for it, even if null."""
-    return dashboard.latest_metrics(read_published(spark, data_dir))
+    return dashboard.latest_metrics(read_published(spark, data_dir, output_dir, companies))
 
 
-def compare_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_companies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Answer each request to compare companies on the latest value of a metric."""
     comparisons = read_table(spark, data_dir, "compare_requests")
-    return dashboard.answer_comparisons(read_published(spark, data_dir), comparisons)
+    return dashboard.answer_comparisons(read_published(spark, data_dir, output_dir), comparisons)
 
 
-def peer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank every company against all others on the latest value of each metric."""
-    return dashboard.rank_companies(read_published(spark, data_dir))
+    return dashboard.rank_companies(read_published(spark, data_dir, output_dir))
 
 
-def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise the published errors per company, per calendar quarter and overall."""
-    return accuracy.summarise_errors(read_published(spark, data_dir))
+    return accuracy.summarise_errors(read_published(spark, data_dir, output_dir))
 
 
-def worst_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+def worst_misses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the ten largest published errors of each calendar quarter."""
-    return accuracy.largest_errors(read_published(spark, data_dir))
+    return accuracy.largest_errors(read_published(spark, data_dir, output_dir))
 
 
-def error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate the median and the tail of the published errors, per year and overall."""
-    return accuracy.error_percentiles(read_published(spark, data_dir))
+    return accuracy.error_percentiles(read_published(spark, data_dir, output_dir))
 
 
-def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Show how the prediction for one company and period moved from run to run."""
-    return accuracy.drift_between_runs(read_published(spark, data_dir))
+    published = read_published(spark, data_dir, output_dir, steady=["id", *KEY, PREDICTED_EPS])
+    return accuracy.drift_between_runs(published)
 
 
 def prediction_intervals(
-    spark: SparkSession, data_dir: str, recent_from: dt.date = dt.date(2023, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    recent_from: dt.date = dt.date(2023, 1, 1),
 ) -> DataFrame:
     """Give recent predictions a 90% band from earlier errors, and say whether it held."""
-    return accuracy.error_bands(read_published(spark, data_dir), recent_from)
+    return accuracy.error_bands(read_published(spark, data_dir, output_dir), recent_from)
+
+
+def _selections(spark: SparkSession, data_dir: str, page: str, companies: Companies) -> DataFrame:
+    """Users' selections, or in their place the companies that the caller names."""
+    if companies is None:
+        return read_table(spark, data_dir, "view_requests")
+    named = [(page, symbol) for symbol in companies]
+    return literal_table(spark, named, f"page string, {COMPANY} string")

@@ -31,6 +31,13 @@ LIST_COMPANIES = """
            max(date) AS last_report_date, position <= 3 AS is_default
     FROM published_report GROUP BY company_symbol"""
 
+DASHBOARD_OVERVIEW = f"""
+    SELECT position, dense_rank() OVER (ORDER BY company_symbol) AS company_position,
+           company_symbol, date, {_QUARTER_LABEL} AS quarter_label,
+           date = max(date) OVER (PARTITION BY company_symbol) AS is_latest,
+           reported_eps, predicted_eps, difference, abs(difference) AS abs_error, {_METRIC_LIST}
+    FROM ({DASHBOARD_SNAPSHOT})"""
+
 ACTUAL_VS_PREDICTED = """
     SELECT id, company_symbol, date, reported_eps, predicted_eps, abs(difference) AS abs_error
     FROM published_report
@@ -117,3 +124,30 @@ PREDICTION_INTERVALS = f"""
     SELECT company_symbol, date, predicted_eps, basis, half_width,
            if({finite("difference")}, abs(difference) <= half_width, NULL) AS covered
     FROM banded WHERE date >= '2023-01-01' AND {finite("predicted_eps")}"""
+
+DEFAULT_COMPANIES = f"""
+    (SELECT list(company_symbol ORDER BY position) FROM ({LIST_COMPANIES}) WHERE is_default)"""
+
+
+def pages_of(symbols: str) -> str:
+    """SQL for the three pages, compared on net income, of each symbol in a SQL list."""
+    return f"""
+        WITH entries AS (
+            SELECT generate_subscripts(symbols, 1)::INT AS position,
+                   unnest(symbols) AS company_symbol
+            FROM (SELECT {symbols} AS symbols))
+        SELECT position, company_symbol, 'history' AS part,
+               row_number() OVER (PARTITION BY position ORDER BY date, id) AS step, date,
+               {_QUARTER_LABEL} AS quarter_label, reported_eps, predicted_eps,
+               abs(difference) AS abs_error, {_METRIC_LIST}
+        FROM entries JOIN published_report USING (company_symbol)
+        UNION ALL BY NAME
+        SELECT position, company_symbol, 'form' AS part, step, date
+        FROM entries JOIN ({FORECAST_HORIZON}) USING (company_symbol)
+        UNION ALL BY NAME
+        SELECT position, company_symbol, 'compare' AS part, 1 AS step,
+               if(date IS NULL, 0, net_income) AS value
+        FROM entries LEFT JOIN ({LATEST_ROW}) USING (company_symbol)"""
+
+
+COMPANY_PAGES = pages_of(DEFAULT_COMPANIES)

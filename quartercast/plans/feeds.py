@@ -6,9 +6,9 @@ from quartercast.columns import EPS_FEED, INCOME_FEED
 from quartercast.jobs.ingest import CsvTables, conform_eps
 from quartercast.operators import csv_feed, quality, versions
 from quartercast.operators.panel import pair_statements
-from quartercast.plans.inputs import output_folder
+from quartercast.plans.inputs import output_folder, read_observations
 from quartercast.sources.store import StoredTable
-from quartercast.sources.tables import read_checked_feeds, read_feeds, read_table
+from quartercast.sources.tables import Companies, read_checked_feeds, read_feeds, read_table
 
 
 def scan_eps_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,6 +31,11 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_feed.infer_types(read_table(spark, data_dir, "csv_lines"))
 
 
+def load_inferred_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load files of any layout cell by cell, in the types inferred from their own values."""
+    return csv_feed.typed_cells(read_table(spark, data_dir, "csv_lines"))
+
+
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check both feeds' schemas, then count the rows that break each data rule."""
     return quality.count_rule_failures(*read_checked_feeds(spark, data_dir))
@@ -41,9 +46,9 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_keys(*read_feeds(spark, data_dir))
 
 
-def join_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_statements(spark: SparkSession, data_dir: str, companies: Companies = None) -> DataFrame:
     """Join the feeds by company and date as delivered, without resolving versions."""
-    return pair_statements(*read_feeds(spark, data_dir))
+    return pair_statements(*read_feeds(spark, data_dir, companies))
 
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +56,11 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unmatched_periods(*read_feeds(spark, data_dir))
 
 
+def suspect_eps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find reported EPS that is not the net income per share, such as a total entered as EPS."""
+    return quality.contradicted_eps(read_observations(spark, data_dir))
+
+
 def row_loss_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows and companies at each stage, since most stages drop rows without complaint."""
     return quality.stage_sizes(*read_feeds(spark, data_dir))

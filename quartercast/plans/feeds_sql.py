@@ -108,6 +108,26 @@ INFER_CSV_SCHEMA = f"""
            count(cell) AS value_count
     FROM cells GROUP BY file_name, position, column_name"""
 
+LOAD_INFERRED_CSV = f"""
+    SELECT line_id, file_name, position, column_name, inferred_type,
+           if(inferred_type LIKE '%int', try_cast(cell AS BIGINT), NULL) AS long_value,
+           if(inferred_type = 'double', try_cast(cell AS DOUBLE), NULL) AS double_value,
+           if(inferred_type = 'date', try_cast(cell AS DATE), NULL) AS date_value,
+           if(inferred_type = 'string', cell, NULL) AS text_value
+    FROM (SELECT *, nullif(fields[position], '') AS cell
+          FROM (SELECT *, count(*) OVER (PARTITION BY file_name) AS width FROM ({INFER_CSV_SCHEMA}))
+          JOIN ({_SPLIT_LINES}) USING (file_name)
+          WHERE line_no <> 1 AND len(fields) = width)"""
+
+SUSPECT_EPS = f"""
+    SELECT company_symbol, date, reported_eps, net_income, average_shares,
+           net_income::DOUBLE / average_shares AS implied_eps,
+           if(abs(reported_eps - net_income::DOUBLE) < abs(reported_eps - implied_eps),
+              'total_as_eps', 'mismatch') AS reason
+    FROM ({CURRENT_OBSERVATIONS})
+    WHERE isfinite(reported_eps) AND isfinite(average_shares) AND average_shares > 0
+      AND abs(reported_eps - implied_eps) > greatest(0.01, 0.01 * abs(implied_eps))"""
+
 
 def _rule_failures(feed: str, doubles: list[str], own_rules: str = "") -> str:
     return f"""

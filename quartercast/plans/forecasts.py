@@ -1,27 +1,29 @@
 """What-if scenarios and other forecasts of future periods."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quartercast.columns import COMPANY, EPS_FEED, ESTIMATE, KEY, PREDICTED_EPS
-from quartercast.jobs.outputs import Outputs
 from quartercast.jobs.refresh import answer_scenarios, refresh_from_tables
-from quartercast.operators import forecasts
-from quartercast.operators.panel import last_known_figures
+from quartercast.jobs.serving import promote, serve
+from quartercast.operators import forecasts, replay
+from quartercast.operators.joins import narrowed_to
+from quartercast.operators.panel import last_known_figures, observations, version_rows
 from quartercast.operators.scenarios import (
     SCENARIO,
     accepted,
+    check_scenarios,
     extend_panel,
     is_complete,
-    check_scenarios,
     newest_per_company,
     period_features,
     period_rows,
     typed_scenarios,
     with_consensus,
 )
-from quartercast.plans.inputs import output_folder, read_observations, read_panel, read_saved_model
+from quartercast.plans.inputs import open_outputs, read_observations, read_panel, read_saved_model
 from quartercast.sources.scratch import materialize
-from quartercast.sources.tables import read_table
+from quartercast.sources.tables import Companies, read_feeds, read_table
 
 
 def scenario_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,72 +37,121 @@ def complete_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return period_rows(typed.where(is_complete()))
 
 
-def validate_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_scenarios(
+    spark: SparkSession, data_dir: str, companies: Companies = None
+) -> DataFrame:
     """Accept or reject each submitted scenario as a whole, with the reason."""
-    return _checked(spark, data_dir).select(SCENARIO, COMPANY, "period_count", "status")
+    return _checked(spark, data_dir, companies).select(SCENARIO, COMPANY, "period_count", "status")
 
 
-def append_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_scenario(spark: SparkSession, data_dir: str, companies: Companies = None) -> DataFrame:
     """Continue the filled panel with each company's newest accepted scenario."""
-    panel = materialize(read_panel(spark, data_dir))
-    return extend_panel(panel, newest_per_company(accepted(_checked(spark, data_dir, panel))))
+    panel = materialize(read_panel(spark, data_dir, companies))
+    scenarios = read_table(spark, data_dir, "scenarios", companies)
+    checked = check_scenarios(scenarios, last_known_figures(panel))
+    return extend_panel(panel, newest_per_company(accepted(checked)))
 
 
-def scenario_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_features(spark: SparkSession, data_dir: str, companies: Companies = None) -> DataFrame:
     """Derive the model inputs for each period of the accepted scenarios."""
-    return period_features(accepted(_checked(spark, data_dir)))
+    return period_features(accepted(_checked(spark, data_dir, companies)))
 
 
-def scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, companies: Companies = None
+) -> DataFrame:
     """Predict EPS for each period of the accepted scenarios with the saved model."""
-    scenarios, model = accepted(_checked(spark, data_dir)), read_saved_model(spark, data_dir)
+    scenarios = accepted(_checked(spark, data_dir, companies))
+    model = read_saved_model(spark, data_dir, output_dir)
     return forecasts.forecast_scenarios(scenarios, model).select(SCENARIO, *KEY, PREDICTED_EPS)
 
 
-def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def recursive_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, companies: Companies = None
+) -> DataFrame:
     """Forecast the accepted scenarios step by step, each prediction feeding the next period."""
-    scenarios, model = accepted(_checked(spark, data_dir)), read_saved_model(spark, data_dir)
-    return forecasts.forecast_recursively(scenarios, model)
+    scenarios = accepted(_checked(spark, data_dir, companies))
+    return forecasts.forecast_recursively(scenarios, read_saved_model(spark, data_dir, output_dir))
 
 
-def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_timeline(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, companies: Companies = None
+) -> DataFrame:
     """Put a company's reported EPS, predicted history and newest what-if forecast on one axis."""
-    observed = materialize(read_observations(spark, data_dir))
-    scenarios = accepted(_checked(spark, data_dir, observed))
-    return forecasts.timeline(observed, scenarios, read_saved_model(spark, data_dir))
+    scenarios, *feeds = _scenarios_and_their_feeds(spark, data_dir, companies)
+    observed = materialize(observations(*feeds))
+    chosen = accepted(check_scenarios(scenarios, last_known_figures(observed)))
+    return forecasts.timeline(observed, chosen, read_saved_model(spark, data_dir, output_dir))
 
 
-def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, companies: Companies = None
+) -> DataFrame:
     """Forecast every company's next four quarters as if its latest figures did not change."""
-    model = read_saved_model(spark, data_dir)
-    return forecasts.forecast_unchanged(_last_figures(spark, data_dir), model)
+    last = last_known_figures(read_observations(spark, data_dir, companies))
+    return forecasts.forecast_unchanged(last, read_saved_model(spark, data_dir, output_dir))
 
 
-def scenario_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_sensitivity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, companies: Companies = None
+) -> DataFrame:
     """Show how each company's next forecast moves when one measure is 10% lower or higher."""
-    return forecasts.sensitivity(_last_figures(spark, data_dir), read_saved_model(spark, data_dir))
+    last = last_known_figures(read_observations(spark, data_dir, companies))
+    return forecasts.sensitivity(last, read_saved_model(spark, data_dir, output_dir))
 
 
-def scenario_vs_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_vs_consensus(
+    spark: SparkSession, data_dir: str, companies: Companies = None
+) -> DataFrame:
     """Set each user's EPS estimate beside the analysts' as it stood at submission."""
-    scenarios = read_table(spark, data_dir, "scenarios")
-    return with_consensus(scenarios, read_table(spark, data_dir, EPS_FEED))
+    scenarios = read_table(spark, data_dir, "scenarios", companies)
+    return with_consensus(scenarios, read_table(spark, data_dir, EPS_FEED, companies))
+
+
+def scenario_outcomes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, companies: Companies = None
+) -> DataFrame:
+    """Replay each scenario on the filings known at submission, beside the EPS reported since."""
+    scenarios, *feeds = _scenarios_and_their_feeds(spark, data_dir, companies)
+    known = replay.figures_at_submission(scenarios, version_rows(*feeds))
+    valid = accepted(check_scenarios(scenarios, known, by=SCENARIO))
+    model = read_saved_model(spark, data_dir, output_dir)
+    known_date = F.col("last_date").alias("known_date")
+    predicted = forecasts.forecast_scenarios(valid, model, known_date)
+    shown = predicted.select(SCENARIO, *KEY, "known_date", "lag_eps", "lag_netinc", PREDICTED_EPS)
+    return replay.with_outcomes(shown, observations(*feeds))
 
 
 def refresh_then_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the refresh, then answer the scenarios from its stored panel and model alone."""
-    outputs = Outputs(spark, output_folder(spark, output_dir))
+    outputs = open_outputs(spark, output_dir)
     refresh_from_tables(data_dir, outputs)
     answers = answer_scenarios(read_table(spark, data_dir, "scenarios"), outputs)
     return answers.select(SCENARIO, *KEY, ESTIMATE, "lag_eps", PREDICTED_EPS)
 
 
-def _last_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return last_known_figures(read_observations(spark, data_dir))
-
-
-def _checked(spark: SparkSession, data_dir: str, history: DataFrame | None = None) -> DataFrame:
-    last = _last_figures(spark, data_dir) if history is None else last_known_figures(history)
-    return check_scenarios(read_table(spark, data_dir, "scenarios"), last)
+def promote_then_serve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Serve report and forecasts before and after a promotion, to show what it changed."""
+    outputs = open_outputs(spark, output_dir)
+    before = forecasts.served_series(*serve(data_dir, outputs))
+    promoted = not promote(data_dir, outputs).where("promoted").isEmpty()
+    after = forecasts.served_series(*serve(data_dir, outputs))
+    return forecasts.compare_servings(before, after).withColumn("promoted", F.lit(promoted))
+
+
+def _scenarios_and_their_feeds(
+    spark: SparkSession, data_dir: str, companies: Companies
+) -> list[DataFrame]:
+    """The scenarios, then both feeds, narrowed to their companies before versions are resolved."""
+    scenarios = read_table(spark, data_dir, "scenarios", companies)
+    feeds = read_feeds(spark, data_dir, companies)
+    return [scenarios, *narrowed_to(scenarios.select(COMPANY).distinct(), *feeds)]
+
+
+def _checked(spark: SparkSession, data_dir: str, companies: Companies) -> DataFrame:
+    scenarios, *feeds = _scenarios_and_their_feeds(spark, data_dir, companies)
+    return check_scenarios(scenarios, last_known_figures(observations(*feeds)))

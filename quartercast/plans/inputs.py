@@ -1,39 +1,69 @@
-"""The starting points that many queries share."""
+"""The starting points that many queries share.
+
+Queries that take an ``output_dir`` use the report published and the model activated there. Until
+there is one, they use the data folder's ``published_report`` and ``model_nodes``. Queries that take
+``companies`` read only the rows of those symbols.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quartercast.jobs.outputs import Outputs
 from quartercast.model.ensemble import TreeEnsemble
 from quartercast.operators.panel import fill_panel, observations
 from quartercast.sources.database import Connection, DatabaseReport
 from quartercast.sources.scratch import materialize, scratch_folder
-from quartercast.sources.tables import read_feeds, read_table
+from quartercast.sources.tables import Companies, of_companies, read_feeds, read_table
 
 
-def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_observations(spark: SparkSession, data_dir: str, companies: Companies = None) -> DataFrame:
     """The current observation of each company and period in the folder's two feeds."""
-    return observations(*read_feeds(spark, data_dir))
+    return observations(*read_feeds(spark, data_dir, companies))
 
 
-def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_panel(spark: SparkSession, data_dir: str, companies: Companies = None) -> DataFrame:
     """The filled panel of the folder's two feeds."""
-    return fill_panel(read_observations(spark, data_dir))
+    return fill_panel(read_observations(spark, data_dir, companies))
 
 
-def read_published(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_published(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    companies: Companies = None,
+    steady: Sequence[str] = (),
+) -> DataFrame:
     """The report rows that earlier runs published, from the database if the settings name one.
 
-    The database is read once, so that a query of several passes sees a single state of it.
+    Filters and the choice of columns reach the database. A query whose passes must agree names its
+    columns as ``steady``: just those are then copied out, once, as the database may change.
     """
     if connection := Connection.from_settings(spark):
-        return materialize(DatabaseReport(spark, connection).read())
-    return read_table(spark, data_dir, "published_report")
+        rows = of_companies(DatabaseReport(spark, connection).read(), companies)
+        return materialize(rows.select(*steady)) if steady else rows
+    if output_dir and (report := Outputs(spark, output_dir).report).exists():
+        return of_companies(report.read(), companies)
+    return read_table(spark, data_dir, "published_report", companies)
 
 
-def read_saved_model(spark: SparkSession, data_dir: str) -> TreeEnsemble:
-    """The trees in the folder's table of model nodes."""
+def read_saved_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> TreeEnsemble:
+    """The active model of the output folder, or else the data folder's table of model nodes."""
+    if output_dir and (models := Outputs(spark, output_dir).models).version():
+        return models.load()
     return TreeEnsemble.from_table(read_table(spark, data_dir, "model_nodes"))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The given folder, or else a new one in the shared scratch space."""
     return output_dir or scratch_folder(spark, "output")
+
+
+def open_outputs(
+    spark: SparkSession, output_dir: str | None, connection: Connection | None = None
+) -> Outputs:
+    """The outputs in ``output_folder``, with the report in the given or configured database."""
+    database = connection or Connection.from_settings(spark)
+    return Outputs(spark, output_folder(spark, output_dir), database)

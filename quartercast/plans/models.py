@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quartercast.columns import ESTIMATE, KEY, LABEL, PREDICTION
-from quartercast.jobs.outputs import Outputs
+from quartercast.functions.literals import literal_table
 from quartercast.jobs.refresh import train_on_observations
+from quartercast.jobs.serving import TEST_FROM, promote
 from quartercast.model import evaluation
-from quartercast.model.registry import ModelRegistry
 from quartercast.operators.features import (
     SPLIT,
     TEST,
@@ -21,9 +21,9 @@ from quartercast.operators.features import (
     with_holdout,
 )
 from quartercast.operators.panel import fill_panel
-from quartercast.plans.inputs import output_folder, read_observations, read_panel
+from quartercast.plans.inputs import open_outputs, read_observations, read_panel
 from quartercast.sources.scratch import materialize
-from quartercast.sources.tables import table_path
+from quartercast.sources.tables import SCHEMAS
 
 
 def train_eps_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,11 +31,25 @@ def train_eps_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Two of its features contain the label, so a good fit here is no proof of forecasting skill.
     """
-    registry = _registry(spark, output_dir)
-    predicted = evaluation.fit_and_predict(_holdout_rows(spark, data_dir), registry=registry)
+    outputs, rows = open_outputs(spark, output_dir), _holdout_rows(spark, data_dir)
+    with outputs.lease():
+        predicted = evaluation.fit_and_predict(rows, registry=outputs.models)
     return predicted.select(*KEY, LABEL, SPLIT, PREDICTION)
 
 
+def export_model_nodes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit the model, make it the folder's active one, and read back its stored table of nodes."""
+    train = materialize(in_split(_holdout_rows(spark, data_dir), TRAIN))
+    if not (model := evaluation.fit_if_possible(train)):
+        return literal_table(spark, [], SCHEMAS["model_nodes"])
+    outputs = open_outputs(spark, output_dir)
+    with outputs.lease():
+        outputs.models.overwrite(model)
+        return outputs.models.node_table()
+
+
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the model and measure its errors on the held-out rows, per company and overall."""
     return evaluation.holdout_errors(evaluation.fit_and_predict(_holdout_rows(spark, data_dir)))
@@ -49,9 +63,10 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit, save and restore the model, and score the panel with both to show that they agree."""
     observed = materialize(read_observations(spark, data_dir))
-    registry, fitted = _registry(spark, output_dir), train_on_observations(observed)
-    registry.overwrite(fitted)
-    models = {"fitted_prediction": fitted, "loaded_prediction": registry.load()}
+    outputs, fitted = open_outputs(spark, output_dir), train_on_observations(observed)
+    with outputs.lease():
+        loaded = outputs.models.load(outputs.models.overwrite(fitted))
+    models = {"fitted_prediction": fitted, "loaded_prediction": loaded}
     rows = scorable_rows(fill_panel(observed))
     for name, model in models.items():
         rows = model.predict(rows).withColumnRenamed(PREDICTION, name)
@@ -80,8 +95,9 @@ def tune_eps_model(
     tree_counts: Sequence[int] = (10, 25, 50),
 ) -> DataFrame:
     """Choose tree depth and number of trees by the error on recent periods, and save the best."""
-    rows = leak_free_rows(read_panel(spark, data_dir))
-    return evaluation.grid_search(rows, _registry(spark, output_dir), depths, tree_counts)
+    outputs, rows = open_outputs(spark, output_dir), leak_free_rows(read_panel(spark, data_dir))
+    with outputs.lease():
+        return evaluation.grid_search(rows, outputs.leak_free_models, depths, tree_counts)
 
 
 def unseen_company_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,22 +111,14 @@ def promote_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    test_from: dt.date = dt.date(2024, 1, 1),
+    test_from: dt.date = TEST_FROM,
 ) -> DataFrame:
     """Train a candidate, and make it the active model only if it does better on recent periods.
 
     Until a candidate has been promoted, the active model is the folder's table of model nodes.
     """
-    registry = _registry(spark, output_dir)
-    if not registry.version():
-        registry.activate_node_table(table_path(data_dir, "model_nodes"))
-    rows = trainable_rows(read_observations(spark, data_dir))
-    return evaluation.challenge_active_model(rows, registry, test_from)
+    return promote(data_dir, open_outputs(spark, output_dir), test_from)
 
 
 def _holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_holdout(trainable_rows(read_observations(spark, data_dir)))
-
-
-def _registry(spark: SparkSession, output_dir: str | None) -> ModelRegistry:
-    return Outputs(spark, output_folder(spark, output_dir)).models

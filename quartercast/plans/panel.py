@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from quartercast.columns import COMPANY, EPS_FEED, INCOME_FEED
 from quartercast.functions.dates import is_before
 from quartercast.jobs.incremental import rebuild_companies, touched_companies
-from quartercast.jobs.outputs import Outputs
 from quartercast.operators import panel, trends
-from quartercast.plans.inputs import output_folder, read_observations, read_panel
+from quartercast.plans.inputs import open_outputs, read_observations, read_panel
 from quartercast.sources.scratch import materialize
 from quartercast.sources.tables import read_feeds, read_table
 
@@ -50,9 +49,9 @@ def align_to_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filled_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every expected period with the company's last known figures, and read it back."""
-    table = Outputs(spark, output_folder(spark, output_dir)).panel
-    table.overwrite(read_panel(spark, data_dir))
-    return table.read()
+    outputs = open_outputs(spark, output_dir)
+    with outputs.lease():
+        return outputs.panel.read(outputs.panel.overwrite(read_panel(spark, data_dir)))
 
 
 def fill_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +71,14 @@ def incremental_panel_refresh(
     """
     feeds = read_feeds(spark, data_dir)
     earlier = is_before("filed_at", delivered_from)
-    table = Outputs(spark, output_folder(spark, output_dir)).panel
-    table.overwrite(panel.fill_panel(panel.observations(*[feed.where(earlier) for feed in feeds])))
+    known_then = panel.observations(*[feed.where(earlier) for feed in feeds])
     touched = materialize(touched_companies(*[feed.where(~earlier) for feed in feeds]))
-    rebuild_companies(table, touched, *feeds)
     flags = touched.withColumn("rebuilt", F.lit(True))
-    return table.read().join(flags, COMPANY, "left").fillna(False, "rebuilt")
+    outputs = open_outputs(spark, output_dir)
+    with outputs.lease():
+        outputs.panel.overwrite(panel.fill_panel(known_then))
+        rebuild_companies(outputs.panel, touched, *feeds)
+        return outputs.panel.read().join(flags, COMPANY, "left").fillna(False, "rebuilt")
 
 
 def earnings_surprise(spark: SparkSession, data_dir: str) -> DataFrame:

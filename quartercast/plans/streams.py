@@ -63,7 +63,7 @@ def stream_scenario_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Answer each what-if scenario once as it is submitted, from the panel and the saved model."""
-    panel, model = read_panel(spark, data_dir), read_saved_model(spark, data_dir)
+    panel, model = read_panel(spark, data_dir), read_saved_model(spark, data_dir, output_dir)
     job = ScenarioAnswers(spark, output_folder(spark, output_dir), panel, model)
     job.catch_up(stream_table(spark, data_dir, "scenarios"))
     return job.forecasts.read()

@@ -50,7 +50,7 @@ def test_forecasts_wait_for_a_refresh(spark, tmp_path, small_dir):
     folders = ["--data-dir", small_dir, "--output-dir", str(tmp_path)]
     with pytest.raises(FileNotFoundError):
         main(["forecast", *folders])
-    main(["refresh", *folders, *QUICK, "--one-hot"])
+    main(["refresh", *folders, *QUICK])
     main(["forecast", *folders])
     answered = Outputs(spark, str(tmp_path)).forecasts.read().select("scenario_id", "date")
     expected = f"SELECT scenario_id, date FROM ({forecasts_sql.SCENARIO_FORECAST})"
@@ -63,6 +63,17 @@ def test_a_named_query_can_be_saved(spark, tmp_path, small_dir):
     assert_matches_sql(spark.read.parquet(target), small_dir, dashboard_sql.LIST_COMPANIES)
 
 
+def test_a_query_can_be_asked_for_some_companies_of_a_served_report(spark, tmp_path, awkward_dir):
+    folders = ["--data-dir", awkward_dir, "--output-dir", str(tmp_path / "out")]
+    main(["serve", *folders])
+    main(["query", "latest_row", *folders, "--companies", "HOT", "--save", str(tmp_path / "hot")])
+    served = Outputs(spark, folders[-1]).report.read()
+    last = served.where("company_symbol = 'HOT'").agg({"date": "max"})
+    assert_same_rows(spark.read.parquet(str(tmp_path / "hot")).select("date"), last)
+    with pytest.raises(SystemExit, match="takes no companies"):
+        main(["query", "peer_ranking", *folders, "--companies", "HOT"])
+
+
 def test_the_list_describes_every_query(capsys):
     main(["list"])
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -1,8 +1,8 @@
 """The saved trees against a walk in plain Python, and the recursive forecast built on them."""
 
 import math
+import random
 from collections import defaultdict
-from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from quartercast.plans.inputs import read_saved_model
 from quartercast.sources.tables import SCHEMAS, read_table
 from tests.comparing import assert_distributed, assert_same_rows
 from tests.samples import frame
+from tests.trees import cents, plain_walk
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir"])
@@ -23,20 +24,7 @@ def data_dir(request):
 
 @pytest.fixture
 def walk(spark, data_dir):
-    nodes = {(n.tree_no, n.slot): n for n in read_table(spark, data_dir, "model_nodes").collect()}
-    trees = sorted({tree for tree, _ in nodes})
-
-    def predict(row: dict) -> float:
-        inputs, total = {**row, f"company={row['company_symbol']}": 1}, 0.0
-        for tree in trees:
-            node = nodes[tree, 1]
-            while node.feature != "leaf":
-                is_above = float(inputs.get(node.feature, 0)) > node.threshold
-                node = nodes[tree, 2 * node.slot + is_above]
-            total += node.tree_weight * node.node_value
-        return total
-
-    return predict
+    return plain_walk(read_table(spark, data_dir, "model_nodes").collect())
 
 
 def test_predictions_equal_a_plain_walk_and_the_sum_of_their_parts(spark, data_dir, walk):
@@ -61,9 +49,8 @@ def test_recursive_forecast_equals_a_loop_over_each_scenario(spark, data_dir, wa
             estimate = row["estimated_eps"]
             surprise = (last - estimate) / estimate if estimate else 0.0
             raw = walk({**row, "lag_eps": last, "eps_growth": 0.0, "eps_surprise": surprise})
-            cents = float(Decimal(repr(raw)).quantize(Decimal("0.01"), ROUND_HALF_UP))
-            expected.append((number, row["company_symbol"], step, row["date"], last, cents))
-            last = cents
+            expected.append((number, row["company_symbol"], step, row["date"], last, cents(raw)))
+            last = cents(raw)
     assert len(expected) > 50
     result = forecasts.recursive_forecast(spark, data_dir)
     assert_same_rows(result, expected)
@@ -79,10 +66,27 @@ def test_thousands_of_trees_can_be_summed(spark, small_dir):
     assert found == {(1, 1025.0), (2, 1025.0), (3, 2050.0), (4, 2050.0)}
 
 
-def test_an_oversized_model_is_refused(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(ensemble, "MAX_NODES", 100)
-    with pytest.raises(ValueError, match="between 1 and 100 nodes"):
-        read_saved_model(spark, small_dir)
+def test_a_large_model_is_scored_in_passes_and_equals_a_plain_walk(spark, small_dir):
+    rng = random.Random(1)
+    tests = [("quarter", 2.0), ("year", 2017.0), ("eps_growth", 0.0), ("estimated_eps", 0.5)]
+    table = [
+        (
+            tree * 256 + slot,
+            tree,
+            slot,
+            *(rng.choice(tests) if slot < 128 else ("leaf", 0.0)),
+            rng.random(),
+            0.1,
+        )
+        for tree in range(1, 201)
+        for slot in range(1, 256)
+    ]
+    assert len(table) > 50_000
+    nodes = frame(spark, table, SCHEMAS["model_nodes"])
+    walk = plain_walk(nodes.collect())
+    rows = features.scoring_features(spark, small_dir)
+    for row in ensemble.TreeEnsemble.from_table(nodes).predict(rows).collect()[::10]:
+        assert row.prediction == pytest.approx(walk(row.asDict()), rel=1e-12)
 
 
 def test_a_node_cannot_name_anything_but_a_feature(spark):

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from quartercast.columns import COMPANY, KEY, PREDICTED_EPS
 from quartercast.jobs import incremental, refresh
 from quartercast.jobs.outputs import Outputs, ParquetReport
+from quartercast.model.boosting import ModelSettings
 from quartercast.model.registry import ModelRegistry
-from quartercast.model.training import ModelSettings, NoTrainingRowsError
+from quartercast.model.training import NoTrainingRowsError
 from quartercast.operators.report import build_report, has_long_symbol
 from quartercast.plans import panel_sql, reports
 from quartercast.plans.inputs import read_panel

@@ -6,13 +6,14 @@ from dataclasses import replace
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from quartercast.columns import COMPANY, FEATURES, KEY, LABEL, PREDICTION
-from quartercast.model import evaluation
-from quartercast.model.ensemble import TreeEnsemble
+from quartercast.model import boosting, evaluation
+from quartercast.model.boosting import ModelSettings
 from quartercast.model.registry import ModelRegistry
-from quartercast.model.training import EpsModel, ModelSettings, NoTrainingRowsError
+from quartercast.model.training import EpsModel, NoTrainingRowsError
 from quartercast.operators.features import in_split, trainable_rows, with_holdout
 from quartercast.plans import features
 from quartercast.plans.inputs import read_observations
@@ -21,6 +22,7 @@ from quartercast.sources.tables import table_path
 from tests.comparing import assert_same_rows
 
 QUICK = ModelSettings(trees=2, max_depth=3)
+TWO_FEATURES = ("sales", "lag_eps")
 
 
 @pytest.fixture(scope="module")
@@ -50,14 +52,75 @@ def test_neither_test_labels_nor_row_order_influence_the_model(rows):
     assert_same_rows(*predictions)
 
 
-@pytest.mark.parametrize("one_hot", [False, True], ids=["peer groups", "one-hot"])
-def test_a_company_effect_is_learned_saved_and_absent_for_newcomers(rows, registry, one_hot):
+def made_up_rows(spark, count, companies, levels):
+    """Rows whose ``sales`` and ``lag_eps`` take so many values, with some ``noise`` from 0 to 1."""
+
+    def drawn(seed, values):
+        return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(values)).cast("double")
+
+    return spark.range(count).select(
+        (F.col("id") % companies).cast("string").alias(COMPANY),
+        drawn(1, levels).alias("sales"),
+        drawn(2, levels).alias("lag_eps"),
+        (drawn(3, 10**6) / 10**6).alias("noise"),
+    )
+
+
+def test_the_trees_predict_as_spark_mls_do_on_one_hot_vectors(spark):
+    number = "int(company_symbol)"
+    label = f"sales * ({number} % 3) + sin(lag_eps) + pow({number}, 2) / 9 + noise"
+    train = materialize(made_up_rows(spark, 3000, 12, 6).withColumn(LABEL, F.expr(label)))
+    stages = [
+        StringIndexer(inputCol=COMPANY, outputCol="index"),
+        OneHotEncoder(inputCol="index", outputCol="code", dropLast=False),
+        VectorAssembler(inputCols=[*TWO_FEATURES, "code"], outputCol="features"),
+        GBTRegressor(labelCol=LABEL, predictionCol="theirs", maxIter=4, maxDepth=3),
+    ]
+    ours = EpsModel.fit(train, ModelSettings(TWO_FEATURES, trees=4, max_depth=3))
+    both = ours.predict(Pipeline(stages=stages).fit(train).transform(train))
+    assert both.agg(F.max(F.abs(F.col(PREDICTION) - F.col("theirs")))).first()[0] < 1e-8
+
+
+def test_two_of_many_companies_with_equal_means_get_opposite_responses(spark):
+    slope = F.when(F.col(COMPANY) == "17", 2).when(F.col(COMPANY) == "83", -2).otherwise(0)
+    rows = made_up_rows(spark, 6000, 100, 2).withColumn(LABEL, 5 + slope * (F.col("sales") - 0.5))
+    model = EpsModel.fit(rows, ModelSettings(TWO_FEATURES, trees=10))
+    found = model.predict(rows).where("company_symbol IN ('17', '50', '83')")
+    responses = [("17", 0, 4), ("17", 1, 6), ("50", 0, 5), ("50", 1, 5), ("83", 0, 6), ("83", 1, 4)]
+    assert sorted(
+        found.select(COMPANY, "sales", F.round(PREDICTION, 1)).distinct().collect()
+    ) == responses
+
+
+def test_the_trees_are_identical_however_the_rows_are_divided(spark, configure, monkeypatch):
+    label = F.expr("sqrt(sales) * (int(company_symbol) % 7 - 3) + lag_eps / 300 + noise")
+    train = materialize(made_up_rows(spark, 25_000, 40, 5000).withColumn(LABEL, label))
+    settings = ModelSettings(TWO_FEATURES, trees=7, max_depth=2)
+    in_one_block = EpsModel.fit(train, settings)
+    assert 0 < in_one_block.importances["company"] < 1
+
+    monkeypatch.setattr(boosting, "_COLLECTED_TASKS", 3)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for tasks, block_rows in ((2, 12_500), (5, 3000)):
+        configure("spark.sql.shuffle.partitions", str(tasks))
+        spread = EpsModel.fit(train.repartition(tasks), replace(settings, block_rows=block_rows))
+        assert spread.trees == in_one_block.trees
+
+
+@pytest.mark.parametrize("scale", [1e-200, 1e200])
+def test_labels_of_any_size_are_fitted(spark, scale):
+    rows = made_up_rows(spark, 100, 3, 2).withColumn(LABEL, (F.col("sales") + 1) * scale)
+    for row in EpsModel.fit(rows, replace(QUICK, features=TWO_FEATURES)).predict(rows).collect():
+        assert row[PREDICTION] / row[LABEL] == pytest.approx(1)
+
+
+def test_a_company_effect_is_learned_saved_and_absent_for_newcomers(rows, registry):
     alike = rows.withColumns({name: F.lit(1.0) for name in FEATURES})
-    model = EpsModel.fit(alike, replace(QUICK, one_hot=one_hot))
-    assert model.importances()["company"] == pytest.approx(1.0)
+    model = EpsModel.fit(alike, QUICK)
+    assert model.importances["company"] == pytest.approx(1.0)
     registry.overwrite(model)
     restored = registry.load()
-    assert restored.settings == model.settings
+    assert restored == model
     assert_same_rows(restored.predict(alike), model.predict(alike))
     newcomers = alike.withColumn(COMPANY, F.concat(F.lit("new "), COMPANY))
     assert restored.predict(alike).select(PREDICTION).distinct().count() > 2
@@ -96,7 +159,7 @@ def test_tuning_saves_a_shorter_model_when_that_is_best(rows, registry):
     grid = evaluation.grid_search(rigged, registry, [2, 3], [1, 3], QUICK)
     assert_same_rows(grid.where("is_best").select("max_depth", "trees", "test_rmse"), [(3, 1, 0.0)])
     assert registry.load().settings == one_tree.settings
-    assert registry.load().trees.getNumTrees == 1
+    assert len(registry.load().trees) == 1
 
 
 def test_only_a_better_candidate_becomes_active(rows, registry, medium_dir, tmp_path):
@@ -107,7 +170,7 @@ def test_only_a_better_candidate_becomes_active(rows, registry, medium_dir, tmp_
     stump = replace(QUICK, trees=1, max_depth=1)
     registry.activate_node_table(table_path(medium_dir, "model_nodes"))
     assert not challenge(stump)
-    assert isinstance(registry.load(), TreeEnsemble)
+    assert not isinstance(registry.load(), EpsModel)
     assert len(list((tmp_path / "models").iterdir())) == 1
 
     weak = registry.overwrite(EpsModel.fit(rows, stump))
