@@ -1,3 +1,3 @@
 """Company earnings panels, EPS models and what-if forecasts on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
