@@ -16,8 +16,8 @@ from quartercast.sources.store import StoredTable
 class ParquetReport:
     """The report table where there is no database. A higher ``id`` was published later."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path)
+    def __init__(self, table: StoredTable) -> None:
+        self._table = table
 
     def add(self, report: DataFrame) -> None:
         """Append one run's report."""
@@ -53,13 +53,11 @@ class Outputs:
         # Each set of features has an active model of its own.
         self.models = ModelRegistry(spark, f"{path}/model")
         self.leak_free_models = ModelRegistry(spark, f"{path}/leak_free_model")
-        self.report = (
-            DatabaseReport(spark, connection)
-            if connection
-            else ParquetReport(spark, f"{path}/report")
-        )
+        in_folder = StoredTable(spark, f"{path}/report")
+        self.report = DatabaseReport(spark, connection) if connection else ParquetReport(in_folder)
         self.quarantine = StoredTable(spark, f"{path}/report_quarantine")
         self.forecasts = StoredTable(spark, f"{path}/forecasts")
+        self._results = (in_folder, self.quarantine, self.forecasts)
         self._completed = Journal(spark, f"{path}/completed")
         # SQL databases have no NaN or infinity.
         self._must_be_finite = REPORT_VALUES if connection else ()
@@ -84,9 +82,15 @@ class Outputs:
                 table.overwrite(rows)
 
     def mark_complete(self, panel_version: int, model_version: int) -> None:
-        """Record that the run which stored this panel and this model has succeeded."""
+        """Record that the run which stored this panel and this model has succeeded.
+
+        The older table versions that were written through this object are then removed.
+        """
         versions = {"panel": panel_version, "model": model_version}
         self._completed.record(versions, after=self._completed.latest())
+        self.panel.expire(keep=[panel_version])
+        for table in self._results:
+            table.expire()
 
     def last_complete(self) -> tuple[DataFrame, Model]:
         """The panel and the model of the last run that succeeded, whatever was written since."""
@@ -98,6 +102,5 @@ class Outputs:
     def obsolete_folders(self) -> list[str]:
         """The folders of table versions that neither the current state nor the last run needs."""
         needed = self._completed.latest().content.get("panel", 0)
-        others = (StoredTable(self.spark, f"{self.path}/report"), self.quarantine, self.forecasts)
-        superseded = [folder for table in others for folder in table.obsolete_folders()]
+        superseded = [folder for table in self._results for folder in table.obsolete_folders()]
         return self.panel.obsolete_folders(keep=[needed]) + superseded

@@ -24,6 +24,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._location}/{name}")
 
+    def exists(self) -> bool:
+        """Whether anything lies here."""
+        return self._files.exists(self._path)
+
     def is_file(self) -> bool:
         """Whether a file, rather than a folder or nothing, lies here."""
         return self._files.isFile(self._path)
@@ -68,15 +72,23 @@ class SharedPath:
             raise
 
 
-class TemporaryFolder(SharedPath):
-    """A new, uniquely named folder that is removed at the latest when the application ends."""
+class OwnFolder(SharedPath):
+    """A folder under a new, unique name. Being this run's own, it is the only kind it removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new, empty folder that is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, parent, prefix)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)

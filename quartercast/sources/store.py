@@ -1,6 +1,5 @@
 """Parquet tables whose changes become visible all at once."""
 
-import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quartercast.functions.literals import literal_table
-from quartercast.sources.files import SharedPath
+from quartercast.sources.files import OwnFolder, SharedPath
 from quartercast.sources.journal import Entry, Journal
 
 MAX_SEGMENTS = 8
@@ -46,7 +45,7 @@ class StoredTable:
     ``mode("overwrite")`` deletes the old files before the new ones exist, and ``mode("append")``
     doubles rows when a job is repeated. Here each write fills a new segment and then records it,
     so readers see the old table or the new one, and a write costs only as much as its own rows.
-    Nothing is deleted: earlier versions stay readable.
+    Earlier versions stay readable until the writer that made them calls ``expire``.
 
     The options below describe a new table; an existing one keeps those of its first write.
 
@@ -68,6 +67,7 @@ class StoredTable:
         self._spark = spark
         self._path = path
         self._journal = Journal(spark, f"{path}/journal")
+        self._written: list[OwnFolder] = []
         self._blank = _Layout(
             schema=StructType.fromDDL(schema).jsonValue() if schema else None,
             key=list(key),
@@ -85,13 +85,21 @@ class StoredTable:
     def obsolete_folders(self, keep: Iterable[int] = ()) -> list[str]:
         """The segments that neither the current version nor those to ``keep`` use any longer."""
         current = self.version()
+        unused = self._segments(range(current)) - self._segments([current, *keep])
+        folders = sorted(map(self._folder, unused))
+        return [folder for folder in folders if SharedPath(self._spark, folder).exists()]
 
-        def segments(versions: Iterable[int]) -> set[str]:
-            return {
-                name for v in versions for name in self._layout(self._journal.entry(v)).segments
-            }
+    def expire(self, keep: Iterable[int] = ()) -> None:
+        """Remove the superseded segments that this very object wrote.
 
-        return sorted(map(self._folder, segments(range(current)) - segments([current, *keep])))
+        Those of the previous version stay for its readers, as do those of the versions to ``keep``.
+        What other runs wrote is never touched; ``obsolete_folders`` lists it.
+        """
+        current = self.version()
+        needed = self._segments([current, max(current - 1, 0), *keep])
+        for segment in [segment for segment in self._written if segment.name not in needed]:
+            segment.remove()
+            self._written.remove(segment)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at an earlier version."""
@@ -130,6 +138,10 @@ class StoredTable:
     def _layout(self, entry: Entry) -> _Layout:
         return _Layout(**entry.content) if entry.content else self._blank
 
+    def _segments(self, versions: Iterable[int]) -> set[str]:
+        layouts = [self._layout(self._journal.entry(version)) for version in versions]
+        return {segment for layout in layouts for segment in layout.segments}
+
     def _commit(self, layout: _Layout, after: Entry) -> int:
         return self._journal.record(asdict(layout), after).number
 
@@ -137,7 +149,7 @@ class StoredTable:
         return f"{self._path}/segments/{segment}"
 
     def _write(self, df: DataFrame, layout: _Layout) -> str:
-        segment = uuid.uuid4().hex
+        segment = OwnFolder(self._spark, f"{self._path}/segments", "rows")
         rows = df.select(StructType.fromJson(layout.schema).names)
         if layout.index:
             # The second sort column lets the rows of a very frequent value span several files.
@@ -147,8 +159,9 @@ class StoredTable:
             writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
         else:
             writer = rows.write
-        writer.parquet(self._folder(segment))
-        return segment
+        writer.parquet(str(segment))
+        self._written.append(segment)
+        return segment.name
 
     def _rows(self, layout: _Layout, wanted: Column | None = None) -> DataFrame:
         if layout.schema is None:

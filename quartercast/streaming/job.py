@@ -22,6 +22,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
+        self._tables: list[StoredTable] = []
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: Batch) -> None:
@@ -42,7 +43,8 @@ class StreamJob(ABC):
         self.start(source).awaitTermination()
 
     def _table(self, name: str, schema: str, **layout: Sequence[str]) -> StoredTable:
-        return StoredTable(self._spark, f"{self._path}/{name}", schema, **layout)
+        self._tables.append(StoredTable(self._spark, f"{self._path}/{name}", schema, **layout))
+        return self._tables[-1]
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         # The query id belongs to the checkpoint, so a new checkpoint's batch 0 is not mistaken
@@ -50,6 +52,8 @@ class StreamJob(ABC):
         query_id = self._spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
             self.apply(rows, Batch(query_id, number))
+        for table in self._tables:
+            table.expire()
 
 
 def stored_matches(table: StoredTable, probe: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -95,6 +95,21 @@ def test_a_read_scans_each_segment_at_most_twice_and_joins_once(spark, path, row
     assert_same_rows(table.read(), [("always", 7), ("parity0", 6), ("parity1", 7)])
 
 
+def test_a_writer_expires_its_own_superseded_segments_and_no_others(spark, path, rows):
+    StoredTable(spark, path).overwrite(rows(("earlier run", 0)))
+    (foreign,) = StoredTable(spark, path).folders()
+    table = StoredTable(spark, path)
+    pinned = table.overwrite(rows(("pinned", 0)))
+    for value in range(10):
+        latest = table.overwrite(rows(("a", value)))
+        table.expire(keep=[pinned])
+    assert len(list(Path(path, "segments").iterdir())) == 4
+    readable = [table.read(version).first() for version in (1, pinned, latest - 1, latest)]
+    assert readable == [("earlier run", 0), ("pinned", 0), ("a", 8), ("a", 9)]
+    assert foreign in table.obsolete_folders(keep=[pinned])
+    assert len(table.obsolete_folders(keep=[pinned])) == 2
+
+
 def test_the_newest_entry_is_found_in_a_journal_of_any_length(spark, path):
     journal = Journal(spark, path)
     for number in range(18):
