@@ -122,10 +122,12 @@ def permute(places: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndar
 class Mix:
     """A planned mix of a table of documents.
 
-    Documents are taken whole, so a source misses its target by at most half of one document. A null
-    source is a source like any other, and a text without words is never taken. Each repeated row is
-    a document of its own, and ids may be null. An empty table gives an empty mix. The same rows and
-    settings give the same mix, however the rows are partitioned.
+    Documents are taken whole. A source's last one is chosen to fit, so it usually misses its target
+    by a few words, and never by more than half of one document.
+
+    A null source is a source like any other, and a text without words is never taken. Each repeated
+    row is a document of its own, and ids may be null. An empty table gives an empty mix. The same
+    rows and settings give the same mix, however the rows are partitioned.
     """
 
     def __init__(
@@ -207,22 +209,44 @@ class Mix:
             "shard int, stream int, block bigint",
         )
 
-        lined_up = self._documents.where(F.col("size") > 0).withColumn(
-            "order", F.xxhash64(F.lit(settings.seed), "row")
-        )
-        window = SlicedWindow(lined_up, ["stream"], ["order", "serial"])
-        epochs = F.sequence(F.lit(0), F.floor(F.col("target") / F.col("source_size")))
-        midpoint = F.col("epoch") * F.col("source_size") + F.col("end") - F.col("size") / 2
         return (
-            window.apply(lined_up, end=running_sum("size"))
-            .withColumn("epoch", F.explode(epochs))
-            .withColumn("midpoint", midpoint)
-            .where(F.col("midpoint") < F.col("target"))
+            _up_to_targets(stage(self._streams()))
+            .withColumn("midpoint", F.col("start") + F.col("size") / 2)
             .withColumn("block", F.floor(F.col("midpoint") / block_words))
             .join(dealt, ["stream", "block"])
             .select("serial", "row", "size", "stream", "midpoint", "shard")
         )
 
+    def _streams(self) -> DataFrame:
+        """Where each document would ``start`` in every epoch that its source begins."""
+        order = F.xxhash64(F.lit(self._settings.seed), "row")
+        lined_up = self._documents.where(F.col("size") > 0).withColumn("order", order)
+        epochs = F.sequence(F.lit(0), F.floor(F.col("target") / F.col("source_size")))
+        start = F.col("epoch") * F.col("source_size") + F.col("end") - F.col("size")
+        return (
+            SlicedWindow(lined_up, ["stream"], ["order", "serial"])
+            .apply(lined_up, end=running_sum("size"))
+            .withColumn("epoch", F.explode(epochs))
+            .select("serial", "row", "size", "stream", "target", start.alias("start"))
+        )
+
+
+def _up_to_targets(streams: DataFrame) -> DataFrame:
+    """The uses that end within their source's target, and the one that best fills what is left."""
+    fits = F.col("start") + F.col("size") <= F.col("target")
+    left_over = streams.where(~fits)
+    # One row per source.
+    filled = F.broadcast(left_over.groupBy("stream").agg(F.min("start").alias("filled")))
+    gap = F.col("target") - F.col("filled")
+    moved_up = F.struct(*streams.columns).withField("start", F.col("filled"))
+    fillers = (
+        left_over.join(filled, "stream")
+        .where(F.col("size") < 2 * gap)
+        .groupBy("stream")
+        .agg(F.min_by(moved_up, F.struct(F.abs(F.col("size") - gap), "start")).alias("use"))
+    )
+    return streams.where(fits).unionByName(fillers.select("use.*"))
+
 
 def _count_words(texts: pa.Array) -> pa.Array:
     bounds, data = raw_bytes(texts)
