@@ -132,11 +132,9 @@ class TreeEnsemble:
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the unrounded ``prediction``, leaving out rows with a null or NaN feature."""
-        first, *further = (
-            F.expr(_sum_sql(part._walks(Tree.output_sql))) for part in self._passes()
-        )
-        scored = df.where(is_scorable(self.features)).withColumn(PREDICTION, first)
-        for addition in further:
+        sums = (F.expr(_sum_sql(part._walks(Tree.output_sql))) for part in self._passes())
+        scored = df.where(is_scorable(self.features)).withColumn(PREDICTION, next(sums))
+        for addition in sums:
             scored = materialize(scored).withColumn(PREDICTION, F.col(PREDICTION) + addition)
         return scored
 

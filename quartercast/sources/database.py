@@ -135,9 +135,8 @@ class DatabaseReport:
         """Add the rows in one transaction, without the repeats that a retried task may send."""
         # Collations may ignore case or trailing blanks, so symbols are told apart by their bytes.
         with self._new_table({"symbol_bytes": "VARCHAR(160) NOT NULL", **self._types}) as staging:
-            self._load(
-                report.select(F.hex(COMPANY).alias("symbol_bytes"), *REPORT_COLUMNS), staging
-            )
+            rows = report.select(F.hex(COMPANY).alias("symbol_bytes"), *REPORT_COLUMNS)
+            self._load(rows, staging)
             (loaded,) = self._numbers(["COUNT(*)"], staging)
             source = staging if loaded == report.count() else f"(SELECT DISTINCT * FROM {staging})"
             columns = ", ".join(map(self._quoted, REPORT_COLUMNS))
