@@ -45,9 +45,14 @@ def smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.nd
     return root
 
 
-def star_edges(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
-    """An edge from each node to the node at its position in ``roots``, unless that is itself."""
-    parents = nodes[roots]
+def star_edges(nodes: np.ndarray, groups: np.ndarray) -> pa.RecordBatch:
+    """An edge from each node to the smallest of its group, which is named by a member's position.
+
+    A larger centre would be the larger end of many edges, and draw them into one partition.
+    """
+    smallest = nodes.copy()
+    np.minimum.at(smallest, groups, nodes)
+    parents = smallest[groups]
     linked = nodes != parents
     return pa.record_batch({"node": nodes[linked], "parent": parents[linked]})
 
