@@ -208,6 +208,8 @@ class Mix:
             partial(_deal_blocks, quotas, shards, settings.seed),
             "shard int, stream int, block bigint",
         )
+        # The optimizer would size the blocks like the list of shards, and broadcast them all.
+        dealt = dealt.hint("merge")
 
         return (
             _up_to_targets(stage(self._streams()))
