@@ -140,7 +140,12 @@ class LanguageModel:
     def keep_identified(
         self, docs: DataFrame, min_score: float = 0.05, text_column: str = "text"
     ) -> DataFrame:
-        """The unchanged rows whose language is determined with at least ``min_score``."""
+        """The unchanged rows whose language is determined with at least ``min_score``.
+
+        A model that knows no language has no ground to reject a text, unless it has no letter.
+        """
+        if not self.languages:
+            return docs.where(text_of(text_column).rlike(_LETTER.pattern))
         name = fresh_name(docs, "prediction")
         found = F.col(name)
         accepted = (found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score)

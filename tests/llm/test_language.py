@@ -81,6 +81,7 @@ def test_no_rows_one_language_and_too_many(spark):
     untrained = LanguageModel.fit(empty)
     assert untrained.predict(empty).collect() == []
     assert untrained.predict(docs).first().lang_pred == "und"
+    assert_same_rows(untrained.keep_identified(table(spark, [(1, "a"), (2, "1")])), [(1, "a")])
     assert LanguageModel.fit(docs).predict(docs).first()[-2:] == ("en", 1.0)
     with pytest.raises(ValueError, match="max_languages"):
         LanguageModel.fit(table(spark, labelled_rows(5, 1), LABELLED_DOCUMENTS), max_languages=4)
