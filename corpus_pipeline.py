@@ -19,8 +19,8 @@ from quartercast.llm.queries import MIX_SETTINGS, SOURCE_WEIGHTS, read_corpus_ta
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those whose language is unclear.
 
-    Texts that are null or have no letter go. A document needs no label of its own to stay, but if
-    none has a label there is no language to recognise, and all go.
+    Texts that are null or have no letter go. A document needs no label of its own to stay, and if
+    none has a label, all with a letter stay.
     """
     return LanguageModel.fit(docs).keep_identified(docs)
 
