@@ -50,7 +50,9 @@ def stage(df: DataFrame) -> DataFrame:
 
 def row_key(id_column: str, *content: Column) -> Column:
     """Identifies a document: its id, which may be null, and a hash that separates reused ids."""
-    return F.struct(column(id_column).alias("id"), F.xxhash64(*content).alias("variant"))
+    fields = {"id": column(id_column), "variant": F.xxhash64(*content)}
+    # Stored fields are nullable. Unless these are too, a join casts the key and shuffles again.
+    return F.struct(*[F.when(f.isNotNull(), f).alias(name) for name, f in fields.items()])
 
 
 def metadata(docs: DataFrame, text_column: str) -> Column:
