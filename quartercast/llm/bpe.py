@@ -57,10 +57,11 @@ class WordTokenizer:
         hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
         letters = {byte: chr(byte) for byte in _VISIBLE_BYTES}
         letters |= {byte: chr(0x100 + place) for place, byte in enumerate(hidden)}
-        symbol_ids = {byte: ids[letter] for byte, letter in letters.items()}
-        symbol_ids |= {byte + WORD_END: ids[letter + suffix] for byte, letter in letters.items()}
+        last_symbols = {byte + WORD_END: ids[letter + suffix] for byte, letter in letters.items()}
+        self._symbol_ids = {byte: ids[letter] for byte, letter in letters.items()} | last_symbols
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._encoder = TrieEncoder(symbol_ids, [(ids[a], ids[b], ids[a + b]) for a, b in pairs])
+        self._merges = np.fromiter(((ids[a], ids[b], ids[a + b]) for a, b in pairs), (np.int32, 3))
+        self._built: TrieEncoder | None = None
 
         self._special = {token["content"]: token["id"] for token in description["added_tokens"]}
         spellings = {token: spelling for spelling, token in (ids | self._special).items()}
@@ -94,6 +95,13 @@ class WordTokenizer:
         lists = pa.ListArray.from_arrays(offsets.astype(np.int32), spelled.drop_null())
         return pc.binary_join(lists, " ")
 
+    @property
+    def _encoder(self) -> TrieEncoder:
+        """Built where it is first used, as its tables are many times the size of the merges."""
+        if self._built is None:
+            self._built = TrieEncoder(self._symbol_ids, self._merges.tolist())
+        return self._built
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """The token ids of distinct strings that hold no ASCII white space."""
         is_odd = pc.match_substring_regex(pieces, _NOT_PLAIN)

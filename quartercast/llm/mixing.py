@@ -19,14 +19,13 @@ from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quartercast.functions.literals import literal_table
 from quartercast.llm.batches import Batches, expand, map_values, raw_bytes
 from quartercast.llm.frames import column, metadata, one_per_key, row_key, stage
 from quartercast.llm.hashing import mix
-from quartercast.operators.ordering import SlicedWindow, running_sum
 
 Weights = Mapping[str | None, float] | Sequence[float]
 """A weight per source, 0 if unlisted; or weights that repeat over the sorted sources, null last."""
@@ -34,6 +33,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 # NumPy draws from fewer than a billion items, so a larger mix gets larger blocks.
 _MAX_BLOCKS = 500_000_000
 _PERMUTATION_PASSES = 4
+_WORDS_IN_ONE_SLICE = 4096
 _PIECE_BYTES = 4 << 20
 
 
@@ -220,14 +220,29 @@ class Mix:
         )
 
     def _streams(self) -> DataFrame:
-        """Where each document would ``start`` in every epoch that its source begins."""
+        """Where each document would ``start`` in every epoch that its source begins.
+
+        A source is summed in random slices. Their number grows as the square root of its size, so
+        that neither a slice nor the list of their totals gets long.
+        """
         order = F.xxhash64(F.lit(self._settings.seed), "row")
-        lined_up = self._documents.where(F.col("size") > 0).withColumn("order", order)
+        slices = F.floor(F.sqrt(F.col("source_size") / _WORDS_IN_ONE_SLICE)) + 1
+        lined_up = self._documents.where(F.col("size") > 0).withColumns(
+            {"order": order, "slice": F.pmod(order, slices)}
+        )
+
+        def words_before(window: WindowSpec) -> Column:
+            return F.sum("size").over(window) - F.col("size")
+
+        across = Window.partitionBy("stream").orderBy("slice")
+        inside = Window.partitionBy("stream", "slice").orderBy("order", "serial")
+        totals = lined_up.groupBy("stream", "slice").agg(F.sum("size").alias("size"))
+        offsets = totals.select("stream", "slice", words_before(across).alias("offset"))
         epochs = F.sequence(F.lit(0), F.floor(F.col("target") / F.col("source_size")))
-        start = F.col("epoch") * F.col("source_size") + F.col("end") - F.col("size")
+        start = F.col("epoch") * F.col("source_size") + F.col("offset")
         return (
-            SlicedWindow(lined_up, ["stream"], ["order", "serial"])
-            .apply(lined_up, end=running_sum("size"))
+            lined_up.join(offsets, ["stream", "slice"])
+            .withColumn("offset", F.col("offset") + words_before(inside))
             .withColumn("epoch", F.explode(epochs))
             .select("serial", "row", "size", "stream", "target", start.alias("start"))
         )
