@@ -9,7 +9,7 @@ again whenever they are read. ``heads`` is written last, so an archive that has
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quartercast.llm.frames import column, stage
+from quartercast.llm.frames import column, freeing_shuffles, stage
 from quartercast.llm.warc import REVISIT, capture_head, header_field, sha1_base32
 from quartercast.operators.joins import salted_join
 
@@ -90,7 +90,8 @@ class Archive:
 
     def _store_payloads(self, payloads: DataFrame) -> None:
         distinct = payloads.distinct().withColumn("address", _address(F.col("payload")))
-        distinct.write.parquet(self._payloads, compression="zstd")
+        with freeing_shuffles(self._spark):
+            distinct.write.parquet(self._payloads, compression="zstd")
         uses = self._spark.read.parquet(self._payloads).groupBy("address").count()
         if clash := uses.where(F.col("count") > 1).first():
             raise DigestCollision(f"Different payloads share the address {clash.address.hex()}")

@@ -1,6 +1,9 @@
 """DataFrame plumbing for operators that decide on slim rows and then return to the documents."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quartercast.sources.scratch import materialize
@@ -34,18 +37,24 @@ def with_fields(df: DataFrame, struct: Column, *fields: str) -> DataFrame:
     return df.withColumn(name, struct).withColumns({f: F.col(name)[f] for f in fields}).drop(name)
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared scratch space, and free its shuffle files at once.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Make each write in the block free its shuffle files as soon as it ends.
 
     Nothing can need them again, and left alone they would pile up over the steps of an operator.
     """
-    settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(df)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared scratch space, and return it without lineage or shuffle files."""
+    with freeing_shuffles(df.sparkSession):
+        return materialize(df)
 
 
 def row_key(id_column: str, *content: Column) -> Column:
