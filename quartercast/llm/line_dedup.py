@@ -6,7 +6,8 @@ agree on a whole block. Lines are joined on their blocks, their edit similarity
 each connected group only the first occurrence stays.
 
 Blocks this wide keep chance meetings rare among billions of lines, and 64 further fingerprint bits
-turn those away before any text is fetched.
+turn those away before any text is fetched. In a short line a single word would sway some bit of
+every block, so each block leaves out part of the vocabulary, and one of them escapes the change.
 """
 
 from collections.abc import Callable, Iterable

@@ -1,5 +1,8 @@
 """Normalised lines, their SimHash fingerprints and their edit distance, for one batch of texts."""
 
+from collections.abc import Iterator
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +15,11 @@ _UNSPACED = r"[\x{3040}-\x{9FFF}]"
 _UNSPACED_LEAD_BYTE = 0xE3
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _VOTES_PER_BYTE = 255
+_WORD_CLASSES = 7
+# A difference set modulo 7: one of its seven shifts holds any two given classes.
+_ABSTAINING = np.array([0, 1, 3])
+# Fewer words than this would give unrelated lines the same block too often.
+_QUORUM = 4
 _SHORT_LINE = 2048
 _ANCHOR_LENGTH = 24
 
@@ -45,26 +53,51 @@ def split_words(lines: pa.Array) -> pa.ListArray:
 
 
 def fingerprints(words: pa.ListArray, width: int) -> np.ndarray:
-    """Per line, ``width`` 64-bit integers in which each bit is the vote of its distinct words."""
+    """Per line, ``width`` 64-bit integers in which each bit is a majority vote of distinct words.
+
+    All words vote on the first integer. Each half of a later one is a block, on which three of
+    seven classes of words abstain. Any two words abstain together from one of seven blocks, so
+    replacing a word leaves that block as it was, unless too few voters remain and all must vote.
+    """
     line = pc.list_parent_indices(words).to_numpy().astype(np.uint64)
     pairs = np.sort(line << 32 | hash_words(words.flatten()) >> 32)
     pairs = pairs[run_bounds(pairs)[:-1]]
     bounds, features = run_bounds(pairs >> 32), pairs & 0xFFFFFFFF
-    voters = np.diff(bounds)
     # The eight bytes of an integer count eight bits at once, in batches that cannot overflow them.
-    batches = (voters + _VOTES_PER_BYTE - 1) // _VOTES_PER_BYTE
+    batches = (np.diff(bounds) + _VOTES_PER_BYTE - 1) // _VOTES_PER_BYTE
     owner, place = expand(batches)
     starts = bounds[owner] + place * _VOTES_PER_BYTE
-    counters = np.empty((len(starts), width, 8), np.uint64)
+    counters = np.empty((len(starts), width, 8, 8), np.uint8)
+    voters = np.empty((len(batches), 2 * width, 1), np.int32)
+    electorates = _electorates(features, bounds)
     for part in range(width):
         bits = mix(features, part)
+        for half in range(2):
+            is_voting, voters[:, 2 * part + half, 0] = next(electorates)
+            bits.view(np.uint32)[half::2] *= is_voting
         for shift in range(8):
-            eight_votes = bits >> shift & _LOWEST_BIT_OF_EACH_BYTE
-            counters[:, part, shift] = np.add.reduceat(eight_votes, starts)
-    counted = counters.view(np.uint8).reshape(len(starts), 64 * width)
+            eight_counts = np.add.reduceat(bits >> shift & _LOWEST_BIT_OF_EACH_BYTE, starts)
+            counters[:, part, :, shift] = eight_counts.view(np.uint8).reshape(-1, 8)
+    counted = counters.reshape(len(starts), 2 * width, 32)
     votes = counted[bounds_of(batches)[:-1]].astype(np.int32)
     np.add.at(votes, owner[place > 0], counted[place > 0])
-    return np.packbits(votes > voters[:, None] // 2, axis=1).view(np.uint64)
+    return np.packbits(votes > voters // 2).view(np.uint64).reshape(-1, width)
+
+
+def _electorates(
+    features: np.ndarray, bounds: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each 32 bits of a fingerprint in turn: which words vote, and how many in each line."""
+    everyone = np.diff(bounds)
+    yield from [(np.ones(len(features), bool), everyone)] * 2
+    for draw in count():
+        classes = (mix(~features, draw) % _WORD_CLASSES).astype(np.uint8)
+        for shift in range(_WORD_CLASSES):
+            abstaining = ((_ABSTAINING + shift) % _WORD_CLASSES).astype(np.uint8)
+            is_voting = (classes != abstaining[:, None]).all(axis=0)
+            voters = np.add.reduceat(is_voting, bounds[:-1], dtype=np.int32)
+            too_few = voters < _QUORUM
+            yield is_voting | np.repeat(too_few, everyone), np.where(too_few, everyone, voters)
 
 
 def are_similar(first: str, second: str, threshold: float) -> bool:

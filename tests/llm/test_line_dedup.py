@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -80,6 +81,23 @@ def test_similar_lines_usually_meet_and_unrelated_ones_do_not():
     assert not any(map(are_candidates, original, changed[1:]))
 
 
+@pytest.mark.parametrize(("length", "recall"), [(10, 0.8), (15, 0.97), (30, 1.0), (600, 1.0)])
+def test_lines_one_word_apart_meet_even_when_short(length, recall):
+    rng = random.Random(length)
+    lines = [random_words(rng, length) for _ in range(400)]
+    original = fingerprints_of([" ".join(words) for words in lines])
+    for changed in ([reworded(rng, words, 1) for words in lines], [words[1:] for words in lines]):
+        prints = fingerprints_of([" ".join(words) for words in changed])
+        assert np.mean(list(map(are_candidates, original, prints))) >= recall
+
+
+def test_short_lines_that_share_only_frequent_words_do_not_crowd_a_bucket():
+    rng = random.Random(4)
+    lines = [" ".join(["the", "of", "and", *random_words(rng, 4)]) for _ in range(3000)]
+    for block in fingerprints_of(lines).view(np.int32)[:, 2:].T:
+        assert np.unique(block, return_counts=True)[1].max() < 30
+
+
 def test_odd_rows(spark, tmp_path):
     many = "\n".join(" ".join(random_words(random.Random(n), 6)) for n in range(12_000))
     cases = [
