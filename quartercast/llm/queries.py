@@ -42,7 +42,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store every page in a content-addressed archive, and describe the records read back."""
     archive = Archive(spark, output_dir or scratch_folder(spark, "archive"))
     archive.store_pages(read_corpus_table(spark, data_dir, "pages"))
-    return describe_records(archive.records())
+    return describe_records(archive.records()).drop("url", "record_id")
 
 
 def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
