@@ -103,10 +103,11 @@ def _electorates(
 def are_similar(first: str, second: str, threshold: float) -> bool:
     """Whether one minus the edit distance, as a share of the longer string, reaches ``threshold``.
 
-    The exact distance takes quadratic time, so long strings try a cheap upper bound first.
+    The exact distance takes quadratic time, so cheap upper bounds are tried first.
     """
     longest = max(len(first), len(second), 1)
-    measures = [_anchored_distance, edit_distance] if longest > _SHORT_LINE else [edit_distance]
+    for_long_lines = [_anchored_distance] if longest > _SHORT_LINE else []
+    measures = [_word_by_word_distance, *for_long_lines, edit_distance]
     return any((longest - measure(first, second)) / longest >= threshold for measure in measures)
 
 
@@ -130,6 +131,23 @@ def edit_distance(first: str, second: str) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
+def _word_by_word_distance(first: str, second: str) -> int:
+    """The edits needed if whole words are dropped, added or replaced in one pass from the left."""
+    ours, theirs = first.split(" "), second.split(" ")
+    here = there = edits = 0
+    while here < len(ours) and there < len(theirs):
+        if ours[here] == theirs[there]:
+            here, there = here + 1, there + 1
+        elif ours[here + 1 : here + 3] == theirs[there : there + 2]:
+            here, edits = here + 1, edits + len(ours[here]) + 1
+        elif ours[here : here + 2] == theirs[there + 1 : there + 3]:
+            there, edits = there + 1, edits + len(theirs[there]) + 1
+        else:
+            edits += max(len(ours[here]), len(theirs[there]))
+            here, there = here + 1, there + 1
+    return edits + sum(len(word) + 1 for word in ours[here:] + theirs[there:])
+
+
 def _anchored_distance(first: str, second: str) -> int:
     """The edits needed if both strings are split, again and again, at a shared middle stretch."""
     if min(len(first), len(second)) <= _SHORT_LINE:

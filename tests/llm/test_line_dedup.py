@@ -46,6 +46,15 @@ def test_edit_distance_matches_the_full_table(first, second):
     assert edit_distance(first, second) == row[-1]
 
 
+@given(st.text("ab ", max_size=40), st.text("ab ", max_size=40))
+@settings(deadline=None, database=None, max_examples=500)
+def test_upper_bounds_never_change_a_verdict(first, second):
+    longest = max(len(first), len(second), 1)
+    similarity = (longest - edit_distance(first, second)) / longest
+    assert are_similar(first, second, similarity)
+    assert not are_similar(first, second, similarity + 1e-9)
+
+
 def test_similarity_is_exact_at_the_threshold_and_quick_for_very_long_lines():
     rng = random.Random(0)
     words = random_words(rng, 100_000)
