@@ -14,7 +14,10 @@ from quartercast.sources.files import OwnFolder, SharedPath
 from quartercast.sources.journal import Entry, Journal
 
 MAX_SEGMENTS = 8
-MAX_LOOKUPS = 512
+MAX_LOOKUPS = 8192
+LOOKUPS_PER_SCAN = 512
+# Further scans take time to plan, so each must have this much of the table to skip.
+BYTES_PER_SCAN = 256 << 20
 
 _ROWS_PER_PAGE = 200
 _HASH = "_index_hash"
@@ -109,13 +112,17 @@ class StoredTable:
         """Part of the table that holds every match for the ``index`` values of ``probe``.
 
         Parquet's statistics lead each value to about one small page per segment, whatever the size
-        of the table. More than ``MAX_LOOKUPS`` values would make too long a filter, and get it all.
+        of the table. Neighbouring values share a scan, which skips the files outside their range.
+        More than ``MAX_LOOKUPS`` values, or too many for the table's size, get all of it.
         """
         layout = self._layout(self._journal.latest())
         sought = probe.select(F.xxhash64(*layout.index)).distinct().limit(MAX_LOOKUPS + 1).collect()
-        if len(sought) > MAX_LOOKUPS:
+        tests = [f"{_HASH} = {value}L" for (value,) in sorted(sought)] or ["false"]
+        scans = [tests[at : at + LOOKUPS_PER_SCAN] for at in range(0, len(tests), LOOKUPS_PER_SCAN)]
+        is_dense = len(scans) > 1 and sum(self._sizes(layout)) < len(scans) * BYTES_PER_SCAN
+        if len(sought) > MAX_LOOKUPS or is_dense:
             return self._rows(layout)
-        return self._rows(layout, F.expr(_any_of([f"{_HASH} = {value}L" for (value,) in sought])))
+        return self._rows(layout, [F.expr(_any_of(scan)) for scan in scans])
 
     def overwrite(self, df: DataFrame) -> int:
         """Replace all rows and return the new version."""
@@ -148,6 +155,9 @@ class StoredTable:
     def _folder(self, segment: str) -> str:
         return f"{self._path}/segments/{segment}"
 
+    def _sizes(self, layout: _Layout) -> list[int]:
+        return [SharedPath(self._spark, self._folder(name)).size() for name in layout.segments]
+
     def _write(self, df: DataFrame, layout: _Layout) -> str:
         segment = OwnFolder(self._spark, f"{self._path}/segments", "rows")
         rows = df.select(StructType.fromJson(layout.schema).names)
@@ -163,7 +173,7 @@ class StoredTable:
         self._written.append(segment)
         return segment.name
 
-    def _rows(self, layout: _Layout, wanted: Column | None = None) -> DataFrame:
+    def _rows(self, layout: _Layout, wanted: Sequence[Column] = ()) -> DataFrame:
         if layout.schema is None:
             raise FileNotFoundError(f"Nothing has been stored at {self._path}")
         schema = StructType.fromJson(layout.schema)
@@ -174,8 +184,8 @@ class StoredTable:
             reader.parquet(self._folder(segment)).withColumn(_SEGMENT, F.lit(number))
             for number, segment in enumerate(layout.segments)
         ]
-        if wanted is not None:
-            parts = [part.where(wanted) for part in parts]
+        if wanted:
+            parts = [reduce(DataFrame.union, map(part.where, wanted)) for part in parts]
         if layout.key and len(parts) > 1:
             parts = [_not_replaced(parts[:-1], parts[1:], layout.key), parts[-1]]
         return reduce(DataFrame.union, parts).select(schema.names)
@@ -184,7 +194,7 @@ class StoredTable:
         """Fold the newest segments into one, leaving alone an older one that dwarfs them."""
         if len(layout.segments) <= MAX_SEGMENTS:
             return layout
-        sizes = [SharedPath(self._spark, self._folder(name)).size() for name in layout.segments]
+        sizes = self._sizes(layout)
         start = len(sizes) - 2
         while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
@@ -205,7 +215,7 @@ def _not_replaced(older: list[DataFrame], newer: list[DataFrame], key: list[str]
 
 def _any_of(conditions: list[str]) -> str:
     """The conditions joined by OR, in a shallow tree. Parquet skips no pages for a long IN list."""
-    if len(conditions) < 2:
-        return conditions[0] if conditions else "false"
+    if len(conditions) == 1:
+        return conditions[0]
     half = len(conditions) // 2
     return f"({_any_of(conditions[:half])} OR {_any_of(conditions[half:])})"

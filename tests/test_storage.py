@@ -86,6 +86,19 @@ def test_a_small_lookup_reads_a_small_share_of_a_large_table(spark, path):
     assert table.read_near(spark.range(store.MAX_LOOKUPS + 1)).count() == 500_000
 
 
+def test_a_wide_lookup_is_spread_over_scans_if_the_table_is_worth_it(spark, path, monkeypatch):
+    table = StoredTable(spark, path, key=["id"], index=["id"])
+    table.add(spark.range(2_000_000).withColumn("is_new", F.lit(False)))
+    table.add(spark.range(0, 2_000_000, 3200).withColumn("is_new", F.lit(True)))
+    sought = spark.range(0, 2_000_000, 1600)
+    assert table.read_near(sought).count() == 2_000_000
+
+    monkeypatch.setattr(store, "BYTES_PER_SCAN", 1 << 20)
+    nearby = table.read_near(sought)
+    assert_same_rows(nearby, sought.withColumn("is_new", F.col("id") % 3200 == 0))
+    assert rows_scanned(nearby) < 0.15 * 2_000_000
+
+
 def test_a_read_scans_each_segment_at_most_twice_and_joins_once(spark, path, rows):
     table = StoredTable(spark, path, key=["name"])
     for value in range(store.MAX_SEGMENTS):
