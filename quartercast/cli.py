@@ -67,7 +67,7 @@ def _serve(options: argparse.Namespace) -> None:
 
 
 def _obsolete(options: argparse.Namespace) -> None:
-    """List the folders of superseded table versions, for a retention job to delete."""
+    """List the folders of superseded tables and models, for a retention job to delete."""
     for folder in _outputs(options).obsolete_folders():
         print(folder)
 

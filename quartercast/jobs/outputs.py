@@ -84,11 +84,12 @@ class Outputs:
     def mark_complete(self, panel_version: int, model_version: int) -> None:
         """Record that the run which stored this panel and this model has succeeded.
 
-        The older table versions that were written through this object are then removed.
+        The older tables and models that were written through this object are then removed.
         """
         versions = {"panel": panel_version, "model": model_version}
         self._completed.record(versions, after=self._completed.latest())
         self.panel.expire(keep=[panel_version])
+        self.models.expire(keep=[model_version])
         for table in self._results:
             table.expire()
 
@@ -100,7 +101,11 @@ class Outputs:
         return self.panel.read(versions["panel"]), self.models.load(versions["model"])
 
     def obsolete_folders(self) -> list[str]:
-        """The folders of table versions that neither the current state nor the last run needs."""
-        needed = self._completed.latest().content.get("panel", 0)
-        superseded = [folder for table in self._results for folder in table.obsolete_folders()]
-        return self.panel.obsolete_folders(keep=[needed]) + superseded
+        """The tables and models that neither the current state nor the last run needs."""
+        needed = self._completed.latest().content
+        return [
+            *self.panel.obsolete_folders(keep=[needed.get("panel", 0)]),
+            *self.models.obsolete_folders(keep=[needed.get("model", 0)]),
+            *self.leak_free_models.obsolete_folders(),
+            *(folder for table in self._results for folder in table.obsolete_folders()),
+        ]

@@ -1,11 +1,12 @@
 """A folder of saved models, exactly one of which is active."""
 
-import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quartercast.model.ensemble import TreeEnsemble, read_node_table
 from quartercast.model.training import NODES_FOLDER, EpsModel
+from quartercast.sources.files import OwnFolder, SharedPath
 from quartercast.sources.journal import Journal
 
 
@@ -19,6 +20,7 @@ class ModelRegistry:
         self._spark = spark
         self._path = path
         self._journal = Journal(spark, f"{path}/journal")
+        self._saved: list[OwnFolder] = []
 
     def version(self) -> int:
         """The number of activations so far."""
@@ -26,9 +28,10 @@ class ModelRegistry:
 
     def save(self, model: EpsModel) -> str:
         """Store a model without activating it, and return its name."""
-        name = uuid.uuid4().hex
-        model.save(self._spark, self._folder(name))
-        return name
+        folder = OwnFolder(self._spark, f"{self._path}/models", "model")
+        model.save(self._spark, str(folder))
+        self._saved.append(folder)
+        return folder.name
 
     def activate(self, name: str) -> int:
         """Make a saved model the active one, and return the new version."""
@@ -55,6 +58,26 @@ class ModelRegistry:
         path = active.get("node_table") or f"{self._folder(active['model'])}/{NODES_FOLDER}"
         return read_node_table(self._spark, path)
 
+    def obsolete_folders(self, keep: Iterable[int] = ()) -> list[str]:
+        """The folders of the models that have been replaced, but for the versions to ``keep``."""
+        folders = sorted(map(self._folder, self._replaced(keep)))
+        return [folder for folder in folders if SharedPath(self._spark, folder).exists()]
+
+    def expire(self, keep: Iterable[int] = ()) -> None:
+        """Remove the replaced models that this very object saved.
+
+        The previous version stays to fall back on, as do the versions to ``keep`` and any model
+        that has not been activated yet. What other runs saved is never touched.
+        """
+        replaced = self._replaced([max(self.version() - 1, 0), *keep])
+        for folder in [folder for folder in self._saved if folder.name in replaced]:
+            folder.remove()
+            self._saved.remove(folder)
+
+    def _replaced(self, keep: Iterable[int]) -> set[str]:
+        names = [self._journal.entry(n).content.get("model") for n in range(self.version() + 1)]
+        return set(names) - {None, names[-1], *(names[version] for version in keep)}
+
     def _active(self, version: int | None) -> dict[str, str]:
         active = self._journal.entry(version).content
         if not active:

@@ -50,6 +50,7 @@ def test_the_dashboard_shows_the_report_that_the_refresh_published(spark, tmp_pa
     obsolete = outputs.obsolete_folders()
     assert [folder.split("/")[-3] for folder in obsolete] == [
         "panel",
+        "model",
         "report",
         "report_quarantine",
     ]

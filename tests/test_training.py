@@ -177,3 +177,19 @@ def test_only_a_better_candidate_becomes_active(rows, registry, medium_dir, tmp_
     assert challenge(QUICK)
     assert registry.load().settings == QUICK
     assert registry.load(weak).settings == stump
+
+
+def test_a_registry_expires_its_own_replaced_models_and_no_others(spark, rows, registry, tmp_path):
+    model = EpsModel.fit(rows, QUICK)
+    ModelRegistry(spark, str(tmp_path)).overwrite(model)
+    (foreign,) = (tmp_path / "models").iterdir()
+    pinned, candidate = registry.overwrite(model), registry.save(model)
+    for _ in range(5):
+        current = registry.overwrite(model)
+        registry.expire(keep=[pinned])
+    assert len(list((tmp_path / "models").iterdir())) == 5
+    assert all(registry.load(version) == model for version in (1, pinned, current - 1, current))
+
+    obsolete = registry.obsolete_folders(keep=[pinned])
+    assert len(obsolete) == 2 and str(foreign) in obsolete
+    assert registry.load(registry.activate(candidate)) == model
