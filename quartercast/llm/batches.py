@@ -36,6 +36,11 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def run_heads(bounds: np.ndarray) -> np.ndarray:
+    """For every element of the runs with these bounds, the position of its run's first."""
+    return np.repeat(bounds[:-1], np.diff(bounds))
+
+
 def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every element of consecutive runs of these lengths: its run and its place in it."""
     run = np.repeat(np.arange(len(counts)), counts)

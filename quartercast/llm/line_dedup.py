@@ -13,7 +13,6 @@ every block, so each block leaves out part of the vocabulary, and one of them es
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.llm.batches import Batches, bounds_of, expand, in_pieces
+from quartercast.llm.batches import Batches, bounds_of, expand, in_pieces, run_heads
 from quartercast.llm.components import smallest_connected
 from quartercast.llm.frames import attach, column, fresh_name, row_key, stage, text_of
 from quartercast.llm.hashing import digests
-from quartercast.llm.linking import Similarity, link_bucket_members
+from quartercast.llm.linking import Linkage, Similarity, link_bucket_members
 from quartercast.llm.simhash import are_similar, fingerprints, simplify, split_words
 
 _PIECE_BYTES = 512 << 10
@@ -73,22 +72,30 @@ def drop_repeated_lines(
     text = column(text_column)
     key = row_key(id_column, text)
     texts = docs.select(key.alias("row"), text_of(text_column).alias("text"))
-    staying = _staying_lines(texts, settings)
-    name = fresh_name(docs, "staying")
-    by_document = staying.groupBy("row").agg(F.sort_array(F.collect_list("line")).alias(name))
-    numbers = F.coalesce(name, F.array().cast("array<int>"))
-    rebuilt = _with_lines(text, lambda lines: F.transform(numbers, lambda n: lines[n]))
-    total = F.array_size(F.split(text, "\n"))
+    staying, outcome = fresh_name(docs, "staying"), fresh_name(docs, "outcome")
+    by_document = stage(_staying_lines(texts, settings).toDF("row", staying))
+    numbers = F.coalesce(staying, F.array().cast("array<int>"))
+
+    def rebuild(lines: Column) -> Column:
+        kept = F.array_join(F.transform(numbers, lambda n: lines[n]), "\n")
+        return F.struct(kept.alias("text"), F.array_size(lines).alias("lines"))
+
+    total = F.col(outcome)["lines"]
     results = {
-        text_column: F.when(text.isNotNull(), F.array_join(rebuilt, "\n")),
+        text_column: F.col(outcome)["text"],
         "lines": F.zeroifnull(total),
         "lines_removed": F.zeroifnull(total - F.size(numbers)),
     }
-    return attach(docs, key, stage(by_document)).withColumns(results).drop(name)
+    return (
+        attach(docs, key, by_document)
+        .withColumn(outcome, F.when(text.isNotNull(), _with_lines(text, rebuild)))
+        .withColumns(results)
+        .drop(staying, outcome)
+    )
 
 
 def _staying_lines(texts: DataFrame, settings: LineDedupSettings) -> DataFrame:
-    """The ``row`` and ``line`` number of every line that stays."""
+    """Each ``row`` with the sorted numbers of its lines that stay, unless all are exact repeats."""
     schema = f"row {texts.schema['row'].dataType.simpleString()}, {_LINE_SCHEMA}"
     occurrences = texts.mapInArrow(partial(_describe_lines, settings.blocks), schema)
     place = F.struct("row", "line")
@@ -106,7 +113,7 @@ def _staying_lines(texts: DataFrame, settings: LineDedupSettings) -> DataFrame:
             F.col("text"),
             lambda split: F.transform("wanted", lambda w: w.withField("text", split[w["line"]])),
         )
-        return texts.join(wanted, "row").select(F.inline(found)).dropDuplicates(["node"])
+        return texts.dropDuplicates(["row"]).join(wanted, "row").select("row", F.inline(found))
 
     members = lines.select(F.posexplode("blocks"), "node", "size", "screen").select(
         F.xxhash64("pos", "col").alias("bucket"), "node", "size", "screen"
@@ -117,12 +124,27 @@ def _staying_lines(texts: DataFrame, settings: LineDedupSettings) -> DataFrame:
         screen=partial(_group_by_screen, settings.max_screen_flips),
         tile_members=settings.tile_members,
     )
+    echoes = _echoes(link_bucket_members(members, similarity)).toDF("row", "echo")
     return (
-        lines.join(link_bucket_members(members, similarity), "node", "left")
+        lines.select("first.*")
+        .unionByName(echoes, allowMissingColumns=True)
+        .groupBy("row")
+        .agg(F.sort_array(F.array_except(F.collect_list("line"), F.collect_list("echo"))))
+    )
+
+
+def _echoes(linkage: Linkage) -> DataFrame:
+    """The ``row`` and ``line`` of each distinct line that is not the first of its group.
+
+    Only lines that were compared can have company, so all the others need not be grouped.
+    """
+    places = linkage.compared.select("node", F.struct("row", "line").alias("place"))
+    firsts = (
+        places.join(linkage.edges, "node", "left")
         .groupBy(F.coalesce("parent", "node"))
-        .agg(F.min("first").alias("first"))
-        .select("first.*")
+        .agg(F.min_by("node", "place").alias("node"))
     )
+    return stage(places.join(firsts, "node", "left_anti").select("place.*"))
 
 
 def _with_lines(text: Column, use: Callable[[Column], Column]) -> Column:
@@ -157,44 +179,56 @@ def _describe_lines(blocks: int, batches: Iterable[pa.RecordBatch]) -> Batches:
         )
 
 
+def _unsettled_tiles(joins_head: np.ndarray, bounds: np.ndarray) -> Iterable[tuple[int, int]]:
+    """The bounds of the tiles that may hold more links than those to their first row."""
+    is_open = (np.diff(bounds) > 2) & ~np.logical_and.reduceat(joins_head, bounds[:-1])
+    return zip(bounds[:-1][is_open], bounds[1:][is_open], strict=True)
+
+
 def _group_by_screen(max_flips: int, rows: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
-    screens = rows["screen"].to_numpy().view(np.uint64)
-    group = np.arange(len(rows))
-    for tile in np.flatnonzero(np.diff(bounds) > 1):
-        first, stop = bounds[tile : tile + 2]
+    screens, heads = rows["screen"].to_numpy().view(np.uint64), run_heads(bounds)
+    joins_head = np.bitwise_count(screens ^ screens[heads]) <= max_flips
+    group = np.where(joins_head, heads, np.arange(len(rows)))
+    for first, stop in _unsettled_tiles(joins_head, bounds):
         close = np.bitwise_count(screens[first:stop, None] ^ screens[first:stop]) <= max_flips
-        is_connected = close[0].all()
-        inside = 0 if is_connected else smallest_connected(stop - first, *np.nonzero(close))
-        group[first:stop] = first + inside
+        group[first:stop] = first + smallest_connected(stop - first, *np.nonzero(close))
     return group
 
 
 def _group_similar(
     settings: LineDedupSettings, rows: pa.RecordBatch, bounds: np.ndarray
 ) -> np.ndarray:
-    """Search each tile breadth-first, so that lines already in a group are not measured again."""
+    """Compare all lines with their tile's first at once, then search on where that leaves some out.
+
+    A line that has found its group is never measured against that group again.
+    """
     lines = pc.binary_join(split_words(simplify(rows["text"])), " ").to_pylist()
     lengths = np.array([len(line) for line in lines])
     blocks = rows["blocks"].flatten().to_numpy().reshape(len(rows), -1)
     screens = rows["screen"].to_numpy().view(np.uint64)
 
-    def linked(one: int, others: np.ndarray) -> list[int]:
-        shares_block = (blocks[others] == blocks[one]).any(axis=1)
-        is_close = np.bitwise_count(screens[others] ^ screens[one]) <= settings.max_screen_flips
-        both_lengths = lengths[others], lengths[one]
+    def linked(ones: np.ndarray | int, others: np.ndarray) -> list[int]:
+        shares_block = (blocks[others] == blocks[ones]).any(axis=1)
+        is_close = np.bitwise_count(screens[others] ^ screens[ones]) <= settings.max_screen_flips
+        both_lengths = lengths[others], lengths[ones]
         at_best = np.minimum(*both_lengths) / np.maximum(*both_lengths)
-        possible = others[shares_block & is_close & (at_best >= settings.threshold)]
-        return [x for x in possible if are_similar(lines[one], lines[x], settings.threshold)]
-
-    group = np.arange(len(rows))
-    for first, stop in pairwise(bounds):
-        unplaced = np.arange(first, stop)
-        while len(unplaced) > 1:
-            root, unplaced = unplaced[0], unplaced[1:]
-            frontier = [root]
-            while frontier and len(unplaced):
-                found = linked(frontier.pop(), unplaced)
-                group[found] = root
-                unplaced = unplaced[group[unplaced] != root]
-                frontier += found
+        possible = shares_block & is_close & (at_best >= settings.threshold)
+        pairs = zip(np.broadcast_to(ones, others.shape)[possible], others[possible], strict=True)
+        return [b for a, b in pairs if are_similar(lines[a], lines[b], settings.threshold)]
+
+    group, heads = np.arange(len(rows)), run_heads(bounds)
+    tails = np.flatnonzero(group != heads)
+    found = linked(heads[tails], tails)
+    group[found] = heads[found]
+    for root, stop in _unsettled_tiles(group == heads, bounds):
+        rest = np.arange(root + 1, stop)
+        frontier, unplaced = rest[group[rest] == root].tolist(), rest[group[rest] != root]
+        while len(unplaced):
+            if not frontier:
+                root, unplaced = unplaced[0], unplaced[1:]
+                frontier = [root]
+            found = linked(frontier.pop(), unplaced)
+            group[found] = root
+            unplaced = unplaced[group[unplaced] != root]
+            frontier += found
     return group

@@ -13,13 +13,14 @@ member that found company.
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.llm.batches import Batches, raw_bytes, run_bounds, spans, whole_groups
+from quartercast.llm.batches import Batches, raw_bytes, run_bounds, run_heads, spans, whole_groups
 from quartercast.llm.components import EDGE_SCHEMA, connected_components, star_edges
 from quartercast.llm.frames import stage
 from quartercast.operators.joins import lookup_join
@@ -48,8 +49,18 @@ class Similarity:
     tile_bytes: int = 4 << 20
 
 
-def link_bucket_members(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges (``node``, ``parent``) from each item to the smallest of its group of similar items.
+class Linkage(NamedTuple):
+    """The fetched rows of the ``compared`` items, and the ``edges`` found among them.
+
+    An edge (``node``, ``parent``) leads from an item to the smallest of its group of similar items.
+    """
+
+    compared: DataFrame
+    edges: DataFrame
+
+
+def link_bucket_members(members: DataFrame, similarity: Similarity) -> Linkage:
+    """Group the similar items that share a bucket. An item that is not compared stands alone.
 
     ``members`` has a row per ``bucket`` and ``node``, both integers, with the ``size`` of the
     item's text. It is read several times, so it should be stored or cheap.
@@ -72,11 +83,11 @@ def link_bucket_members(members: DataFrame, similarity: Similarity) -> DataFrame
     texts = stage(similarity.fetch(compared.distinct()))
     linked = connected_components(_verified_edges(groups, texts, similarity))
     if not is_crowded:
-        return linked
+        return Linkage(texts, linked)
 
     tiles = _remaining_tiles(crowd, linked, capacity).select("tile", *carried)
     further = _verified_edges(_candidate_groups(tiles, similarity), texts, similarity)
-    return connected_components(linked.union(further))
+    return Linkage(texts, connected_components(linked.union(further)))
 
 
 def _random_block(blocks: Column) -> Column:
@@ -137,7 +148,7 @@ def _candidate_groups(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 def _suggest_groups(screen: TileGrouping | None, batches: Iterable[pa.RecordBatch]) -> Batches:
     for rows in whole_groups(batches, "tile"):
         bounds = run_bounds(rows["tile"].to_numpy())
-        group = screen(rows, bounds) if screen else np.repeat(bounds[:-1], np.diff(bounds))
+        group = screen(rows, bounds) if screen else run_heads(bounds)
         in_company = np.bincount(group)[group] > 1
         group, nodes = group[in_company], rows["node"].to_numpy()[in_company]
         order = np.lexsort((nodes, group))

@@ -105,7 +105,7 @@ def _verdicts(
     members = bags.select(F.explode("buckets").alias("bucket"), "node", "size")
     similarity = Similarity(fetch, partial(_group_similar, settings), settings.tile_members)
     classed = stage(
-        bags.join(link_bucket_members(members, similarity), "node", "left").select(
+        bags.join(link_bucket_members(members, similarity).edges, "node", "left").select(
             "digest", "first", "copies", F.coalesce("parent", "node").alias("class")
         )
     )

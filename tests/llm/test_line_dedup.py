@@ -131,7 +131,8 @@ def test_odd_rows(spark, tmp_path):
     assert_same_rows(deduplicated_lines(spark, folder), [(c[0], *c[2:]) for c in cases])
 
 
-def test_groups_match_all_pairs_even_in_crowded_buckets(spark):
+@pytest.mark.parametrize("tile_members", [8, 1024])
+def test_groups_match_all_pairs_even_in_crowded_buckets(spark, tile_members):
     rng = random.Random(3)
     template, chain = random_words(rng, 90), [random_words(rng, 120)]
     for _ in range(25):
@@ -151,13 +152,22 @@ def test_groups_match_all_pairs_even_in_crowded_buckets(spark):
 
     rows = [(start, "\n".join(lines[start : start + 4])) for start in range(0, len(lines), 4)]
     docs = with_clashing_columns(table(spark, rows), "lines")
-    cleaned = drop_repeated_lines(docs, LineDedupSettings(tile_members=8))
+    cleaned = drop_repeated_lines(docs, LineDedupSettings(tile_members=tile_members))
     result = cleaned.orderBy("doc_id").collect()
     found = [line for row in result for line in re.findall(".+", row.text)]
     assert found == [lines[place] for place in sorted(staying)]
     assert_extra_columns_kept(result)
 
 
+def test_a_similar_line_yields_to_a_null_id_and_goes_from_every_repeat_of_a_row(spark):
+    rng = random.Random(5)
+    words, own = random_words(rng, 40), " ".join(random_words(rng, 40))
+    first, second, third = (" ".join([*words, last]) for last in random_words(rng, 3))
+    rows = [(None, first), (1, second), *[(2, f"{third}\n{own}")] * 300]
+    expected = [(None, first, 1, 0), (1, "", 1, 1), *[(2, own, 2, 1)] * 300]
+    assert_same_rows(drop_repeated_lines(table(spark, rows)), expected)
+
+
 def test_tables_without_rows_or_without_words(spark):
     assert drop_repeated_lines(table(spark, [])).collect() == []
     assert_same_rows(drop_repeated_lines(table(spark, [(1, "\n..\n..")])), [(1, "\n..\n..", 3, 0)])

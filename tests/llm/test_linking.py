@@ -48,5 +48,6 @@ def test_a_crowded_bucket_loses_no_link_and_no_tile_holds_it_whole(spark):
     members = texts.select(F.lit(5).cast("bigint").alias("bucket"), "node", F.lit(3).alias("size"))
     similarity = Similarity(lambda nodes: texts.join(nodes, "node"), within_one, tile_members=16)
     links = [(a, b) for a, b in combinations(values, 2) if abs(values[a] - values[b]) <= 1]
-    found = link_bucket_members(members, similarity).collect()
-    assert set(map(tuple, found)) == star_edges_of(values, links)
+    compared, edges = link_bucket_members(members, similarity)
+    assert set(map(tuple, edges.collect())) == star_edges_of(values, links)
+    assert sorted(row.node for row in compared.collect()) == sorted(values)
