@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from quartercast.functions.literals import literal_table
 from quartercast.llm.batches import expand, map_values
 from quartercast.llm.frames import column, stage, with_fields
+from quartercast.session import shuffle_width
 
 # Vectors whose squared length stays below this cannot overflow a 64-bit score.
 _MAX_SQUARED_LENGTH = 2.0**62
@@ -31,6 +32,10 @@ _EXACT_IN_DOUBLES = 2.0**52
 # Far more than the rounding error of a sum of distances between unit vectors.
 _ROUNDING_MARGIN = 1e-5
 _SCORES_PER_STEP = 1 << 21
+_COMPONENT_BYTES = 8
+_BLOCKS_PER_TASK = 4
+# Cells share a pack, and so one copy of their candidates, at up to this many times the scoring.
+_PACKING_OVERHEAD = 1.25
 _MATCH_SCHEMA = "query_id bigint, variant bigint, vec_id bigint, score bigint"
 
 
@@ -38,13 +43,15 @@ _MATCH_SCHEMA = "query_id bigint, variant bigint, vec_id bigint, score bigint"
 class JoinLayout:
     """How the search is divided, which does not affect its result.
 
-    The summaries and the broadcast routes have at most ``pivots`` squared rows. A task holds about
-    ``block_queries`` queries and ``block_candidates`` candidates.
+    The summaries and the broadcast routes have at most ``pivots`` squared rows. Blocks start at
+    about ``block_queries`` queries and ``block_candidates`` candidates. As a row is copied for each
+    block of the other side, they grow with the input, to about ``block_bytes`` of vectors a side.
     """
 
     pivots: int = 128
     block_queries: int = 4096
     block_candidates: int = 8192
+    block_bytes: int = 32 << 20
 
 
 DEFAULT_LAYOUT = JoinLayout()
@@ -130,12 +137,19 @@ def route_blocks(
     # A candidate can be within reach only if it is at least this far from its own pivot.
     reach = query_cells.radius + _search_radius(candidates, between, k)
     needed_from = between - (query_cells.radius + reach)[:, None] - _ROUNDING_MARGIN
+    needed_rows = cells.rows * (cells.radius >= needed_from)
+    most = max(layout.block_bytes // (_COMPONENT_BYTES * (dimensions + 1)), 1)
+    packed = _pack_cells(query_cells.rows, needed_rows, between, layout.block_queries, most)
     packs, routes = [], []
-    for pack, members in enumerate(_pack_cells(query_cells.rows, between, layout.block_queries)):
+    for pack, members in enumerate(packed):
         nearest = np.maximum(needed_from[members].min(axis=0), 0)
-        needed = np.flatnonzero((cells.rows > 0) & (cells.radius >= nearest)).tolist()
-        query_blocks = math.ceil(query_cells.rows[members].sum() / layout.block_queries)
-        blocks = max(math.ceil(cells.rows[needed].sum() / layout.block_candidates), 1)
+        needed = np.flatnonzero(needed_rows[members].any(axis=0)).tolist()
+        asked, sent = query_cells.rows[members].sum(), cells.rows[needed].sum()
+        query_blocks = math.ceil(asked / most)
+        # Candidates are cut finer than memory demands only as far as that keeps all tasks busy.
+        share = _BLOCKS_PER_TASK * shuffle_width(spark) * asked / query_cells.rows.sum()
+        for_tasks = min(share / query_blocks, sent / layout.block_candidates)
+        blocks = math.ceil(max(sent / most, for_tasks, 1))
         packs += [(cell, pack, query_blocks, blocks, 0.0) for cell in members]
         routes += [(cell, pack, query_blocks, blocks, nearest[cell]) for cell in needed]
 
@@ -215,14 +229,23 @@ def _search_radius(candidates: DataFrame, between: np.ndarray, k: int) -> np.nda
     return np.partition(between[:, cell] + distance, k, axis=1)[:, k]
 
 
-def _pack_cells(rows: np.ndarray, between: np.ndarray, capacity: int) -> list[list[int]]:
-    """Group the occupied cells: the fullest one left takes in its neighbours while they fit."""
-    left = sorted(np.flatnonzero(rows).tolist(), key=lambda cell: -rows[cell])
+def _pack_cells(
+    queries: np.ndarray, needed_rows: np.ndarray, between: np.ndarray, least: int, most: int
+) -> list[list[int]]:
+    """Group the cells that hold queries: the fullest one left takes in its neighbours.
+
+    A pack of several cells holds up to ``least`` queries whatever candidates they need, and up to
+    ``most`` if they need much the same. ``needed_rows`` counts those by query and candidate cell.
+    """
+    left = sorted(np.flatnonzero(queries).tolist(), key=lambda cell: -queries[cell])
     packs = []
     while left:
         nearest = sorted(left, key=between[left[0]].__getitem__)
-        fitting = np.searchsorted(np.cumsum(rows[nearest]), capacity, "right")
-        packs.append(nearest[: max(fitting, 1)])
+        asked, needed = np.cumsum(queries[nearest]), needed_rows[nearest].astype(float)
+        scores_together = asked * np.maximum.accumulate(needed).sum(axis=1)
+        scores_apart = np.cumsum(queries[nearest] * needed.sum(axis=1))
+        pays = (asked <= least) | (scores_together <= _PACKING_OVERHEAD * scores_apart)
+        packs.append(nearest[: np.flatnonzero(pays & (asked <= most)).max(initial=0) + 1])
         left = [cell for cell in left if cell not in packs[-1]]
     return packs
 

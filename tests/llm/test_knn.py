@@ -1,6 +1,7 @@
 """Top-k search against scoring every pair."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -40,12 +41,27 @@ def test_bounds_spare_most_candidates_and_lose_no_match(spark, clustered):
     assert sent.count() < 0.4 * len(clustered) * query_blocks
 
 
-def test_ties_lengths_and_a_vector_that_a_third_of_the_rows_share(spark):
+def test_blocks_grow_to_their_bytes_where_bounds_spare_nothing(spark):
+    rows = list(enumerate(np.random.default_rng(3).integers(-99, 100, (3000, 31)).tolist()))
+    sides = [table(spark, side, "id bigint, vector array<bigint>") for side in (rows[::10], rows)]
+    room = 400
+    asked, sent = route_blocks(*sides, 5, replace(SMALL_BLOCKS, block_bytes=room * 32 * 8))
+    block = ["pack", "query_block", "candidate_block"]
+    queries, candidates = (
+        [row["count"] for row in side.groupBy(block).count().collect()] for side in (asked, sent)
+    )
+    assert sum(candidates) == len(rows)
+    assert 8 <= len(candidates) < len(rows) / SMALL_BLOCKS.block_candidates
+    assert max(queries + candidates) <= room
+
+
+@pytest.mark.parametrize("block_bytes", [256, JoinLayout.block_bytes])
+def test_ties_lengths_and_a_vector_that_a_third_of_the_rows_share(spark, block_bytes):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-3, 4, size=(400, 3)) * rng.choice([1, 1, 5], size=(400, 1))
     rows = list(enumerate([[0, 0, 0], *vectors.tolist(), *[[15, 0, 15]] * 200]))
     sides = [table(spark, side, VECTORS) for side in (rows[::9], rows)]
-    found = top_inner_products(*sides, 7, layout=SMALL_BLOCKS)
+    found = top_inner_products(*sides, 7, layout=replace(SMALL_BLOCKS, block_bytes=block_bytes))
     assert_same_rows(found, best_of_all_pairs(rows[::9], rows, 7))
 
 
