@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quartercast.operators.joins import ROWS_PER_SALT, salted_join
 from quartercast.sources.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -88,6 +89,18 @@ def one_per_key(docs: DataFrame, key: Column, text_column: str) -> DataFrame:
     return keyed.groupBy("row").agg(F.min_by("doc", "order").alias("doc"))
 
 
+def one_per_use(docs: DataFrame, key: Column, uses: DataFrame, text_column: str) -> DataFrame:
+    """The stored table ``uses``, with the ``doc`` struct of each key ``row``.
+
+    Salting shuffles the texts a second time, so it is done only if some key is used very often.
+    """
+    documents = one_per_key(docs, key, text_column)
+    most_uses = uses.groupBy(F.xxhash64("row")).count().agg(F.max("count")).first()[0] or 0
+    if most_uses > ROWS_PER_SALT:
+        return salted_join(uses, documents, ["row"], "inner")
+    return documents.join(uses, "row")
+
+
 def keep_once(docs: DataFrame, key: Column, kept: DataFrame, text_column: str) -> DataFrame:
     """The documents whose key is a ``row`` of ``kept``, each once however often it is repeated."""
     return one_per_key(docs, key, text_column).join(kept, "row", "left_semi").select("doc.*")

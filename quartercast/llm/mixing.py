@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quartercast.functions.literals import literal_table
 from quartercast.llm.batches import Batches, expand, map_values, raw_bytes
-from quartercast.llm.frames import column, metadata, one_per_key, row_key, stage
+from quartercast.llm.frames import column, metadata, one_per_use, row_key, stage
 from quartercast.llm.hashing import mix
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -173,14 +173,10 @@ class Mix:
         order = F.xxhash64(F.lit(self._settings.seed), "stream", "midpoint")
         shuffled = Window.partitionBy("shard").orderBy(order, "stream", "midpoint")
         others = self._docs.drop(shard_column, position_column).columns
-        return (
-            one_per_key(self._docs, self._key, self._text_column)
-            .join(self._draws, "row")
-            .select(
-                *[F.col("doc")[name].alias(name) for name in others],
-                F.col("shard").alias(shard_column),
-                (F.row_number().over(shuffled) - 1).alias(position_column),
-            )
+        return one_per_use(self._docs, self._key, self._draws, self._text_column).select(
+            *[F.col("doc")[name].alias(name) for name in others],
+            F.col("shard").alias(shard_column),
+            (F.row_number().over(shuffled) - 1).alias(position_column),
         )
 
     def _plan_sources(self, measured: DataFrame, weights: Weights) -> list[tuple]:
