@@ -2,17 +2,17 @@
 
 Lines are normalised and equal ones merged. Each distinct line gets a SimHash fingerprint of several
 32-bit blocks; by the pigeonhole principle, two that differ in fewer bits than there are blocks
-agree on a whole block. Lines are joined on their blocks, their edit similarity is verified, and of
-each connected group only the first occurrence stays.
+agree on a whole block. That finds lines about one word apart. Those with more edits, down to the
+threshold, meet on their seeds: shared stretches, whose length and number follow from the threshold.
 
-Blocks this wide keep chance meetings rare among billions of lines, and 64 further fingerprint bits
-turn those away before any text is fetched. In a short line a single word would sway some bit of
-every block, so each block leaves out part of the vocabulary, and one of them escapes the change.
+Lines that share a block or a seed are linked if their edit similarity reaches the threshold, and of
+each connected group only the first occurrence stays.
 """
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,29 +20,32 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quartercast.llm.batches import Batches, bounds_of, expand, in_pieces, run_heads
-from quartercast.llm.components import smallest_connected
+from quartercast.llm.batches import Batches, bounds_of, expand, in_pieces
 from quartercast.llm.frames import attach, column, fresh_name, row_key, stage, text_of
 from quartercast.llm.hashing import digests
 from quartercast.llm.linking import Linkage, Similarity, link_bucket_members
-from quartercast.llm.simhash import are_similar, fingerprints, simplify, split_words
+from quartercast.llm.seeds import seeds_of
+from quartercast.llm.simhash import PackedLines, are_similar, fingerprints, simplify, split_words
 
 _PIECE_BYTES = 512 << 10
-_LINE_SCHEMA = "line int, digest binary, size int, blocks array<int>, screen bigint"
+# Packing a tile's open lines anew pays once enough of the packed ones have been placed.
+_REPACK_SHARE = 0.8
+# Few partners and very long lines are measured directly, which is quickest if they are similar.
+_FEW_PARTNERS = 1
+_LONGEST_PACKED = 1 << 14
+_LINE_SCHEMA = "line int, digest binary, size int, blocks array<int>, seeds array<bigint>"
 
 
 @dataclass(frozen=True)
 class LineDedupSettings:
     """When two normalised lines are linked.
 
-    They must agree on one of ``blocks`` blocks, differ in at most ``max_screen_flips`` of the 64
-    screening bits, and have an edit similarity of at least ``threshold``. More blocks find more of
-    the less similar pairs. ``tile_members`` sizes the tasks and does not affect the result.
+    They must share a seed or one of ``blocks`` blocks, and have an edit similarity of at least
+    ``threshold``. ``tile_members`` sizes the tasks and does not affect the result.
     """
 
     threshold: float = 0.8
     blocks: int = 8
-    max_screen_flips: int = 16
     tile_members: int = 1024
 
     def __post_init__(self) -> None:
@@ -97,17 +100,17 @@ def drop_repeated_lines(
 def _staying_lines(texts: DataFrame, settings: LineDedupSettings) -> DataFrame:
     """Each ``row`` with the sorted numbers of its lines that stay, unless all are exact repeats."""
     schema = f"row {texts.schema['row'].dataType.simpleString()}, {_LINE_SCHEMA}"
-    occurrences = texts.mapInArrow(partial(_describe_lines, settings.blocks), schema)
+    occurrences = texts.mapInArrow(partial(_describe_lines, settings), schema)
     place = F.struct("row", "line")
     # A line without words has no digest, and is kept apart from all others by its place.
     lines = stage(
         occurrences.groupBy("digest", F.when(F.col("digest").isNull(), place).alias("wordless"))
-        .agg(F.min(F.struct(place.alias("first"), "size", "blocks", "screen")).alias("line"))
+        .agg(F.min(F.struct(place.alias("first"), "size", "blocks", "seeds")).alias("line"))
         .select(F.monotonically_increasing_id().alias("node"), "line.*")
     )
 
     def fetch(nodes: DataFrame) -> DataFrame:
-        requests = F.collect_list(F.struct("node", "first.line", "blocks", "screen"))
+        requests = F.collect_list(F.struct("node", "first.line"))
         wanted = lines.join(nodes, "node").groupBy("first.row").agg(requests.alias("wanted"))
         found = _with_lines(
             F.col("text"),
@@ -115,15 +118,10 @@ def _staying_lines(texts: DataFrame, settings: LineDedupSettings) -> DataFrame:
         )
         return texts.dropDuplicates(["row"]).join(wanted, "row").select("row", F.inline(found))
 
-    members = lines.select(F.posexplode("blocks"), "node", "size", "screen").select(
-        F.xxhash64("pos", "col").alias("bucket"), "node", "size", "screen"
-    )
-    similarity = Similarity(
-        fetch,
-        verify=partial(_group_similar, settings),
-        screen=partial(_group_by_screen, settings.max_screen_flips),
-        tile_members=settings.tile_members,
-    )
+    blocks = F.transform("blocks", lambda value, number: F.xxhash64(number, value))
+    members = lines.select(F.explode(F.concat(blocks, "seeds")).alias("bucket"), "node", "size")
+    verify = partial(_group_similar, settings.threshold)
+    similarity = Similarity(fetch, verify, settings.tile_members)
     echoes = _echoes(link_bucket_members(members, similarity)).toDF("row", "echo")
     return (
         lines.select("first.*")
@@ -152,22 +150,23 @@ def _with_lines(text: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(F.split(text, "\n")), use)[0]
 
 
-def _describe_lines(blocks: int, batches: Iterable[pa.RecordBatch]) -> Batches:
+def _describe_lines(settings: LineDedupSettings, batches: Iterable[pa.RecordBatch]) -> Batches:
+    blocks = settings.blocks
     for batch in in_pieces(batches, "text", _PIECE_BYTES):
         split = pc.split_pattern(simplify(batch["text"]), "\n")
         text, line = expand(pc.list_value_length(split).to_numpy())
         trimmed = pc.ascii_trim_whitespace(split.flatten())
         has_words = pc.not_equal(trimmed, "").to_numpy(zero_copy_only=False)
         words = split_words(trimmed.filter(has_words))
-        normalised = pc.binary_join(words, " ").cast(pa.binary())
+        normalised = pc.binary_join(words, " ")
         bits = fingerprints(words, 1 + (blocks + 1) // 2)
         block_values = bits.view(np.int32)[:, 2 : 2 + blocks]
         offsets = bounds_of(np.full(len(words), blocks)).astype(np.int32)
         described = {
-            "digest": digests(normalised.to_pylist()),
+            "digest": digests(normalised.cast(pa.binary()).to_pylist()),
             "size": pc.binary_length(normalised),
             "blocks": pa.ListArray.from_arrays(offsets, block_values.ravel()),
-            "screen": pa.array(bits[:, 0].view(np.int64)),
+            "seeds": seeds_of(normalised, settings.threshold),
         }
         position = pa.array(np.cumsum(has_words) - 1, mask=~has_words)
         yield pa.record_batch(
@@ -179,56 +178,40 @@ def _describe_lines(blocks: int, batches: Iterable[pa.RecordBatch]) -> Batches:
         )
 
 
-def _unsettled_tiles(joins_head: np.ndarray, bounds: np.ndarray) -> Iterable[tuple[int, int]]:
-    """The bounds of the tiles that may hold more links than those to their first row."""
-    is_open = (np.diff(bounds) > 2) & ~np.logical_and.reduceat(joins_head, bounds[:-1])
-    return zip(bounds[:-1][is_open], bounds[1:][is_open], strict=True)
-
-
-def _group_by_screen(max_flips: int, rows: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
-    screens, heads = rows["screen"].to_numpy().view(np.uint64), run_heads(bounds)
-    joins_head = np.bitwise_count(screens ^ screens[heads]) <= max_flips
-    group = np.where(joins_head, heads, np.arange(len(rows)))
-    for first, stop in _unsettled_tiles(joins_head, bounds):
-        close = np.bitwise_count(screens[first:stop, None] ^ screens[first:stop]) <= max_flips
-        group[first:stop] = first + smallest_connected(stop - first, *np.nonzero(close))
-    return group
+def _group_similar(threshold: float, rows: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
+    normalised = pc.binary_join(split_words(simplify(rows["text"])), " ")
+    lines, lengths = normalised.to_numpy(False), pc.utf8_length(normalised).to_numpy()
+    group = np.arange(len(rows))
+    for first, stop in pairwise(bounds):
+        tile = first + np.argsort(lengths[first:stop])
+        group[tile] = tile[_group_tile(lines[tile], lengths[tile], threshold)]
+    firsts = np.full(len(rows), len(rows))
+    np.minimum.at(firsts, group, np.arange(len(rows)))
+    return firsts[group]
 
 
-def _group_similar(
-    settings: LineDedupSettings, rows: pa.RecordBatch, bounds: np.ndarray
-) -> np.ndarray:
-    """Compare all lines with their tile's first at once, then search on where that leaves some out.
+def _group_tile(lines: np.ndarray, lengths: np.ndarray, threshold: float) -> np.ndarray:
+    """For lines sorted by length, the first one that a chain of similar lines connects each to.
 
     A line that has found its group is never measured against that group again.
     """
-    lines = pc.binary_join(split_words(simplify(rows["text"])), " ").to_pylist()
-    lengths = np.array([len(line) for line in lines])
-    blocks = rows["blocks"].flatten().to_numpy().reshape(len(rows), -1)
-    screens = rows["screen"].to_numpy().view(np.uint64)
-
-    def linked(ones: np.ndarray | int, others: np.ndarray) -> list[int]:
-        shares_block = (blocks[others] == blocks[ones]).any(axis=1)
-        is_close = np.bitwise_count(screens[others] ^ screens[ones]) <= settings.max_screen_flips
-        both_lengths = lengths[others], lengths[ones]
-        at_best = np.minimum(*both_lengths) / np.maximum(*both_lengths)
-        possible = shares_block & is_close & (at_best >= settings.threshold)
-        pairs = zip(np.broadcast_to(ones, others.shape)[possible], others[possible], strict=True)
-        return [b for a, b in pairs if are_similar(lines[a], lines[b], settings.threshold)]
-
-    group, heads = np.arange(len(rows)), run_heads(bounds)
-    tails = np.flatnonzero(group != heads)
-    found = linked(heads[tails], tails)
-    group[found] = heads[found]
-    for root, stop in _unsettled_tiles(group == heads, bounds):
-        rest = np.arange(root + 1, stop)
-        frontier, unplaced = rest[group[rest] == root].tolist(), rest[group[rest] != root]
-        while len(unplaced):
-            if not frontier:
-                root, unplaced = unplaced[0], unplaced[1:]
-                frontier = [root]
-            found = linked(frontier.pop(), unplaced)
-            group[found] = root
-            unplaced = unplaced[group[unplaced] != root]
-            frontier += found
+    reach = np.searchsorted(lengths, np.outer(lengths, [threshold, 1 / threshold]) + [-1e-6, 1e-6])
+    group, is_open = np.arange(len(lines)), np.ones(len(lines), bool)
+    packed = inside = None
+    for root in range(len(lines) - 1):
+        frontier = [root] if is_open[root] else []
+        is_open[root] = False
+        while frontier:
+            one = frontier.pop()
+            others = reach[one, 0] + np.flatnonzero(is_open[slice(*reach[one])])
+            if len(others) > _FEW_PARTNERS and lengths[one] <= _LONGEST_PACKED:
+                if packed is None or np.count_nonzero(is_open) < _REPACK_SHARE * len(inside):
+                    packed, inside = PackedLines(lines[is_open]), np.flatnonzero(is_open)
+                at = np.searchsorted(inside, others)
+                common = packed.common_lengths(lines[one], at[0], at[-1] + 1)[at - at[0]]
+                others = others[common / np.maximum(lengths[others], lengths[one]) >= threshold]
+            found = [other for other in others if are_similar(lines[one], lines[other], threshold)]
+            if found:
+                group[found], is_open[found] = root, False
+                frontier += found
     return group

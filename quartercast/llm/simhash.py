@@ -1,6 +1,6 @@
 """Normalised lines, their SimHash fingerprints and their edit distance, for one batch of texts."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count
 
 import numpy as np
@@ -100,6 +100,42 @@ def _electorates(
             yield is_voting | np.repeat(too_few, everyone), np.where(too_few, everyone, voters)
 
 
+def code_points(text: str) -> np.ndarray:
+    """The characters of a text as integers."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+class PackedLines:
+    """Lines side by side in the bits of one integer, so that all are compared in one pass."""
+
+    def __init__(self, lines: Sequence[str]) -> None:
+        self._characters = code_points("\n".join(lines) + "\n")
+        self._bounds = bounds_of(np.array([len(line) + 1 for line in lines]))
+        self._inside = _as_integer(self._characters != ord("\n"))
+        self._places: dict[str, int] = {}
+
+    def common_lengths(self, line: str, first: int, stop: int) -> np.ndarray:
+        """How long a subsequence ``line`` shares with each line of a range (Hyyrö, 2004).
+
+        Every other character of the longer line needs an edit, which bounds their similarity.
+        """
+        start, size = int(self._bounds[first]), int(self._bounds[stop] - self._bounds[first])
+        unmatched = inside = self._inside >> start & (1 << size) - 1
+        for character in set(line) - self._places.keys():
+            self._places[character] = _as_integer(self._characters == ord(character))
+        places = {character: self._places[character] >> start for character in set(line)}
+        for character in line:
+            matches = unmatched & places[character]
+            unmatched = ((unmatched + matches) | (unmatched ^ matches)) & inside
+        matched = np.frombuffer((unmatched ^ inside).to_bytes((size + 7) // 8, "little"), np.uint8)
+        bits = np.unpackbits(matched, bitorder="little")
+        return np.add.reduceat(bits, self._bounds[first:stop] - start, dtype=np.int32)
+
+
+def _as_integer(bits: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+
 def are_similar(first: str, second: str, threshold: float) -> bool:
     """Whether one minus the edit distance, as a share of the longer string, reaches ``threshold``.
 

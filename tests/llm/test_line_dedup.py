@@ -13,7 +13,14 @@ from hypothesis import strategies as st
 from quartercast.llm.hashing import hash_words, mix
 from quartercast.llm.line_dedup import LineDedupSettings, drop_repeated_lines
 from quartercast.llm.queries import deduplicated_lines
-from quartercast.llm.simhash import are_similar, edit_distance, fingerprints, split_words
+from quartercast.llm.seeds import seeds_of
+from quartercast.llm.simhash import (
+    PackedLines,
+    are_similar,
+    edit_distance,
+    fingerprints,
+    split_words,
+)
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import (
     assert_extra_columns_kept,
@@ -35,6 +42,13 @@ def are_candidates(first: np.ndarray, second: np.ndarray) -> bool:
     return share_block and int(first[0] ^ second[0]).bit_count() <= 16
 
 
+def staying_among_all_pairs(lines: list[str], threshold: float) -> set[int]:
+    places = range(len(lines))
+    pairs = combinations(places, 2)
+    links = [(a, b) for a, b in pairs if are_similar(lines[a], lines[b], threshold)]
+    return {min(group) for group in groups_of(places, links).values()}
+
+
 @given(st.text("abé", max_size=90), st.text("abé", max_size=90))
 @settings(deadline=None, database=None)
 def test_edit_distance_matches_the_full_table(first, second):
@@ -141,13 +155,7 @@ def test_groups_match_all_pairs_even_in_crowded_buckets(spark, tile_members):
     word_lists += [rng.sample(template, len(template)) for _ in range(14)]
     word_lists += [random_words(rng, 12) for _ in range(20)]
     lines = [" ".join(words) for words in rng.sample(word_lists, len(word_lists))]
-    prints = fingerprints_of(lines)
-    links = [
-        (a, b)
-        for a, b in combinations(range(len(lines)), 2)
-        if are_candidates(prints[a], prints[b]) and are_similar(lines[a], lines[b], 0.8)
-    ]
-    staying = {min(group) for group in groups_of(range(len(lines)), links).values()}
+    staying = staying_among_all_pairs(lines, 0.8)
     assert 36 <= len(staying) < 50
 
     rows = [(start, "\n".join(lines[start : start + 4])) for start in range(0, len(lines), 4)]
@@ -159,6 +167,50 @@ def test_groups_match_all_pairs_even_in_crowded_buckets(spark, tile_members):
     assert_extra_columns_kept(result)
 
 
+@pytest.mark.parametrize("threshold", [0.7, 0.8])
+def test_lines_many_edits_apart_are_grouped_as_by_all_pairs(spark, threshold):
+    # The lines, and the changed words and letters in their copies, are made up for this test.
+    rng, lines = random.Random(6), []
+    for length in (6, 10, 15, 30, 60, 100):
+        for share in (0.1, 0.15, 0.2, 0.25, 0.35):
+            words = random_words(rng, length)
+            lines += [" ".join(words), " ".join(reworded(rng, words, round(share * length)))]
+    for length in range(4, 25):
+        line = "".join(random_words(rng, 8))[:length]
+        lines += [line, "".join("é" if at % 5 == 2 else letter for at, letter in enumerate(line))]
+    staying = staying_among_all_pairs(lines, threshold)
+    assert len(lines) / 2 < len(staying) < len(lines) - 25
+
+    docs = table(spark, list(enumerate(lines)))
+    cleaned = drop_repeated_lines(docs, LineDedupSettings(threshold))
+    assert {row.doc_id for row in cleaned.collect() if row.text} == staying
+
+
+@given(st.text("abcdé ", min_size=1, max_size=20), st.data())
+@settings(deadline=None, database=None, max_examples=300)
+def test_similar_short_lines_always_share_a_seed(line, data):
+    changed = line
+    for _ in range(len(line) // 4):
+        at, dropped = data.draw(st.tuples(st.integers(0, len(changed)), st.integers(0, 1)))
+        changed = changed[:at] + data.draw(st.text("xy", max_size=1)) + changed[at + dropped :]
+        ours, theirs = seeds_of(pa.array([line, changed]), 0.8).to_pylist()
+        assert set(ours) & set(theirs) or not are_similar(line, changed, 0.8)
+
+
+@given(st.text("abé", max_size=40), st.lists(st.text("abé", max_size=40), min_size=3))
+@settings(deadline=None, database=None)
+def test_packed_lines_match_the_full_table_of_common_subsequences(line, others):
+    expected = []
+    for other in others[1:-1]:
+        row = [0] * (len(other) + 1)
+        for letter in line:
+            above, row = row, [0]
+            for place, theirs in enumerate(other):
+                row.append(max(row[-1], above[place + 1], above[place] + (letter == theirs)))
+        expected.append(row[-1])
+    assert PackedLines(others).common_lengths(line, 1, len(others) - 1).tolist() == expected
+
+
 def test_a_similar_line_yields_to_a_null_id_and_goes_from_every_repeat_of_a_row(spark):
     rng = random.Random(5)
     words, own = random_words(rng, 40), " ".join(random_words(rng, 40))
