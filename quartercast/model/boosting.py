@@ -2,13 +2,12 @@
 
 Every tree level is one pass in which each task tallies its blocks and returns a few histograms.
 The blocks are cached, and written to the shared scratch space after every few trees, so a lost
-executor costs one read. Rows that fill only one block are boosted in the task that holds them,
-which saves the round trips and gives the very same trees.
+executor costs one read. There is at least one block per core, and the trees are the very same
+however the rows are divided.
 """
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -108,25 +107,20 @@ def boost(
     settings: ModelSettings,
 ) -> list[GrowingTree]:
     """Grow the trees for ``rows`` training rows. Their totals are counted in ``unit``."""
-    blocks = math.ceil(rows / settings.block_rows)
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(rows / settings.block_rows), cores)
 
     def pack(some_rows: pa.Table) -> pa.Table:
         return pa.Table.from_pylist([_block_of(some_rows, bounds, unit, settings).to_row()])
 
-    def boost_in_place(all_rows: pa.Table) -> pa.Table:
-        block = _block_of(all_rows, bounds, unit, settings)
-        trees = _grow_trees(block, Branch(rows, block.residuals.sum()), settings)
-        return pa.table({"trees": [json.dumps([list(tree.items()) for tree in trees])]})
-
     # A company has at most one row per day, so none can swell a block by much.
-    by_block = train.select(
-        F.pmod(F.xxhash64(COMPANY), F.lit(blocks)).alias("block"),
+    numbered = train.select(
+        F.pmod(F.xxhash64(COMPANY), F.lit(blocks)).cast("int").alias("block"),
         COMPANY,
         *[as_double(name).alias(name) for name in (LABEL, *settings.features)],
-    ).groupBy("block")
-    if blocks == 1:
-        ((grown,),) = by_block.applyInArrow(boost_in_place, "trees string").collect()
-        return [{slot: Branch(*branch) for slot, branch in tree} for tree in json.loads(grown)]
+    )
+    # Left to itself, adaptive execution would merge small blocks into one task.
+    by_block = numbered.repartitionById(blocks, "block").groupBy("block")
     with scratch_scope():
         spread = _SpreadBlocks(by_block.applyInArrow(pack, BLOCK_SCHEMA), blocks)
         try:
@@ -165,9 +159,7 @@ class _SpreadBlocks:
         self._blocks.unpersist()
 
 
-def _grow_trees(
-    rows: Block | _SpreadBlocks, root: Branch, settings: ModelSettings
-) -> list[GrowingTree]:
+def _grow_trees(rows: _SpreadBlocks, root: Branch, settings: ModelSettings) -> list[GrowingTree]:
     trees = [_grow_tree(rows, root, settings)]
     while len(trees) < settings.trees:
         rate = math.prod(settings.tree_factors(len(trees) - 1))
@@ -180,7 +172,7 @@ def _grow_trees(
     return trees
 
 
-def _grow_tree(rows: Block | _SpreadBlocks, root: Branch, settings: ModelSettings) -> GrowingTree:
+def _grow_tree(rows: _SpreadBlocks, root: Branch, settings: ModelSettings) -> GrowingTree:
     tree = {1: root}
     for depth in range(settings.max_depth):
         level = [slot for slot, branch in tree.items() if slot >> depth and branch.count > 1]

@@ -4,6 +4,7 @@ import datetime as dt
 from dataclasses import replace
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -96,6 +97,7 @@ def test_the_trees_are_identical_however_the_rows_are_divided(spark, configure,
     label = F.expr("sqrt(sales) * (int(company_symbol) % 7 - 3) + lag_eps / 300 + noise")
     train = materialize(made_up_rows(spark, 25_000, 40, 5000).withColumn(LABEL, label))
     settings = ModelSettings(TWO_FEATURES, trees=7, max_depth=2)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
     in_one_block = EpsModel.fit(train, settings)
     assert 0 < in_one_block.importances["company"] < 1
 
@@ -107,6 +109,21 @@ def test_the_trees_are_identical_however_the_rows_are_divided(spark, configure,
         assert spread.trees == in_one_block.trees
 
 
+def test_a_small_fit_is_spread_over_the_cores(spark, monkeypatch):
+    tasks = []
+
+    class Watched(boosting._SpreadBlocks):
+        def tally(self, *args):
+            tasks.append(self._blocks.select(F.spark_partition_id()).distinct().count())
+            return super().tally(*args)
+
+    monkeypatch.setattr(boosting, "_SpreadBlocks", Watched)
+    train = made_up_rows(spark, 4000, 400, 50).withColumn(LABEL, F.col("sales"))
+    EpsModel.fit(train, ModelSettings(TWO_FEATURES, trees=6, max_depth=1))
+    assert len(tasks) == 6
+    assert min(tasks) > spark.sparkContext.defaultParallelism / 2
+
+
 @pytest.mark.parametrize("scale", [1e-200, 1e200])
 def test_labels_of_any_size_are_fitted(spark, scale):
     rows = made_up_rows(spark, 100, 3, 2).withColumn(LABEL, (F.col("sales") + 1) * scale)
