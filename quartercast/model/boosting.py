@@ -2,12 +2,13 @@
 
 Every tree level is one pass in which each task tallies its blocks and returns a few histograms.
 The blocks are cached, and written to the shared scratch space after every few trees, so a lost
-executor costs one read. There is at least one block per core, and the trees are the very same
-however the rows are divided.
+executor costs one read. A pass has one task per core, each with equally many blocks, and the trees
+are the very same however the rows are divided.
 """
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -30,14 +31,17 @@ from quartercast.model.splits import (
     Tally,
     best_split,
     merge_tallies,
+    with_all_histograms,
 )
 from quartercast.operators.ordering import SlicedWindow, group_sum, running_sum
-from quartercast.sources.scratch import materialize, scratch_scope
+from quartercast.sources.files import TemporaryFolder
+from quartercast.sources.scratch import checkpoint_root, materialize
 
 # Residuals sum to under 2 ** 51 units in size, safely within the integers that a double holds.
 _EXACT_BITS = 51
 _TREES_PER_REWRITE = 5
 _COLLECTED_TASKS = 32
+_SWEPT_OBJECTS = 20_000
 
 
 @dataclass(frozen=True)
@@ -108,10 +112,10 @@ def boost(
 ) -> list[GrowingTree]:
     """Grow the trees for ``rows`` training rows. Their totals are counted in ``unit``."""
     cores = train.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(rows / settings.block_rows), cores)
+    blocks = cores * math.ceil(rows / settings.block_rows / cores)
 
     def pack(some_rows: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist([_block_of(some_rows, bounds, unit, settings).to_row()])
+        return pa.Table.from_batches([_block_of(some_rows, bounds, unit, settings).to_batch()])
 
     # A company has at most one row per day, so none can swell a block by much.
     numbered = train.select(
@@ -121,20 +125,19 @@ def boost(
     )
     # Left to itself, adaptive execution would merge small blocks into one task.
     by_block = numbered.repartitionById(blocks, "block").groupBy("block")
-    with scratch_scope():
-        spread = _SpreadBlocks(by_block.applyInArrow(pack, BLOCK_SCHEMA), blocks)
-        try:
-            return _grow_trees(spread, Branch(rows, spread.total()), settings)
-        finally:
-            spread.release()
+    spread = _SpreadBlocks(by_block.applyInArrow(pack, BLOCK_SCHEMA), cores)
+    try:
+        return _grow_trees(spread, Branch(rows, spread.total()), settings)
+    finally:
+        spread.release()
 
 
 class _SpreadBlocks:
     """Blocks on many executors, which answer like a single ``Block``."""
 
-    def __init__(self, blocks: DataFrame, count: int) -> None:
-        self._blocks = materialize(blocks).persist()
-        self._count = count
+    def __init__(self, blocks: DataFrame, tasks: int) -> None:
+        self._tasks = tasks
+        self._folder, self._blocks = self._store(blocks)
         self._unwritten: list[tuple[GrowingTree, Mapping[int, float]]] = []
 
     def total(self) -> float:
@@ -143,7 +146,7 @@ class _SpreadBlocks:
     def tally(self, tree: GrowingTree, slots: Sequence[int], bins: int) -> list[Tally]:
         tally = partial(_tally_blocks, self._unwritten, tree, slots, bins)
         tallies = self._blocks.mapInArrow(tally, TALLY_SCHEMA)
-        if self._count > _COLLECTED_TASKS:
+        if self._tasks > _COLLECTED_TASKS:
             tallies = tallies.repartition(_COLLECTED_TASKS).mapInArrow(_merge_batches, TALLY_SCHEMA)
         return merge_tallies(Tally(*row) for row in tallies.collect())
 
@@ -151,12 +154,21 @@ class _SpreadBlocks:
         self._unwritten.append((tree, outputs))
         if len(self._unwritten) == _TREES_PER_REWRITE:
             rewrite = partial(_rewrite_blocks, self._unwritten)
-            rewritten = materialize(self._blocks.mapInArrow(rewrite, BLOCK_SCHEMA))
+            folder, rewritten = self._store(self._blocks.mapInArrow(rewrite, BLOCK_SCHEMA))
             self.release()
-            self._blocks, self._unwritten = rewritten.persist(), []
+            self._folder, self._blocks, self._unwritten = folder, rewritten, []
 
     def release(self) -> None:
         self._blocks.unpersist()
+        self._folder.remove()
+
+    def _store(self, blocks: DataFrame) -> tuple[TemporaryFolder, DataFrame]:
+        """Write a file per block, so that Spark deals the blocks out evenly, and cache them."""
+        spark = blocks.sparkSession
+        folder = TemporaryFolder(spark, checkpoint_root(spark), "blocks")
+        blocks.write.option("maxRecordsPerFile", 1).parquet(f"{folder}/rows")
+        stored = spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/rows")
+        return folder, stored.coalesce(self._tasks).persist()
 
 
 def _grow_trees(rows: _SpreadBlocks, root: Branch, settings: ModelSettings) -> list[GrowingTree]:
@@ -173,11 +185,14 @@ def _grow_trees(rows: _SpreadBlocks, root: Branch, settings: ModelSettings) -> l
 
 
 def _grow_tree(rows: _SpreadBlocks, root: Branch, settings: ModelSettings) -> GrowingTree:
-    tree = {1: root}
+    tree: GrowingTree = {1: root}
+    tallies: dict[int, Tally] = {}
     for depth in range(settings.max_depth):
-        level = [slot for slot, branch in tree.items() if slot >> depth and branch.count > 1]
-        for tally in rows.tally(tree, level, settings.bins) if level else []:
-            slot = tally.slot
+        level = [slot for slot in tree if slot >> depth]
+        if all(tree[slot].count == 1 for slot in level):
+            break
+        tallies = with_all_histograms(rows.tally(tree, level, settings.bins), tallies)
+        for slot, tally in tallies.items():
             if split := best_split(tree[slot], tally, settings.bins):
                 tree[slot], tree[2 * slot], tree[2 * slot + 1] = split
     return tree
@@ -187,11 +202,13 @@ def _block_of(
     rows: pa.Table, bounds: Sequence[Sequence[float]], unit: float, settings: ModelSettings
 ) -> Block:
     symbols = pc.unique(rows[COMPANY]).sort()
+    company = pc.index_in(rows[COMPANY], symbols).to_numpy()
+    rows = rows.take(np.argsort(company, kind="stable"))
     bins = list(map(np.searchsorted, bounds, (rows[name].to_numpy() for name in settings.features)))
     return Block(
-        symbols.to_pylist(),
-        pc.index_in(rows[COMPANY], symbols).to_numpy(),
-        np.column_stack(bins).astype(np.uint8),
+        symbols,
+        np.bincount(company).astype(np.int32),
+        np.array(bins, np.uint8),
         np.rint(rows[LABEL].to_numpy() / unit),
     )
 
@@ -202,7 +219,7 @@ def _current_blocks(
     """One block at a time, less the outputs of the trees grown since it was written."""
     for batch in batches:
         for row in batch.to_struct_array():
-            block = Block.from_row(row.as_py())
+            block = Block.from_row(row)
             for tree, outputs in unwritten:
                 block.subtract(tree, outputs)
             yield block
@@ -212,7 +229,7 @@ def _rewrite_blocks(
     unwritten: Sequence[tuple], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for block in _current_blocks(unwritten, batches):
-        yield pa.RecordBatch.from_pylist([block.to_row()])
+        yield block.to_batch()
 
 
 def _tally_blocks(
@@ -222,10 +239,21 @@ def _tally_blocks(
     bins: int,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    _freeze_imports()
     blocks = _current_blocks(unwritten, batches)
     return _merged_batch(tally for block in blocks for tally in block.tally(tree, slots, bins))
 
 
+def _freeze_imports() -> None:
+    """Keep a worker's imported modules out of the garbage collection that follows every task.
+
+    Sweeping them takes longer than tallying a block, and a fit runs hundreds of tasks per worker.
+    """
+    if len(gc.get_objects()) > _SWEPT_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def _merge_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _merged_batch(Tally(**row) for batch in batches for row in batch.to_pylist())
 

@@ -142,9 +142,10 @@ def grid_search(
     if not all(counts):
         return literal_table(spark, [], _GRID)
 
-    def fit_longest(depth: int) -> tuple[EpsModel, list[float], list[float]]:
-        model = EpsModel.fit(train, replace(settings, max_depth=depth, trees=max(tree_counts)))
-        return model, _staged_rmse(model, train), _staged_rmse(model, test)
+    def fit_longest(depth: int) -> tuple[dict[int, EpsModel], list[float], list[float]]:
+        models = EpsModel.fit_lengths(train, tree_counts, replace(settings, max_depth=depth))
+        longest = models[max(tree_counts)]
+        return models, _staged_rmse(longest, train), _staged_rmse(longest, test)
 
     fits = dict(zip(depths, run_concurrently(spark, fit_longest, depths)))
     errors = {
@@ -153,9 +154,7 @@ def grid_search(
         for trees in tree_counts
     }
     best_depth, best_trees = best = min(errors, key=lambda choice: (errors[choice][1], choice))
-    model = fits[best_depth][0]
-    if best_trees < model.settings.trees:
-        model = EpsModel.fit(train, replace(model.settings, trees=best_trees))
+    model = fits[best_depth][0][best_trees]
     registry.overwrite(model)
     mean_rmse = test.agg(root_mean_square(F.col(LABEL) - model.train_mean)).first()[0]
     grid = [(*choice, *counts, *pair, mean_rmse, choice == best) for choice, pair in errors.items()]

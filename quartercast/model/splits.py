@@ -11,13 +11,14 @@ not depend on their order, and no way of dividing the rows can change a tree.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-BLOCK_SCHEMA = "symbols array<string>, company binary, bins binary, residuals binary, total double"
+BLOCK_SCHEMA = "symbols array<string>, sizes binary, bins binary, residuals binary, total double"
 TALLY_SCHEMA = """
     slot bigint, histogram binary, gain double, symbol string, count double, total double"""
 
@@ -42,7 +43,10 @@ GrowingTree = dict[int, Branch]
 
 
 class Tally(NamedTuple):
-    """Some rows of one node: counts and totals per feature and bin, and their best company."""
+    """Some rows of one node: counts and totals per feature and bin, and their best company.
+
+    The larger of two siblings has an empty ``histogram``: it is their parent's less the smaller's.
+    """
 
     slot: int
     histogram: bytes
@@ -54,62 +58,104 @@ class Tally(NamedTuple):
 
 @dataclass
 class Block:
-    """Training rows. ``company`` points into the sorted ``symbols``; ``bins`` has a row per row."""
+    """Training rows in the order of their ``symbols``, which have ``sizes`` rows each.
+
+    ``bins`` has a row per feature.
+    """
 
-    symbols: Sequence[str]
-    company: np.ndarray
+    symbols: pa.Array
+    sizes: np.ndarray
     bins: np.ndarray
     residuals: np.ndarray
 
     @classmethod
-    def from_row(cls, row: Mapping) -> Block:
-        """The inverse of ``to_row``."""
-        company = np.frombuffer(row["company"], np.int32)
-        bins = np.frombuffer(row["bins"], np.uint8).reshape(len(company), -1)
-        return cls(row["symbols"], company, bins, np.frombuffer(row["residuals"]).copy())
-
-    def to_row(self) -> dict:
+    def from_row(cls, row: pa.StructScalar) -> Block:
+        """The inverse of ``to_batch``. Nothing is copied."""
+        sizes = np.frombuffer(row["sizes"].as_buffer(), np.int32)
+        residuals = np.frombuffer(row["residuals"].as_buffer())
+        bins = np.frombuffer(row["bins"].as_buffer(), np.uint8).reshape(-1, len(residuals))
+        return cls(row["symbols"].values, sizes, bins, residuals)
+
+    def to_batch(self) -> pa.RecordBatch:
         """The block as one row of ``BLOCK_SCHEMA``."""
-        arrays = {name: getattr(self, name).tobytes() for name in ("company", "bins", "residuals")}
-        return {"symbols": self.symbols, **arrays, "total": self.residuals.sum()}
+        symbols = pa.ListArray.from_arrays([0, len(self.symbols)], self.symbols)
+        arrays = {name: [getattr(self, name).tobytes()] for name in ("sizes", "bins", "residuals")}
+        return pa.record_batch({"symbols": symbols, **arrays, "total": [self.residuals.sum()]})
 
     def tally(self, tree: GrowingTree, slots: Iterable[int], bins: int) -> list[Tally]:
         """A tally for each of the given leaves that any row reaches."""
-        features = self.bins.shape[1]
-        reached, tallies = self._rows_by_leaf(tree), []
+        leaves, reached = self._leaves(tree)
+        companies = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
+        tallies = []
         for slot in slots:
-            if not len(rows := reached[slot]):
+            if not len(rows := np.flatnonzero(reached == leaves.index(slot))):
                 continue
-            residuals, company = self.residuals[rows], self.company[rows]
-            cells = (self.bins[rows] + bins * np.arange(features)).ravel()
-            weights = (None, np.repeat(residuals, features))
-            histogram = np.array([np.bincount(cells, each, features * bins) for each in weights])
-            counts, totals = np.bincount(company).astype(float), np.bincount(company, residuals)
+            residuals, company = self.residuals.take(rows), companies.take(rows)
+            histogram = b"" if _is_larger(tree, slot) else self._histogram(rows, residuals, bins)
+            bounds = np.flatnonzero(np.concatenate([[True], company[1:] != company[:-1], [True]]))
+            counts, totals = np.diff(bounds).astype(float), np.add.reduceat(residuals, bounds[:-1])
             gains = split_gains(tree[slot], counts, totals)
             best = gains.argmax()
-            found = (gains[best], self.symbols[best], counts[best], totals[best])
-            tallies.append(Tally(slot, histogram.tobytes(), *found))
+            symbol = self.symbols[company[bounds[best]]].as_py()
+            tallies.append(Tally(slot, histogram, gains[best], symbol, counts[best], totals[best]))
         return tallies
 
     def subtract(self, tree: GrowingTree, outputs: Mapping[int, float]) -> None:
         """Take each leaf's output off the residuals of its rows."""
-        for slot, rows in self._rows_by_leaf(tree).items():
-            self.residuals[rows] -= outputs[slot]
-
-    def _rows_by_leaf(self, tree: GrowingTree) -> dict[int, np.ndarray]:
-        reached = {1: np.arange(len(self.company))}
+        leaves, reached = self._leaves(tree)
+        taken = np.array([outputs[slot] for slot in leaves], float).take(reached)
+        self.residuals = np.subtract(self.residuals, taken, out=taken)
+
+    def _histogram(self, rows: np.ndarray, residuals: np.ndarray, bins: int) -> bytes:
+        histogram = np.empty((2, len(self.bins), bins))
+        cells = np.empty(len(rows), np.intp)
+        for feature, values in enumerate(self.bins):
+            cells[:] = values.take(rows) if len(rows) < len(values) else values
+            histogram[0, feature] = np.bincount(cells, None, bins)
+            histogram[1, feature] = np.bincount(cells, residuals, bins)
+        return histogram.tobytes()
+
+    def _leaves(self, tree: GrowingTree) -> tuple[list[int], np.ndarray]:
+        """The slots of the tree's leaves, and for each row the place of its leaf among them.
+
+        Arithmetic on whole columns of bytes is far quicker than picking out each node's rows.
+        """
+        kind = np.min_scalar_type(len(tree) // 2).type
+        leaves, reached = [1], np.zeros(len(self.residuals), kind)
         for slot in sorted(slot for slot, branch in tree.items() if branch.gain):
-            rows = reached.pop(slot)
-            goes_right = self._goes_right(tree[slot], rows)
-            reached[2 * slot], reached[2 * slot + 1] = rows[~goes_right], rows[goes_right]
-        return reached
-
-    def _goes_right(self, branch: Branch, rows: np.ndarray) -> np.ndarray:
-        if branch.symbol is None:
-            return self.bins[rows, branch.feature] > branch.cut
-        place = bisect_left(self.symbols, branch.symbol)
-        is_here = place < len(self.symbols) and self.symbols[place] == branch.symbol
-        return self.company[rows] == (place if is_here else -1)
+            branch, left, right = tree[slot], leaves.index(slot), len(leaves)
+            leaves[left] = 2 * slot
+            leaves.append(2 * slot + 1)
+            if branch.symbol is None:
+                goes_right = (reached == left) & (self.bins[branch.feature] > branch.cut)
+                reached += goes_right.view(np.uint8) * kind(right - left)
+            else:
+                own = reached[self._rows_of(branch.symbol)]
+                own[own == left] = right
+        return leaves, reached
+
+    def _rows_of(self, symbol: str) -> slice:
+        place = bisect_left(self.symbols, symbol, key=lambda each: each.as_py())
+        if place == len(self.symbols) or self.symbols[place].as_py() != symbol:
+            return slice(0)
+        start = self.sizes[:place].sum()
+        return slice(start, start + self.sizes[place])
+
+
+def _is_larger(tree: GrowingTree, slot: int) -> bool:
+    """Whether a node has more rows than its sibling. Of two equal ones, the right one has."""
+    return slot > 1 and (tree[slot].count, slot) > (tree[slot ^ 1].count, slot ^ 1)
+
+
+def with_all_histograms(tallies: Iterable[Tally], parents: Mapping[int, Tally]) -> dict[int, Tally]:
+    """The merged tallies of one level by slot, with the histograms of larger siblings filled in."""
+    level = {tally.slot: tally for tally in tallies}
+    for slot, tally in level.items():
+        if not tally.histogram:
+            whole, part = parents[slot // 2].histogram, level[slot ^ 1].histogram
+            rest = np.frombuffer(whole) - np.frombuffer(part)
+            level[slot] = tally._replace(histogram=rest.tobytes())
+    return level
 
 
 def split_gains(node: Branch, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -141,7 +187,7 @@ def best_split(node: Branch, tally: Tally, bins: int) -> tuple[Branch, Branch, B
         tested = node._replace(gain=tally.gain, symbol=tally.symbol)
         left = Branch(node.count - tally.count, node.total - tally.total)
     else:
-        tested = node._replace(gain=gains[place], feature=place[0], cut=place[1])
-        left = Branch(counts[place], totals[place])
+        tested = node._replace(gain=float(gains[place]), feature=place[0], cut=place[1])
+        left = Branch(float(counts[place]), float(totals[place]))
     right = Branch(node.count - left.count, node.total - left.total)
     return (tested, left, right) if tested.gain else None

@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +46,13 @@ class EpsModel(TreeEnsemble):
         The model depends on the rows alone: not on their order, their partitions or the cluster.
         ``train`` is read several times, so it should be stored.
         """
+        return cls.fit_lengths(train, [settings.trees], settings)[settings.trees]
+
+    @classmethod
+    def fit_lengths(
+        cls, train: DataFrame, tree_counts: Sequence[int], settings: ModelSettings = ModelSettings()
+    ) -> dict[int, EpsModel]:
+        """What ``fit`` gives for each number of trees, at the cost of the longest model alone."""
         label = F.col(LABEL)
         summary = train.agg(F.count("*"), F.avg(label), F.max(F.abs(label)), F.sum(label * label))
         rows, mean, largest, sum_of_squares = summary.first()
@@ -53,15 +60,19 @@ class EpsModel(TreeEnsemble):
             raise NoTrainingRowsError("No row has a finite label and finite features")
         bounds = bin_bounds(train, rows, settings)
         unit = residual_unit(rows, largest, sum_of_squares)
-        grown = boost(train, rows, bounds, unit, settings)
-        return cls(
-            tuple(_finish(tree, index, bounds, unit, settings) for index, tree in enumerate(grown)),
-            settings.features,
-            settings=settings,
-            importances=_importances(grown, settings),
-            train_rows=rows,
-            train_mean=mean,
-        )
+        grown = boost(train, rows, bounds, unit, replace(settings, trees=max(tree_counts)))
+        trees = [_finish(tree, index, bounds, unit, settings) for index, tree in enumerate(grown)]
+        return {
+            count: cls(
+                tuple(trees[:count]),
+                settings.features,
+                settings=replace(settings, trees=count),
+                importances=_importances(grown[:count], settings),
+                train_rows=rows,
+                train_mean=mean,
+            )
+            for count in tree_counts
+        }
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> EpsModel:

@@ -11,7 +11,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from quartercast.columns import COMPANY, FEATURES, KEY, LABEL, PREDICTION
-from quartercast.model import boosting, evaluation
+from quartercast.model import boosting, evaluation, training
 from quartercast.model.boosting import ModelSettings
 from quartercast.model.registry import ModelRegistry
 from quartercast.model.training import EpsModel, NoTrainingRowsError
@@ -124,6 +124,26 @@ def test_a_small_fit_is_spread_over_the_cores(spark, monkeypatch):
     assert min(tasks) > spark.sparkContext.defaultParallelism / 2
 
 
+def test_many_blocks_take_no_more_tasks_than_there_are_cores(spark, configure, monkeypatch):
+    passes = []
+
+    class Watched(boosting._SpreadBlocks):
+        def tally(self, *args):
+            tallies = super().tally(*args)
+            tasks = self._blocks.select(F.spark_partition_id()).distinct().count()
+            passes.append((tasks, sum(bool(tally.histogram) for tally in tallies)))
+            return tallies
+
+    monkeypatch.setattr(boosting, "_SpreadBlocks", Watched)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    configure("spark.sql.files.maxPartitionBytes", "1m")
+    train = made_up_rows(spark, 4000, 400, 50).withColumn(LABEL, F.col("sales"))
+    EpsModel.fit(train, ModelSettings(TWO_FEATURES, trees=1, max_depth=3, block_rows=100))
+    tasks, histograms = zip(*passes)
+    assert tasks == (2, 2, 2)
+    assert histograms == (1, 1, 2)
+
+
 @pytest.mark.parametrize("scale", [1e-200, 1e200])
 def test_labels_of_any_size_are_fitted(spark, scale):
     rows = made_up_rows(spark, 100, 3, 2).withColumn(LABEL, (F.col("sales") + 1) * scale)
@@ -179,6 +199,23 @@ def test_tuning_saves_a_shorter_model_when_that_is_best(rows, registry):
     assert len(registry.load().trees) == 1
 
 
+def test_tuning_fits_once_per_depth_even_if_a_shorter_model_wins(spark, registry, monkeypatch):
+    rows = made_up_rows(spark, 500, 5, 2).withColumns(
+        {LABEL: F.col("sales"), "split": F.expr("IF(noise < 0.8, 'train', 'test')")}
+    )
+    settings = ModelSettings(TWO_FEATURES, trees=1, max_depth=1)
+    direct, fits = EpsModel.fit(in_split(rows, "train"), settings), []
+
+    def watched(*args):
+        fits.append(args[-1].trees)
+        return boosting.boost(*args)
+
+    monkeypatch.setattr(training, "boost", watched)
+    evaluation.grid_search(rows, registry, [1], [1, 3], settings)
+    assert fits == [3]
+    assert registry.load() == direct
+
+
 def test_only_a_better_candidate_becomes_active(rows, registry, medium_dir, tmp_path):
     def challenge(settings):
         outcome = evaluation.challenge_active_model(rows, registry, dt.date(2024, 1, 1), settings)
