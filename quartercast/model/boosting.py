@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quartercast.columns import COMPANY, FEATURES, LABEL
 from quartercast.functions.numbers import as_double
+from quartercast.model.quantiles import counts_near_quantiles
 from quartercast.model.splits import (
     BLOCK_SCHEMA,
     TALLY_SCHEMA,
@@ -77,8 +78,7 @@ def bin_bounds(train: DataFrame, rows: int, settings: ModelSettings) -> list[lis
     A feature with few distinct values gets a bin for each.
     """
     values = [(as_double(name) + 0.0).alias(name) for name in settings.features]
-    long = train.select(values).unpivot([], None, "feature", "value")
-    counts = materialize(long.groupBy("feature", "value").count())
+    counts = materialize(counts_near_quantiles(train.select(values), rows, settings.bins))
     reached = F.col("reached")
     before, after = (F.floor(n * settings.bins / rows) for n in (reached - F.col("count"), reached))
     # Fewer than ``bins`` values are collected per feature.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quartercast.columns import COMPANY, FEATURES, KEY, LABEL, PREDICTION
 from quartercast.model import boosting, evaluation, training
 from quartercast.model.boosting import ModelSettings
+from quartercast.model.quantiles import counts_near_quantiles
 from quartercast.model.registry import ModelRegistry
 from quartercast.model.training import EpsModel, NoTrainingRowsError
 from quartercast.operators.features import in_split, trainable_rows, with_holdout
@@ -144,6 +145,25 @@ def test_many_blocks_take_no_more_tasks_than_there_are_cores(spark, configure, m
     assert histograms == (1, 1, 2)
 
 
+def test_bins_end_at_exact_quantiles_although_few_values_are_shuffled(spark):
+    count, bins = 20_000, 8
+    shapes = {
+        "smooth": "noise - 0.5",
+        "tied": "IF(noise < 0.6, 0D, noise)",
+        "few": "IF(noise < 0.002, sales % 8, 3D)",
+        "one_too_many": "IF(noise < 0.004, sales % 9, 3D)",
+        "constant": "1D",
+    }
+    columns = [F.expr(shape).alias(name) for name, shape in shapes.items()]
+    train = materialize(made_up_rows(spark, count, 1, 5000).select(columns))
+    expected = []
+    for values in map(sorted, zip(*train.collect())):
+        ends = values if len(set(values)) <= bins else values[count // bins - 1 :: count // bins]
+        expected.append(sorted(set(ends) - {values[-1]}))
+    assert boosting.bin_bounds(train, count, ModelSettings(tuple(shapes), bins=bins)) == expected
+    assert counts_near_quantiles(train, count, bins).count() < count / 5
+
+
 @pytest.mark.parametrize("scale", [1e-200, 1e200])
 def test_labels_of_any_size_are_fitted(spark, scale):
     rows = made_up_rows(spark, 100, 3, 2).withColumn(LABEL, (F.col("sales") + 1) * scale)
