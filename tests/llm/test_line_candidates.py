@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quartercast.llm import line_dedup
+from quartercast.llm import distances, line_dedup
+from quartercast.llm.batches import bounds_of
 from quartercast.llm.buckets import members_with_company
 from quartercast.llm.distances import which_are_similar
 from quartercast.llm.frames import stage
@@ -60,6 +61,57 @@ def test_pairs_measured_together_get_the_verdicts_of_single_ones(threshold):
     assert which_are_similar([], [], threshold).tolist() == []
 
 
+@pytest.mark.parametrize("size", [65, 320, 1000])
+def test_lines_shifted_by_nearly_all_allowed_edits_get_exact_verdicts(size):
+    rng, pairs = random.Random(size), []
+    for edits in [*range(size // 5 - 2, size // 5 + 3)] * 8:
+        line = "".join(rng.choices("abcdefghijklmnop", k=size))
+        for added in (0, edits // 4, edits // 2):
+            cut, new = edits - added, "z" * added
+            pairs += [(line, line[cut:] + new), (new + line[:-cut], line)]
+    expected = [are_similar(*pair, 0.8) for pair in pairs]
+    assert 0 < sum(expected) < len(pairs)
+    assert which_are_similar(*zip(*pairs), 0.8).tolist() == expected
+
+
+def grouped_tiles(tiles: list[list[str]], parents=None) -> list[int]:
+    lines = [line for tile in tiles for line in tile]
+    rows = pa.record_batch({"text": lines, "parent": parents or range(len(lines))})
+    return line_dedup._group_similar(0.8, rows, bounds_of(list(map(len, tiles)))).tolist()
+
+
+@pytest.mark.parametrize("alphabet", [4, 3000])
+def test_tiles_of_any_size_and_script_are_grouped_as_by_all_their_pairs(alphabet):
+    rng, letters = random.Random(8), "".join(chr(0x4E00 + n) for n in range(alphabet))
+    long = "".join(rng.choices(letters, k=5000))
+    tiles = [rng.sample(families(rng, letters), count) for count in (1, 2, 3, 49, 30, 49, 49)]
+    tiles.insert(3, [long, long[::-1], edited(rng, long, 40, letters)])
+    expected = []
+    for tile in tiles:
+        groups, start = groups_of(range(len(tile)), similar_pairs(tile, 0.8)), len(expected)
+        expected += [start + min(groups[place]) for place in range(len(tile))]
+    assert grouped_tiles(tiles) == expected
+
+
+def test_the_lines_of_many_tiles_are_not_measured_one_by_one(monkeypatch):
+    rng, singly = random.Random(9), []
+
+    def watched(*pair):
+        singly.append(pair)
+        return are_similar(*pair)
+
+    for module in (line_dedup, distances):
+        monkeypatch.setattr(module, "are_similar", watched)
+    originals = [random_words(rng, 50) for _ in range(60)]
+    tiles = [[" ".join(reworded(rng, words, 2)) for _ in range(20)] for words in originals]
+    assert grouped_tiles(tiles) == [place - place % 20 for place in range(1200)]
+    assert len(singly) < 120
+
+
+def test_a_tile_keeps_the_links_that_are_known_already():
+    assert grouped_tiles([["aaaaa", "bbbbb", "bbbbc", "ddddd"]], [7, 7, 8, 9]) == [0, 0, 0, 3]
+
+
 @pytest.mark.parametrize("copies", [0, 3, 30])
 def test_a_split_bucket_keeps_similar_lines_together_and_drops_the_others(copies):
     rng = random.Random(3)
