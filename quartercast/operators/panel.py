scenario_outcomes: resolve versions once, replay only revised periods

Symptom: The query read about six times as many rows as its tables hold.
Evidence: On 0.08 GB it read 19,374,285 rows. Each feed was scanned three times, versions were resolved twice, and every filing was copied to scratch and read three more times for a window that few periods need.
Fix: Store the observations once, with their filing times, and use them for both the replay and the outcomes. Only periods revised after a submission go through the version time line.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1209 -> 910 s, shuffle 3.58 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 2.01 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 337 -> 310 MB; at 6 GB of input CPU 4013 -> 2507 s, shuffle 22.30 -> 13.83 GB, spill 0.00 -> 0.00 GB, read 28.76 -> 12.19 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1171 -> 917 s, shuffle 3.40 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 2.14 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 338 -> 310 MB.

@@ -24,7 +24,7 @@ from quartercast.columns import (
     VERSION,
 )
 from quartercast.functions.dates import build_date, month_day, split_month_day, years_between
-from quartercast.functions.literals import ColumnOrName
+from quartercast.functions.literals import ColumnOrName, named
 from quartercast.operators.joins import many_to_many_join
 from quartercast.operators.versions import is_quarterly, keyed
 
@@ -56,14 +56,16 @@ def pair_statements(eps: DataFrame, statements: DataFrame) -> DataFrame:
 
 
 def observations(
-    eps: DataFrame, statements: DataFrame, version: Sequence[str] = VERSION
+    eps: DataFrame, statements: DataFrame, version: Sequence[str] = VERSION, **aggregates: Column
 ) -> DataFrame:
     """Per company and date, the newest EPS row beside the newest quarterly statement.
 
     One aggregate both resolves the versions and matches the feeds. It starts before the shuffle, so
-    a period with very many versions leaves each task as a single row.
+    a period with very many versions leaves each task as a single row. Any further ``aggregates``
+    of a period's ``version_rows`` are taken in the same pass.
     """
-    return matched_periods(current_versions(version_rows(eps, statements, version)))
+    current = current_versions(version_rows(eps, statements, version), **aggregates)
+    return matched_periods(current, *aggregates)
 
 
 def version_rows(
@@ -80,18 +82,20 @@ def version_rows(
     return keyed(reports.unionByName(quarters, allowMissingColumns=True))
 
 
-def current_versions(versions: DataFrame) -> DataFrame:
+def current_versions(versions: DataFrame, **aggregates: Column) -> DataFrame:
     """Reduce ``version_rows`` to one row per key, with the newest struct of each kind.
 
-    The result has the shape of the input, so it can be reduced again together with later rows.
+    Without further ``aggregates`` the result has the shape of the input, so it can be reduced
+    again together with later rows.
     """
-    return versions.groupBy(*KEY).agg(*[F.max(name).alias(name) for name in ("eps", "statement")])
+    newest = [F.max(name).alias(name) for name in ("eps", "statement")]
+    return versions.groupBy(*KEY).agg(*newest, *named(aggregates))
 
 
-def matched_periods(current: DataFrame) -> DataFrame:
-    """The figures of those ``current_versions`` that both feeds have delivered."""
+def matched_periods(current: DataFrame, *also: str) -> DataFrame:
+    """The figures, and columns ``also`` named, of the ``current_versions`` that both feeds have."""
     matched = current.where(F.col("eps").isNotNull() & F.col("statement").isNotNull())
-    return matched.select(*KEY, "eps.*", "statement.*").select(*OBSERVATION_COLUMNS)
+    return matched.select(*KEY, "eps.*", "statement.*", *also).select(*OBSERVATION_COLUMNS, *also)
 
 
 def period_presence(eps: DataFrame, statements: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Replaying scenarios on what was known when they were submitted, and judging them afterwards.
 
 A busy company has many scenarios and many versions, and pairing the two would multiply them. Here a
-scenario is put on the time line of each period that could matter to it, of which a company has at
-most one per day, and the versions are carried along that line.
+scenario is paired with each period that could matter to it, of which a company has at most one per
+day. If nothing was filed for the period since, its current figures are those that the scenario saw.
+Otherwise the scenario is put on the period's time line, and the versions are carried along it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartercast.columns import (
@@ -22,38 +23,46 @@ from quartercast.functions.dates import month_index
 from quartercast.functions.numbers import is_finite, round_cents
 from quartercast.operators.joins import salted_join
 from quartercast.operators.ordering import SlicedWindow, last_known
-from quartercast.operators.panel import last_known_figures
+from quartercast.operators.panel import current_versions, last_known_figures, matched_periods
 from quartercast.operators.scenarios import SCENARIO
 from quartercast.sources.scratch import materialize
 
 
-def figures_at_submission(scenarios: DataFrame, versions: DataFrame) -> DataFrame:
-    """Per scenario, ``last_known_figures`` of the ``version_rows`` filed up to its submission."""
+def filing_times() -> dict[str, Column]:
+    """Aggregates of a period's ``version_rows``: when both feeds first had it, and last filed."""
+    feeds = ("eps", "statement")
+    return {
+        "observed_at": F.greatest(*[F.min(f"{feed}.filed_at") for feed in feeds]),
+        "settled_at": F.greatest(*[F.max(feed)["filed_at"] for feed in feeds]),
+    }
+
+
+def figures_at_submission(
+    scenarios: DataFrame, versions: DataFrame, observed: DataFrame | None = None
+) -> DataFrame:
+    """Per scenario, ``last_known_figures`` of the ``version_rows`` filed up to its submission.
+
+    A caller that already has these versions' observations, with their ``filing_times``, saves a
+    pass by giving them as ``observed``.
+    """
+    if observed is None:
+        times = filing_times()
+        observed = matched_periods(current_versions(versions, **times), *times)
     submitted, outdated = F.col("submitted_at"), F.col("outdated_at")
-    probes = (
+    revised = (submitted < F.col("settled_at")).alias("revised")
+    probes = materialize(
         salted_join(
             scenarios.select(SCENARIO, COMPANY, submitted).distinct(),
-            _periods_of_interest(versions),
+            _periods_of_interest(observed),
             [COMPANY],
             "inner",
         )
         .where((submitted >= F.col("observed_at")) & (outdated.isNull() | (submitted < outdated)))
-        .select(*KEY, submitted.alias("time"), F.lit(2).alias("kind"), F.col(SCENARIO).alias("id"))
-    )
-    filings = versions.select(
-        "*",
-        F.coalesce("eps.filed_at", "statement.filed_at").alias("time"),
-        F.col("eps").isNull().cast("int").alias("kind"),
-        F.coalesce("eps.row_id", "statement.row_id").alias("id"),
-    )
-    events = materialize(filings.unionByName(probes, allowMissingColumns=True))
-    seen = (
-        SlicedWindow(events, KEY, ["time", "kind", "id"])
-        .apply_to_distinct(events, eps=last_known("eps"), statement=last_known("statement"))
-        .where(F.col("kind") == 2)
-        .select(F.col("id").alias(SCENARIO), *KEY, "eps.*", "statement.*")
+        .select(SCENARIO, *OBSERVATION_COLUMNS, submitted, revised)
     )
-    return last_known_figures(seen.select(SCENARIO, *OBSERVATION_COLUMNS), by=SCENARIO)
+    unchanged = probes.where(~F.col("revised")).select(SCENARIO, *OBSERVATION_COLUMNS)
+    replayed = _observed_at_submission(probes.where("revised"), versions)
+    return last_known_figures(unchanged.unionByName(replayed), by=SCENARIO)
 
 
 def with_outcomes(forecasts: DataFrame, observed: DataFrame) -> DataFrame:
@@ -71,20 +80,40 @@ def with_outcomes(forecasts: DataFrame, observed: DataFrame) -> DataFrame:
     )
 
 
-def _periods_of_interest(versions: DataFrame) -> DataFrame:
-    """When both feeds first had each period, and from when nothing can be carried forward from it.
+def _periods_of_interest(observed: DataFrame) -> DataFrame:
+    """Add ``outdated_at``, from when nothing can be carried forward from an observed period.
 
     That is once a later period has its final versions, and they state both EPS and net income.
     """
-    firsts = [F.min(f"{feed}.filed_at") for feed in ("eps", "statement")]
-    eps, statement = F.max("eps"), F.max("statement")
-    observed = F.when(eps.isNotNull() & statement.isNotNull(), F.greatest(*firsts))
-    states_both = eps[LABEL].isNotNull() & statement[NET_INCOME].isNotNull()
-    final = F.when(states_both, F.greatest(eps["filed_at"], statement["filed_at"]))
+    states_both = F.col(LABEL).isNotNull() & F.col(NET_INCOME).isNotNull()
+    final = F.when(states_both, F.col("settled_at"))
     newest_first = Window.partitionBy(COMPANY).orderBy(F.desc(DATE))
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    return observed.withColumn("outdated_at", F.min(final).over(later))
+
+
+def _observed_at_submission(probes: DataFrame, versions: DataFrame) -> DataFrame:
+    """For each scenario and period of ``probes``, the period's figures as they stood then."""
+    # Stored, the keys have a known size and reach the join without an aggregate, so Spark can
+    # broadcast them while they are few, and otherwise split a period with very many versions.
+    periods = materialize(probes.select(*KEY).distinct())
+    filings = versions.join(periods, list(KEY), "left_semi").select(
+        "*",
+        F.coalesce("eps.filed_at", "statement.filed_at").alias("time"),
+        F.col("eps").isNull().cast("int").alias("kind"),
+        F.coalesce("eps.row_id", "statement.row_id").alias("id"),
+    )
+    submissions = probes.select(
+        *KEY,
+        F.col("submitted_at").alias("time"),
+        F.lit(2).alias("kind"),
+        F.col(SCENARIO).alias("id"),
+    )
+    events = materialize(filings.unionByName(submissions, allowMissingColumns=True))
     return (
-        versions.groupBy(*KEY)
-        .agg(observed.alias("observed_at"), final.alias("final_at"))
-        .select(*KEY, "observed_at", F.min("final_at").over(later).alias("outdated_at"))
+        SlicedWindow(events, KEY, ["time", "kind", "id"])
+        .apply_to_distinct(events, eps=last_known("eps"), statement=last_known("statement"))
+        .where(F.col("kind") == 2)
+        .select(F.col("id").alias(SCENARIO), *KEY, "eps.*", "statement.*")
+        .select(SCENARIO, *OBSERVATION_COLUMNS)
     )

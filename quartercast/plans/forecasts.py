@@ -113,13 +113,14 @@ def scenario_outcomes(
 ) -> DataFrame:
     """Replay each scenario on the filings known at submission, beside the EPS reported since."""
     scenarios, *feeds = _scenarios_and_their_feeds(spark, data_dir, companies)
-    known = replay.figures_at_submission(scenarios, version_rows(*feeds))
+    observed = materialize(observations(*feeds, **replay.filing_times()))
+    known = replay.figures_at_submission(scenarios, version_rows(*feeds), observed)
     valid = accepted(check_scenarios(scenarios, known, by=SCENARIO))
     model = read_saved_model(spark, data_dir, output_dir)
     known_date = F.col("last_date").alias("known_date")
     predicted = forecasts.forecast_scenarios(valid, model, known_date)
     shown = predicted.select(SCENARIO, *KEY, "known_date", "lag_eps", "lag_netinc", PREDICTED_EPS)
-    return replay.with_outcomes(shown, observations(*feeds))
+    return replay.with_outcomes(shown, observed)
 
 
 def refresh_then_forecast(

@@ -5,13 +5,18 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from quartercast.columns import EPS_FEED, INCOME_FEED
 from quartercast.operators.panel import version_rows
 from quartercast.operators.replay import figures_at_submission
 from quartercast.operators.versions import keyed
 from quartercast.plans import forecasts
 from quartercast.sources.tables import read_feeds, read_table
-from tests.comparing import assert_distributed, assert_same_rows
+from tests.comparing import assert_distributed, assert_same_rows, physical_plan
+from tests.samples import NAN, day, deliver, period
+
+MARCH, JUNE, SEPTEMBER = day("2024-03-31"), day("2024-06-30"), day("2024-09-30")
 
 
 @pytest.fixture(params=["small_dir", "awkward_dir"])
@@ -71,3 +76,88 @@ def test_outcomes_are_the_last_finite_eps_of_the_forecast_month(spark, data_dir,
 
 def test_no_scenarios_give_no_outcomes(spark, empty_dir):
     assert forecasts.scenario_outcomes(spark, empty_dir).collect() == []
+
+
+@pytest.fixture
+def revised_dir(spark, tmp_path):
+    """Made-up filings and scenarios, timed by the hour. The model always predicts 2."""
+
+    def at(hour):
+        return dt.datetime(2024, 11, 1, hour)
+
+    reports = [
+        (1, "AAA", MARCH, 1.0, 1),
+        (2, "AAA", JUNE, 2.0, 2),
+        (2, "AAA", JUNE, 2.0, 2),
+        (4, "AAA", JUNE, 4.0, 4),
+        (3, "AAA", JUNE, 3.0, 4),
+        (5, "AAA", JUNE, None, 6),
+        (6, "AAA", SEPTEMBER, 0.5, 9),
+        (7, "AAA", None, 7.0, 1),
+        (8, None, MARCH, 8.0, 1),
+        (9, "LONE", MARCH, 9.0, 1),
+        (10, "", MARCH, 10.0, 1),
+        (11, "", SEPTEMBER, NAN, 9),
+    ]
+    statements = [
+        (1, "AAA", MARCH, "Quarter", 10, 1),
+        (2, "AAA", JUNE, "Quarter", None, 3),
+        (3, "AAA", JUNE, "Quarter", 30, 7),
+        (3, "AAA", JUNE, "Quarter", 30, 7),
+        (4, "AAA", JUNE, "Year", 40, 8),
+        (5, "AAA", SEPTEMBER, "Quarter", 50, 9),
+        (6, "AAA", None, "Quarter", 60, 1),
+        (7, None, MARCH, "Quarter", 70, 1),
+        (8, "", MARCH, "Quarter", 80, 1),
+        (9, "", SEPTEMBER, "Quarter", 90, 9),
+    ]
+    asked = [(hour, "AAA", hour) for hour in (0, 2, 3, 4, 4, 6, 7, 7, 9)]
+    asked += [(20, None, 5), (21, "LONE", 5), (22, "", 5)]
+    periods = [period(str(SEPTEMBER), 1.0, 1.0, 1.0, 1.0, 1.0)]
+    deliver(tmp_path, EPS_FEED, [(*row, None, at(hour)) for *row, hour in reports])
+    incomes = [(*row, None, income, None, None, at(hour)) for *row, income, hour in statements]
+    deliver(tmp_path, INCOME_FEED, incomes)
+    deliver(tmp_path, "scenarios", [(*row, periods, at(hour)) for *row, hour in asked])
+    deliver(tmp_path, "model_nodes", [(1, 0, 1, "leaf", 0.0, 2.0, 1.0)])
+    return str(tmp_path)
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """The DataFrames that are written to Parquet during the test."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        frames.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return frames
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_outcomes_with_ties_copies_and_nulls(spark, revised_dir, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    expected = [
+        (2, "AAA", SEPTEMBER, MARCH, 1.0, 10, 2.0, 0.5, 1.5),
+        (3, "AAA", SEPTEMBER, JUNE, 2.0, 10, 2.0, 0.5, 1.5),
+        (4, "AAA", SEPTEMBER, JUNE, 4.0, 10, 2.0, 0.5, 1.5),
+        (6, "AAA", SEPTEMBER, JUNE, 1.0, 10, 2.0, 0.5, 1.5),
+        (7, "AAA", SEPTEMBER, JUNE, 1.0, 30, 2.0, 0.5, 1.5),
+        (22, "", SEPTEMBER, MARCH, 10.0, 80, 2.0, None, None),
+    ]
+    assert_same_rows(forecasts.scenario_outcomes(spark, revised_dir), expected)
+
+
+def test_outcomes_resolve_the_versions_once(spark, revised_dir, configure, stored):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    result = forecasts.scenario_outcomes(spark, revised_dir)
+    plans = "".join(physical_plan(df) for df in [*stored, result])
+    assert plans.count("partial_max(eps") == 1
+    assert [plans.count(f"{feed}.parquet") for feed in (EPS_FEED, INCOME_FEED)] == [2, 2]
+
+
+def test_only_periods_revised_after_a_submission_are_replayed(spark, revised_dir, stored):
+    forecasts.scenario_outcomes(spark, revised_dir)
+    (events,) = [df for df in stored if "kind" in df.columns]
+    assert_same_rows(events.select("company_symbol", "date").distinct(), [("AAA", JUNE)])
