duplicate_keys: count usual companies' periods in one shuffle

Symptom: The query shuffled about three times the size of its input.
Evidence: On 0.07 GB it wrote and read 194 MB in three shuffles per feed. Nearly every row is a version of its own, so the aggregates between them removed little.
Fix: Shuffle each feed once by company and date, and take all three counts from one sort. Companies with very many rows are set apart and counted in steps over all tasks, so a huge period never lands in one.
Effect: at 1 GB of input CPU 380 -> 451 s, shuffle 2.09 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.67 GB, longest task 6 -> 14 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 1450 -> 1255 s, shuffle 12.61 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 4.03 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 738 -> 336 MB; with hot keys, at 1 GB of input CPU 393 -> 445 s, shuffle 1.99 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.66 GB, longest task 6 -> 13 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from quartercast.session import broadcast_limit, shuffle_width
 
 ROWS_PER_SALT = 10_000
+# So many feed rows take a task only a few megabytes to sort.
+ROWS_PER_WHOLE_KEY = 100_000
 
 _SALTS_PER_TASK = 8
 _ROW_OVERHEAD_BYTES = 24
@@ -71,6 +73,17 @@ def many_to_many_join(
     return left.join(right, [*on, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
 
 
+def split_hot_keys(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that one task can take whole, and the rows of the hot keys.
+
+    The key columns are read once to count them, and each part reads ``rows`` itself, so ``rows``
+    should be stored or cheap. Where no key is hot, adaptive execution skips the second part.
+    """
+    hot = _hot_keys(rows, on, ROWS_PER_WHOLE_KEY)
+    is_hot = F.xxhash64(*on) == F.col("_hot")
+    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
+
+
 def _is_small(df: DataFrame) -> bool:
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(df.sparkSession)

@@ -60,6 +60,14 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_keys(df: DataFrame) -> list[list[str]]:
+    """Run ``df``, and give the columns by which each shuffle of its final plan dealt the rows."""
+    df.collect()
+    final = physical_plan(df).partition("== Initial Plan ==")[0]
+    shuffles = re.findall(r"- Exchange hashpartitioning\((.*)", final)
+    return [re.findall(r"(\w+)#\d+", keys) for keys in shuffles]
+
+
 def rows_scanned(df: DataFrame) -> int:
     """How many rows the file scans of ``df``, which must have been collected, did not skip."""
 
