annual_reconciliation: resolve and sum statements in one shuffle

Symptom: The query shuffled nearly twice the size of its input.
Evidence: On 0.03 GB it shuffled 34 MB to pick each statement's newest version, which removed few rows, and then 24 MB more by company for the twelve-month sums.
Fix: Shuffle the needed columns once by company, and let one sort serve both the choice of versions and the sums. Companies with very many rows still have their versions resolved beforehand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 256 -> 248 s, shuffle 0.60 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.21 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 750 -> 645 s, shuffle 3.63 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.24 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 604 -> 268 MB; with hot keys, at 1 GB of input CPU 256 -> 242 s, shuffle 0.60 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.21 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 201 -> 101 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quartercast.columns import COMPANY, DATE, ESTIMATE, KEY, LABEL, NET_INCOME, VERSION
 from quartercast.functions.dates import month_index
 from quartercast.functions.numbers import all_finite, if_finite, relative_change
+from quartercast.operators.joins import split_hot_keys
 from quartercast.operators.panel import carried_forward, company_history
 from quartercast.operators.versions import is_annual, is_quarterly, keyed, newest
 
@@ -65,15 +66,13 @@ def trailing_year(observed: DataFrame) -> DataFrame:
         "net_income_ttm": F.col(NET_INCOME).cast(_EXACT),
         "sales_ttm": if_finite("sales"),
     }
-    sums = _with_trailing_sums(observed, terms)
+    sums = _with_trailing_sums(observed.withColumn(_MONTH, month_index(DATE)), terms)
     return sums.withColumn("eps_ttm", F.round("eps_ttm", 4)).select(*KEY, *terms)
 
 
 def reconcile_years(statements: DataFrame, tolerance_pct: int = 1) -> DataFrame:
     """Compare each current annual statement's net income with the sum of its four quarters."""
-    delivered = keyed(statements).where(is_quarterly() | is_annual())
-    identity = [*KEY, "period"]
-    current = newest(delivered.select(*identity, *VERSION, NET_INCOME), identity, VERSION)
+    current = _current_incomes(keyed(statements).where(is_quarterly() | is_annual()))
     counted = F.when(is_quarterly(), F.col(NET_INCOME).cast(_EXACT))
     terms = {"quarters": counted.isNotNull().cast("int"), "quarterly_income": counted}
     annual = F.col(NET_INCOME).cast(_EXACT)
@@ -91,6 +90,19 @@ def reconcile_years(statements: DataFrame, tolerance_pct: int = 1) -> DataFrame:
     )
 
 
+def _current_incomes(statements: DataFrame) -> DataFrame:
+    """Each statement's newest net income, partitioned and sorted as the trailing sums need it.
+
+    Hot companies' versions are resolved beforehand, so that they do not all meet in one task.
+    """
+    identity = [*KEY, "period"]
+    usual, hot = split_hot_keys(statements.select(*identity, *VERSION, NET_INCOME), [COMPANY])
+    by_company = usual.unionByName(newest(hot, identity, VERSION)).repartition(COMPANY)
+    # The month follows from the date. Grouping by it too lets one sort serve the windows as well.
+    dated = by_company.withColumn(_MONTH, month_index(DATE))
+    return newest(dated, [COMPANY, _MONTH, DATE, "period"], VERSION)
+
+
 def _growth(observed: DataFrame, base_row: Column) -> DataFrame:
     base = F.col("_base")
     rates = [relative_change(value, base[value]).alias(name) for name, value in _GROWING.items()]
@@ -103,14 +115,12 @@ def _months(first: int, last: int) -> WindowSpec:
 
 
 def _with_trailing_sums(df: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
-    """Sum each term over the row's month up to its date and the eleven months before it."""
+    """Sum each term over the row's ``_month`` up to its date and the eleven months before it."""
     month_to_date = Window.partitionBy(COMPANY, _MONTH).orderBy(DATE)
     # The company-wide window comes first, so that its shuffle serves the narrower one as well.
-    parts = (
-        df.withColumn(_MONTH, month_index(DATE))
-        .withColumns({f"_old_{n}": F.sum(t).over(_months(-11, -1)) for n, t in terms.items()})
-        .withColumns({f"_new_{n}": F.sum(t).over(month_to_date) for n, t in terms.items()})
-    )
+    earlier = {f"_old_{n}": F.sum(t).over(_months(-11, -1)) for n, t in terms.items()}
+    to_date = {f"_new_{n}": F.sum(t).over(month_to_date) for n, t in terms.items()}
+    parts = df.withColumns(earlier).withColumns(to_date)
     pairs = {name: (F.col(f"_old_{name}"), F.col(f"_new_{name}")) for name in terms}
     totals = {name: F.coalesce(old + new, old, new) for name, (old, new) in pairs.items()}
     return parts.withColumns(totals)
